@@ -1,0 +1,43 @@
+"""The map-side combiner of connected components: union-find over one bounded block of edges."""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Tasks carry this module with them, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def block_stars(batches: Iterator[pa.RecordBatch], block_size: int) -> Iterator[pa.RecordBatch]:
+    """Replace each block of about ``block_size`` edges by stars that connect the same vertices.
+
+    A star edge runs from a vertex to the smallest id that its block connects it to.
+    """
+    block, n_edges = [], 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, block_size):
+            block.append(batch.slice(start, block_size))
+            n_edges += block[-1].num_rows
+            if n_edges >= block_size:
+                yield _stars(pa.Table.from_batches(block))
+                block, n_edges = [], 0
+    if block:
+        yield _stars(pa.Table.from_batches(block))
+
+
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    ends = np.concatenate([column.to_numpy() for column in edges.columns])
+    ids, positions = np.unique(ends, return_inverse=True)
+    left, right = np.split(positions, 2)
+    root = np.arange(len(ids))
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := root[root], root):
+            root = above
+        left, right = root[left], root[right]
+        apart = left != right
+        left, right = left[apart], right[apart]
+    return pa.record_batch([ids, ids[root]], names=edges.column_names)
