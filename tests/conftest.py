@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from linkweave.operators import messaging, skew
 from linkweave.session import open_session
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +42,12 @@ def small_wiki(sample_tables: Path) -> str:
 @pytest.fixture(scope="session")
 def medium_wiki(sample_tables: Path) -> str:
     return str(sample_tables / "sf0.01")
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Make small inputs take the routes of large ones: many tasks, salting and no broadcasts."""
+    monkeypatch.setattr(messaging, "MIN_EDGES_PER_TASK", 10)
+    monkeypatch.setattr(skew, "MATCHES_PER_BLOCK", 3)
+    with settings(spark, AS_IF_LARGE):
+        yield

@@ -13,9 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from linkweave.cli import all_jobs
+from linkweave.plans.articles_sql import ARTICLE_GRAPH
+from linkweave.plans.common_sql import statement
+from linkweave.plans.links_sql import MUTUAL_LINKS
 from linkweave.sources.schemas import INPUTS
 from linkweave.sources.scratch import materialize
 
+# Makes small inputs take the routes of large ones: shuffled joins over many partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def job_statements() -> dict[str, str]:
     """The SQL statement of every job that has one, by job name."""
@@ -38,12 +47,12 @@ def write_inputs(root: Path, **tables: Iterable[tuple]) -> str:
     return str(root)
 
 
-def run_sql(input_root: str, statement: str) -> pa.Table:
+def run_sql(input_root: str, sql: str) -> pa.Table:
     """Run a DuckDB statement over the input datasets under ``input_root``."""
     with duckdb.connect() as connection:
         for name in INPUTS:
             connection.read_parquet(f"{input_root}/{name}.parquet").create_view(name)
-        return pa.table(connection.sql(statement))
+        return pa.table(connection.sql(sql))
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
@@ -57,9 +66,9 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return sorted(records, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_matches_sql(result: DataFrame, input_root: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame, input_root: str, sql: str) -> None:
     """The result has the statement's column names, column types and multiset of rows."""
-    actual, expected = result.toArrow(), run_sql(input_root, statement)
+    actual, expected = result.toArrow(), run_sql(input_root, sql)
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert actual.num_rows == expected.num_rows
@@ -92,15 +101,19 @@ def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None
     try:
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
 
 
-# Makes small inputs take the routes of large ones: shuffled joins over many partitions.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+def mutual_pairs_in(input_root: str) -> list[tuple]:
+    return tuples(run_sql(input_root, MUTUAL_LINKS))
+
+
+def article_graph_in(input_root: str) -> tuple[list[tuple], list[int]]:
+    """The edges between articles and the articles, in order."""
+    edges = tuples(run_sql(input_root, statement(ARTICLE_GRAPH, "FROM article_edges")))
+    articles = tuples(run_sql(input_root, statement(ARTICLE_GRAPH, "FROM articles")))
+    return edges, [article for (article,) in articles]
