@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from linkweave import plans
 from linkweave.plans.common import JOBS, Job
 from linkweave.session import open_session
-from linkweave.sources.scratch import release_scratch
+from linkweave.sources.scratch import scratch_scope
 
 
 def all_jobs() -> dict[str, Job]:
@@ -53,8 +53,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parse(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("linkweave").setLevel(logging.INFO)
-    with open_session(f"linkweave {options.job}") as spark:
-        try:
-            run(spark, **vars(options))
-        finally:
-            release_scratch(spark)
+    with open_session(f"linkweave {options.job}") as spark, scratch_scope(spark):
+        run(spark, **vars(options))

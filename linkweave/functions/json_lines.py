@@ -5,75 +5,92 @@ object and turns a top-level array into several rows. Here a line counts only if
 JSON object, and a bad value spoils only its own field.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    IntegralType,
-    LongType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType, VariantType
 
 BLANK, MALFORMED, MISTYPED, LOADED = "blank", "malformed", "mistyped", "loaded"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_of_line"
+_END_MARK, _ERROR = "_end_of_line", "_unreadable_line"
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _ERROR,
+}
 
 
 def is_blank(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t")) == ""
 
 
-def parse_object(line: Column, schema: StructType) -> Column:
-    """The fields of ``schema`` as a struct, or null unless the line is one complete JSON object.
+def is_object(line: Column) -> Column:
+    """Whether a line is one complete JSON object and nothing else."""
+    return _parse(line, [], lambda _: F.lit(True)).isNotNull()
+
+
+def parse_line(line: Column, schema: StructType) -> Column:
+    """A struct of the fields of ``schema`` and the line's ``status``.
 
-    Integer fields stay variants, which remember how the value was written. The line is parsed as
-    the first element of an array whose second is a mark made from the line's hash, and the parser
-    finds that mark in its place only if the line holds nothing but the object.
+    The status is ``BLANK``, ``MALFORMED`` (not one JSON object), ``MISTYPED`` (an integer field
+    holds something other than a JSON integer that fits it) or ``LOADED``. Only lines that fail the
+    plain typed parse are parsed a second time, with variants, which keep how a value was written.
     """
-    fields = [
-        StructField(field.name, VariantType() if _is_integer(field) else field.dataType)
-        for field in schema
-    ]
-    element = StructType([*fields, StructField(_END_MARK, LongType())])
-    mark = F.xxhash64(line)
-    framed = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":'), mark, F.lit("}]"))
-    # A one-element transform names the parsed array, so that it is parsed once.
-    return F.transform(
-        F.array(F.from_json(framed, ArrayType(element), _STRICT)),
-        lambda parsed: F.when(F.get(parsed, 1)[_END_MARK] == mark, F.get(parsed, 0)),
-    )[0]
-
-
-def typed_value(parsed: Column, field: StructField) -> Column:
-    """A field of ``parse_object``. An integer field takes only a JSON integer that fits it."""
-    value = parsed[field.name]
-    if not _is_integer(field):
-        return value
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(field.dataType))
-
-
-def line_status(line: Column, parsed: Column, schema: StructType) -> Column:
-    """``BLANK``, ``MALFORMED``, ``MISTYPED`` (an integer field holds something else) or ``LOADED``."""
-    status = F.when(is_blank(line), BLANK).when(parsed.isNull(), MALFORMED)
-    for field in filter(_is_integer, schema):
-        has_value = parsed[field.name].isNotNull() & ~F.is_variant_null(parsed[field.name])
-        status = status.when(has_value & typed_value(parsed, field).isNull(), MISTYPED)
-    return status.otherwise(LOADED)
-
-
-def value_kind(value: Column) -> Column:
-    """The Spark type that a JSON value, held as a variant, asks for; null for a JSON null."""
-    written = F.schema_of_variant(value)
-    return (
-        F.when(written.isin("BIGINT", "BOOLEAN", "STRING"), F.lower(written))
-        .when(written.startswith("ARRAY"), "array")
-        .when(written.startswith("OBJECT"), "struct")
-        .when(written != "VOID", "double")
+
+    def outcome(values: Iterable[Column], status: Column) -> Column:
+        named = (value.alias(name) for value, name in zip(values, schema.names))
+        return F.struct(*named, status.alias("status"))
+
+    def if_flawless(parsed: Column) -> Column:
+        loaded = outcome((parsed[name] for name in schema.names), F.lit(LOADED))
+        return F.when(parsed[_ERROR].isNull(), loaded)
+
+    def field_by_field(parsed: Column) -> Column:
+        values, status = [], F.lit(LOADED)
+        for field in schema:
+            value = written = parsed[field.name]
+            if _is_integer(field):
+                kind = F.schema_of_variant(written)
+                value = F.when(kind == "BIGINT", written.try_cast(field.dataType))
+                status = F.when((kind != "VOID") & value.isNull(), MISTYPED).otherwise(status)
+            values.append(value)
+        return outcome(values, status)
+
+    lenient = [StructField(f.name, VariantType()) if _is_integer(f) else f for f in schema]
+    nulls = (F.lit(None).cast(field.dataType) for field in schema)
+    return F.coalesce(
+        _parse(line, schema.fields, if_flawless),
+        _parse(line, lenient, field_by_field),
+        outcome(nulls, F.when(is_blank(line), BLANK).otherwise(MALFORMED)),
     )
 
 
 def _is_integer(field: StructField) -> bool:
     return isinstance(field.dataType, IntegralType)
+
+
+def _parse(line: Column, fields: list[StructField], use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to the parsed ``fields``, or null unless the line is one complete object.
+
+    A field that holds the line's hash is put in before the last brace. The parser comes to it only
+    if that brace closes the line's first and only object.
+    """
+    text, mark = F.rtrim(line, F.lit(" \t\r")), F.xxhash64(line).cast("string")
+    body = F.rtrim(F.left(text, F.length(text) - 1), F.lit(" \t"))
+    comma = F.when(body.endswith("{"), "").otherwise(",")
+    marked = F.concat(body, comma, F.lit(f'"{_END_MARK}":"'), mark, F.lit('"}'))
+    extras = [StructField(name, StringType()) for name in (_END_MARK, _ERROR)]
+    parsed = F.from_json(F.when(text.endswith("}"), marked), StructType(fields + extras), _OPTIONS)
+    # Transforming a one-element array gives the parsed struct a name, so it is parsed only once.
+    return F.transform(F.array(parsed), lambda row: F.when(row[_END_MARK] == mark, use(row)))[0]
+
+
+def value_kind(variant_schema: Column) -> Column:
+    """The Spark type that a JSON value asks for, from ``schema_of_variant``; null for JSON null."""
+    return (
+        F.when(variant_schema.isin("BIGINT", "BOOLEAN", "STRING"), F.lower(variant_schema))
+        .when(variant_schema.startswith("ARRAY"), "array")
+        .when(variant_schema.startswith("OBJECT"), "struct")
+        .when(variant_schema != "VOID", "double")
+    )

@@ -27,6 +27,7 @@ Step = Callable[[DataFrame], DataFrame]
 STEPS_PER_JOB = 4
 MIN_EDGES_PER_TASK = 40_000
 MAX_EDGES_PER_TASK = 8_000_000
+_SHARDS_PER_TASK = 8
 
 # Adaptive execution and broadcasts would give up the shared partitioning; salting handles skew.
 _LOOP_SETTINGS = {
@@ -75,6 +76,8 @@ class Network:
             routes = self._sharded(routes, lambda n_shards: F.pmod(F.xxhash64("dst"), n_shards))
         laid_out = routes.repartition(n_tasks, *self._keys).sortWithinPartitions(*self._keys)
         self._routes = laid_out.persist()
+        flagged = self._routes.withColumn("is_own", F.col("src") == F.col("dst"))
+        self._inbox = flagged.withColumnRenamed("dst", "vertex")
 
     def __enter__(self) -> Self:
         return self
@@ -86,8 +89,7 @@ class Network:
     @property
     def vertices(self) -> DataFrame:
         """The vertex table from which to build a first state."""
-        loops = self._routes.where(F.col("src") == F.col("dst"))
-        return loops.select(F.col("src").alias("vertex"))
+        return self._inbox.where("is_own").select(F.col("src").alias("vertex"))
 
     def out_degrees(self) -> DataFrame:
         """``vertices`` with the number of edges that leave each as ``degree``."""
@@ -111,14 +113,21 @@ class Network:
         senders = state.withColumnRenamed("vertex", "src")
         if self._hubs is not None:
             senders = self._sharded(senders, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
-        messages = self._routes.join(senders, self._keys).withColumnRenamed("dst", "vertex")
-        return messages.withColumn("is_own", F.col("src") == F.col("vertex"))
+        return self._inbox.join(senders, self._keys)
+
+    def step(self, *aggregates: Column, only_if: Column | None = None) -> Step:
+        """The step that sends a state and makes the next one of ``aggregates`` per receiver.
+
+        A message to another vertex is sent ``only_if`` that condition holds for it.
+        """
+        wanted = F.lit(True) if only_if is None else F.col("is_own") | only_if
+        return lambda state: self.send(state).where(wanted).groupBy("vertex").agg(*aggregates)
 
     def _find_hubs(self, routes: DataFrame, edges_per_task: float) -> DataFrame | None:
-        """The senders with over a quarter of a task's edges, so at most four per task."""
-        n_shards = F.ceil(F.count("*") / (edges_per_task / 4)).alias("n_shards")
+        """The senders with more edges than the average task, so fewer than there are tasks."""
+        n_shards = F.ceil(_SHARDS_PER_TASK * F.count("*") / edges_per_task).alias("n_shards")
         hubs, found = self._scratch.save_measured(
-            routes.groupBy("src").agg(n_shards).where(F.col("n_shards") > 1)
+            routes.groupBy("src").agg(n_shards).where(F.col("n_shards") > _SHARDS_PER_TASK)
         )
         return hubs if found["n_rows"] else None
 

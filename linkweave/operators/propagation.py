@@ -112,15 +112,12 @@ def _advance(network: Network, state: DataFrame, n_steps: int) -> tuple[DataFram
     Bit ``k`` of ``history`` tells whether the label changed ``k`` iterations ago. Counting these
     bits in the job's last stage stays exact when earlier stages are run again after a failure.
     """
-
-    def step(labels: DataFrame) -> DataFrame:
-        news = network.send(labels).where(F.col("is_own") | (F.getbit("history", F.lit(0)) == 1))
-        fell = (F.min("component_id") < own("component_id")).cast("int")
-        return news.groupBy("vertex").agg(
-            F.min("component_id").alias("component_id"),
-            F.shiftleft(own("history"), 1).bitwiseOR(fell).alias("history"),
-        )
-
+    fell = (F.min("component_id") < own("component_id")).cast("int")
+    step = network.step(
+        F.min("component_id").alias("component_id"),
+        F.shiftleft(own("history"), 1).bitwiseOR(fell).alias("history"),
+        only_if=F.getbit("history", F.lit(0)) == 1,
+    )
     bits = {f"ago_{k}": F.count_if(F.getbit("history", F.lit(k)) == 1) for k in range(n_steps)}
     state, measured = advance(state, step, n_steps, **bits)
     counts = [measured[name] for name in reversed(bits)]

@@ -55,19 +55,12 @@ def _walk(
     Jumps, also those from dead ends, land as the walks started, so they only scale the result.
     Leaving them out frees the steps from any graph-wide total.
     """
-
-    def step(state: DataFrame) -> DataFrame:
-        inflow = damping * F.zeroifnull(F.sum(received(F.col("fresh") / F.col("degree"))))
-        return (
-            network.send(state)
-            .groupBy("vertex")
-            .agg(
-                own("degree").alias("degree"),
-                inflow.alias("fresh"),
-                (own("visits") + inflow).alias("visits"),
-            )
-        )
-
+    inflow = damping * F.zeroifnull(F.sum(received(F.col("fresh") / F.col("degree"))))
+    step = network.step(
+        own("degree").alias("degree"),
+        inflow.alias("fresh"),
+        (own("visits") + inflow).alias("visits"),
+    )
     state = starts.withColumn("visits", F.col("fresh"))
     while True:
         state, progress = advance(state, step, error=error, total=F.sum("visits"))
@@ -78,22 +71,22 @@ def _walk(
 
 def hubs_and_authorities(edges: DataFrame, vertices: DataFrame, n_iterations: int) -> DataFrame:
     """``(vertex, hub, authority)`` after ``n_iterations`` of HITS, each column summing to 1."""
+    totals = {column: F.sum(column) for column in ("hub", "authority")}
+    hub_sum, authority_sum = (F.zeroifnull(F.sum(received(F.col(column)))) for column in totals)
+    with Network(both_ways(edges), vertices) as network:
+        rate_authorities = network.step(hub_sum.alias("authority"), only_if=F.col("forward"))
+        rate_hubs = network.step(
+            authority_sum.alias("hub"),
+            own("authority").alias("authority"),
+            only_if=~F.col("forward"),
+        )
 
-    def sum_along(state: DataFrame, direction: Column, column: str, *kept: Column) -> DataFrame:
-        messages = network.send(state).where(F.col("is_own") | direction)
-        total = F.zeroifnull(F.sum(received(F.col(column))))
-        return messages.groupBy("vertex").agg(total, *kept)
-
-    def iteration(state: DataFrame) -> DataFrame:
-        authorities = sum_along(state, F.col("forward"), "hub").toDF("vertex", "authority")
-        scores = sum_along(authorities, ~F.col("forward"), "authority", own("authority"))
-        return scores.toDF("vertex", "hub", "authority")
+        def iteration(scores: DataFrame) -> DataFrame:
+            return rate_hubs(rate_authorities(scores))
 
-    with Network(both_ways(edges), vertices) as network:
         state = network.vertices.withColumns({"hub": F.lit(1.0), "authority": F.lit(0.0)})
         # Scaling commutes with the sums, so it is done once per job of two iterations.
         for done in range(0, n_iterations, 2):
-            totals = {column: F.sum(column) for column in ("hub", "authority")}
             state, sums = advance(state, iteration, min(2, n_iterations - done), **totals)
             state = state.withColumns({name: F.col(name) / (sums[name] or 1.0) for name in totals})
         return network.unload(state)

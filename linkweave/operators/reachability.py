@@ -10,7 +10,7 @@ from linkweave.operators import graphs
 from linkweave.operators.component_reports import largest
 from linkweave.operators.components import between_components, connected_components
 from linkweave.operators.graphs import attach, attach_ends, both_ways
-from linkweave.operators.messaging import Network, own, received, until_stable
+from linkweave.operators.messaging import Network, own, until_stable
 from linkweave.sources.scratch import Scratch, materialize
 
 _SMALLEST_LONG = -(2**63)
@@ -21,16 +21,13 @@ def shortest_paths(edges: DataFrame, vertices: DataFrame, sources: DataFrame) ->
 
     ``previous`` is the smallest predecessor on a shortest path. Both are null where no path leads.
     """
-
-    def step(state: DataFrame) -> DataFrame:
-        news = network.send(state).where(F.col("is_own") | F.col("changed"))
-        offered = F.min(received(F.col("distance") + 1))
-        return news.groupBy("vertex").agg(
-            F.coalesce(own("distance"), offered).alias("distance"),
-            F.when(own("distance").isNull(), F.min("src")).otherwise(own("previous")).alias("previous"),
-            own("distance").isNull().alias("changed"),
-        )
-
+    # Only reached vertices have a row, so one that has no message from itself is new.
+    is_new = own("distance").isNull()
+    update = (
+        F.coalesce(own("distance"), F.min("distance") + 1).alias("distance"),
+        F.when(is_new, F.min("src")).otherwise(own("previous")).alias("previous"),
+        is_new.alias("changed"),
+    )
     start = sources.select(
         "vertex",
         F.lit(0).cast("long").alias("distance"),
@@ -38,6 +35,7 @@ def shortest_paths(edges: DataFrame, vertices: DataFrame, sources: DataFrame) ->
         F.lit(True).alias("changed"),
     )
     with Network(edges, vertices) as network:
+        step = network.step(*update, only_if=F.col("changed"))
         reached = until_stable(network.load(start), step).drop("changed")
         return network.unload(network.vertices.join(reached, "vertex", "left"))
 
@@ -104,11 +102,7 @@ def _spread_minima(network: Network, state: DataFrame, **routes: Column) -> Data
     }
     changed = F.array(*lowest.values()) != F.array(*map(own, lowest))
     aggregates = [value.alias(name) for name, value in {**lowest, "changed": changed}.items()]
-
-    def step(state: DataFrame) -> DataFrame:
-        news = network.send(state).where(F.col("is_own") | F.col("changed"))
-        return news.groupBy("vertex").agg(*aggregates)
-
+    step = network.step(*aggregates, only_if=F.col("changed"))
     stable = until_stable(state.withColumn("changed", F.lit(True)), step)
     return network.unload(stable.drop("changed"))
 

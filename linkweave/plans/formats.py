@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkweave.functions.json_lines import BLANK, LOADED, MALFORMED, MISTYPED
 from linkweave.operators import links
 from linkweave.plans.common import job
+from linkweave.session import side_by_side
 from linkweave.sources import json_export
 from linkweave.sources.inputs import Dump, read_input
 from linkweave.sources.schemas import DUMP_TABLES
@@ -91,15 +92,17 @@ def json_to_parquet_ingest(
     """
     lines, outputs = read_input(spark, input_root, "dump_lines"), Workspace(spark, workspace)
     status = F.col("status")
-    reports = []
-    for name, schema in DUMP_TABLES.items():
-        parsed = json_export.parse_lines(lines.where(F.col("dataset") == name), schema)
-        parsed = materialize(parsed.withColumn("raw_line", F.when(status != LOADED, F.col("raw_line"))))
+    fates = BLANK, MALFORMED, MISTYPED, LOADED
+    counts = [F.count_if(status == fate).alias(f"n_{fate}") for fate in fates]
+
+    def ingest(name: str) -> DataFrame:
+        schema = DUMP_TABLES[name]
+        own_lines = json_export.on_all_cores(lines.where(F.col("dataset") == name))
+        bad_text = F.when(status != LOADED, F.col("raw_line"))
+        parsed = json_export.parse_lines(own_lines, schema).withColumn("raw_line", bad_text)
+        parsed = materialize(parsed)
         outputs.store(f"wiki_{name}", parsed.where(status == LOADED).select(*schema.names))
         outputs.store(f"quarantine/dataset={name}", json_export.rejected(parsed))
-        counts = [
-            F.count_if(status == fate).alias(f"n_{fate}")
-            for fate in (BLANK, MALFORMED, MISTYPED, LOADED)
-        ]
-        reports.append(parsed.agg(F.lit(name).alias("dataset"), F.count("*").alias("n_lines"), *counts))
-    return reduce(DataFrame.union, reports)
+        return parsed.agg(F.lit(name).alias("dataset"), F.count("*").alias("n_lines"), *counts)
+
+    return reduce(DataFrame.union, side_by_side(spark, ingest, DUMP_TABLES))

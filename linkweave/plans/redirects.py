@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkweave.operators import graphs, links, redirects
 from linkweave.plans.common import as_pages, job, mutual_pairs_of
-from linkweave.sources.inputs import Dump, read_input
+from linkweave.sources.inputs import Dump, read_input, read_tables
 
 
-def _read_redirects_and_pages(spark: SparkSession, input_root: str) -> tuple[DataFrame, DataFrame]:
-    redirect = read_input(spark, input_root, "wiki_redirect")
-    return redirect, read_input(spark, input_root, "wiki_page")
+def _read_hops(spark: SparkSession, input_root: str) -> DataFrame:
+    return redirects.known_hops(*read_tables(spark, input_root, "redirect", "page"))
 
 
 @job
@@ -28,26 +27,25 @@ def main_namespace_redirects(spark: SparkSession, input_root: str) -> DataFrame:
 @job
 def redirect_map(spark: SparkSession, input_root: str) -> DataFrame:
     """Map each redirect to the main-namespace page that it points to; repeats multiply."""
-    return links.redirect_hops(*_read_redirects_and_pages(spark, input_root))
+    return links.redirect_hops(*read_tables(spark, input_root, "redirect", "page"))
 
 
 @job
 def redirect_chains(spark: SparkSession, input_root: str) -> DataFrame:
     """Follow every chain of redirects to the page at its end."""
-    return redirects.chain_ends(redirects.known_hops(*_read_redirects_and_pages(spark, input_root)))
+    return redirects.chain_ends(_read_hops(spark, input_root))
 
 
 @job
 def redirect_cycles(spark: SparkSession, input_root: str) -> DataFrame:
     """List the redirects that never reach a page, each with the loop that needs repair."""
-    hops = redirects.known_hops(*_read_redirects_and_pages(spark, input_root))
-    return redirects.chain_loops(hops)
+    return redirects.chain_loops(_read_hops(spark, input_root))
 
 
 @job
 def redirect_audit(spark: SparkSession, input_root: str) -> DataFrame:
     """Classify every redirect as sound or faulty, next to its page's redirect flag."""
-    return redirects.audit(*_read_redirects_and_pages(spark, input_root))
+    return redirects.audit(*read_tables(spark, input_root, "redirect", "page"))
 
 
 @job

@@ -16,6 +16,7 @@ from linkweave.sources.keyed_table import KeyedTable
 from linkweave.sources.schemas import PAGELINKS, PAIRS
 from linkweave.sources.workspace import Workspace
 from linkweave.streaming import edits, graph, ingest
+from linkweave.streaming.history import ChangeHistory
 from linkweave.streaming.replay import Replay, catch_up, file_stream
 from linkweave.streaming.sinks import BatchLog
 
@@ -24,20 +25,20 @@ class _Backfill:
     """The folder of one streaming job, with its replayed input, saved progress and outputs."""
 
     def __init__(self, name: str, rows: DataFrame, workspace: str | None):
-        self._root = Workspace(rows.sparkSession, workspace).root / name
-        self._replay = Replay(rows, self._root / "input")
+        self.root = Workspace(rows.sparkSession, workspace).root / name
+        self._replay = Replay(rows, self.root / "input")
         self.stream = self._replay.stream
 
     def table(self, keys: list[str]) -> KeyedTable:
-        return KeyedTable(self._root / "table", keys)
+        return KeyedTable(self.root / "table", keys)
 
     def log(self, name: str) -> BatchLog:
-        return BatchLog(self._root / name)
+        return BatchLog(self.root / name)
 
     def run(self, *queries: DataStreamWriter) -> None:
         for _ in self._replay.deliveries():
             for number, query in enumerate(queries):
-                catch_up(query, self._root / "progress" / str(number))
+                catch_up(query, self.root / "progress" / str(number))
 
 
 @job
@@ -91,7 +92,8 @@ def stream_link_reverts(
     """Spot links that are removed within an hour of being added, a sign of spam or an edit war."""
     backfill = _Backfill("link_reverts", read_input(spark, input_root, "link_changes"), workspace)
     table = backfill.table(edits.REVERT_KEYS)
-    backfill.run(edits.spot_reverts(backfill.stream, table, backfill.log("history")))
+    history = ChangeHistory(backfill.root / "history")
+    backfill.run(edits.spot_reverts(backfill.stream, table, history))
     return table.read()
 
 

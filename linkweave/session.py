@@ -1,9 +1,16 @@
 """Spark sessions for link-graph work."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -51,3 +58,16 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
         if inherited.get(key) != value:
             side.conf.set(key, value)
     return side
+
+
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run ``action`` on a few independent items at once, so that their Spark jobs overlap."""
+    with ThreadPoolExecutor() as threads:
+        # Each thread needs its own copy of the caller's scratch scope and job properties.
+        runs = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
+        return [run.result() for run in runs]

@@ -2,10 +2,13 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
+from itertools import compress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkweave.session import side_by_side
 from linkweave.sources.folders import Location
 from linkweave.sources.schemas import INPUTS
 
@@ -43,6 +46,12 @@ def read_input(spark: SparkSession, input_root: str, name: str) -> DataFrame:
     return rows.to(INPUTS[name])
 
 
+def read_tables(spark: SparkSession, input_root: str, *tables: str) -> list[DataFrame]:
+    """Scan some tables of a dump, such as ``page`` and ``redirect``."""
+    datasets = (f"wiki_{table}" for table in tables)
+    return side_by_side(spark, partial(read_input, spark, input_root), datasets)
+
+
 class Dump(NamedTuple):
     """The four tables of a wiki dump."""
 
@@ -53,7 +62,7 @@ class Dump(NamedTuple):
 
     @classmethod
     def read(cls, spark: SparkSession, input_root: str) -> "Dump":
-        return cls(*(read_input(spark, input_root, f"wiki_{name}") for name in cls._fields))
+        return cls(*read_tables(spark, input_root, *cls._fields))
 
     def as_views(self, cache: bool = False) -> "Dump":
         """Register session views such as ``page`` and ``wiki_page`` and read through them.
@@ -69,7 +78,8 @@ class Dump(NamedTuple):
 
     def report_empty(self) -> list[str]:
         """Warn about each table without rows and return their names."""
-        empty = [name for name, table in self._asdict().items() if table.isEmpty()]
+        is_empty = side_by_side(self.page.sparkSession, lambda table: table.isEmpty(), self)
+        empty = list(compress(self._fields, is_empty))
         for name in empty:
             log.warning("input %s is empty", name)
         return empty

@@ -8,9 +8,8 @@ from linkweave.functions.json_lines import (
     MALFORMED,
     MISTYPED,
     is_blank,
-    line_status,
-    parse_object,
-    typed_value,
+    is_object,
+    parse_line,
     value_kind,
 )
 from linkweave.session import side_session
@@ -20,19 +19,23 @@ from linkweave.sources.schemas import DUMP_TABLES
 from linkweave.sources.scratch import Scratch
 
 
+def on_all_cores(lines: DataFrame) -> DataFrame:
+    """Spread a scan of few splits over all cores; text compresses well but is slow to parse."""
+    n_cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines if lines.rdd.getNumPartitions() >= n_cores else lines.repartition(n_cores)
+
+
 def lay_out(lines: DataFrame, base: Location) -> Location:
     """Write ``(dataset, raw_line)`` as one folder of JSON Lines files per dataset."""
-    lines.select("dataset", "raw_line").write.partitionBy("dataset").mode("overwrite").text(base.uri)
+    writer = lines.select("dataset", "raw_line").write.partitionBy("dataset")
+    writer.mode("overwrite").text(base.uri)
     return base
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the typed fields of each ``raw_line``, and its ``status`` (see ``line_status``)."""
-    line, parsed = F.col("raw_line"), F.col("parsed")
+    """Add the typed fields of each ``raw_line``, and its ``status`` (see ``parse_line``)."""
     # A generator keeps later filters from being pushed below the parser and running it again.
-    objects = lines.withColumn("parsed", F.explode(F.array(parse_object(line, schema))))
-    fields = {field.name: typed_value(parsed, field) for field in schema}
-    return objects.withColumns({**fields, "status": line_status(line, parsed, schema)}).drop("parsed")
+    return lines.select("*", F.inline(F.array(parse_line(F.col("raw_line"), schema))))
 
 
 def rejected(parsed_lines: DataFrame) -> DataFrame:
@@ -65,10 +68,12 @@ def infer_schemas(base: Location) -> DataFrame:
     """
     session = side_session(base.spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
     lines = session.read.schema("value string, dataset string").text(base.uri)
-    objects = lines.where(parse_object(F.col("value"), StructType()).isNotNull())
+    objects = lines.where(is_object(F.col("value")))
     entries = F.try_parse_json("value").try_cast("map<string, variant>")
     fields = objects.select("dataset", F.explode(entries).alias("field_name", "value"))
-    kinds = fields.groupBy("dataset", "field_name", value_kind(F.col("value")).alias("kind")).count()
+    written = fields.withColumn("written", F.schema_of_variant("value"))
+    kind = value_kind(F.col("written")).alias("kind")
+    kinds = written.groupBy("dataset", "field_name", kind).count()
     field_type = (
         F.when(F.count("kind") == 1, F.max("kind"))
         .when(F.bool_and(F.col("kind").isin("bigint", "double")), "double")

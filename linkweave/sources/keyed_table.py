@@ -33,6 +33,9 @@ class KeyedTable:
         live = self._live_folders()
         return int(live[-1].partition("-")[0]) if live else -1
 
+    def exists(self) -> bool:
+        return bool(self._live_folders())
+
     def read(self) -> DataFrame:
         """The rows of the newest complete version."""
         live = self._live_folders()

@@ -7,6 +7,9 @@ join, which is the shape that adaptive execution needs in order to split a hot k
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,28 +17,49 @@ from pyspark.sql import functions as F
 
 from linkweave.sources.folders import OwnFolder
 
-_RUN_NAME = f"linkweave-{uuid.uuid4().hex}"
+_SCOPE = ContextVar("scratch_scope", default=f"linkweave-{uuid.uuid4().hex}")
 
+# Dictionaries gain little on ids, and on hot keys they make a big table look small enough to
+# broadcast. A scratch table is read only after its write has returned, so it needs no marker.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": False,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 
-def _run_folder(spark: SparkSession) -> OwnFolder:
+
+def _ensure_shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints; in local mode, a new one if it has none."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if shared is None:
-        if context.master.partition("[")[0] != "local":
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if named is None and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="linkweave-"))
-        shared = context.getCheckpointDir()
-    return OwnFolder(spark, f"{shared.rstrip('/')}/{_RUN_NAME}")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="linkweave-"))
+    return named or context.getCheckpointDir()
+
+
+def _scope_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, f"{_ensure_shared_folder(spark).rstrip('/')}/{_SCOPE.get()}")
 
 
 def new_folder(spark: SparkSession, label: str) -> OwnFolder:
     """An unused folder on shared storage."""
-    return _run_folder(spark) / f"{label}-{uuid.uuid4().hex}"
+    return _scope_folder(spark) / f"{label}-{uuid.uuid4().hex}"
+
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on exit, all scratch tables made in the block; use or save its results before then.
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove all scratch tables of this process. Results that rest on them become unreadable."""
-    _run_folder(spark).remove()
+    Results are lazy and may rest on such tables, so those made outside any scope are kept.
+    """
+    outer = _SCOPE.set(f"linkweave-{uuid.uuid4().hex}")
+    try:
+        yield
+    finally:
+        folder = _scope_folder(spark)
+        _SCOPE.reset(outer)
+        folder.remove()
 
 
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
@@ -60,7 +84,7 @@ class Scratch:
 
     def save(self, rows: DataFrame) -> DataFrame:
         folder = new_folder(self._spark, "table")
-        rows.write.parquet(folder.uri)
+        rows.write.options(**_WRITE_OPTIONS).parquet(folder.uri)
         saved = self._spark.read.schema(rows.schema).parquet(folder.uri)
         self._folders[saved] = folder
         return saved
@@ -77,7 +101,7 @@ class Scratch:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them until ``release_scratch``."""
+    """Compute ``rows`` once and keep them to the end of the enclosing ``scratch_scope``."""
     return Scratch(rows.sparkSession).save(rows)
 
 
@@ -88,8 +112,6 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
 
 def checkpoint_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize_measured``, but as a reliable checkpoint, which keeps the partitioning."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(_run_folder(spark).uri)
+    _ensure_shared_folder(rows.sparkSession)
     rows, observation = observed(rows, **metrics)
     return rows.checkpoint(), observation.get

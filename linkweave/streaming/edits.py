@@ -2,15 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linkweave.operators.changes import LINK, is_add, reverts, usable_link_changes
 from linkweave.operators.skew import top_per_group
 from linkweave.sources.keyed_table import KeyedTable
-from linkweave.sources.scratch import materialize_measured
-from linkweave.streaming.sinks import BatchLog, upsert_into
+from linkweave.streaming.history import ChangeHistory, period_number
+from linkweave.streaming.sinks import upsert_into
 
 LINK_STATE_KEYS = LINK
 ACTIVITY_KEYS = ["hour_start", "pl_from_namespace"]
@@ -24,11 +24,6 @@ def _distinct_changes(changes: DataFrame) -> DataFrame:
     return usable_link_changes(changes).dropDuplicates(["change_id"])
 
 
-def _period(seconds: int) -> Column:
-    """The number of whole periods from the epoch to a change, whatever the session's time zone."""
-    return F.floor(F.unix_seconds("changed_at") / seconds)
-
-
 def track_link_state(changes: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep each edited link's ``is_present``, ``last_changed_at`` and ``n_changes``."""
     last = F.max(F.struct("changed_at", "change_id", is_add().alias("is_add")))
@@ -44,7 +39,7 @@ def count_activity(
     changes: DataFrame, table: KeyedTable, late_after: timedelta = timedelta(hours=1)
 ) -> DataStreamWriter:
     """Keep ``n_added``, ``n_removed`` and ``n_late`` per UTC hour and namespace."""
-    hour_start = F.timestamp_seconds(_period(_HOUR) * _HOUR).alias("hour_start")
+    hour_start = F.timestamp_seconds(period_number(_HOUR) * _HOUR).alias("hour_start")
     counts = _distinct_changes(changes).groupBy(hour_start, "pl_from_namespace").agg(
         F.count_if(is_add()).alias("n_added"),
         F.count_if(~is_add()).alias("n_removed"),
@@ -61,18 +56,19 @@ def rank_trending_targets(
     Counts only grow, so a window's new leaders are among its stored leaders and the targets that
     the batch updated. The full counts stay in the state store and are never ranked again.
     """
-    hour = _period(_HOUR)
-    adds = usable_link_changes(changes).where(is_add())
+    window = F.window("changed_at", f"{window_hours} hours", "1 hour")
     counts = (
-        adds.select(*LINK, F.explode(F.sequence(hour - (window_hours - 1), hour)).alias("hour"))
+        usable_link_changes(changes)
+        .where(is_add())
+        .select(window["start"].alias("window_start"), *LINK)
         .dropDuplicates()
-        .groupBy(F.timestamp_seconds(F.col("hour") * _HOUR).alias("window_start"), "pl_target_id")
+        .groupBy("window_start", "pl_target_id")
         .agg(F.count("*").alias("n_pages"))
     )
 
-    def leaders(updated: DataFrame, batch_id: int) -> DataFrame:
+    def leaders(updated: DataFrame) -> DataFrame:
         contenders = updated
-        if batch_id > 0:
+        if table.exists():
             windows = updated.select("window_start").distinct()
             stored = table.read().join(windows, "window_start", "left_semi").drop("place")
             contenders = (
@@ -87,26 +83,16 @@ def rank_trending_targets(
 
 
 def spot_reverts(
-    changes: DataFrame, table: KeyedTable, history: BatchLog, within_seconds: int = _HOUR
+    changes: DataFrame, table: KeyedTable, history: ChangeHistory, within_seconds: int = _HOUR
 ) -> DataStreamWriter:
     """Keep the adds that a remove undid ``within_seconds``; see ``operators.changes.reverts``.
 
     A late change can give an old add its remove, or an earlier one, but never takes a match away.
     Each batch therefore matches its links again, against just the nearby part of the ``history``.
     """
-    period = _period(within_seconds)
-
-    def matches(batch: DataFrame, batch_id: int) -> DataFrame:
-        history.append(batch, batch_id)
-        around = F.explode(F.sequence(period - 1, period + 1)).alias("period")
-        touched, span = materialize_measured(
-            batch.select(*LINK, around).distinct(), first=F.min("period"), last=F.max("period")
-        )
-        in_span = F.col("period").between(F.lit(span["first"]), F.lit(span["last"]))
-        nearby = history.read(batch.schema).where(in_span)
-        return reverts(nearby.join(touched, touched.columns, "left_semi"), within_seconds)
-
-    events = _distinct_changes(changes).select(
-        "change_id", "changed_at", "change_type", *LINK, period.alias("period")
-    )
+
+    def matches(batch: DataFrame) -> DataFrame:
+        return reverts(history.record_and_recall(batch, LINK, within_seconds), within_seconds)
+
+    events = usable_link_changes(changes).select("change_id", "changed_at", "change_type", *LINK)
     return upsert_into(table, events, matches)

@@ -39,9 +39,9 @@ def emit_mutual_pairs(edges: DataFrame, pairs: BatchLog) -> DataStreamWriter:
 def track_components(pairs: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep ``(pageid, component_id)`` right for all ``(page_a, page_b)`` seen so far."""
 
-    def relabelled(batch: DataFrame, batch_id: int) -> DataFrame:
+    def relabelled(batch: DataFrame) -> DataFrame:
         edges = batch.select("page_a", "page_b").toDF("src", "dst")
-        if batch_id == 0:
+        if not table.exists():
             labels = connected_components(edges)
         else:
             labels = merge_components(table.read().withColumnRenamed("pageid", "vertex"), edges)

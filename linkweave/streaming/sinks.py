@@ -8,18 +8,18 @@ from pyspark.sql.types import StructType
 
 from linkweave.sources.folders import Location
 from linkweave.sources.keyed_table import KeyedTable
-from linkweave.sources.scratch import Scratch
+from linkweave.sources.scratch import Scratch, scratch_scope
 
 
 def upsert_into(
     table: KeyedTable,
     updates: DataFrame,
-    to_patch: Callable[[DataFrame, int], DataFrame] | None = None,
+    to_patch: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataStreamWriter:
     """Patch ``table`` with each batch of ``updates``; the batch id becomes the table's version.
 
-    ``to_patch`` derives the patch from the batch and its id. It gets the batch stored and in the
-    table's session, so it may read it often, and with adaptive execution, which streams turn off.
+    ``to_patch`` derives the patch from the batch. It gets the batch stored and in the table's
+    session, so it may read it often, and with adaptive execution, which stateful streams turn off.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -28,8 +28,8 @@ def upsert_into(
         elif to_patch is None:
             table.patch(batch, batch_id)
         else:
-            with Scratch(table.spark) as scratch:
-                table.patch(to_patch(scratch.save(batch), batch_id), batch_id)
+            with scratch_scope(table.spark):
+                table.patch(to_patch(Scratch(table.spark).save(batch)), batch_id)
 
     return updates.writeStream.outputMode("update").foreachBatch(apply)
 

@@ -53,13 +53,12 @@ def test_scratch_lives_in_the_shared_folder_and_removes_only_its_own(spark, tmp_
         "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
         "spark.checkpoint.dir": str(tmp_path),
     }
-    with settings(spark, shared):
+    with settings(spark, shared), scratch.scratch_scope(spark):
         with scratch.Scratch(spark) as tables:
             passing = Path(urlparse(tables.save(spark.range(3)).inputFiles()[0]).path)
             lasting = scratch.materialize(spark.range(3))
         assert passing.is_relative_to(tmp_path) and not passing.exists()
         assert lasting.count() == 3
-        scratch.release_scratch(spark)
     assert [entry.name for entry in tmp_path.iterdir()] == ["not ours"]
 
 

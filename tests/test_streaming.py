@@ -10,6 +10,7 @@ from linkweave.sources.folders import Location
 from linkweave.sources.keyed_table import KeyedTable
 from linkweave.sources.schemas import LINK_CHANGES, PAIRS
 from linkweave.streaming import edits, graph
+from linkweave.streaming.history import ChangeHistory
 from linkweave.streaming.replay import catch_up, file_stream
 from linkweave.streaming.sinks import BatchLog
 from tests.messy_wiki import messy_tables
@@ -101,7 +102,7 @@ def test_an_older_change_never_overrides_a_newer_one(spark, tmp_path):
 def test_late_changes_correct_reverts(spark, tmp_path):
     feed = Feed(spark, tmp_path, LINK_CHANGES)
     table = KeyedTable(feed.root / "table", edits.REVERT_KEYS)
-    query = edits.spot_reverts(feed.stream, table, BatchLog(feed.root / "history"))
+    query = edits.spot_reverts(feed.stream, table, ChangeHistory(feed.root / "history"))
     feed.deliver(query, edit(1, "add", 30), edit(2, "remove", 90), edit(3, "add", 29))
     assert tuples(table.read()) == [(1, 2, 1, 2, 3600)]
     feed.deliver(query, edit(4, "remove", 70), edit(5, "add", 5000))
