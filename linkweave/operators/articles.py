@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkweave.operators.graphs import attach_ends, both_ways, dyads, without_loops
+from linkweave.operators.graphs import attach_ends, both_ways, dyads, two_way, without_loops
 from linkweave.operators.links import (
     distinct_pages,
     link_edges,
@@ -17,56 +17,55 @@ from linkweave.operators.links import (
     main_namespace_pages,
     redirect_hops,
 )
+from linkweave.session import side_by_side
 from linkweave.sources.inputs import Dump
 from linkweave.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class ArticleGraph:
-    """The articles of a dump and the links between them.
+    """The articles of a dump, as ``vertices``, and the links between them.
 
-    ``aliases`` maps each article and each redirect to one onto that article. Joining it both
-    applies the redirects and drops the other pages, so the links pass through only two joins.
+    ``aliases`` maps the ``page_id`` of each article and of each redirect to one onto that
+    ``vertex``. Joining it both applies the redirects and drops all other pages, so the links pass
+    through only two joins.
     """
 
     dump: Dump
     vertices: DataFrame
     aliases: DataFrame
+    targets: DataFrame
 
     @classmethod
     def of(cls, dump: Dump) -> Self:
         pages = distinct_pages(main_namespace_pages(dump.page))
-        hops = redirect_hops(dump.redirect, pages).toDF("page_id", "article").distinct()
-        roles = pages.select("page_id", F.lit(False).alias("redirects")).union(
-            hops.select("page_id", F.lit(True))
-        )
-        articles = materialize(
-            roles.dropna()
-            .groupBy(F.col("page_id").alias("article"))
-            .agg(F.bool_or("redirects").alias("redirects"))
-            .where(~F.col("redirects"))
-            .select("article")
-        )
-        itself = articles.withColumn("page_id", F.col("article"))
-        aliases = itself.unionByName(hops.join(articles, "article", "left_semi"))
-        return cls(dump, articles.toDF("vertex"), aliases)
+        hops = redirect_hops(dump.redirect, pages).toDF("page_id", "vertex").distinct()
+        articles = pages.select("page_id").dropna().distinct().join(hops, "page_id", "left_anti")
+        lookups = articles.toDF("vertex"), hops, link_targets(dump.linktarget, pages).distinct()
+        vertices, hops, targets = side_by_side(pages.sparkSession, materialize, lookups)
+
+        itself = vertices.withColumn("page_id", F.col("vertex"))
+        aliases = itself.unionByName(hops.join(vertices, "vertex", "left_semi"))
+        targets = targets.join(aliases, "page_id").select("lt_id", F.col("vertex").alias("page_id"))
+        return cls(dump, vertices, aliases, targets)
 
     def resolve(self, pagelinks: DataFrame, *carry: str) -> DataFrame:
         """Raw links as ``(src, dst)`` between different articles, with the columns ``carry``."""
-        pages = distinct_pages(main_namespace_pages(self.dump.page))
-        targets = link_targets(self.dump.linktarget, pages).join(self.aliases, "page_id")
-        targets = targets.select("lt_id", F.col("article").alias("page_id")).distinct()
-        links = link_edges(pagelinks, targets, *carry).withColumnRenamed("src", "page_id")
+        links = link_edges(pagelinks, self.targets, *carry).withColumnRenamed("src", "page_id")
         links = links.join(self.aliases, "page_id")
-        return without_loops(links.select(F.col("article").alias("src"), "dst", *carry))
+        return without_loops(links.select(F.col("vertex").alias("src"), "dst", *carry))
+
+    def links(self) -> DataFrame:
+        """The dump's links between different articles, with repeats."""
+        return self.resolve(self.dump.pagelinks)
 
     def edges(self) -> DataFrame:
-        """The distinct edges between different articles."""
-        return self.resolve(self.dump.pagelinks).distinct()
+        """The distinct ``links``."""
+        return self.links().distinct()
 
     def dyads(self) -> DataFrame:
-        """The edges with one row per two adjacent articles; see ``graphs.dyads``."""
-        return dyads(self.resolve(self.dump.pagelinks))
+        """The ``links`` with one row per two adjacent articles; see ``graphs.dyads``."""
+        return dyads(self.links())
 
 
 def page_titles(page: DataFrame) -> DataFrame:
@@ -77,17 +76,6 @@ def page_titles(page: DataFrame) -> DataFrame:
     )
 
 
-def two_way(adjacent: DataFrame) -> DataFrame:
-    """The pairs among dyads that have edges both ways."""
-    return adjacent.where(F.col("ascends") & F.col("descends")).select("src", "dst")
-
-
-def one_way(adjacent: DataFrame) -> DataFrame:
-    """The edges among dyads that have no reverse."""
-    single = both_ways(adjacent.where(F.col("ascends") != F.col("descends")))
-    return single.where(F.col("forward") == F.col("ascends")).select("src", "dst")
-
-
 def directed_degrees(adjacent: DataFrame, vertices: DataFrame) -> DataFrame:
     """``(vertex, in_degree, out_degree, mutual_degree)`` for all ``vertices``, from dyads."""
     forward, ascends, descends = F.col("forward"), F.col("ascends"), F.col("descends")

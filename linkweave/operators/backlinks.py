@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.operators.articles import directed_degrees, one_way, two_way
-from linkweave.operators.graphs import attach_ends
+from linkweave.operators.articles import directed_degrees
+from linkweave.operators.graphs import attach_ends, one_way, two_way
 from linkweave.operators.neighbourhoods import shared_partners
 from linkweave.operators.skew import running
 from linkweave.sources.scratch import materialize

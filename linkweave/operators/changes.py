@@ -1,6 +1,6 @@
 """Change logs of links and pages, and what they do to the tables derived from a dump.
 
-Changes take effect in the order of ``changed_at`` and then ``change_id``, whenever they were logged.
+Changes take effect in the order of ``changed_at``, then ``change_id``, whenever they were logged.
 """
 
 from collections.abc import Sequence
@@ -100,11 +100,8 @@ def merge_components(labels: DataFrame, edges: DataFrame) -> DataFrame:
     ends = graphs.vertices(edges)
     known = materialize(labels.join(ends, "vertex", "left_semi"))
     newcomers = ends.join(known, "vertex", "left_anti")
-    merges = connected_components(
-        between_components(graphs.complete_edges(edges), known).union(
-            newcomers.select("vertex", "vertex")
-        )
-    )
+    bridging = between_components(graphs.complete_edges(edges), known)
+    merges = connected_components(bridging.union(graphs.loops(newcomers)))
     renamed = merges.where(F.col("vertex") != F.col("component_id"))
     moved = attach(labels, "component_id", renamed).select("vertex", "component_id_component_id")
     return merges.join(newcomers, "vertex", "left_semi").union(moved)

@@ -9,8 +9,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.operators.components import connected_components
-from linkweave.operators.graphs import attach, attach_ends, neighbours, vertices, without_loops
+from linkweave.operators.components import connected_components, relabel
+from linkweave.operators.graphs import attach_ends, neighbours, vertices, without_loops
 from linkweave.sources.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ def communities(pairs: DataFrame, min_gain: float = 0.05) -> DataFrame:
     """
     n_pairs = max(pairs.count(), 1)
     level = pairs.withColumn("weight", F.lit(1))
-    labels = vertices(pairs).withColumn("community_id", F.col("vertex"))
+    labels = vertices(pairs).withColumn("component_id", F.col("vertex"))
     is_last = False
     with Scratch(pairs.sparkSession) as scratch:
         while True:
@@ -40,10 +40,9 @@ def communities(pairs: DataFrame, min_gain: float = 0.05) -> DataFrame:
             )
             log.info("merging %(n_rows)d groups raised modularity by %(gain).4f", total)
             merges = groups.join(gains, "component_id", "left_semi")
-            merged = F.coalesce("community_id_component_id", "community_id").alias("community_id")
-            labels = attach(labels, "community_id", merges, "left").select("vertex", merged)
+            labels = relabel(labels, merges)
             if is_last:
-                return materialize(labels)
+                return materialize(labels.toDF("vertex", "community_id"))
             level = scratch.save(_next_level(level, merges))
             is_last = total["gain"] <= min_gain
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkweave.operators.components import connected_components
-from linkweave.operators.graphs import attach_ends, complete_edges, degrees, vertices
+from linkweave.operators.graphs import attach_ends, complete_edges, degrees, loops, vertices
 from linkweave.operators.skew import row_count, running
 from linkweave.sources.scratch import materialize, materialize_measured
 
@@ -103,7 +103,7 @@ def without_hubs(pairs: DataFrame, hub_percent: int) -> DataFrame:
     ranked = running(counted, [], [F.desc("degree"), "vertex"], place=row_count())
     others = materialize(ranked.where(F.col("place") > n_hubs).select("vertex"))
     kept = attach_ends(pairs, others, "left_semi").select("src", "dst")
-    return connected_components(kept.union(others.select("vertex", "vertex")))
+    return connected_components(kept.union(loops(others)))
 
 
 def labels_per_vertex(labels: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def labels_per_vertex(labels: DataFrame) -> DataFrame:
 
 
 def verify(edges: DataFrame, labels: DataFrame) -> None:
-    """Raise ``InvalidAssignment`` unless each vertex has one label and shares it with neighbours."""
+    """Raise ``InvalidAssignment`` unless each vertex has one label, that of its neighbours."""
     per_vertex, found = materialize_measured(
         labels.unionByName(vertices(edges), allowMissingColumns=True)
         .groupBy("vertex")

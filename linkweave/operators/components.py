@@ -10,6 +10,8 @@ and two lookups that adaptive execution splits on hot keys.
 """
 
 import logging
+import math
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -55,31 +57,40 @@ def connected_components(
             return labels
         edges = undirected(between_components(edges, labels))
 
+    pending: dict[int, DataFrame] = {}
     with Scratch(edges.sparkSession) as scratch:
-        pending: dict[int, DataFrame] = {}
-        n_vertices = float("inf")
-        while True:
+        for merges, converged in _contractions(edges, scratch, block_size):
             iteration += 1
-            stars = scratch.save(
-                edges.mapInArrow(partial(block_stars, block_size=block_size), "src long, dst long")
-            )
-            merges, found = scratch.save_measured(
-                stars.groupBy(F.col("src").alias("vertex")).agg(
-                    F.min("dst").alias("component_id"), F.max("dst").alias("rival")
-                ),
-                n_disputed=F.count_if(F.col("component_id") != F.col("rival")),
-            )
-            merges, converged = merges.drop("rival"), not found["n_disputed"]
-            if not converged and found["n_rows"] > _SLOW_SHRINKAGE * n_vertices:
-                merges = _flatten(merges, scratch)
-            n_vertices = found["n_rows"]
             pending[iteration] = merges
             if converged or (snapshots and iteration % snapshots.interval == 0):
                 labels = _settle(labels, pending, snapshots, converged)
                 pending = {}
-            if converged:
-                return labels
-            edges = undirected(between_components(stars, merges))
+    return labels
+
+
+def _contractions(
+    edges: DataFrame, scratch: Scratch, block_size: int
+) -> Iterator[tuple[DataFrame, bool]]:
+    """Each iteration's merges, ``(vertex, component_id)``, and whether they are the last."""
+    combine = partial(block_stars, block_size=block_size)
+    n_vertices = math.inf
+    while True:
+        stars, star_count = scratch.save_measured(edges.mapInArrow(combine, "src long, dst long"))
+        centres = stars.groupBy(F.col("src").alias("vertex")).agg(
+            F.min("dst").alias("component_id"), (F.min("dst") < F.max("dst")).alias("is_disputed")
+        )
+        centres, found = scratch.save_measured(centres, n_disputed=F.count_if("is_disputed"))
+        merges = centres.drop("is_disputed")
+        if not found["n_disputed"]:
+            yield merges, True
+            return
+        if found["n_rows"] > _SLOW_SHRINKAGE * n_vertices:
+            merges = _flatten(merges, scratch)
+        yield merges, False
+        n_vertices = found["n_rows"]
+        # Fuller blocks merge more, so the number of tasks falls along with the graph.
+        n_blocks = math.ceil(star_count["n_rows"] / block_size)
+        edges = undirected(between_components(stars, merges)).coalesce(n_blocks)
 
 
 def between_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -91,6 +102,12 @@ def between_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return without_loops(between)
 
 
+def relabel(labels: DataFrame, merges: DataFrame) -> DataFrame:
+    """Replace each label by its own label in ``merges``, where it has one."""
+    merged = attach(labels.withColumnRenamed("component_id", "old"), "old", merges, "left")
+    return merged.select("vertex", F.coalesce("old_component_id", "old").alias("component_id"))
+
+
 def _flatten(merges: DataFrame, scratch: Scratch) -> DataFrame:
     """Send every vertex straight to the end of its chain of merges."""
     moves = F.col("vertex") != F.col("component_id")

@@ -14,6 +14,11 @@ def without_loops(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst"))
 
 
+def loops(table: DataFrame) -> DataFrame:
+    """An edge from each vertex of a vertex table to itself."""
+    return table.select(F.col("vertex").alias("src"), F.col("vertex").alias("dst"))
+
+
 def reverse(edges: DataFrame) -> DataFrame:
     """Swap the ends of every edge, keeping any other columns."""
     return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
@@ -83,18 +88,25 @@ def dyads(edges: DataFrame) -> DataFrame:
     )
 
 
-def _reciprocated(edges: DataFrame) -> DataFrame:
-    return dyads(edges).where(F.col("ascends") & F.col("descends")).select("src", "dst")
+def two_way(adjacent: DataFrame) -> DataFrame:
+    """``(src, dst)`` for the ``dyads`` that have edges both ways."""
+    return adjacent.where(F.col("ascends") & F.col("descends")).select("src", "dst")
+
+
+def one_way(adjacent: DataFrame) -> DataFrame:
+    """The edges among ``dyads`` that have no reverse."""
+    single = both_ways(adjacent.where(F.col("ascends") != F.col("descends")))
+    return single.where(F.col("forward") == F.col("ascends")).select("src", "dst")
 
 
 def mutual_pairs(edges: DataFrame) -> DataFrame:
     """The pairs of different vertices with edges both ways."""
-    return _reciprocated(without_loops(edges))
+    return two_way(dyads(without_loops(edges)))
 
 
 def mutual_edges(edges: DataFrame) -> DataFrame:
     """The distinct edges whose reverse exists: both orientations, and self-loops once."""
-    return _unfold(_reciprocated(edges))
+    return _unfold(two_way(dyads(edges)))
 
 
 def attach(rows: DataFrame, end: str, table: DataFrame, how: str = "inner") -> DataFrame:

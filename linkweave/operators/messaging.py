@@ -19,6 +19,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkweave.operators.graphs import loops
 from linkweave.session import side_session
 from linkweave.sources.scratch import Scratch, checkpoint_measured
 
@@ -60,9 +61,8 @@ class Network:
         self._caller = edges.sparkSession
         session = side_session(self._caller, _LOOP_SETTINGS)
         self._scratch = Scratch(session)
-        loops = vertices.select(F.col("vertex").alias("src"), F.col("vertex").alias("dst"))
         routes, size = self._scratch.save_measured(
-            edges.unionByName(loops, allowMissingColumns=True),
+            edges.unionByName(loops(vertices), allowMissingColumns=True),
             n_vertices=F.count_if(F.col("src") == F.col("dst")),
         )
         self.n_vertices: int = size["n_vertices"]

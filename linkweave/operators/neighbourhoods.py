@@ -169,7 +169,7 @@ def similar_sets(edges: DataFrame, threshold: float, min_size: int) -> DataFrame
     as_smaller = as_smaller.toDF("element", "dst", "dst_degree", "dst_parity")
     n_differing = F.bit_count(F.col("src_parity").bitwiseXOR(F.col("dst_parity")))
     candidates = blocked_join(prefixes, as_smaller, ["element"]).where(
-        (F.struct(other_size, "dst") < F.struct(size.alias("dst_degree"), F.col("src").alias("dst")))
+        (F.array(other_size, "dst") < F.array(size, "src"))
         & (other_size * whole >= size * kept)
         & (n_differing * (whole + kept) <= (size + other_size) * (whole - kept))
     )

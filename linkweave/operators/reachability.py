@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from linkweave.operators import graphs
 from linkweave.operators.component_reports import largest
-from linkweave.operators.components import between_components, connected_components
+from linkweave.operators.components import between_components, connected_components, relabel
 from linkweave.operators.graphs import attach, attach_ends, both_ways
-from linkweave.operators.messaging import Network, own, until_stable
+from linkweave.operators.messaging import Network, advance, own, until_stable
 from linkweave.sources.scratch import Scratch, materialize
 
-_SMALLEST_LONG = -(2**63)
+_FIRST_RANK = -(2**63)
+_JOBS_BEFORE_SHORTCUTS = 3
 
 
 def shortest_paths(edges: DataFrame, vertices: DataFrame, sources: DataFrame) -> DataFrame:
@@ -21,113 +22,126 @@ def shortest_paths(edges: DataFrame, vertices: DataFrame, sources: DataFrame) ->
 
     ``previous`` is the smallest predecessor on a shortest path. Both are null where no path leads.
     """
-    # Only reached vertices have a row, so one that has no message from itself is new.
-    is_new = own("distance").isNull()
-    update = (
-        F.coalesce(own("distance"), F.min("distance") + 1).alias("distance"),
-        F.when(is_new, F.min("src")).otherwise(own("previous")).alias("previous"),
-        is_new.alias("changed"),
-    )
     start = sources.select(
         "vertex",
         F.lit(0).cast("long").alias("distance"),
         F.lit(None).cast("long").alias("previous"),
         F.lit(True).alias("changed"),
     )
+    # Only reached vertices have a row, so one that has no message from itself is new.
+    is_new = own("distance").isNull()
     with Network(edges, vertices) as network:
-        step = network.step(*update, only_if=F.col("changed"))
+        step = network.step(
+            F.coalesce(own("distance"), F.min("distance") + 1).alias("distance"),
+            F.when(is_new, F.min("src")).otherwise(own("previous")).alias("previous"),
+            is_new.alias("changed"),
+            only_if=F.col("changed"),
+        )
         reached = until_stable(network.load(start), step).drop("changed")
         return network.unload(network.vertices.join(reached, "vertex", "left"))
 
 
 def weak_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """``(vertex, component_id)``, stored, with direction ignored and lone vertices included."""
-    return connected_components(edges.select("src", "dst").union(vertices.select("vertex", "vertex")))
+    return connected_components(edges.select("src", "dst").union(graphs.loops(vertices)))
 
 
 def strong_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """``(vertex, component_id)``, stored: the smallest id with paths both to and from the vertex.
 
     ``edges`` must be stored. Vertices joined by mutual edges are merged first, which takes most of
-    a wiki's size and depth away. Then every vertex learns the top-ranked vertex upstream and
+    a wiki's size and depth away. Then every vertex learns the first-ranked vertex upstream and
     downstream of it. Where the two are the same, its component is found; and an edge whose ends
-    disagree on either lies on no cycle. The few edges that remain go into another pass.
+    disagree on either lies on no cycle. The few edges that remain go into another pass. The
+    best-connected vertex is ranked first, so that the largest component is found at once.
     """
     groups = connected_components(graphs.mutual_pairs(edges))
-    grouped = vertices.join(groups, "vertex", "left")
-    grouped = grouped.select("vertex", F.coalesce("component_id", "vertex").alias("group"))
+    remaining = between_components(edges, groups).distinct()
+    is_found = F.col("upstream") == F.col("downstream")
+    same_upstream = F.col("src_upstream") == F.col("dst_upstream")
+    same_downstream = F.col("src_downstream") == F.col("dst_downstream")
+    found = []
     with Scratch(edges.sparkSession) as scratch:
-        found = [groups.limit(0)]
-        remaining = between_components(edges, groups).distinct()
-        for seed in count():
-            remaining, size = scratch.save_measured(remaining)
+        while True:
+            remaining, size = scratch.save_measured(remaining.select("src", "dst"))
             if not size["n_rows"]:
                 break
-            marks = _mark_up_and_downstream(remaining, seed)
-            is_found = F.col("upstream") == F.col("downstream")
-            members = marks.where(is_found)
-            names = scratch.save(members.groupBy("upstream").agg(F.min("vertex").alias("name")))
-            found.append(members.join(names, "upstream").select("vertex", "name"))
-            agree = (F.col("src_upstream") == F.col("dst_upstream")) & (
-                F.col("src_downstream") == F.col("dst_downstream")
+            ends, best = scratch.save_measured(
+                graphs.degrees(remaining), vertex=F.max_by("vertex", "degree")
             )
-            remaining = attach_ends(remaining, marks.where(~is_found)).where(agree)
-            remaining = remaining.select("src", "dst")
-        labelled = attach(grouped, "group", reduce(DataFrame.union, found), "left")
-        label = F.coalesce("group_component_id", "group").alias("component_id")
-        return materialize(labelled.select("vertex", label))
-
-
-def _mark_up_and_downstream(edges: DataFrame, seed: int) -> DataFrame:
-    """``(vertex, upstream, downstream)``: the lowest rank among its ancestors and descendants.
-
-    The best-connected vertex gets the lowest rank, so that the largest component is found in the
-    first pass. The other ranks are pseudo-random and distinct, as xxHash permutes 64-bit values.
-    """
-    counted = materialize(graphs.degrees(edges))
-    scrambled = F.xxhash64(F.lit(seed), "vertex")
-    pivot = counted.orderBy(F.desc("degree"), "vertex").select(scrambled).first()[0]
-    rank = scrambled.bitwiseXOR(pivot ^ _SMALLEST_LONG)
-    with Network(both_ways(edges), counted) as network:
-        ranks = network.vertices.withColumns({"upstream": rank, "downstream": rank})
-        forward = F.col("forward")
-        return _spread_minima(network, ranks, upstream=forward, downstream=~forward)
-
-
-def _spread_minima(network: Network, state: DataFrame, **routes: Column) -> DataFrame:
-    """Spread the smallest value of each column over the edges for which its route holds."""
-    lowest = {
-        column: F.min(F.when(F.col("is_own") | route, F.col(column)))
-        for column, route in routes.items()
-    }
-    changed = F.array(*lowest.values()) != F.array(*map(own, lowest))
-    aggregates = [value.alias(name) for name, value in {**lowest, "changed": changed}.items()]
-    step = network.step(*aggregates, only_if=F.col("changed"))
-    stable = until_stable(state.withColumn("changed", F.lit(True)), step)
-    return network.unload(stable.drop("changed"))
+            ranks = _first_ranks(remaining, ends, best["vertex"])
+            members = ranks.where(is_found)
+            names = members.groupBy("upstream").agg(F.min("vertex").alias("component_id"))
+            found.append(members.join(scratch.save(names), "upstream").select(*groups.columns))
+            remaining = attach_ends(remaining, ranks.where(~is_found))
+            remaining = remaining.where(same_upstream & same_downstream)
+        labels = relabel(vertices.withColumn("component_id", F.col("vertex")), groups)
+        return materialize(relabel(labels, reduce(DataFrame.union, found)) if found else labels)
 
 
 def bow_tie(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """``(vertex, region)`` relative to the largest strong component of stored edges.
 
     A region is ``core``, ``in`` (reaches the core), ``out`` (is reached from it), ``attached``
-    (connected to it in some other way) or ``disconnected``. The search runs on the graph between
+    (connected to it in some other way) or ``disconnected``. The searches run on the graph between
     strong components, in which the core is a single vertex.
     """
     labels = strong_components(edges, vertices)
     core = largest(labels, 1).first()
-    core_id = F.lit(core.component_id if core else None)
+    if core is None:
+        return labels.select("vertex", F.lit("core").alias("region"))
+    condensed = materialize(between_components(edges, labels).distinct())
     components = labels.where(F.col("vertex") == F.col("component_id"))
-    forward = F.col("forward")
-    routes = {"in": ~forward, "out": forward, "attached": F.lit(True)}
-    with Network(both_ways(between_components(edges, labels).distinct()), components) as network:
-        # Each column starts true outside the core and turns false when its search arrives.
-        unreached = network.vertices.withColumns(dict.fromkeys(routes, F.col("vertex") != core_id))
-        unreached = _spread_minima(network, unreached, **routes)
-    region = F.when(F.col("vertex") == core_id, "core")
-    for name in routes:
-        region = region.when(~F.col(name), name)
-    regions = unreached.select(
-        F.col("vertex").alias("component_id"), region.otherwise("disconnected").alias("region")
+    islands = weak_components(condensed, components).toDF("vertex", "island")
+    mainland = islands.where(F.col("vertex") == core.component_id).first().island
+    region = (
+        F.when(F.col("vertex") == core.component_id, "core")
+        .when(F.col("downstream") == _FIRST_RANK, "in")
+        .when(F.col("upstream") == _FIRST_RANK, "out")
+        .when(F.col("island") == mainland, "attached")
+        .otherwise("disconnected")
     )
+    placed = _first_ranks(condensed, components, core.component_id).join(islands, "vertex")
+    regions = materialize(placed.select("vertex", region).toDF("component_id", "region"))
     return labels.join(regions, "component_id").select("vertex", "region")
+
+
+def _first_ranks(edges: DataFrame, vertices: DataFrame, pivot: int) -> DataFrame:
+    """``(vertex, upstream, downstream)``: the lowest rank among its ancestors and descendants.
+
+    The ``pivot`` has the first rank. The others are pseudo-random, and distinct because xxHash
+    permutes the 64-bit values.
+    """
+    seed = F.lit(pivot).cast("long")
+    rank = F.xxhash64(seed, "vertex").bitwiseXOR(F.xxhash64(seed, seed)).bitwiseXOR(_FIRST_RANK)
+    upstream = F.min(F.when(F.col("is_own") | F.col("forward"), F.col("upstream")))
+    downstream = F.min(F.when(F.col("is_own") | ~F.col("forward"), F.col("downstream")))
+    with Network(both_ways(edges), vertices) as network:
+        step = network.step(
+            upstream.alias("upstream"),
+            downstream.alias("downstream"),
+            ((upstream < own("upstream")) | (downstream < own("downstream"))).alias("changed"),
+            only_if=F.col("changed"),
+        )
+        start = {"upstream": rank, "downstream": rank, "changed": F.lit(True)}
+        state = network.vertices.withColumns(start)
+        for n_jobs in count(1):
+            state, progress = advance(state, step, n_changed=F.count_if("changed"))
+            if not progress["n_changed"]:
+                return network.unload(state.drop("changed"))
+            if n_jobs >= _JOBS_BEFORE_SHORTCUTS:
+                state = network.load(_take_shortcuts(network.unload(state), rank))
+
+
+def _take_shortcuts(state: DataFrame, rank: Column) -> DataFrame:
+    """Let each vertex adopt what its first-ranked ancestor and descendant have learnt.
+
+    This pointer doubling is what keeps a long path from taking one step per edge.
+    """
+    by_rank = state.withColumn("vertex", rank)
+    return attach(attach(state, "upstream", by_rank), "downstream", by_rank).select(
+        "vertex",
+        F.col("upstream_upstream").alias("upstream"),
+        F.col("downstream_downstream").alias("downstream"),
+        F.lit(True).alias("changed"),
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linkweave.operators import articles, component_reports, neighbourhoods, ranking, reachability
 from linkweave.operators.articles import ArticleGraph
+from linkweave.operators.graphs import one_way, two_way
 from linkweave.plans.common import as_articles, job, read_article_graph
 from linkweave.sources.inputs import read_input
 from linkweave.sources.scratch import materialize
@@ -56,15 +57,14 @@ def graph_summary(spark: SparkSession, input_root: str) -> DataFrame:
 def missing_backlinks(spark: SparkSession, input_root: str) -> DataFrame:
     """List one-way links between articles with common partners, where a link back would fit."""
     adjacent = materialize(read_article_graph(spark, input_root).dyads())
-    one_way, pairs = articles.one_way(adjacent), articles.two_way(adjacent)
-    return as_articles(neighbourhoods.shared_partners(one_way, pairs))
+    return as_articles(neighbourhoods.shared_partners(one_way(adjacent), two_way(adjacent)))
 
 
 @job
 def weak_components(spark: SparkSession, input_root: str) -> DataFrame:
     """Group the articles that links connect in either direction, which exposes islands."""
     graph = read_article_graph(spark, input_root)
-    labels = reachability.weak_components(graph.resolve(graph.dump.pagelinks), graph.vertices)
+    labels = reachability.weak_components(graph.links(), graph.vertices)
     return as_articles(component_reports.with_sizes(labels))
 
 

@@ -84,7 +84,7 @@ MISSING_BACKLINKS = statement(
 
 WEAK_COMPONENTS = statement(
     ARTICLE_GRAPH,
-    "joined(page_a, page_b) AS (FROM article_edges UNION ALL SELECT page_id, page_id FROM articles)",
+    "joined(page_a, page_b) AS (FROM article_edges UNION SELECT page_id, page_id FROM articles)",
     labelled("components", "joined"),
     """
     SELECT pageid AS page_id, component_id,

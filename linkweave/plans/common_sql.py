@@ -99,7 +99,8 @@ CHAINS = """
     reached(rd_source, rd_target) AS (
         SELECT * FROM next_pages
         UNION
-        SELECT r.rd_source, n.rd_target FROM reached r JOIN next_pages n ON r.rd_target = n.rd_source),
+        SELECT r.rd_source, n.rd_target
+        FROM reached r JOIN next_pages n ON r.rd_target = n.rd_source),
     chains AS (
         SELECT rd_source, count(*) AS n_hops,
                min(rd_target) FILTER (rd_target NOT IN (SELECT rd_source FROM next_pages)) AS last
@@ -114,7 +115,8 @@ EDGE_LIST = """
 LINK_EDITS = """
     edits AS (
         SELECT DISTINCT * FROM link_changes
-        WHERE pl_from IS NOT NULL AND pl_target_id IS NOT NULL AND change_type IN ('add', 'remove')),
+        WHERE pl_from IS NOT NULL AND pl_target_id IS NOT NULL
+          AND change_type IN ('add', 'remove')),
     last_edits AS (
         SELECT *, count(*) OVER (PARTITION BY pl_from, pl_target_id) AS n_changes FROM edits
         QUALIFY row_number() OVER (

@@ -1,10 +1,9 @@
 """Jobs that describe and publish the connected components of the mutual link graph."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkweave.operators import component_reports, graphs, links
-from linkweave.operators.articles import one_way, page_titles, two_way
+from linkweave.operators.articles import page_titles
 from linkweave.operators.components import connected_components
 from linkweave.plans.common import as_graph, as_pages, job, mutual_pairs_of, read_mutual_graph
 from linkweave.sources.inputs import Dump
@@ -66,7 +65,8 @@ def component_link_graph(spark: SparkSession, input_root: str) -> DataFrame:
     """Count the one-way links between components, where a single link back would merge two."""
     edges = graphs.without_loops(links.resolved_edges(Dump.read(spark, input_root)))
     adjacent = materialize(graphs.dyads(edges))
-    return component_reports.crossings(one_way(adjacent), connected_components(two_way(adjacent)))
+    labels = connected_components(graphs.two_way(adjacent))
+    return component_reports.crossings(graphs.one_way(adjacent), labels)
 
 
 @job

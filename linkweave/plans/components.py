@@ -89,8 +89,9 @@ def json_link_graph_job(
     spark: SparkSession, input_root: str, workspace: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Find the components of a JSON Lines export, with JSON Lines snapshots and outputs."""
+    lines = read_input(spark, input_root, "dump_lines")
     outputs = Workspace(spark, workspace, "json")
-    export = json_export.lay_out(read_input(spark, input_root, "dump_lines"), outputs.root / "export")
+    export = json_export.lay_out(lines, outputs.root / "export")
     return store_link_graph(json_export.read_dump(export), outputs, single_file=single_file)
 
 

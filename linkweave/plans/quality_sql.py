@@ -45,8 +45,8 @@ STAGE_COUNTS = statement(
 
 _NAMED_TARGETS = """
     named AS (
-        SELECT *, EXISTS (
-            FROM wiki_page WHERE page_title = lt_title AND page_namespace = lt_namespace) AS has_page
+        SELECT *, EXISTS (FROM wiki_page
+                          WHERE page_title = lt_title AND page_namespace = lt_namespace) AS has_page
         FROM wiki_linktarget WHERE lt_id IS NOT NULL)
 """
 

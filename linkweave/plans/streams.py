@@ -35,6 +35,9 @@ class _Backfill:
     def log(self, name: str) -> BatchLog:
         return BatchLog(self.root / name)
 
+    def follow(self, log: BatchLog, schema: str) -> DataFrame:
+        return file_stream(log.root, schema, self._replay.n_partitions)
+
     def run(self, *queries: DataStreamWriter) -> None:
         for _ in self._replay.deliveries():
             for number, query in enumerate(queries):
@@ -107,7 +110,7 @@ def stream_mutual_links(
     edges, pairs = backfill.log("edges"), backfill.log("pairs")
     backfill.run(
         graph.resolve_links(backfill.stream, LinkResolver.of(dump).stored(), edges),
-        graph.emit_mutual_pairs(file_stream(spark, edges.root, "src long, dst long"), pairs),
+        graph.emit_mutual_pairs(backfill.follow(edges, "src long, dst long"), pairs),
     )
     return pairs.read(PAIRS)
 

@@ -45,7 +45,8 @@ STREAM_TRENDING_TARGETS = statement(
     """,
     """
     SELECT window_start,
-           row_number() OVER (PARTITION BY window_start ORDER BY n_pages DESC, pl_target_id) AS place,
+           row_number() OVER (PARTITION BY window_start ORDER BY n_pages DESC, pl_target_id)
+               AS place,
            pl_target_id, n_pages
     FROM counts QUALIFY place <= 10
     """,

@@ -24,6 +24,10 @@ _START_SETTINGS = {
 _JOB_DEFAULTS = {
     # Popular pages skew most joins here, so splitting them is worth an occasional extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # An edge compresses to a few bytes, so Spark's usual minimum task size would leave cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
+    # Lets the repeated plans of iterative jobs share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
 }
 

@@ -1,6 +1,6 @@
 """JSON Lines exports of a dump: one dataset of text files per table under a base folder."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,7 @@ def on_all_cores(lines: DataFrame) -> DataFrame:
 def lay_out(lines: DataFrame, base: Location) -> Location:
     """Write ``(dataset, raw_line)`` as one folder of JSON Lines files per dataset."""
     writer = lines.select("dataset", "raw_line").write.partitionBy("dataset")
-    writer.mode("overwrite").text(base.uri)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(base.uri)
     return base
 
 
@@ -67,8 +67,7 @@ def infer_schemas(base: Location) -> DataFrame:
     fields that differ only in case or are always empty, and it skips damaged lines whole.
     """
     session = side_session(base.spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
-    lines = session.read.schema("value string, dataset string").text(base.uri)
-    objects = lines.where(is_object(F.col("value")))
+    objects = _all_lines(session, base).where(is_object(F.col("value")))
     entries = F.try_parse_json("value").try_cast("map<string, variant>")
     fields = objects.select("dataset", F.explode(entries).alias("field_name", "value"))
     written = fields.withColumn("written", F.schema_of_variant("value"))
@@ -85,3 +84,10 @@ def infer_schemas(base: Location) -> DataFrame:
             field_type.alias("field_type"), n_values.alias("n_values")
         )
     )
+
+
+def _all_lines(spark: SparkSession, base: Location) -> DataFrame:
+    schema = "value string, dataset string"
+    if not any(name.startswith("dataset=") for name in base.names()):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).text(base.uri)

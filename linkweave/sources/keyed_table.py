@@ -11,14 +11,17 @@ from linkweave.sources.inputs import MissingDataset
 
 DELETED = "is_deleted"
 
+# Of two folders of one version, the whole copy sorts last.
+_PATCH, _WHOLE = "patch", "whole"
+
 
 class KeyedTable:
-    """Numbered versions in one folder, each a full copy or a patch to the version before.
+    """Numbered versions in one folder, each a whole copy or a patch to the version before.
 
     A version counts once Spark has marked its write as complete, and no complete version is ever
-    touched again. A writer that stops halfway therefore leaves the table as it was. After
-    ``max_patches`` patches in a row, the next one is folded into a full copy, which bounds the
-    work of a read. There may be one writer at a time.
+    touched again. A writer that stops halfway therefore leaves the table as it was. More than
+    ``max_patches`` patches in a row are folded into a whole copy, which bounds the work of a read.
+    There may be one writer at a time.
     """
 
     def __init__(self, root: Location, keys: Sequence[str], max_patches: int = 8):
@@ -41,12 +44,12 @@ class KeyedTable:
         live = self._live_folders()
         if not live:
             raise MissingDataset(f"table {self._root.uri} has no complete version")
-        full, *patches = (self.spark.read.parquet((self._root / name).uri) for name in live)
-        return self._patched(full, patches)
+        whole, *patches = (self.spark.read.parquet((self._root / name).uri) for name in live)
+        return self._patched(whole, patches)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole of the next version."""
-        self._commit(rows, "full", version)
+        self._folder(self._next_version(version), _WHOLE).write_parquet(rows)
 
     def patch(self, changes: DataFrame, version: int | None = None) -> None:
         """Replace all rows of each key in ``changes``, which holds one row per key.
@@ -55,35 +58,36 @@ class KeyedTable:
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        n_live = len(self._live_folders())
-        if not n_live:
+        if not self.exists():
             self.replace(changes.where(~F.col(DELETED)).drop(DELETED), version)
-        elif n_live > self._max_patches:
-            self.replace(self._patched(self.read(), [changes.persist()]), version)
-            changes.unpersist()
-        else:
-            self._commit(changes, "patch", version)
+            return
+        version = self._next_version(version)
+        self._folder(version, _PATCH).write_parquet(changes)
+        if len(self._live_folders()) - 1 > self._max_patches:
+            self._folder(version, _WHOLE).write_parquet(self.read())
 
-    def _commit(self, rows: DataFrame, kind: str, version: int | None) -> None:
+    def _next_version(self, wanted: int | None) -> int:
         current = self.version
-        version = current + 1 if version is None else version
-        if version <= current:
+        if wanted is not None and wanted <= current:
             raise ValueError(f"table {self._root.uri} is already at version {current}")
-        (self._root / f"{version:012d}-{kind}").write_parquet(rows)
+        return current + 1 if wanted is None else wanted
+
+    def _folder(self, version: int, kind: str) -> Location:
+        return self._root / f"{version:012d}-{kind}"
 
     def _live_folders(self) -> list[str]:
-        """The newest full copy and the patches after it, oldest first."""
+        """The newest whole copy and the patches after it, oldest first."""
         live: list[str] = []
         for name in reversed(self._root.names()):
             if (self._root / name).is_complete():
                 live.insert(0, name)
-                if name.endswith("-full"):
+                if name.endswith(_WHOLE):
                     break
         return live
 
-    def _patched(self, full: DataFrame, patches: list[DataFrame]) -> DataFrame:
+    def _patched(self, whole: DataFrame, patches: list[DataFrame]) -> DataFrame:
         if not patches:
-            return full
+            return whole
         latest = patches[0]
         if len(patches) > 1:
             numbered = (rows.withColumn("_patch", F.lit(n)) for n, rows in enumerate(patches))
@@ -91,5 +95,5 @@ class KeyedTable:
             latest = reduce(DataFrame.unionByName, numbered)
             latest = latest.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self._keys]
-        untouched = full.alias("old").join(latest.alias("new"), same_key, "left_anti")
-        return untouched.union(latest.where(~F.col(DELETED)).select(*full.columns))
+        untouched = whole.alias("old").join(latest.alias("new"), same_key, "left_anti")
+        return untouched.union(latest.where(~F.col(DELETED)).select(*whole.columns))

@@ -28,7 +28,7 @@ _WRITE_OPTIONS = {
 
 
 def _ensure_shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints; in local mode, a new one if it has none."""
+    """The session's checkpoint folder. Only in local mode is one made up where there is none."""
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:

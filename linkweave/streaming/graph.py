@@ -12,7 +12,9 @@ from linkweave.sources.keyed_table import KeyedTable
 from linkweave.streaming.sinks import BatchLog, upsert_into
 
 
-def resolve_links(pagelinks: DataFrame, resolver: LinkResolver, edges: BatchLog) -> DataStreamWriter:
+def resolve_links(
+    pagelinks: DataFrame, resolver: LinkResolver, edges: BatchLog
+) -> DataStreamWriter:
     """Append the distinct ``(src, dst)`` of each batch of raw links to ``edges``.
 
     This is a query of its own because a stateful one can't use adaptive execution, without which

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -23,11 +23,15 @@ _STATE_DEFAULTS = {
 }
 
 
-def file_stream(spark: SparkSession, folder: Location, schema: StructType | str) -> DataFrame:
-    """A stream of the Parquet files that land anywhere under ``folder``, in bounded batches."""
+def file_stream(folder: Location, schema: StructType | str, n_partitions: int) -> DataFrame:
+    """A stream of the Parquet files that land anywhere under ``folder``, in bounded batches.
+
+    Queries on it keep their state in ``n_partitions``, which is fixed once they have started.
+    """
     folder.make_folder()
-    reader = side_session(spark, unset(spark, _STATE_DEFAULTS)).readStream.schema(schema)
-    reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    settings = {"spark.sql.shuffle.partitions": str(n_partitions)}
+    session = side_session(folder.spark, settings | unset(folder.spark, _STATE_DEFAULTS))
+    reader = session.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     return reader.parquet(folder.uri, recursiveFileLookup=True)
 
 
@@ -51,7 +55,9 @@ class Replay:
         self._waiting, self._landed = root / "waiting", root / "landed"
         self._n_deliveries = n_deliveries
         self._table = table
-        self.stream = file_stream(table.sparkSession, self._landed, table.schema)
+        n_cores = root.spark.sparkContext.defaultParallelism
+        self.n_partitions = max(n_cores, table.rdd.getNumPartitions())
+        self.stream = file_stream(self._landed, table.schema, self.n_partitions)
 
     def deliveries(self) -> Iterator[str]:
         """Land the deliveries in turn, pausing after each for the caller to process it."""

@@ -121,7 +121,8 @@ def betweenness(pairs: list[Edge]) -> dict[int, float]:
 def modularity(pairs: list[Edge], community: dict[int, int]) -> float:
     volumes = Counter(community[end] for pair in pairs for end in pair)
     inside = sum(community[a] == community[b] for a, b in pairs)
-    return inside / len(pairs) - sum((volume / (2 * len(pairs))) ** 2 for volume in volumes.values())
+    expected = sum((volume / (2 * len(pairs))) ** 2 for volume in volumes.values())
+    return inside / len(pairs) - expected
 
 
 def link_matrix(edges: list[Edge], vertices: list[int]) -> np.ndarray:

@@ -12,7 +12,7 @@ from linkweave.sources.schemas import DUMP_TABLES
 _START = datetime(2024, 3, 10, 21, tzinfo=UTC)
 _ODD_IDS = [-7, 0, 2**40, 2**63 - 1]
 _ODD_TITLES = ["", "_", 'say "hi", \\ 🙂', "Café", "Café", "CAFÉ", "a b", "_A__b ", "ｚ", "𝒜"]
-_DAMAGED_LINES = ["", " \t", "{", "retrying", "[]", "null", '{"page_id": 1} and more', "{'lt_id': 1}"]
+_DAMAGED_LINES = ["", " \t", "{", "retrying", "[]", "null", '{"page_id": 1} more', "{'lt_id': 1}"]
 
 
 def messy_tables(seed: int, n_pages: int = 70) -> dict[str, list[tuple]]:
@@ -48,21 +48,21 @@ def messy_tables(seed: int, n_pages: int = 70) -> dict[str, list[tuple]]:
         return ids[source], namespace(), target
 
     def change(number: int, kinds: list[str]) -> tuple:
-        changed = _START + timedelta(minutes=20 * dice.randrange(18), seconds=dice.choice([0, 0, 0.5]))
+        changed = _START + timedelta(seconds=1200 * dice.randrange(18) + dice.choice([0, 0, 0.5]))
         logged = changed + timedelta(seconds=dice.choice([0, 5, 3600, 3601, 90_000]))
         return number, changed, logged, dice.choice(kinds)
 
+    def change_log(n_changes: int, kinds: list[str], subjects: list[tuple]) -> list[tuple]:
+        rows = [(*change(number, kinds), *dice.choice(subjects)) for number in range(n_changes)]
+        return soiled(rows, kept=4)
+
     links = [link() for _ in range(7 * n_pages)]
     edited = [*dice.sample(links, 25), *(link() for _ in range(35))]
     dump = dict(zip(DUMP_TABLES, map(soiled, [pages, links, redirects, targets])))
     return {
         **{f"wiki_{name}": rows for name, rows in dump.items()},
-        "link_changes": soiled(
-            [(*change(n, ["add", "add", "remove", "Add"]), *dice.choice(edited)) for n in range(250)], 4
-        ),
-        "page_changes": soiled(
-            [(*change(n, ["create", "move", "delete", "ping"]), *dice.choice(pages)) for n in range(60)], 4
-        ),
+        "link_changes": change_log(250, ["add", "add", "remove", "Add"], edited),
+        "page_changes": change_log(60, ["create", "move", "delete", "ping"], pages),
         "related_pairs": soiled([(dice.choice(ids), dice.choice(ids)) for _ in range(n_pages)]),
         "page_topics": [
             (id_, dice.choice(["sport", "arts", None]), dice.random() < 0.2) for id_ in ids[::2]

@@ -26,7 +26,7 @@ SHAPES = {
     "sorted path": path(range(3000)),
     "shuffled path": path(random.Random(1).sample(range(400), 400)),
     "star around the largest id": [(1000, leaf) for leaf in range(300)],
-    "bridged cliques": [*clique(range(10)), *clique(range(20, 30)), (9, 29), *clique(range(40, 45))],
+    "bridged cliques": [*clique(range(10)), *clique(range(20, 30)), (9, 29), *clique([40, 41, 42])],
     "sparse random": brute_force.random_edges(seed=2, n_vertices=500, n_edges=400),
 }
 LABELS = "vertex long, component_id long"

@@ -1,6 +1,7 @@
 """Rankings and reachability against exact solutions."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -33,7 +34,16 @@ def test_strong_components_and_bow_tie(spark, shape):
     graph = edge_table(spark, edges), vertex_table(spark, vertices)
     expected = brute_force.strong_components(edges, vertices)
     assert tuples(reachability.strong_components(*graph)) == sorted(expected.items())
-    assert tuples(reachability.bow_tie(*graph)) == sorted(brute_force.bow_tie(edges, vertices).items())
+    regions = brute_force.bow_tie(edges, vertices)
+    assert tuples(reachability.bow_tie(*graph)) == sorted(regions.items())
+
+
+def test_a_long_ring_takes_far_fewer_steps_than_it_has_edges(spark, monkeypatch):
+    jobs = Mock(wraps=reachability.advance)
+    monkeypatch.setattr(reachability, "advance", jobs)
+    graph = edge_table(spark, ring(range(2000))), vertex_table(spark, range(2000))
+    assert tuples(reachability.strong_components(*graph)) == [(vertex, 0) for vertex in range(2000)]
+    assert jobs.call_count < 25
 
 
 def test_strong_components_of_the_sample_wiki(spark, small_wiki):

@@ -61,7 +61,7 @@ def test_inference_reports_every_field_as_it_is_written(spark, tmp_path):
     root = export_with(
         tmp_path,
         '{"id": 1, "ID": 1, "ratio": 1, "huge": 1, "mixed": "", "none": null, "empty": {}}',
-        '{"id": 2, "ratio": 1.0, "huge": 99999999999999999999, "mixed": 3, "flag": true, "a.b": []}',
+        '{"id": 2, "ratio": 1.0, "huge": 9999999999999999999, "mixed": 3, "flag": true, "a.b": []}',
         '{"id": "first", "id": 3, "ID": 1, "ID": null, "empty": {"x": 1, "x": 2}, "quoted": "4"}',
         '{"ghost": 1} trailing',
         '[{"ghost": 1}]',
@@ -81,6 +81,10 @@ def test_inference_reports_every_field_as_it_is_written(spark, tmp_path):
     }
 
 
+def test_inference_from_no_lines_finds_no_fields(spark, tmp_path):
+    assert formats.scan_json_inferred(spark, export_with(tmp_path)).isEmpty()
+
+
 def test_ingest_stores_good_rows_and_quarantines_bad_lines(spark, tmp_path):
     root, outputs = export_with(tmp_path / "in", *LINES), Workspace(spark, tmp_path / "out")
     for _ in range(2):

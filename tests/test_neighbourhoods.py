@@ -60,7 +60,8 @@ def test_similar_sets_are_all_found(spark, as_if_large, threshold, min_size):
         sets[page] = kept | set(dice.sample(range(6), dice.randrange(3)))
     compared = [page for page in sets if len(sets[page]) >= min_size]
     similarities = (
-        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(compared, 2)
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(compared, 2)
     )
     expected = [row for row in similarities if row[2] >= threshold]
     edges = edge_table(spark, [(page, target) for page in sets for target in sets[page]])

@@ -86,7 +86,7 @@ class TestKeyedTable:
             table.patch(spark.createDataFrame(changes, PATCH))
             assert tuples(table.read()) == expected
         kinds = [entry.name.partition("-")[2] for entry in sorted(tmp_path.iterdir())]
-        assert kinds == ["full", "patch", "patch", "full", "patch"]
+        assert kinds == ["whole", "patch", "patch", "patch", "whole", "patch"]
 
     def test_a_failed_write_leaves_the_previous_version(self, spark, table):
         before = tuples(table.read())

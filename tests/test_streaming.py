@@ -30,7 +30,7 @@ class Feed:
 
     def __init__(self, spark, folder, schema):
         self.root, self._schema = Location(spark, str(folder)), schema
-        self.stream = file_stream(spark, self.root / "input", schema)
+        self.stream = file_stream(self.root / "input", schema, n_partitions=2)
 
     def deliver(self, query, *rows):
         batch = self.root.spark.createDataFrame(rows, self._schema).coalesce(1)

@@ -1,5 +1,7 @@
 """Patched tables equal a full recomputation, however often and however far a log is applied."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def wiki(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("wiki"), **messy_tables(seed=3))
 
 
-def test_a_growing_log_and_a_repeated_one(spark, wiki, tmp_path):
+def test_a_growing_log_an_interrupted_one_and_a_repeated_one(spark, wiki, tmp_path):
     differences = {row[:2] for row in tuples(run_sql(wiki, updates_sql.MUTUAL_LINKS_INCREMENTAL))}
     pairs = sorted(differences.symmetric_difference(mutual_pairs_in(wiki)))
     graph = updates.StoredLinkGraph(Dump.read(spark, wiki), Workspace(spark, tmp_path))
@@ -34,6 +36,8 @@ def test_a_growing_log_and_a_repeated_one(spark, wiki, tmp_path):
     graph.store_components()
     log = read_input(spark, wiki, "link_changes")
     assert not graph.apply(log.where(F.col("change_id") < 100)).isEmpty()
+    with mock.patch.object(graph.pairs, "patch", side_effect=OSError), pytest.raises(OSError):
+        graph.apply(log)
     assert not graph.apply(log).isEmpty()
     assert graph.apply(log).isEmpty()
     assert tuples(graph.pairs.read()) == pairs
@@ -44,7 +48,8 @@ def test_merging_again_in_the_same_workspace_changes_nothing(spark, wiki, tmp_pa
     for _ in range(2):
         links = updates.pagelinks_merge(spark, wiki, tmp_path)
         assert_matches_sql(links, wiki, updates_sql.PAGELINKS_MERGE)
-        assert_matches_sql(updates.page_upsert(spark, wiki, tmp_path), wiki, updates_sql.PAGE_UPSERT)
+        pages = updates.page_upsert(spark, wiki, tmp_path)
+        assert_matches_sql(pages, wiki, updates_sql.PAGE_UPSERT)
 
 
 def test_a_component_patch_holds_only_what_changes(spark):
