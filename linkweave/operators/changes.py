@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linkweave.operators import graphs
 from linkweave.operators.components import between_components, connected_components
 from linkweave.operators.graphs import attach
-from linkweave.operators.links import LinkResolver
+from linkweave.operators.links import NAME, LinkResolver, page_names
 from linkweave.operators.skew import running
 from linkweave.sources.keyed_table import DELETED
 from linkweave.sources.schemas import PAGE
@@ -74,6 +74,19 @@ def page_patch(changes: DataFrame) -> DataFrame:
     )
 
 
+def vacated_titles(page: DataFrame, patch: DataFrame) -> DataFrame:
+    """``(namespace, title, page_id, moved_to)`` for the names that a stored ``page_patch`` frees.
+
+    ``page_id`` had the name in the dump. ``moved_to`` is its title now, or null if it was deleted.
+    """
+    names = page_names(page).dropna().distinct()
+    survivors = patch.where(~F.col(DELETED))
+    still_used = names.join(patch, "page_id", "left_anti").unionByName(page_names(survivors))
+    moved_to = F.when(~F.col(DELETED), F.col("page_title")).alias("moved_to")
+    former = names.join(patch, "page_id").select(*NAME, "page_id", moved_to)
+    return former.join(materialize(still_used.select(*NAME).distinct()), NAME, "left_anti")
+
+
 def pair_updates(
     pairs: DataFrame, resolver: LinkResolver, pagelinks: DataFrame, patch: DataFrame
 ) -> DataFrame:
@@ -129,6 +142,22 @@ def component_patch(labels: DataFrame, pairs: DataFrame, updates: DataFrame) ->
     )
 
 
+def regroupings(moves: DataFrame) -> DataFrame:
+    """``(old_component_id, component_id, n_pages, event)`` for the components that regrouped.
+
+    ``moves`` has each page's old and new component. A row is a flow of pages between the two, and
+    its event is ``split``, ``merge`` or ``split_and_merge``. Pages that join or leave don't count.
+    """
+    ends = ["old_component_id", "component_id"]
+    flows = materialize(moves.dropna(subset=ends).groupBy(*ends).agg(F.count("*").alias("n_pages")))
+    described = flows
+    for end, event in zip(ends, ["split", "merge"]):
+        branching = materialize(flows.groupBy(end).count().where(F.col("count") > 1))
+        described = described.join(branching.select(end, F.lit(event).alias(event)), end, "left")
+    event = F.concat_ws("_and_", "split", "merge")
+    return described.where(event != "").select(*flows.columns, event.alias("event"))
+
+
 def reverts(changes: DataFrame, within_seconds: int) -> DataFrame:
     """Match each add among distinct link changes with the link's next remove, if that comes soon.
 

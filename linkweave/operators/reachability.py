@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.operators import graphs
-from linkweave.operators.component_reports import largest
+from linkweave.operators.component_reports import largest, with_sizes
 from linkweave.operators.components import between_components, connected_components, relabel
 from linkweave.operators.graphs import attach, attach_ends, both_ways
 from linkweave.operators.messaging import Network, advance, own, until_stable
@@ -79,6 +79,17 @@ def strong_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
         return materialize(relabel(labels, reduce(DataFrame.union, found)) if found else labels)
 
 
+def traps(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(vertex, component_id, component_size)`` for the cycles that no edge leads out of.
+
+    These are the strong components, given as stored ``labels``, with several members and no exit.
+    """
+    exits = between_components(edges, labels).select(F.col("src").alias("component_id"))
+    cyclic = with_sizes(labels).where(F.col("component_size") > 1)
+    closed = cyclic.join(materialize(exits.distinct()), "component_id", "left_anti")
+    return closed.select(*cyclic.columns)
+
+
 def bow_tie(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """``(vertex, region)`` relative to the largest strong component of stored edges.
 

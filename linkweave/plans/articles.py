@@ -76,6 +76,15 @@ def strong_components(spark: SparkSession, input_root: str) -> DataFrame:
     return as_articles(component_reports.with_sizes(labels))
 
 
+@job
+def link_traps(spark: SparkSession, input_root: str) -> DataFrame:
+    """List the groups of articles that link only to each other and so trap readers and rank."""
+    graph = read_article_graph(spark, input_root)
+    edges = materialize(graph.edges())
+    labels = reachability.strong_components(edges, graph.vertices)
+    return as_articles(reachability.traps(edges, labels))
+
+
 @job
 def bow_tie_regions(spark: SparkSession, input_root: str) -> DataFrame:
     """Place every article relative to the largest set of articles that all reach each other."""

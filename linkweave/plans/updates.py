@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkweave.operators import changes, graphs
+from linkweave.operators import changes, graphs, quality
 from linkweave.operators.components import connected_components
-from linkweave.operators.links import LinkResolver
+from linkweave.operators.links import NAME, LinkResolver, target_names
 from linkweave.plans.common import as_graph, as_pages, job
-from linkweave.sources.inputs import Dump, read_input
+from linkweave.sources.inputs import Dump, read_input, read_tables
 from linkweave.sources.keyed_table import DELETED, KeyedTable
 from linkweave.sources.scratch import materialize
 from linkweave.sources.workspace import Workspace
@@ -90,3 +90,20 @@ def components_incremental(
     before = graph.components.read().withColumnRenamed("component_id", "old_component_id")
     graph.apply(read_input(spark, input_root, "link_changes"))
     return before.join(graph.components.read(), "pageid", "full")
+
+
+@job
+def component_merges_and_splits(
+    spark: SparkSession, input_root: str, workspace: str | None = None
+) -> DataFrame:
+    """Report which components the link log has merged or split, and the pages that each moved."""
+    return changes.regroupings(components_incremental(spark, input_root, workspace))
+
+
+@job
+def links_broken_by_page_edits(spark: SparkSession, input_root: str) -> DataFrame:
+    """List the linked titles that moves and deletions have left without a page, for repair."""
+    page, pagelinks, linktarget = read_tables(spark, input_root, "page", "pagelinks", "linktarget")
+    patch = materialize(changes.page_patch(read_input(spark, input_root, "page_changes")))
+    targets = changes.vacated_titles(page, patch).join(target_names(linktarget).distinct(), NAME)
+    return quality.linking_pages(pagelinks, targets)

@@ -63,3 +63,28 @@ COMPONENTS_INCREMENTAL = statement(
     FROM components FULL JOIN new_components USING (pageid)
     """,
 )
+
+COMPONENT_MERGES_AND_SPLITS = f"""
+    SELECT old_component_id, component_id, n_pages,
+           CASE WHEN splits AND merges THEN 'split_and_merge' WHEN splits THEN 'split'
+                ELSE 'merge' END AS event
+    FROM (SELECT old_component_id, component_id, count(*) AS n_pages,
+                 count(*) OVER (PARTITION BY old_component_id) > 1 AS splits,
+                 count(*) OVER (PARTITION BY component_id) > 1 AS merges
+          FROM ({COMPONENTS_INCREMENTAL}) WHERE COLUMNS(*) IS NOT NULL
+          GROUP BY old_component_id, component_id)
+    WHERE splits OR merges
+"""
+
+LINKS_BROKEN_BY_PAGE_EDITS = statement(
+    f"edited AS ({PAGE_UPSERT})",
+    """
+    SELECT lt_namespace AS namespace, lt_title AS title, page_id, now.page_title AS moved_to,
+           count(DISTINCT pl_from) AS n_linking_pages
+    FROM wiki_page ANTI JOIN edited USING (page_namespace, page_title)
+    JOIN wiki_linktarget ON lt_namespace = page_namespace AND lt_title = page_title
+    JOIN wiki_pagelinks ON pl_target_id = lt_id
+    LEFT JOIN edited now USING (page_id)
+    WHERE page_id IS NOT NULL AND pl_from IS NOT NULL GROUP BY ALL
+    """,
+)

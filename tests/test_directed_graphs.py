@@ -53,6 +53,18 @@ def test_strong_components_of_the_sample_wiki(spark, small_wiki):
     assert tuples(articles.strong_components(spark, small_wiki)) == expected
 
 
+def test_traps_are_the_cycles_without_an_exit(spark, small_wiki):
+    edges, vertices = article_graph_in(small_wiki)
+    labels = brute_force.strong_components(edges, vertices)
+    sizes, adjacency = Counter(labels.values()), brute_force.successors(edges)
+    expected = [
+        (vertex, label, sizes[label])
+        for vertex, label in labels.items()
+        if 1 < sizes[label] == len(brute_force.distances(adjacency, vertex))
+    ]
+    assert tuples(articles.link_traps(spark, small_wiki)) == expected != []
+
+
 def test_bow_tie_of_the_sample_wiki(spark, small_wiki):
     expected = brute_force.bow_tie(*article_graph_in(small_wiki))
     assert tuples(articles.bow_tie_regions(spark, small_wiki)) == sorted(expected.items())
