@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from linkweave.operators.graphs import attach_ends, both_ways, dyads, two_way, without_loops
 from linkweave.operators.links import (
-    distinct_pages,
-    link_edges,
+    LinkResolver,
+    distinct_names,
     link_targets,
     main_namespace_pages,
     redirect_hops,
@@ -24,36 +24,37 @@ from linkweave.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class ArticleGraph:
-    """The articles of a dump, as ``vertices``, and the links between them.
+    """The articles of a dump, as stored ``vertices``, and the links between them.
 
-    ``aliases`` maps the ``page_id`` of each article and of each redirect to one onto that
-    ``vertex``. Joining it both applies the redirects and drops all other pages, so the links pass
-    through only two joins.
+    The resolver maps each article to itself and each redirect to its article. That both applies
+    the redirects and drops all other pages, with no further join.
     """
 
     dump: Dump
     vertices: DataFrame
-    aliases: DataFrame
-    targets: DataFrame
+    resolver: LinkResolver
 
     @classmethod
     def of(cls, dump: Dump) -> Self:
-        pages = distinct_pages(main_namespace_pages(dump.page))
-        hops = redirect_hops(dump.redirect, pages).toDF("page_id", "vertex").distinct()
+        pages = distinct_names(main_namespace_pages(dump.page))
+        hops = redirect_hops(distinct_names(dump.redirect), pages).toDF("page_id", "vertex")
         articles = pages.select("page_id").dropna().distinct().join(hops, "page_id", "left_anti")
-        lookups = articles.toDF("vertex"), hops, link_targets(dump.linktarget, pages).distinct()
-        vertices, hops, targets = side_by_side(pages.sparkSession, materialize, lookups)
-
-        itself = vertices.withColumn("page_id", F.col("vertex"))
+        targets = link_targets(distinct_names(dump.linktarget), pages)
+        vertices, hops, targets = side_by_side(
+            pages.sparkSession, materialize, [articles.toDF("vertex"), hops, targets]
+        )
+        itself = vertices.select(F.col("vertex").alias("page_id"), "vertex")
         aliases = itself.unionByName(hops.join(vertices, "vertex", "left_semi"))
-        targets = targets.join(aliases, "page_id").select("lt_id", F.col("vertex").alias("page_id"))
-        return cls(dump, vertices, aliases, targets)
+        resolver = LinkResolver(
+            targets.join(aliases, "page_id").select("lt_id", F.col("vertex").alias("page_id")),
+            aliases.toDF("rd_source", "rd_target"),
+            only_listed_sources=True,
+        )
+        return cls(dump, vertices, resolver)
 
     def resolve(self, pagelinks: DataFrame, *carry: str) -> DataFrame:
         """Raw links as ``(src, dst)`` between different articles, with the columns ``carry``."""
-        links = link_edges(pagelinks, self.targets, *carry).withColumnRenamed("src", "page_id")
-        links = links.join(self.aliases, "page_id")
-        return without_loops(links.select(F.col("vertex").alias("src"), "dst", *carry))
+        return without_loops(self.resolver.edges(pagelinks, *carry))
 
     def links(self) -> DataFrame:
         """The dump's links between different articles, with repeats."""

@@ -12,7 +12,7 @@ from linkweave.operators import graphs
 from linkweave.operators.components import between_components, connected_components
 from linkweave.operators.graphs import attach
 from linkweave.operators.links import NAME, LinkResolver, page_names
-from linkweave.operators.skew import running
+from linkweave.operators.skew import Lookup, running, salted_join
 from linkweave.sources.keyed_table import DELETED
 from linkweave.sources.schemas import PAGE
 from linkweave.sources.scratch import materialize
@@ -98,8 +98,9 @@ def pair_updates(
     """
     touched = materialize(graphs.undirected(graphs.without_loops(resolver.edges(patch))))
     unchanged = resolver.raw_links(graphs.neighbours(touched)).join(patch, LINK, "left_anti")
-    links = pagelinks.join(materialize(unchanged), LINK, "left_semi").select(*LINK)
-    links = links.union(patch.where(~F.col(DELETED)).select(*LINK))
+    kept = salted_join(pagelinks, Lookup(materialize(unchanged), LINK, "left_semi"))
+    added = patch.where(~F.col(DELETED))
+    links = materialize(kept.select(*LINK).distinct().union(added.select(*LINK)))
     after = graphs.mutual_pairs(resolver.edges(links)).join(touched, EDGE, "left_semi")
     return graphs.pair_changes(pairs.join(touched, EDGE, "left_semi"), after)
 

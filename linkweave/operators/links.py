@@ -5,16 +5,18 @@ exactly and within their namespace, and nulls match nothing. Either end of a lin
 to a main-namespace page is then replaced by that page, by one hop. No key is assumed to be
 unique: an id or title with several meanings gives every combination.
 
-The lookups grow with the wiki, so none is broadcast by hint. Adaptive execution broadcasts those
-that prove small and otherwise splits the partitions of popular targets and prolific sources.
+The lookups grow with the wiki, so none is broadcast by hint; Spark broadcasts those that prove
+small. Popular targets and prolific sources are salted.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkweave.operators.skew import Lookup, salted_join
+from linkweave.session import side_by_side
 from linkweave.sources.inputs import Dump
 from linkweave.sources.scratch import materialize
 
@@ -57,62 +59,80 @@ def redirect_hops(redirect: DataFrame, page: DataFrame) -> DataFrame:
     return named.select(F.col("rd_from").alias("rd_source"), F.col("page_id").alias("rd_target"))
 
 
-def link_edges(pagelinks: DataFrame, targets: DataFrame, *carry: str) -> DataFrame:
-    """``(src, dst)`` for every link and page that its target names, plus the columns ``carry``."""
-    return pagelinks.join(targets, F.col("pl_target_id") == F.col("lt_id")).select(
-        F.col("pl_from").alias("src"), F.col("page_id").alias("dst"), *carry
-    )
+def with_targets(pagelinks: DataFrame, targets: DataFrame) -> DataFrame:
+    """Join stored links to a table about their targets, keyed by ``lt_id``."""
+    lookup = targets.withColumnRenamed("lt_id", "pl_target_id")
+    return salted_join(pagelinks, Lookup(lookup, ["pl_target_id"]))
 
 
-def follow_hops(rows: DataFrame, column: str, hops: DataFrame) -> DataFrame:
-    """Replace the ids in ``column`` by their redirect's destination, where they have one."""
-    matched = rows.join(hops.select("rd_source", "rd_target").toDF(column, "hop"), column, "left")
-    return matched.withColumn(column, F.coalesce("hop", column)).select(*rows.columns)
+def link_edges(pagelinks: DataFrame, targets: DataFrame) -> DataFrame:
+    """``(src, dst)`` for every stored link and page that its target names."""
+    return with_targets(pagelinks, targets).select("pl_from", "page_id").toDF("src", "dst")
 
 
-def distinct_pages(page: DataFrame) -> DataFrame:
-    """Page ids and names without repeated rows, which would multiply every later join."""
-    return page.select("page_id", "page_namespace", "page_title").distinct()
+def distinct_names(table: DataFrame) -> DataFrame:
+    """A page, link target or redirect table cut down to its distinct ids and names.
+
+    Where only the set of edges matters, this keeps copies of a row from multiplying in the joins.
+    """
+    return table.drop("page_content_model", "page_is_redirect", "rd_fragment").distinct()
 
 
 @dataclass(frozen=True)
 class LinkResolver:
     """The two lookups that turn raw links into edges with both ends redirected.
 
-    The target side is redirected inside ``targets``, which is several times smaller than the
-    link table, so the links themselves pass through only two joins.
+    ``targets`` is ``(lt_id, page_id)`` with the redirects already applied, as it is several times
+    smaller than the link table. ``hops`` is ``(rd_source, rd_target)`` and rewrites the sources; a
+    source without a hop stays as it is, or is dropped if ``only_listed_sources``.
     """
 
     targets: DataFrame
     hops: DataFrame
+    only_listed_sources: bool = False
 
     @classmethod
-    def of(cls, dump: Dump, any_namespace: bool = False, hops: DataFrame | None = None) -> Self:
-        """A resolver for the set of edges; repeated rows in the lookups are dropped up front.
-
-        Links lead to main-namespace pages only, unless ``any_namespace``. ``hops`` replaces the
-        dump's one-hop redirects by another ``(rd_source, rd_target)`` table.
+    def of(
+        cls,
+        dump: Dump,
+        any_namespace: bool = False,
+        keep_repeats: bool = False,
+        hops: DataFrame | None = None,
+    ) -> Self:
+        """The resolver for a dump's links.
+
+        Links lead to main-namespace pages only, unless ``any_namespace``. With ``keep_repeats``,
+        repeated rows in the lookups repeat the edges. ``hops`` replaces the dump's own redirects.
         """
-        pages = distinct_pages(dump.page if any_namespace else main_namespace_pages(dump.page))
-        if hops is None:
-            hops = redirect_hops(dump.redirect, pages).distinct()
-        targets = follow_hops(link_targets(dump.linktarget, pages), "page_id", hops)
-        return cls(targets.distinct(), hops)
-
-    @classmethod
-    def with_repeats(cls, dump: Dump) -> Self:
-        """A resolver that gives one edge per combination of rows, repeated ones included."""
-        pages = main_namespace_pages(dump.page)
-        hops = redirect_hops(dump.redirect, pages)
-        return cls(follow_hops(link_targets(dump.linktarget, pages), "page_id", hops), hops)
+        page = dump.page if any_namespace else main_namespace_pages(dump.page)
+        tables = page, dump.linktarget, dump.redirect
+        page, linktarget, redirect = tables if keep_repeats else map(distinct_names, tables)
+        hops = redirect_hops(redirect, page) if hops is None else hops
+        hops = hops.select("rd_source", "rd_target")
+        targets = (
+            link_targets(linktarget, page)
+            .join(hops, F.col("page_id") == F.col("rd_source"), "left")
+            .select("lt_id", F.coalesce("rd_target", "page_id").alias("page_id"))
+        )
+        return cls(targets, hops)
 
     def stored(self) -> Self:
         """The same resolver with its lookups computed once, for repeated use."""
-        return type(self)(materialize(self.targets), materialize(self.hops))
+        targets, hops = side_by_side(self.hops.sparkSession, materialize, [self.targets, self.hops])
+        return replace(self, targets=targets, hops=hops)
 
     def edges(self, pagelinks: DataFrame, *carry: str) -> DataFrame:
-        """``(src, dst)`` and the columns ``carry``. Repeats, self-loops and null ends stay."""
-        return follow_hops(link_edges(pagelinks, self.targets, *carry), "src", self.hops)
+        """Stored links as ``(src, dst)`` and their columns ``carry``.
+
+        Repeats, self-loops and null ends stay.
+        """
+        how = "inner" if self.only_listed_sources else "left"
+        links = salted_join(
+            pagelinks.select("pl_from", "pl_target_id", *carry),
+            Lookup(self.targets.toDF("pl_target_id", "dst"), ["pl_target_id"]),
+            Lookup(self.hops.toDF("pl_from", "hop"), ["pl_from"], how),
+        )
+        return links.select(F.coalesce("hop", "pl_from").alias("src"), "dst", *carry)
 
     def raw_links(self, edges: DataFrame) -> DataFrame:
         """Every distinct ``(pl_from, pl_target_id)`` that could resolve to one of ``edges``."""
@@ -129,5 +149,5 @@ def resolved_edges(dump: Dump) -> DataFrame:
 
 def plain_edges(dump: Dump) -> DataFrame:
     """The dump's links to main-namespace pages as edges, with no redirect applied."""
-    pages = distinct_pages(main_namespace_pages(dump.page))
-    return link_edges(dump.pagelinks, link_targets(dump.linktarget, pages).distinct())
+    pages = distinct_names(main_namespace_pages(dump.page))
+    return link_edges(dump.pagelinks, link_targets(distinct_names(dump.linktarget), pages))

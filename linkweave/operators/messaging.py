@@ -62,10 +62,8 @@ class Network:
         session = side_session(self._caller, _LOOP_SETTINGS)
         self._scratch = Scratch(session)
         routes, size = self._scratch.save_measured(
-            edges.unionByName(loops(vertices), allowMissingColumns=True),
-            n_vertices=F.count_if(F.col("src") == F.col("dst")),
+            edges.unionByName(loops(vertices), allowMissingColumns=True)
         )
-        self.n_vertices: int = size["n_vertices"]
         n_tasks = _task_count(size["n_rows"], session.sparkContext.defaultParallelism)
         session.conf.set("spark.sql.shuffle.partitions", n_tasks)
 

@@ -1,12 +1,13 @@
 """Link-based importance scores: PageRank and hubs and authorities."""
 
-import math
+from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.operators.graphs import both_ways
-from linkweave.operators.messaging import Network, advance, own, received
+from linkweave.operators.messaging import STEPS_PER_JOB, Network, advance, own, received
 
 DAMPING = 0.85
 
@@ -16,15 +17,14 @@ def pagerank(
 ) -> DataFrame:
     """``(vertex, score)``; every single score has a relative error of at most ``tolerance``.
 
-    If the last step added at most a share ``x`` to any vertex, all further steps together add at
-    most ``x`` times the mean length of the walks that end there. That length is bounded by
-    ``log(n) / log(1 / damping) + 1 / (1 - damping)``.
+    If step ``k`` adds at most a share ``x`` to the visits of any vertex, then all further steps
+    together add at most a share ``x * (k + 1)`` of its final visits.
     """
+    largest_share = F.max(F.col("fresh") / F.col("visits"))
+    missing_share = tolerance / (1 + tolerance)
     with Network(edges, vertices) as network:
-        mean_length = math.log(network.n_vertices + 1) / -math.log(damping) + 1 / (1 - damping)
-        error = F.max(F.col("fresh") / F.col("visits")) * mean_length
         starts = network.out_degrees().withColumn("fresh", F.lit(1.0))
-        return _walk(network, starts, damping, error, tolerance / (1 + tolerance))
+        return _walk(network, starts, damping, largest_share, lambda k: missing_share / (k + 1))
 
 
 def personalised_pagerank(
@@ -39,21 +39,26 @@ def personalised_pagerank(
     The absolute errors add up to at most ``tolerance``. A vertex that no source reaches scores
     exactly 0, and without a source among the vertices there are no rows.
     """
+    error_bound = 2 * damping / (1 - damping) * F.try_divide(F.sum("fresh"), F.sum("visits"))
     with Network(edges, vertices) as network:
-        error = 2 * damping / (1 - damping) * F.try_divide(F.sum("fresh"), F.sum("visits"))
         restarts = network.load(sources.select("vertex", F.lit(1.0).alias("fresh")))
         starts = network.out_degrees().join(restarts, "vertex", "left")
         starts = starts.withColumn("fresh", F.zeroifnull("fresh"))
-        return _walk(network, starts, damping, error, tolerance)
+        return _walk(network, starts, damping, error_bound, lambda _: tolerance)
 
 
 def _walk(
-    network: Network, starts: DataFrame, damping: float, error: Column, tolerance: float
+    network: Network,
+    starts: DataFrame,
+    damping: float,
+    residual: Column,
+    allowed_after: Callable[[int], float],
 ) -> DataFrame:
     """Sum the expected visits of walks that stop instead of jumping, then scale them to 1.
 
     Jumps, also those from dead ends, land as the walks started, so they only scale the result.
-    Leaving them out frees the steps from any graph-wide total.
+    Leaving them out frees the steps from any graph-wide total. The walks end once the aggregate
+    ``residual`` is within what is ``allowed_after`` that many steps.
     """
     inflow = damping * F.zeroifnull(F.sum(received(F.col("fresh") / F.col("degree"))))
     step = network.step(
@@ -62,9 +67,9 @@ def _walk(
         (own("visits") + inflow).alias("visits"),
     )
     state = starts.withColumn("visits", F.col("fresh"))
-    while True:
-        state, progress = advance(state, step, error=error, total=F.sum("visits"))
-        if not progress["total"] or progress["error"] <= tolerance:
+    for n_steps in count(STEPS_PER_JOB, STEPS_PER_JOB):
+        state, progress = advance(state, step, residual=residual, total=F.sum("visits"))
+        if not progress["total"] or progress["residual"] <= allowed_after(n_steps):
             score = F.try_divide("visits", F.lit(progress["total"])).alias("score")
             return network.unload(state.select("vertex", score).dropna())
 

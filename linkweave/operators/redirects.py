@@ -8,7 +8,7 @@ from linkweave.operators.links import (
     MAIN_NAMESPACE,
     NAME,
     destination_names,
-    distinct_pages,
+    distinct_names,
     main_namespace_pages,
     page_names,
     redirect_hops,
@@ -19,7 +19,8 @@ from linkweave.sources.scratch import Scratch, materialize
 
 def known_hops(redirect: DataFrame, page: DataFrame) -> DataFrame:
     """The distinct ``(rd_source, rd_target)`` in which neither id is null."""
-    return redirect_hops(redirect, distinct_pages(main_namespace_pages(page))).dropna().distinct()
+    hops = redirect_hops(distinct_names(redirect), distinct_names(main_namespace_pages(page)))
+    return hops.dropna().distinct()
 
 
 def _next_pages(hops: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def audit(redirect: DataFrame, page: DataFrame) -> DataFrame:
     reached = F.col("page_id").isNotNull()
     redirects = materialize(
         destinations.distinct()
-        .join(page_names(distinct_pages(page)), NAME, "left")
+        .join(page_names(distinct_names(page)), NAME, "left")
         .groupBy("rd_from")
         .agg(
             F.min("page_id").alias("first"),

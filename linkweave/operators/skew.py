@@ -1,6 +1,9 @@
-"""Windows and many-to-many joins that stay parallel when one group holds much of the table."""
+"""Joins and windows that stay parallel when one group holds much of the table."""
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +13,59 @@ from linkweave.sources.scratch import materialize
 Order = Sequence[Column | str]
 Total = tuple[Callable[[str], Column], Column]
 
+MIN_HOT_ROWS = 1_000_000
 MATCHES_PER_BLOCK = 256
 
+_MAX_HOT_KEYS = 1000
+_SAMPLES_PER_HOT_KEY = 100
+
+
+class Lookup(NamedTuple):
+    """A table to join to on ``keys``, the first of which is an id that may be hot."""
+
+    table: DataFrame
+    keys: list[str]
+    how: Literal["inner", "left", "left_semi"] = "inner"
+
+
+def salted_join(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Join stored ``rows`` to each lookup in turn, dealing the rows of hot keys out to all tasks.
+
+    Adaptive execution judges skew by compressed size, so it overlooks a key whose rows are copies
+    of each other. Here hot keys are found by counting rows, and their matches go to every task.
+    """
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_keys = _hot_keys(rows, [lookup.keys[0] for lookup in lookups], n_salts)
+    is_hot = {key: F.col(key).isin(values) | F.isnull(key) for key, values in hot_keys.items()}
+    if is_hot:
+        # Lots are drawn at the scan, where a task that runs again sees its rows in the same order.
+        lot = F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_salts).cast("int")
+        rows = rows.withColumn("_lot", F.when(reduce(operator.or_, is_hot.values()), lot))
+    for table, keys, how in lookups:
+        if keys[0] in is_hot:
+            hot, keys = is_hot[keys[0]], [*keys, "_salt"]
+            all_salts = F.sequence(F.lit(0), F.when(hot, n_salts - 1).otherwise(0))
+            table = table.dropna(subset=keys[0]).withColumn("_salt", F.explode(all_salts))
+            rows = rows.withColumn("_salt", F.when(hot, F.col("_lot")).otherwise(0))
+        rows = rows.join(table, keys, how)
+    return rows.drop("_lot", "_salt")
+
+
+def _hot_keys(rows: DataFrame, columns: list[str], n_partitions: int) -> dict[str, list[int]]:
+    """Per column, the values that a sample shows to have more rows than one task should take.
+
+    Such a value holds at least a thousandth of the rows, so there are few. The sample only affects
+    where rows are sent, never the result.
+    """
+    n_rows = rows.count()
+    hot_rows = max(MIN_HOT_ROWS, n_rows / min(n_partitions, _MAX_HOT_KEYS))
+    if n_rows <= hot_rows:
+        return {}
+    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
+    sample = rows.select(*columns).sample(fraction, seed=0).unpivot([], None, "column", "value")
+    hot = sample.groupBy("column", "value").count().where(F.col("count") >= hot_rows * fraction)
+    return dict(hot.groupBy("column").agg(F.collect_list("value")).collect())
+
 
 def running(rows: DataFrame, group: Sequence[str], order: Order, **totals: Total) -> DataFrame:
     """Add running aggregates over each ``group`` in a unique ``order``, current row included.

@@ -15,6 +15,7 @@ from linkweave.plans.common import (
     read_edge_list,
     read_mutual_graph,
 )
+from linkweave.session import side_by_side
 from linkweave.sources import json_export
 from linkweave.sources.inputs import Dump, read_input
 from linkweave.sources.scratch import materialize
@@ -92,7 +93,8 @@ def json_link_graph_job(
     lines = read_input(spark, input_root, "dump_lines")
     outputs = Workspace(spark, workspace, "json")
     export = json_export.lay_out(lines, outputs.root / "export")
-    return store_link_graph(json_export.read_dump(export), outputs, single_file=single_file)
+    parsed = Dump(*side_by_side(spark, materialize, json_export.read_dump(export)))
+    return store_link_graph(parsed, outputs, single_file=single_file)
 
 
 @job

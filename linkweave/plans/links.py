@@ -79,5 +79,5 @@ def link_edges(spark: SparkSession, input_root: str) -> DataFrame:
 def resolved_edges(spark: SparkSession, input_root: str) -> DataFrame:
     """List the links with both ends rewritten by one redirect hop; repeats multiply."""
     dump = Dump.read(spark, input_root)
-    edges = LinkResolver.with_repeats(dump).edges(dump.pagelinks)
+    edges = LinkResolver.of(dump, keep_repeats=True).edges(dump.pagelinks)
     return edges.toDF("source_final", "target_final")

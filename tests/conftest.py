@@ -48,6 +48,7 @@ def medium_wiki(sample_tables: Path) -> str:
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small inputs take the routes of large ones: many tasks, salting and no broadcasts."""
     monkeypatch.setattr(messaging, "MIN_EDGES_PER_TASK", 10)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
     monkeypatch.setattr(skew, "MATCHES_PER_BLOCK", 3)
     with settings(spark, AS_IF_LARGE):
         yield

@@ -119,13 +119,14 @@ def test_a_redirect_to_a_page_without_id_keeps_its_links_but_is_no_article(spark
     assert listed == [1, 2, 3, 4, 8, 9, 12, 13, 16, 17]
 
 
-def test_copies_of_rows_never_multiply(spark, tmp_path):
-    copies = 60
+@pytest.mark.parametrize("copies", [60, 6000])
+def test_copies_of_rows_never_multiply(spark, tmp_path, copies):
     root = write_inputs(tmp_path, **{name: rows * copies for name, rows in TABLES.items()})
     assert tuples(links.mutual_links(spark, root)) == PAIRS
     counts = dict(tuples(quality.stage_counts(spark, root)))
     assert counts["links"] == 20 * copies**3
-    assert counts["edges"] == 14 * copies**3 + 6 * copies**5
+    n_edges = 14 * copies**3 + 6 * copies**5
+    assert counts["edges"] == (n_edges if n_edges < 2**63 else None)
 
 
 def test_the_plan_scans_the_links_once_and_stays_in_the_jvm(spark, wiki, capsys):

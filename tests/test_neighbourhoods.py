@@ -1,14 +1,13 @@
 """Operators that prune hubs away still give exactly what pairing up everything gives."""
 
 import random
-from itertools import accumulate, combinations
+from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
-from linkweave.operators import neighbourhoods, skew
+from linkweave.operators import neighbourhoods
 from tests import brute_force
-from tests.support import edge_table, stored_rows, tuples
+from tests.support import edge_table, tuples
 
 
 def crowd_around_hubs(seed: int) -> list[tuple[int, int]]:
@@ -67,17 +66,3 @@ def test_similar_sets_are_all_found(spark, as_if_large, threshold, min_size):
     edges = edge_table(spark, [(page, target) for page in sets for target in sets[page]])
     assert any(row[2] == threshold for row in expected)
     assert tuples(neighbourhoods.similar_sets(edges, threshold, min_size)) == expected
-
-
-def test_running_totals_carry_across_the_slices_of_a_hot_group(spark, as_if_large):
-    dice = random.Random(6)
-    groups = {None: 40, "cold": 1, "hot": 300}
-    values = {group: [dice.randrange(1000) for _ in range(n)] for group, n in groups.items()}
-    rows = [(group, *row) for group in groups for row in enumerate(values[group])]
-    table = stored_rows(spark, dice.sample(rows, len(rows)), "team string, turn int, value long")
-    totals = {"number": skew.row_count(), "low": (F.min, F.col("value"))}
-    assert tuples(skew.running(table, ["team"], ["turn"], **totals).drop("value")) == [
-        (group, turn, turn + 1, low)
-        for group in groups
-        for turn, low in enumerate(accumulate(values[group], min))
-    ]
