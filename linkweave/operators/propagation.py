@@ -8,11 +8,11 @@ depth; where only the final labels matter, ``operators.components`` is the faste
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.operators.graphs import attach, complete_edges, neighbours, vertices, without_loops
-from linkweave.operators.messaging import STEPS_PER_JOB, Network, advance, own
+from linkweave.operators.messaging import STEPS_PER_JOB, Network, Step, advance, own
 from linkweave.sources.snapshots import Snapshots
 
 log = logging.getLogger(__name__)
@@ -74,9 +74,10 @@ def propagate_until_stable(
     with Network(neighbours(without_loops(edges)), vertices(edges)) as network:
         own_ids = network.vertices.withColumn("component_id", F.col("vertex"))
         state = _announce(snapshots.labels(iteration) if start else own_ids)
+        step = _iteration(network)
         while True:
             n_steps = _steps_to_next_stop(iteration, snapshots, max_iterations)
-            state, counts = _advance(network, state, n_steps)
+            state, counts = _advance(state, step, n_steps)
             for iteration, n_changed in enumerate(counts, start=iteration + 1):
                 changes[iteration] = n_changed
                 log.info("iteration %d changed %d labels", iteration, n_changed)
@@ -106,19 +107,27 @@ def _steps_to_next_stop(done: int, snapshots: Snapshots | None, max_iterations:
     return min(stops)
 
 
-def _advance(network: Network, state: DataFrame, n_steps: int) -> tuple[DataFrame, list[int]]:
-    """Run ``n_steps`` iterations as one job and count their changes, up to the first zero.
+def _iteration(network: Network) -> Step:
+    """One iteration, in which only the labels that have just changed are sent.
 
-    Bit ``k`` of ``history`` tells whether the label changed ``k`` iterations ago. Counting these
-    bits in the job's last stage stays exact when earlier stages are run again after a failure.
+    Bit ``k`` of ``history`` tells whether a label changed ``k`` iterations ago. Counting these bits
+    in a job's last stage stays exact when earlier stages are run again after a failure.
     """
     fell = (F.min("component_id") < own("component_id")).cast("int")
-    step = network.step(
+    return network.step(
         F.min("component_id").alias("component_id"),
         F.shiftleft(own("history"), 1).bitwiseOR(fell).alias("history"),
-        only_if=F.getbit("history", F.lit(0)) == 1,
+        only_if=_changed(0),
     )
-    bits = {f"ago_{k}": F.count_if(F.getbit("history", F.lit(k)) == 1) for k in range(n_steps)}
+
+
+def _changed(iterations_ago: int) -> Column:
+    return F.expr(f"getbit(history, {iterations_ago}) = 1")
+
+
+def _advance(state: DataFrame, step: Step, n_steps: int) -> tuple[DataFrame, list[int]]:
+    """Run ``n_steps`` iterations as one job and count their changes, up to the first zero."""
+    bits = {f"ago_{k}": F.count_if(_changed(k)) for k in reversed(range(n_steps))}
     state, measured = advance(state, step, n_steps, **bits)
-    counts = [measured[name] for name in reversed(bits)]
+    counts = [measured[name] for name in bits]
     return state, counts[: counts.index(0) + 1] if 0 in counts else counts

@@ -1,10 +1,11 @@
 """Joins and windows that stay parallel when one group holds much of the table."""
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import Literal, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,3 +141,18 @@ def blocked_join(probes: DataFrame, postings: DataFrame, keys: Sequence[str]) ->
     every_block = salted(probes, F.explode(F.sequence(F.lit(0), n_blocks - 1)))
     one_block = salted(postings, F.pmod(F.xxhash64(*postings.columns), n_blocks))
     return every_block.join(one_block, [*keys, "_block"]).drop("_block")
+
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows in each Arrow batch, without a shuffle.
+
+    A stream's ``dropDuplicates`` doesn't combine before its shuffle, so all copies of a row would
+    otherwise meet in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema.toNullable())

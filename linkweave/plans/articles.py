@@ -41,8 +41,9 @@ def orphans_and_dead_ends(spark: SparkSession, input_root: str) -> DataFrame:
 def most_linked_articles(spark: SparkSession, input_root: str, top: int = 100) -> DataFrame:
     """Rank the articles that the most other articles link to, also through redirects."""
     graph = read_article_graph(spark, input_root)
-    ranked = articles.most_linked(graph.edges(), top)
-    titled = ranked.join(articles.page_titles(graph.dump.page), "vertex")
+    ranked = materialize(articles.most_linked(graph.edges(), top))
+    pages = graph.dump.page.join(as_articles(ranked), "page_id", "left_semi")
+    titled = ranked.join(articles.page_titles(pages), "vertex").orderBy("place")
     return as_articles(titled.select("place", "vertex", "page_title", "in_degree"))
 
 

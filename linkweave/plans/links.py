@@ -50,8 +50,9 @@ def mutual_links_directed(
     output_path = str(output_path or new_folder(spark, "mutual_links_directed").uri)
     mutual.write.parquet(output_path, mode="overwrite")
     stored = spark.read.schema(mutual.schema).parquet(output_path)
-    for stage, n_rows in quality.stage_sizes(dump, stored, any_namespace=True).collect():
-        log.info("%s: %d rows", stage, n_rows)
+    sizes = quality.stage_sizes(dump, any_namespace=True).collect()
+    for stage, n_rows in [*sizes, ("pairs", stored.count())]:
+        log.info("%s: %s rows", stage, n_rows)
     return stored
 
 

@@ -21,12 +21,17 @@ _START_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_BROADCAST_BY_FILE_SIZE = "spark.sql.autoBroadcastJoinThreshold"
+_BROADCAST_BY_MEASURED_SIZE = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 _JOB_DEFAULTS = {
     # Popular pages skew most joins here, so splitting them is worth an occasional extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # An edge compresses to a few bytes, so Spark's usual minimum task size would leave cores idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "512k",
+    # For the same reason a file's size says little, so broadcasts mostly wait for measured sizes.
+    _BROADCAST_BY_FILE_SIZE: "2m",
     # Lets the repeated plans of iterative jobs share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
 }
@@ -50,7 +55,8 @@ def unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
 
 def apply_job_defaults(spark: SparkSession) -> None:
     """Turn on the run-time settings that the jobs count on, unless the session sets them."""
-    for key, value in unset(spark, _JOB_DEFAULTS).items():
+    measured_limit = {_BROADCAST_BY_MEASURED_SIZE: spark.conf.get(_BROADCAST_BY_FILE_SIZE)}
+    for key, value in unset(spark, _JOB_DEFAULTS | measured_limit).items():
         spark.conf.set(key, value)
 
 

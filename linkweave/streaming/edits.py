@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linkweave.operators.changes import LINK, is_add, reverts, usable_link_changes
-from linkweave.operators.skew import top_per_group
+from linkweave.operators.skew import thin_out_copies, top_per_group
 from linkweave.sources.keyed_table import KeyedTable
 from linkweave.streaming.history import ChangeHistory, period_number
 from linkweave.streaming.sinks import upsert_into
@@ -21,7 +21,11 @@ _HOUR = 3600
 
 
 def _distinct_changes(changes: DataFrame) -> DataFrame:
-    return usable_link_changes(changes).dropDuplicates(["change_id"])
+    return thin_out_copies(usable_link_changes(changes)).dropDuplicates(["change_id"])
+
+
+def _hour_start() -> Column:
+    return F.timestamp_seconds(period_number(_HOUR) * _HOUR).alias("hour_start")
 
 
 def track_link_state(changes: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -39,8 +43,7 @@ def count_activity(
     changes: DataFrame, table: KeyedTable, late_after: timedelta = timedelta(hours=1)
 ) -> DataStreamWriter:
     """Keep ``n_added``, ``n_removed`` and ``n_late`` per UTC hour and namespace."""
-    hour_start = F.timestamp_seconds(period_number(_HOUR) * _HOUR).alias("hour_start")
-    counts = _distinct_changes(changes).groupBy(hour_start, "pl_from_namespace").agg(
+    counts = _distinct_changes(changes).groupBy(_hour_start(), "pl_from_namespace").agg(
         F.count_if(is_add()).alias("n_added"),
         F.count_if(~is_add()).alias("n_removed"),
         F.count_if(F.col("logged_at") > F.col("changed_at") + late_after).alias("n_late"),
@@ -56,10 +59,10 @@ def rank_trending_targets(
     Counts only grow, so a window's new leaders are among its stored leaders and the targets that
     the batch updated. The full counts stay in the state store and are never ranked again.
     """
-    window = F.window("changed_at", f"{window_hours} hours", "1 hour")
+    adds = usable_link_changes(changes).where(is_add()).select(_hour_start(), *LINK)
+    window = F.window("hour_start", f"{window_hours} hours", "1 hour")
     counts = (
-        usable_link_changes(changes)
-        .where(is_add())
+        thin_out_copies(adds)
         .select(window["start"].alias("window_start"), *LINK)
         .dropDuplicates()
         .groupBy("window_start", "pl_target_id")

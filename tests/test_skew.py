@@ -48,6 +48,12 @@ def test_copies_of_a_row_and_null_keys_are_joined_in_many_tasks(spark, as_if_lar
     assert max(task_sizes.values()) < 10_000
 
 
+def test_thinning_keeps_every_distinct_row(spark):
+    rows = spark.range(30_000, numPartitions=2).selectExpr("nullif(id % 3, 0) AS key", "1 AS one")
+    thinned = tuples(skew.thin_out_copies(rows))
+    assert set(thinned) == {(None, 1), (1, 1), (2, 1)} and len(thinned) < 30
+
+
 def test_running_totals_carry_across_the_slices_of_a_hot_group(spark, as_if_large):
     dice = random.Random(6)
     groups = {None: 40, "cold": 1, "hot": 300}
