@@ -55,20 +55,23 @@ def run_sql(input_root: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def _collected(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order with nulls first; timestamps become microseconds."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     columns = (
         column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
+        for column in _collected(rows).columns
     )
     records = zip(*(column.to_pylist() for column in columns))
     return sorted(records, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_matches_sql(result: DataFrame, input_root: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, input_root: str, sql: str) -> None:
     """The result has the statement's column names, column types and multiset of rows."""
-    actual, expected = result.toArrow(), run_sql(input_root, sql)
+    actual, expected = _collected(result), run_sql(input_root, sql)
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert actual.num_rows == expected.num_rows

@@ -1,5 +1,7 @@
 """Every job that has an SQL statement returns exactly what the statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from linkweave.cli import all_jobs
@@ -10,25 +12,38 @@ JOBS, STATEMENTS = all_jobs(), job_statements()
 
 
 @pytest.fixture(scope="module")
-def messy_wiki(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+def wikis(small_wiki, tmp_path_factory):
+    datasets = ["page", "pagelinks", "redirect", "linktarget"]
+    blank_lines = [(number, dataset, "") for number, dataset in enumerate(datasets)]
+    return {
+        "small": small_wiki,
+        "messy": write_inputs(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1)),
+        "empty": write_inputs(tmp_path_factory.mktemp("empty"), dump_lines=blank_lines),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_wiki(tmp_path_factory):
-    datasets = ["page", "pagelinks", "redirect", "linktarget"]
-    blank_lines = [(number, dataset, "") for number, dataset in enumerate(datasets)]
-    return write_inputs(tmp_path_factory.mktemp("empty"), dump_lines=blank_lines)
+def runs(spark, wikis, request):
+    """The job runs of this module's selected tests; they are tiny, so several go at once."""
+
+    def run(name, wiki):
+        return JOBS[name](spark.newSession(), wikis[wiki]).toArrow()
+
+    selected = (test for test in request.session.items if test.module is request.module)
+    cases = [test.callspec.params for test in selected]
+    threads = ThreadPoolExecutor(max_workers=6)
+    yield {(case["name"], case["wiki"]): threads.submit(run, **case) for case in cases}
+    threads.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("wiki", ["small_wiki", "messy_wiki", "empty_wiki"])
+@pytest.mark.parametrize("wiki", ["small", "messy", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, request, name, wiki):
-    input_root = request.getfixturevalue(wiki)
-    assert_matches_sql(JOBS[name](spark, input_root), input_root, STATEMENTS[name])
+def test_job_matches_its_statement(runs, wikis, name, wiki):
+    assert_matches_sql(runs[name, wiki].result(), wikis[wiki], STATEMENTS[name])
 
 
+@pytest.mark.parametrize("wiki", ["empty"])
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys()))
-def test_job_without_a_statement_copes_with_an_empty_wiki(spark, empty_wiki, name):
+def test_job_without_a_statement_needs_no_rows(runs, name, wiki):
     n_rows = 12 if name == "approx_distance_distribution" else 0
-    assert len(JOBS[name](spark, empty_wiki).collect()) == n_rows
+    assert runs[name, wiki].result().num_rows == n_rows
