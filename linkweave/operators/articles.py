@@ -10,13 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkweave.operators.graphs import attach_ends, both_ways, dyads, two_way, without_loops
-from linkweave.operators.links import (
-    LinkResolver,
-    distinct_names,
-    link_targets,
-    main_namespace_pages,
-    redirect_hops,
-)
+from linkweave.operators.links import LinkResolver, main_namespace_pages
 from linkweave.session import side_by_side
 from linkweave.sources.inputs import Dump
 from linkweave.sources.scratch import materialize
@@ -24,11 +18,7 @@ from linkweave.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class ArticleGraph:
-    """The articles of a dump, as stored ``vertices``, and the links between them.
-
-    The resolver maps each article to itself and each redirect to its article. That both applies
-    the redirects and drops all other pages, with no further join.
-    """
+    """The articles of a dump, as stored ``vertices``, and the links between them."""
 
     dump: Dump
     vertices: DataFrame
@@ -36,21 +26,15 @@ class ArticleGraph:
 
     @classmethod
     def of(cls, dump: Dump) -> Self:
-        pages = distinct_names(main_namespace_pages(dump.page))
-        hops = redirect_hops(distinct_names(dump.redirect), pages).toDF("page_id", "vertex")
-        articles = pages.select("page_id").dropna().distinct().join(hops, "page_id", "left_anti")
-        targets = link_targets(distinct_names(dump.linktarget), pages)
-        vertices, hops, targets = side_by_side(
-            pages.sparkSession, materialize, [articles.toDF("vertex"), hops, targets]
+        resolver = LinkResolver.of(dump)
+        ids = main_namespace_pages(dump.page).select(F.col("page_id").alias("vertex")).dropna()
+        articles = ids.distinct().join(
+            resolver.hops, F.col("vertex") == F.col("rd_source"), "left_anti"
         )
-        itself = vertices.select(F.col("vertex").alias("page_id"), "vertex")
-        aliases = itself.unionByName(hops.join(vertices, "vertex", "left_semi"))
-        resolver = LinkResolver(
-            targets.join(aliases, "page_id").select("lt_id", F.col("vertex").alias("page_id")),
-            aliases.toDF("rd_source", "rd_target"),
-            only_listed_sources=True,
+        vertices, targets, hops = side_by_side(
+            dump.page.sparkSession, materialize, [articles, resolver.targets, resolver.hops]
         )
-        return cls(dump, vertices, resolver)
+        return cls(dump, vertices, LinkResolver(targets, hops).within(vertices))
 
     def resolve(self, pagelinks: DataFrame, *carry: str) -> DataFrame:
         """Raw links as ``(src, dst)`` between different articles, with the columns ``carry``."""

@@ -12,7 +12,7 @@ from linkweave.operators import graphs
 from linkweave.operators.components import between_components, connected_components
 from linkweave.operators.graphs import attach
 from linkweave.operators.links import NAME, LinkResolver, page_names
-from linkweave.operators.skew import Lookup, running, salted_join
+from linkweave.operators.skew import running
 from linkweave.sources.keyed_table import DELETED
 from linkweave.sources.schemas import PAGE
 from linkweave.sources.scratch import materialize
@@ -93,15 +93,16 @@ def pair_updates(
     """``(src, dst, effect)``: how a stored ``link_patch`` changes the stored mutual ``pairs``.
 
     Only couples that a changed link runs between can change. Other links may still join such a
-    couple, through redirects or duplicate targets, so all its links are looked at again; the rest
-    of the link table is filtered out by one join and never resolved.
+    couple, through redirects or duplicate targets, so all its links are looked at again. The
+    lookups are first cut down to the pages concerned; for a short log they then fit a broadcast,
+    and the link table is only scanned.
     """
-    touched = materialize(graphs.undirected(graphs.without_loops(resolver.edges(patch))))
-    unchanged = resolver.raw_links(graphs.neighbours(touched)).join(patch, LINK, "left_anti")
-    kept = salted_join(pagelinks, Lookup(materialize(unchanged), LINK, "left_semi"))
-    added = patch.where(~F.col(DELETED))
-    links = materialize(kept.select(*LINK).distinct().union(added.select(*LINK)))
-    after = graphs.mutual_pairs(resolver.edges(links)).join(touched, EDGE, "left_semi")
+    edited = materialize(graphs.without_loops(resolver.edges(patch, DELETED)))
+    touched = materialize(graphs.symmetric(edited))
+    nearby = resolver.within(materialize(graphs.vertices(edited))).stored()
+    old_links = nearby.edges(pagelinks, *LINK).distinct().join(touched, EDGE, "left_semi")
+    kept, added = old_links.join(patch, LINK, "left_anti"), edited.where(~F.col(DELETED))
+    after = graphs.mutual_pairs(kept.select(*EDGE).union(added.select(*EDGE)))
     return graphs.pair_changes(pairs.join(touched, EDGE, "left_semi"), after)
 
 

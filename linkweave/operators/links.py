@@ -128,18 +128,27 @@ class LinkResolver:
         """
         how = "inner" if self.only_listed_sources else "left"
         links = salted_join(
-            pagelinks.select("pl_from", "pl_target_id", *carry),
+            pagelinks,
             Lookup(self.targets.toDF("pl_target_id", "dst"), ["pl_target_id"]),
             Lookup(self.hops.toDF("pl_from", "hop"), ["pl_from"], how),
         )
         return links.select(F.coalesce("hop", "pl_from").alias("src"), "dst", *carry)
 
-    def raw_links(self, edges: DataFrame) -> DataFrame:
-        """Every distinct ``(pl_from, pl_target_id)`` that could resolve to one of ``edges``."""
-        aliased = edges.join(self.hops, F.col("src") == F.col("rd_target"))
-        sources = edges.select("src", "dst").union(aliased.select("rd_source", "dst"))
-        named = sources.join(self.targets, F.col("dst") == F.col("page_id"))
-        return named.select("src", "lt_id").toDF("pl_from", "pl_target_id").distinct()
+    def within(self, vertices: DataFrame) -> Self:
+        """The resolver for only those edges that have both ends among stored ``vertices``.
+
+        It filters the lookups rather than the links, which so pass through no further join.
+        """
+        ids = vertices.select("vertex")
+        unmoved = ids.join(self.hops, F.col("vertex") == F.col("rd_source"), "left_anti")
+        moved = self.hops.join(
+            ids, F.coalesce("rd_target", "rd_source") == F.col("vertex"), "left_semi"
+        )
+        return type(self)(
+            self.targets.join(ids, F.col("page_id") == F.col("vertex"), "left_semi"),
+            moved.union(unmoved.select("vertex", "vertex")),
+            only_listed_sources=True,
+        )
 
 
 def resolved_edges(dump: Dump) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkweave.sources import scratch
 from linkweave.sources.folders import Location
-from linkweave.sources.inputs import MissingColumn, MissingDataset, read_input
+from linkweave.sources.inputs import Dump, MissingColumn, MissingDataset, read_input
 from linkweave.sources.keyed_table import DELETED, KeyedTable
 from linkweave.sources.schemas import PAGELINKS
 from linkweave.sources.workspace import Workspace
@@ -36,6 +36,15 @@ def test_missing_inputs_and_columns_are_named(spark, tmp_path):
         read_input(spark, tmp_path, "wiki_redirect")
 
 
+def test_views_are_cached_only_on_request(spark, small_wiki):
+    dump = Dump.read(spark, small_wiki)
+    dump.as_views()
+    assert not spark.catalog.isCached("page")
+    dump.as_views(cache=True)
+    assert all(map(spark.catalog.isCached, Dump._fields))
+    spark.catalog.clearCache()
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_save_modes(spark, tmp_path, file_format):
     outputs = Workspace(spark, tmp_path, file_format)
