@@ -35,7 +35,7 @@ def parse_line(line: Column, schema: StructType) -> Column:
 
     The status is ``BLANK``, ``MALFORMED`` (not one JSON object), ``MISTYPED`` (an integer field
     holds something other than a JSON integer that fits it) or ``LOADED``. Only lines that fail the
-    plain typed parse are parsed a second time, with variants, which keep how a value was written.
+    plain typed parse are parsed again, with variants, which keep how a value was written.
     """
 
     def outcome(values: Iterable[Column], status: Column) -> Column:
@@ -61,7 +61,8 @@ def parse_line(line: Column, schema: StructType) -> Column:
     nulls = (F.lit(None).cast(field.dataType) for field in schema)
     return F.coalesce(
         _parse(line, schema.fields, if_flawless),
-        _parse(line, lenient, field_by_field),
+        # Spark skips over a syntax error inside a wanted field, so that needs a check of its own.
+        F.when(is_object(line), _parse(line, lenient, field_by_field)),
         outcome(nulls, F.when(is_blank(line), BLANK).otherwise(MALFORMED)),
     )
 
@@ -71,7 +72,7 @@ def _is_integer(field: StructField) -> bool:
 
 
 def _parse(line: Column, fields: list[StructField], use: Callable[[Column], Column]) -> Column:
-    """``use`` applied to the parsed ``fields``, or null unless the line is one complete object.
+    """``use`` applied to the parsed ``fields``, or null unless one object spans the whole line.
 
     A field that holds the line's hash is put in before the last brace. The parser comes to it only
     if that brace closes the line's first and only object.

@@ -18,6 +18,7 @@ def upsert_into(
 ) -> DataStreamWriter:
     """Patch ``table`` with each batch of ``updates``; the batch id becomes the table's version.
 
+    The table and the query's checkpoint folder therefore belong together: reset both or neither.
     ``to_patch`` derives the patch from the batch. It gets the batch stored and in the table's
     session, so it may read it often, and with adaptive execution, which stateful streams turn off.
     """

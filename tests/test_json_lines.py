@@ -1,5 +1,8 @@
 """Strict JSON Lines parsing. The damaged lines here are made up for the tests."""
 
+import json
+import random
+
 import pytest
 
 from linkweave.plans import components, formats, links
@@ -52,6 +55,39 @@ def export_with(root, *lines):
     return write_inputs(root, dump_lines=[(n, "linktarget", line) for n, line in enumerate(lines)])
 
 
+def damaged(line, dice):
+    """The line with one to three characters inserted, replaced or removed."""
+    for _ in range(dice.randint(1, 3)):
+        at = dice.randrange(len(line) + 1)
+        line = line[:at] + dice.choice(["", *'{}[]",:\\ \t-.e0x']) + line[at + dice.randrange(2) :]
+    return line
+
+
+def read_with_python(line):
+    """``lt_id``, ``lt_namespace`` and the status, by Python's own parser."""
+    try:
+        fields = json.loads(line, parse_constant=int)
+    except ValueError:
+        fields = None
+    if not isinstance(fields, dict):
+        return None, None, "malformed" if line.strip(" \t") else "blank"
+    written = fields.get("lt_id"), fields.get("lt_namespace")
+    typed = tuple(
+        value if type(value) is int and -limit <= value < limit else None
+        for value, limit in zip(written, (2**63, 2**31))
+    )
+    return *typed, "loaded" if typed == written else "mistyped"
+
+
+def test_randomly_damaged_lines_are_read_as_python_reads_them(spark):
+    dice = random.Random(8)
+    texts = {damaged(line, dice) for line in LINES for _ in range(2000)}
+    lines = spark.createDataFrame(zip(texts), "raw_line string")
+    rows = tuples(json_export.parse_lines(lines, LINKTARGET).drop("lt_title"))
+    assert len(rows) == len(texts)
+    assert [row for row in rows if row[1:] != read_with_python(row[0])] == []
+
+
 def test_each_line_gets_its_fields_and_status(spark):
     lines = spark.createDataFrame(zip(LINES), "raw_line string")
     assert {row[0]: row[1:] for row in tuples(json_export.parse_lines(lines, LINKTARGET))} == LINES
