@@ -1,14 +1,18 @@
 """Jobs that resolve a dump's links and find the pages that link to each other."""
 
 import logging
+from itertools import chain
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkweave.operators import graphs, links, quality, redirects
 from linkweave.operators.links import LinkResolver
 from linkweave.plans.common import as_articles, as_pages, job, mutual_pairs_of
+from linkweave.session import side_by_side
 from linkweave.sources.inputs import Dump, read_input
-from linkweave.sources.scratch import new_folder
+from linkweave.sources.schemas import PAIRS
+from linkweave.sources.scratch import new_folder, observed
 from linkweave.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -45,15 +49,20 @@ def mutual_links_directed(
     The number of rows at each stage of link resolution is logged.
     """
     dump = Dump.read(spark, input_root)
-    edges = LinkResolver.of(dump, any_namespace=True).edges(dump.pagelinks)
-    mutual = as_pages(graphs.mutual_edges(edges))
     output_path = str(output_path or new_folder(spark, "mutual_links_directed").uri)
-    mutual.write.parquet(output_path, mode="overwrite")
-    stored = spark.read.schema(mutual.schema).parquet(output_path)
-    sizes = quality.stage_sizes(dump, any_namespace=True).collect()
-    for stage, n_rows in [*sizes, ("pairs", stored.count())]:
+
+    def store_pairs() -> list[tuple[str, int]]:
+        edges = LinkResolver.of(dump, any_namespace=True).edges(dump.pagelinks)
+        mutual, written = observed(as_pages(graphs.mutual_edges(edges)))
+        mutual.write.parquet(output_path, mode="overwrite")
+        return [("pairs", written.get["n_rows"])]
+
+    def count_stages() -> list[tuple[str, int]]:
+        return quality.stage_sizes(dump, any_namespace=True).collect()
+
+    for stage, n_rows in chain(*side_by_side(spark, call, [count_stages, store_pairs])):
         log.info("%s: %s rows", stage, n_rows)
-    return stored
+    return spark.read.schema(PAIRS).parquet(output_path)
 
 
 @job
