@@ -26,9 +26,9 @@ def one_way_features(adjacent: DataFrame, vertices: DataFrame) -> DataFrame:
     """``src``, ``dst`` and the ``FEATURES`` of each one-way edge among stored dyads."""
     edges = one_way(adjacent)
     shared = shared_partners(edges, two_way(adjacent))
-    related = edges.join(shared, ["src", "dst"], "left").fillna(0, ["n_shared"])
-    described = attach_ends(related, materialize(directed_degrees(adjacent, vertices)))
-    return described.select("src", "dst", *FEATURES)
+    described = attach_ends(edges, materialize(directed_degrees(adjacent, vertices)))
+    related = described.join(shared, ["src", "dst"], "left").fillna(0, ["n_shared"])
+    return related.select("src", "dst", *FEATURES)
 
 
 def fit_answer_chance(examples: DataFrame, answered: Column) -> Column:

@@ -6,7 +6,7 @@ shrinks as the run goes on, and the number of iterations is logarithmic however
 
 No step gathers a vertex's neighbours or a component's members in one task. Edges are first
 combined in bounded blocks wherever they happen to lie, and what follows is a partial aggregation
-and two lookups that adaptive execution splits on hot keys.
+and two lookups in which hubs are salted.
 """
 
 import logging
@@ -55,7 +55,7 @@ def connected_components(
         labels, iteration = snapshots.labels(start.iteration), start.iteration
         if start.converged:
             return labels
-        edges = undirected(between_components(edges, labels))
+        edges = undirected(between_components(materialize(edges), labels))
 
     pending: dict[int, DataFrame] = {}
     with Scratch(edges.sparkSession) as scratch:
@@ -94,7 +94,7 @@ def _contractions(
 
 
 def between_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The edges from one label to another; a vertex without a label stands for itself."""
+    """Stored edges as edges between different labels; an unlabelled vertex stands for itself."""
     between = attach_ends(edges, labels, "left").select(
         F.coalesce("src_component_id", "src").alias("src"),
         F.coalesce("dst_component_id", "dst").alias("dst"),

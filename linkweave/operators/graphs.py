@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkweave.operators.skew import JoinType, Lookup, salted_join
+
 
 def complete_edges(edges: DataFrame) -> DataFrame:
     """Drop the edges that have a null end."""
@@ -109,15 +111,19 @@ def mutual_edges(edges: DataFrame) -> DataFrame:
     return _unfold(two_way(dyads(edges)))
 
 
-def attach(rows: DataFrame, end: str, table: DataFrame, how: str = "inner") -> DataFrame:
-    """Look up column ``end`` in a vertex table, whose columns arrive as ``<end>_<column>``."""
+def _lookup(end: str, table: DataFrame, how: JoinType) -> Lookup:
     names = [end if column == "vertex" else f"{end}_{column}" for column in table.columns]
-    return rows.join(table.toDF(*names), end, how)
+    return Lookup(table.toDF(*names), [end], how)
+
+
+def attach(rows: DataFrame, end: str, table: DataFrame, how: JoinType = "inner") -> DataFrame:
+    """Look up column ``end`` in a vertex table, whose columns arrive as ``<end>_<column>``."""
+    return rows.join(*_lookup(end, table, how))
 
 
-def attach_ends(edges: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-    """``attach`` a vertex table to both ``src`` and ``dst``."""
-    return attach(attach(edges, "src", table, how), "dst", table, how)
+def attach_ends(edges: DataFrame, table: DataFrame, how: JoinType = "inner") -> DataFrame:
+    """``attach`` a vertex table to both ends of stored edges, salting the hubs."""
+    return salted_join(edges, _lookup("src", table, how), _lookup("dst", table, how))
 
 
 def fingerprint(distinct_edges: DataFrame) -> str:

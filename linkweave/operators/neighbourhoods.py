@@ -34,7 +34,7 @@ def shared_neighbours(couples: DataFrame, edges: DataFrame, out_degrees: DataFra
     """
     src, dst = F.col("src"), F.col("dst")
     src_is_smaller = F.col("src_degree") <= F.col("dst_degree")
-    oriented = attach_ends(couples, out_degrees).withColumns(
+    oriented = attach(attach(couples, "src", out_degrees), "dst", out_degrees).withColumns(
         {
             "smaller": F.when(src_is_smaller, src).otherwise(dst),
             "larger": F.when(src_is_smaller, dst).otherwise(src),

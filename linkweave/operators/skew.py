@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkweave.sources.scratch import materialize
 
+JoinType = Literal["inner", "left", "left_semi"]
 Order = Sequence[Column | str]
 Total = tuple[Callable[[str], Column], Column]
 
@@ -26,14 +27,14 @@ class Lookup(NamedTuple):
 
     table: DataFrame
     keys: list[str]
-    how: Literal["inner", "left", "left_semi"] = "inner"
+    how: JoinType = "inner"
 
 
 def salted_join(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Join stored ``rows`` to each lookup in turn, dealing the rows of hot keys out to all tasks.
 
-    Adaptive execution judges skew by compressed size, so it overlooks a key whose rows are copies
-    of each other. Here hot keys are found by counting rows, and their matches go to every task.
+    Adaptive execution sees skew by compressed size, so it overlooks a key whose rows are copies of
+    each other. Here hot keys are found by counting rows, and their matches go to every task.
     """
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_keys = _hot_keys(rows, [lookup.keys[0] for lookup in lookups], n_salts)

@@ -17,7 +17,7 @@ from linkweave.plans.common import (
 )
 from linkweave.session import side_by_side
 from linkweave.sources import json_export
-from linkweave.sources.inputs import Dump, read_input
+from linkweave.sources.inputs import Dump
 from linkweave.sources.scratch import materialize
 from linkweave.sources.snapshots import Snapshots
 from linkweave.sources.workspace import Workspace
@@ -90,9 +90,8 @@ def json_link_graph_job(
     spark: SparkSession, input_root: str, workspace: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Find the components of a JSON Lines export, with JSON Lines snapshots and outputs."""
-    lines = read_input(spark, input_root, "dump_lines")
     outputs = Workspace(spark, workspace, "json")
-    export = json_export.lay_out(lines, outputs.root / "export")
+    export = json_export.open_export(input_root, outputs.root / "export")
     parsed = Dump(*side_by_side(spark, materialize, json_export.read_dump(export)))
     return store_link_graph(parsed, outputs, single_file=single_file)
 

@@ -66,9 +66,8 @@ def scan_json_typed(
     spark: SparkSession, input_root: str, workspace: str | None = None, table: str = "page"
 ) -> DataFrame:
     """Read one table of a JSON Lines export with its declared schema, surviving damaged lines."""
-    lines = read_input(spark, input_root, "dump_lines").where(F.col("dataset") == table)
-    export = json_export.lay_out(lines, Workspace(spark, workspace).root / "export")
-    return json_export.read_typed(export, table)
+    base = Workspace(spark, workspace).root / "export"
+    return json_export.read_typed(json_export.open_export(input_root, base, [table]), table)
 
 
 @job

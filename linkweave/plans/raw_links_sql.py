@@ -1,7 +1,19 @@
-"""The exact results among the profiles of the link table, in DuckDB SQL."""
+"""The profiles of the link table, and the exact values behind its estimates, in DuckDB SQL."""
 
 from linkweave.plans.common_sql import statement
 
+EXACT_INLINK_COUNTS = """
+    SELECT pl_target_id, count(DISTINCT pl_from) AS n_sources FROM wiki_pagelinks
+    WHERE pl_from IS NOT NULL AND pl_target_id IS NOT NULL GROUP BY ALL
+"""
+
+OUTLINK_COUNTS_BY_NAMESPACE = """
+    SELECT pl_from_namespace, list(n_links) AS counts
+    FROM (SELECT pl_from_namespace, pl_from, count(DISTINCT pl_target_id) AS n_links
+          FROM wiki_pagelinks WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL)
+    GROUP BY ALL
+"""
+
 HEAVY_LINK_TARGETS = """
     SELECT pl_target_id, count(*) AS n_rows FROM wiki_pagelinks WHERE pl_target_id IS NOT NULL
     GROUP BY pl_target_id QUALIFY count(*) / sum(count(*)) OVER () >= 0.002

@@ -1,5 +1,7 @@
 """JSON Lines exports of a dump: one dataset of text files per table under a base folder."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,7 +16,7 @@ from linkweave.functions.json_lines import (
 )
 from linkweave.session import side_session
 from linkweave.sources.folders import Location
-from linkweave.sources.inputs import Dump, locate
+from linkweave.sources.inputs import Dump, MissingDataset, locate, read_input
 from linkweave.sources.schemas import DUMP_TABLES
 from linkweave.sources.scratch import Scratch
 
@@ -32,6 +34,19 @@ def lay_out(lines: DataFrame, base: Location) -> Location:
     return base
 
 
+def open_export(input_root: str, base: Location, tables: Iterable[str] = DUMP_TABLES) -> Location:
+    """The folder with the JSON Lines files of ``tables``.
+
+    That is ``input_root`` itself, unless it holds the lines as dataset ``dump_lines``; these are
+    then laid out under ``base``.
+    """
+    try:
+        lines = read_input(base.spark, input_root, "dump_lines")
+    except MissingDataset:
+        return Location(base.spark, str(input_root))
+    return lay_out(lines.where(F.col("dataset").isin(*tables)), base)
+
+
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the typed fields of each ``raw_line``, and its ``status`` (see ``parse_line``)."""
     # A generator keeps later filters from being pushed below the parser and running it again.

@@ -31,7 +31,8 @@ def _hour_start() -> Column:
 def track_link_state(changes: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep each edited link's ``is_present``, ``last_changed_at`` and ``n_changes``."""
     last = F.max(F.struct("changed_at", "change_id", is_add().alias("is_add")))
-    states = _distinct_changes(changes).groupBy(*LINK).agg(
+    by_link = _distinct_changes(changes).groupBy(*LINK)
+    states = by_link.agg(
         last["is_add"].alias("is_present"),
         last["changed_at"].alias("last_changed_at"),
         F.count("*").alias("n_changes"),
@@ -43,7 +44,8 @@ def count_activity(
     changes: DataFrame, table: KeyedTable, late_after: timedelta = timedelta(hours=1)
 ) -> DataStreamWriter:
     """Keep ``n_added``, ``n_removed`` and ``n_late`` per UTC hour and namespace."""
-    counts = _distinct_changes(changes).groupBy(_hour_start(), "pl_from_namespace").agg(
+    by_hour = _distinct_changes(changes).groupBy(_hour_start(), "pl_from_namespace")
+    counts = by_hour.agg(
         F.count_if(is_add()).alias("n_added"),
         F.count_if(~is_add()).alias("n_removed"),
         F.count_if(F.col("logged_at") > F.col("changed_at") + late_after).alias("n_late"),

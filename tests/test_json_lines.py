@@ -7,7 +7,6 @@ import pytest
 
 from linkweave.plans import components, formats, links
 from linkweave.sources import json_export
-from linkweave.sources.folders import Location
 from linkweave.sources.inputs import MissingDataset
 from linkweave.sources.schemas import DUMP_TABLES, LINKTARGET
 from linkweave.sources.workspace import Workspace
@@ -141,7 +140,13 @@ def test_a_missing_dataset_is_named(spark, tmp_path):
 
 
 def test_an_export_may_be_one_file_per_table(spark, tmp_path):
-    for name, schema in DUMP_TABLES.items():
-        (tmp_path / f"{name}.jsonl").write_text(f'{{"{schema.names[0]}": 7}}\r\n\n')
-    dump = json_export.read_dump(Location(spark, str(tmp_path)))
-    assert [[row[0] for row in table.collect()] for table in dump] == [[7]] * 4
+    tables = {
+        "page": [(4, "D", 0), (5, "E", 0)],
+        "linktarget": [(1, "D", 0), (2, "E", 0)],
+        "pagelinks": [(4, 0, 2), (5, 0, 1)],
+        "redirect": [],
+    }
+    for name, rows in tables.items():
+        lines = (json.dumps(dict(zip(DUMP_TABLES[name].names, row))) for row in rows)
+        (tmp_path / f"{name}.jsonl").write_text("\r\n".join(lines))
+    assert tuples(components.json_link_graph_job(spark, tmp_path)) == [(4, 4), (5, 4)]

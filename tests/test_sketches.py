@@ -5,28 +5,20 @@ import math
 import numpy as np
 
 from linkweave.plans import raw_links
+from linkweave.plans.raw_links_sql import EXACT_INLINK_COUNTS, OUTLINK_COUNTS_BY_NAMESPACE
 from tests.support import run_sql, tuples
 
 
 def test_inlink_estimates_are_close(spark, medium_wiki):
-    counting = """
-        SELECT pl_target_id, count(DISTINCT pl_from) FROM wiki_pagelinks
-        WHERE pl_from IS NOT NULL AND pl_target_id IS NOT NULL GROUP BY ALL
-    """
-    exact = np.array(tuples(run_sql(medium_wiki, counting)))
+    exact = np.array(tuples(run_sql(medium_wiki, EXACT_INLINK_COUNTS)))
     estimated = np.array(tuples(raw_links.approx_inlink_counts(spark, medium_wiki)))
     assert np.array_equal(estimated[:, 0], exact[:, 0])
     assert np.all(np.abs(estimated[:, 1] - exact[:, 1]) <= np.maximum(0.05 * exact[:, 1], 1))
 
 
 def test_outlink_quantiles_have_the_right_rank(spark, medium_wiki):
-    counting = """
-        SELECT pl_from_namespace, list(n_links)
-        FROM (SELECT pl_from_namespace, pl_from, count(DISTINCT pl_target_id) AS n_links
-              FROM wiki_pagelinks WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL)
-        GROUP BY ALL
-    """
-    exact = {namespace: np.array(n) for namespace, n in tuples(run_sql(medium_wiki, counting))}
+    counts = tuples(run_sql(medium_wiki, OUTLINK_COUNTS_BY_NAMESPACE))
+    exact = {namespace: np.array(values) for namespace, values in counts}
     rows = tuples(raw_links.approx_outlink_quantiles(spark, medium_wiki))
     assert [row[:2] for row in rows] == [(n, q) for n in exact for q in raw_links.QUANTILES]
     for namespace, quantile, n_pages, n_links in rows:
