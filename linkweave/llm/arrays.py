@@ -45,6 +45,18 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(depth[:-1], dtype=np.int32) > 0
 
 
+def roots_of(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` rows, the first row that the links ``left``-``right`` connect it to."""
+    roots = np.arange(size)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers; the constants are those of the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

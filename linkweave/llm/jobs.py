@@ -11,10 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkweave.llm import bpe, decontamination, languages, token_counts
+from linkweave.llm import (
+    boilerplate,
+    bpe,
+    decontamination,
+    languages,
+    repeated_bytes,
+    repeated_windows,
+    surrogates,
+    token_counts,
+)
 
 log = logging.getLogger(__name__)
 
+SECRET_SETTING = "spark.linkweave.surrogates.secret"
+
 
 def read_table(spark: SparkSession, input_root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{input_root}/{name}.parquet")
@@ -27,6 +38,14 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def surrogate_secret(spark: SparkSession) -> str:
+    """The key of the surrogates, from the session's ``SECRET_SETTING``; empty if that is unset."""
+    secret = spark.conf.get(SECRET_SETTING, "")
+    if not secret:
+        log.warning("%s is unset, so anyone can test guesses against surrogates", SECRET_SETTING)
+    return secret
+
+
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
@@ -75,3 +94,37 @@ def document_languages(spark: SparkSession, input_root: str) -> DataFrame:
     return languages.identify_language(docs, dictionaries).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected"
     )
+
+
+def window_deduplication(spark: SparkSession, input_root: str, window: int = 35) -> DataFrame:
+    """Remove every run of words that occurs twice in the corpus, and report what is left."""
+    cut = repeated_windows.remove_repeats(read_table(spark, input_root, "documents"), window)
+    single_spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " ")
+    return cut.select(
+        "doc_id", "n_words", "n_removed", _sha256(F.trim(single_spaced)).alias("kept_sha256")
+    )
+
+
+def byte_deduplication(spark: SparkSession, input_root: str, min_length: int = 400) -> DataFrame:
+    """Remove every long byte string that occurs twice in the corpus, and report what is left."""
+    cut = repeated_bytes.remove_repeats(read_table(spark, input_root, "documents"), min_length)
+    return cut.select(
+        "doc_id",
+        (F.length("kept_bytes") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        _sha256("kept_bytes").alias("kept_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, input_root: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    texts = boilerplate.extract_main_text(read_table(spark, input_root, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def pseudonymised_documents(spark: SparkSession, input_root: str) -> DataFrame:
+    """Rewrite every document with surrogates in place of its personal data and credentials."""
+    docs = read_table(spark, input_root, "documents")
+    rewritten = surrogates.replace_entities(docs, surrogate_secret(spark))
+    return rewritten.select("doc_id", "text", "n_replaced")

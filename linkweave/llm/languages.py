@@ -7,7 +7,7 @@ result over the next tells how clear the case is.
 
 import logging
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +22,10 @@ log = logging.getLogger(__name__)
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
-_LEVEL = 6
 # In one long frame a text would soon be its own best dictionary, and margins would shrink.
 _FRAME_BYTES = 4096
-# The headers of a frame and its block, which say nothing about the language.
-_FRAME_OVERHEAD = 9
+# A short text that gains little would be stored as it is, in the same size for every language.
+_PADDING = bytes(32)
 
 
 def learn_dictionaries(
@@ -78,15 +77,22 @@ def _folded(text: str) -> bytes:
     return text.lower().encode()
 
 
+def _compressor(content: bytes) -> Callable[[bytes], int]:
+    """The function that tells how many bytes a frame's text takes against a dictionary."""
+    tuning = zstandard.ZstdCompressionParameters.from_level(
+        3, source_size=_FRAME_BYTES, dict_size=len(content), min_match=4, write_content_size=False
+    )
+    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=tuning)
+    compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=tuning).compress
+    overhead = len(compress(2 * _PADDING))
+    return lambda text: max(len(compress(b" ".join([_PADDING, text, _PADDING]))) - overhead, 1)
+
+
 class _Classifier:
     def __init__(self, dictionaries: Mapping[str, bytes]):
         self._languages = sorted(dictionaries)
-        self._compressors = []
-        for content in map(dictionaries.get, self._languages):
-            raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            raw.precompute_compress(level=_LEVEL)
-            compressor = zstandard.ZstdCompressor(_LEVEL, raw, write_content_size=False)
-            self._compressors.append(compressor.compress)
+        self._compressors = [_compressor(dictionaries[lang]) for lang in self._languages]
 
     def __call__(self, texts: pa.Array) -> dict[str, list]:
         languages, margins = zip(*map(self._judge, texts.to_numpy(zero_copy_only=False)))
@@ -97,9 +103,6 @@ class _Classifier:
             return UNDETERMINED, 0.0
         data = _folded(text)
         frames = [data[at : at + _FRAME_BYTES] for at in range(0, len(data), _FRAME_BYTES)]
-        sizes = [
-            sum(len(compress(frame)) - _FRAME_OVERHEAD for frame in frames)
-            for compress in self._compressors
-        ]
+        sizes = [sum(map(compressor, frames)) for compressor in self._compressors]
         best, runner_up = sorted([*sizes, np.inf])[:2]
         return self._languages[sizes.index(best)], 1 - best / runner_up

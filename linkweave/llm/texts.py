@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise, repeat
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -12,11 +12,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.llm.arrays import changes, offsets_of
+from linkweave.llm.arrays import offsets_of, runs
 
 SLAB_BYTES = 4 << 20
 
-Annotator = Callable[[pa.Array], dict[str, pa.Array | np.ndarray | list]]
+Annotator = Callable[..., dict[str, pa.Array | np.ndarray | list]]
 
 
 def whole_text(column: str = "text") -> Column:
@@ -24,25 +24,25 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
-def slab_rows(texts: pa.Array, slab_bytes: int = SLAB_BYTES) -> list[slice]:
-    """Cut a batch into runs of whole texts, so that a task's work arrays stay small."""
-    slab = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1] // slab_bytes
-    return [slice(*bounds) for bounds in pairwise([*np.flatnonzero(changes(slab)), len(texts)])]
+def texts_by_id(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text)`` for the documents that have an id, by which results find their way back."""
+    named = docs.where(F.col("doc_id").isNotNull())
+    return named.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
 def slabs(
     batches: Iterable[pa.RecordBatch], slab_bytes: int = SLAB_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slabs of about ``slab_bytes`` of ``text``."""
+    """Cut batches into slabs of about ``slab_bytes`` of ``text``, so that work arrays stay small."""
     for batch in batches:
-        for rows in slab_rows(batch["text"], slab_bytes):
-            yield batch[rows]
+        starts = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
+        yield from map(batch.slice, *runs(starts // slab_bytes))
 
 
 def annotate(
-    docs: DataFrame, prepare: Callable[..., Annotator], model: Iterable, schema: str
+    docs: DataFrame, prepare: Callable[..., Annotator], model: Iterable, schema: str, *inputs: str
 ) -> DataFrame:
-    """Add the columns of ``schema``, computed from ``text`` without a shuffle.
+    """Add the columns of ``schema``, computed from ``text`` and ``inputs`` without a shuffle.
 
     ``model`` is plain data of bounded size, which is broadcast. ``prepare(*model)`` returns the
     function that handles each slab. A Python worker keeps that function from task to task, along
@@ -51,14 +51,14 @@ def annotate(
     shared = docs.sparkSession.sparkContext.broadcast({"model": tuple(model)})
 
     def annotated(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for slab in slabs(map(pa.RecordBatch.from_struct_array, batches)):
             if "annotator" not in shared.value:
                 shared.value["annotator"] = prepare(*shared.value["model"])
-            for rows in slab_rows(texts):
-                yield pa.record_batch(shared.value["annotator"](texts[rows])).to_struct_array()
+            yield pa.record_batch(shared.value["annotator"](*slab.columns)).to_struct_array()
 
     # A filter on a deterministic function would be pushed below it and evaluate it a second time.
-    return with_fields(docs, F.arrow_udf(annotated, schema).asNondeterministic()(whole_text()))
+    function = F.arrow_udf(annotated, schema).asNondeterministic()
+    return with_fields(docs, function(F.struct(whole_text().alias("text"), *inputs)))
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
