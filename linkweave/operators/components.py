@@ -1,96 +1,101 @@
 """Connected components by graph contraction.
 
-Each iteration merges every vertex into a smaller id that it is known to be connected to, and
-keeps only the edges that still join different groups. Unlike plain label propagation, the graph
-shrinks as the run goes on, and the number of iterations is logarithmic however long the paths are.
+In each iteration every vertex hooks onto its smallest neighbour, if that is smaller than itself.
+Pointer jumping takes it to the root of the resulting tree, and only the edges between different
+roots remain. Every vertex with an edge merges within two iterations, so their number is logarithmic
+however long the paths are, and the graph shrinks as the run goes on.
 
-No step gathers a vertex's neighbours or a component's members in one task. Edges are first
-combined in bounded blocks wherever they happen to lie, and what follows is a partial aggregation
-and two lookups in which hubs are salted.
+Iterations, their changes and their snapshots depend on the graph alone. No step gathers a vertex's
+neighbours or a component's members in one task.
 """
 
 import logging
-import math
 from collections.abc import Iterator
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.functions.union_find import block_stars
 from linkweave.operators.graphs import (
     attach,
     attach_ends,
-    complete_edges,
+    neighbours,
     undirected,
+    vertices,
     without_loops,
 )
-from linkweave.operators.pointers import follow_to_end
 from linkweave.sources.scratch import Scratch, materialize, observed
 from linkweave.sources.snapshots import Snapshots
 
 log = logging.getLogger(__name__)
 
-EDGES_PER_BLOCK = 2_000_000
-
-# An iteration that leaves more than this share of the vertices has met long chains of merges.
-_SLOW_SHRINKAGE = 0.75
+JUMPS_PER_PASS = 3
 
 
 def connected_components(
-    edges: DataFrame,
-    snapshots: Snapshots | None = None,
-    resume: bool = False,
-    block_size: int = EDGES_PER_BLOCK,
+    edges: DataFrame, snapshots: Snapshots | None = None, resume: bool = False
 ) -> DataFrame:
     """``(vertex, component_id)``, stored: each end of an edge and the smallest id it reaches.
 
     Direction and repeats don't matter, and edges with a null end are ignored. With
     ``snapshots`` the labels are stored as the run goes, and ``resume`` carries on from the
-    newest of them. The number of labels that each iteration changes is logged.
+    newest of them. The number of labels that each iteration changes is logged, down to the last
+    iteration, which finds no edge left and changes none.
     """
-    edges = complete_edges(edges).select(F.col("src").cast("long"), F.col("dst").cast("long"))
-    labels, iteration = None, 0
-    if resume and snapshots and (start := snapshots.newest()):
-        labels, iteration = snapshots.labels(start.iteration), start.iteration
-        if start.converged:
-            return labels
-        edges = undirected(between_components(materialize(edges), labels))
-
-    pending: dict[int, DataFrame] = {}
+    start = snapshots.newest() if resume and snapshots else None
+    if start and start.converged:
+        return snapshots.labels(start.iteration)
+
     with Scratch(edges.sparkSession) as scratch:
-        for merges, converged in _contractions(edges, scratch, block_size):
-            iteration += 1
+        edges = edges.select(F.col("src").cast("long"), F.col("dst").cast("long"))
+        edges, n_edges = _stored(edges, scratch)
+        if start:
+            labels, iteration = snapshots.labels(start.iteration), start.iteration
+            edges, n_edges = _stored(between_components(edges, labels), scratch)
+        else:
+            labels, iteration = vertices(edges).withColumn("component_id", F.col("vertex")), 0
+
+        pending: dict[int, DataFrame] = {}
+        for iteration, merges in enumerate(_contractions(edges, n_edges, scratch), iteration + 1):
             pending[iteration] = merges
-            if converged or (snapshots and iteration % snapshots.interval == 0):
-                labels = _settle(labels, pending, snapshots, converged)
-                pending = {}
+            if snapshots and iteration % snapshots.interval == 0:
+                labels, pending = _settle(labels, pending, snapshots, iteration), {}
+        labels = _settle(labels, pending, snapshots, iteration + 1)
+    log.info("iteration %d changed 0 labels", iteration + 1)
     return labels
 
 
-def _contractions(
-    edges: DataFrame, scratch: Scratch, block_size: int
-) -> Iterator[tuple[DataFrame, bool]]:
-    """Each iteration's merges, ``(vertex, component_id)``, and whether they are the last."""
-    combine = partial(block_stars, block_size=block_size)
-    n_vertices = math.inf
+def _stored(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The distinct edges with ``src <= dst``, and how many of them join different vertices."""
+    n_proper = F.count_if(F.col("src") != F.col("dst"))
+    edges, measured = scratch.save_measured(undirected(edges), n_proper=n_proper)
+    return edges, measured["n_proper"]
+
+
+def _contractions(edges: DataFrame, n_edges: int, scratch: Scratch) -> Iterator[DataFrame]:
+    """Each iteration's merges: ``(vertex, component_id)``, a root for every remaining vertex."""
+    while n_edges:
+        smallest = F.min(F.least("src", "dst")).alias("component_id")
+        hooks = neighbours(edges).groupBy(F.col("src").alias("vertex")).agg(smallest)
+        merges = _roots(scratch.save(hooks), scratch)
+        yield merges
+        edges, n_edges = _stored(between_components(edges, merges), scratch)
+
+
+def _roots(hooks: DataFrame, scratch: Scratch) -> DataFrame:
+    """Send every vertex of a stored forest, whose roots point to themselves, to its root."""
+    climbing, arrived = hooks, hooks.limit(0).withColumn("is_open", F.lit(False))
     while True:
-        stars, star_count = scratch.save_measured(edges.mapInArrow(combine, "src long, dst long"))
-        centres = stars.groupBy(F.col("src").alias("vertex")).agg(
-            F.min("dst").alias("component_id"), (F.min("dst") < F.max("dst")).alias("is_disputed")
-        )
-        centres, found = scratch.save_measured(centres, n_disputed=F.count_if("is_disputed"))
-        merges = centres.drop("is_disputed")
-        if not found["n_disputed"]:
-            yield merges, True
-            return
-        if found["n_rows"] > _SLOW_SHRINKAGE * n_vertices:
-            merges = _flatten(merges, scratch)
-        yield merges, False
-        n_vertices = found["n_rows"]
-        # Fuller blocks merge more, so the number of tasks falls along with the graph.
-        n_blocks = math.ceil(star_count["n_rows"] / block_size)
-        edges = undirected(between_components(stars, merges)).coalesce(n_blocks)
+        for _ in range(JUMPS_PER_PASS):
+            above = attach(climbing.withColumnRenamed("component_id", "old"), "old", hooks)
+            climbing = above.select(
+                "vertex",
+                F.col("old_component_id").alias("component_id"),
+                (F.col("old_component_id") != F.col("old")).alias("is_open"),
+            )
+        hooks, found = scratch.save_measured(climbing.union(arrived), n_open=F.count_if("is_open"))
+        if not found["n_open"]:
+            return hooks.drop("is_open")
+        climbing, arrived = hooks.where("is_open"), hooks.where("NOT is_open")
 
 
 def between_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -108,25 +113,16 @@ def relabel(labels: DataFrame, merges: DataFrame) -> DataFrame:
     return merged.select("vertex", F.coalesce("old_component_id", "old").alias("component_id"))
 
 
-def _flatten(merges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Send every vertex straight to the end of its chain of merges."""
-    moves = F.col("vertex") != F.col("component_id")
-    ends = follow_to_end(merges.where(moves).toDF("vertex", "target"), scratch)
-    return merges.where(~moves).union(ends.select("vertex", "target"))
-
-
 def _settle(
-    labels: DataFrame | None,
-    pending: dict[int, DataFrame],
-    snapshots: Snapshots | None,
-    converged: bool,
+    labels: DataFrame, pending: dict[int, DataFrame], snapshots: Snapshots | None, iteration: int
 ) -> DataFrame:
-    """Apply the merges of the ``pending`` iterations to all labels and store the outcome.
+    """Apply the merges of the ``pending`` iterations to all labels; store them as of ``iteration``.
 
     The merge tables are chained from the last and smallest backwards, so the full label table
     is joined once. ``history`` lists a vertex's label before and after each of the iterations.
     """
-    settled = [] if labels is None else [labels]
+    # The merges of the first iteration list every vertex, so they need no labels before them.
+    settled = [] if 1 in pending else [labels]
     chain = None
     for table in reversed([*settled, *pending.values()]):
         onward = F.array("component_id")
@@ -135,12 +131,13 @@ def _settle(
             onward = F.coalesce("component_id_history", onward)
         chain = table.select("vertex", F.array_prepend(onward, F.col("vertex")).alias("history"))
     changed = {
-        str(iteration): F.count_if(F.get("history", step) != F.get("history", step + 1))
-        for step, iteration in enumerate(pending, start=len(settled))
+        str(number): F.count_if(F.get("history", step) != F.get("history", step + 1))
+        for step, number in enumerate(pending, start=len(settled))
     }
     chain, changes = observed(chain, **changed)
     latest = chain.select("vertex", F.element_at("history", -1).alias("component_id"))
-    stored = snapshots.store(latest, max(pending), converged) if snapshots else materialize(latest)
-    for iteration in pending:
-        log.info("iteration %d changed %d labels", iteration, changes.get[str(iteration)])
+    converged = iteration not in pending
+    stored = snapshots.store(latest, iteration, converged) if snapshots else materialize(latest)
+    for number in pending:
+        log.info("iteration %d changed %d labels", number, changes.get[str(number)])
     return stored

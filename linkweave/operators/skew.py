@@ -4,12 +4,13 @@ import operator
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import Literal, NamedTuple
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkweave.sources.scratch import materialize
+from linkweave.sources.scratch import count_rows, materialize
 
 JoinType = Literal["inner", "left", "left_semi"]
 Order = Sequence[Column | str]
@@ -20,10 +21,11 @@ MATCHES_PER_BLOCK = 256
 
 _MAX_HOT_KEYS = 1000
 _SAMPLES_PER_HOT_KEY = 100
+_KNOWN_HOT_KEYS: WeakKeyDictionary[DataFrame, dict[str, list | None]] = WeakKeyDictionary()
 
 
 class Lookup(NamedTuple):
-    """A table to join to on ``keys``, the first of which is an id that may be hot."""
+    """A table to join to on ``keys``, the first of which may be hot."""
 
     table: DataFrame
     keys: list[str]
@@ -53,20 +55,24 @@ def salted_join(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return rows.drop("_lot", "_salt")
 
 
-def _hot_keys(rows: DataFrame, columns: list[str], n_partitions: int) -> dict[str, list[int]]:
+def _hot_keys(rows: DataFrame, columns: list[str], n_partitions: int) -> dict[str, list]:
     """Per column, the values that a sample shows to have more rows than one task should take.
 
     Such a value holds at least a thousandth of the rows, so there are few. The sample only affects
-    where rows are sent, never the result.
+    where rows are sent, never the result, and is taken once for each column of a table.
     """
-    n_rows = rows.count()
+    n_rows = count_rows(rows)
     hot_rows = max(MIN_HOT_ROWS, n_rows / min(n_partitions, _MAX_HOT_KEYS))
     if n_rows <= hot_rows:
         return {}
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
-    sample = rows.select(*columns).sample(fraction, seed=0).unpivot([], None, "column", "value")
-    hot = sample.groupBy("column", "value").count().where(F.col("count") >= hot_rows * fraction)
-    return dict(hot.groupBy("column").agg(F.collect_list("value")).collect())
+    known = _KNOWN_HOT_KEYS.setdefault(rows, {})
+    if unseen := [column for column in columns if column not in known]:
+        fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
+        sample = rows.select(*unseen).sample(fraction, seed=0).unpivot([], None, "column", "value")
+        hot = sample.groupBy("column", "value").count().where(F.col("count") >= hot_rows * fraction)
+        found = dict(hot.groupBy("column").agg(F.collect_list("value")).collect())
+        known.update({column: found.get(column) for column in unseen})
+    return {column: known[column] for column in columns if known[column] is not None}
 
 
 def running(rows: DataFrame, group: Sequence[str], order: Order, **totals: Total) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any, Self
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from linkweave.sources.folders import OwnFolder
 
 _SCOPE = ContextVar("scratch_scope", default=f"linkweave-{uuid.uuid4().hex}")
+_ROW_COUNTS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 # Dictionaries gain little on ids, and on hot keys they make a big table look small enough to
 # broadcast. A scratch table is read only after its write has returned, so it needs no marker.
@@ -92,7 +94,9 @@ class Scratch:
     def save_measured(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Save ``rows`` and, in the same pass, compute ``n_rows`` and ``metrics`` over them."""
         rows, observation = observed(rows, **metrics)
-        return self.save(rows), observation.get
+        saved, measured = self.save(rows), observation.get
+        _ROW_COUNTS[saved] = measured["n_rows"]
+        return saved, measured
 
     def keep_only(self, *tables: DataFrame | None) -> None:
         """Remove every table saved here except ``tables``."""
@@ -100,6 +104,13 @@ class Scratch:
             self._folders.pop(table).remove()
 
 
+def count_rows(stored: DataFrame) -> int:
+    """The number of rows of a stored table, which is counted once at most."""
+    if stored not in _ROW_COUNTS:
+        _ROW_COUNTS[stored] = stored.count()
+    return _ROW_COUNTS[stored]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them to the end of the enclosing ``scratch_scope``."""
     return Scratch(rows.sparkSession).save(rows)

@@ -4,12 +4,13 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from importlib import import_module
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from linkweave.cli import all_jobs
@@ -111,6 +112,19 @@ def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of every DataFrame that is written in the block."""
+    plans, open_writer = [], DataFrameWriter.__init__
+
+    def noting_plan(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        open_writer(writer, rows)
+
+    with mock.patch.object(DataFrameWriter, "__init__", noting_plan):
+        yield plans
+
+
 def mutual_pairs_in(input_root: str) -> list[tuple]:
     return tuples(run_sql(input_root, MUTUAL_LINKS))
 

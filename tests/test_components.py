@@ -20,7 +20,16 @@ from linkweave.sources.snapshots import ForeignSnapshot, Snapshots
 from linkweave.sources.workspace import Workspace
 from tests import brute_force
 from tests.brute_force import clique, path
-from tests.support import assert_matches_sql, edge_table, mutual_pairs_in, stored_rows, tuples
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    edge_table,
+    mutual_pairs_in,
+    settings,
+    stored_rows,
+    tuples,
+    written_plans,
+)
 
 SHAPES = {
     "sorted path": path(range(3000)),
@@ -37,12 +46,37 @@ def snapshots_of(spark, edges, folder, interval=3):
 
 
 @pytest.mark.parametrize("shape", SHAPES)
-def test_contraction_across_many_blocks_takes_few_iterations(spark, caplog, shape):
+def test_contraction_takes_few_iterations_and_ends_with_no_change(spark, caplog, shape):
     caplog.set_level(logging.INFO, "linkweave")
     edges = random.Random(0).sample(SHAPES[shape], len(SHAPES[shape]))
-    labels = connected_components(edge_table(spark, edges), block_size=8)
+    labels = connected_components(edge_table(spark, edges))
     assert tuples(labels) == sorted(brute_force.components(edges).items())
     assert 1 < len(caplog.messages) <= 10
+    assert caplog.messages[-1] == f"iteration {len(caplog.messages)} changed 0 labels"
+
+
+def test_logs_and_snapshots_depend_on_the_graph_alone(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "linkweave")
+    edges, runs = SHAPES["shuffled path"], []
+    reordered = [edge[::-1] for edge in random.Random(3).sample(edges, len(edges))] + edges[:50]
+    for n_partitions, rows in [(1, edges), (8, reordered)]:
+        caplog.clear()
+        table = spark.createDataFrame(rows, "src long, dst long").repartition(n_partitions)
+        snapshots = Snapshots(Workspace(spark, tmp_path / str(n_partitions)), "one graph")
+        with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": str(n_partitions)}):
+            connected_components(table, snapshots)
+        folders = (tmp_path / str(n_partitions) / "checkpoint").iterdir()
+        stored = {folder.name: tuples(spark.read.parquet(str(folder))) for folder in folders}
+        runs.append((caplog.messages, stored))
+    assert runs[0] == runs[1]
+    assert "iteration_3" in stored and len(stored) > 1
+
+
+def test_contraction_stays_in_the_jvm(spark):
+    edges = edge_table(spark, SHAPES["bridged cliques"])
+    with written_plans() as plans:
+        connected_components(edges)
+    assert plans and not any(word in plan for plan in plans for word in ("Python", "Arrow"))
 
 
 def test_odd_rows_in_an_edge_list(spark, as_if_large):
@@ -56,7 +90,7 @@ def test_contraction_logs_the_changes_between_its_snapshots(spark, tmp_path, cap
     caplog.set_level(logging.INFO, "linkweave.operators")
     edges = edge_table(spark, SHAPES["sparse random"])
     snapshots = snapshots_of(spark, edges, tmp_path, interval=1)
-    connected_components(edges, snapshots, block_size=40)
+    connected_components(edges, snapshots)
     before = tuples(initial_labels(edges))
     for iteration, message in enumerate(caplog.messages, start=1):
         after = tuples(snapshots.labels(iteration))
@@ -102,7 +136,7 @@ class TestResuming:
 
     def test_contraction_can_finish_what_propagation_began(self, stopped):
         assert tuples(connected_components(*stopped, resume=True)) == self.FINAL
-        assert stopped[1].newest().iteration == 7
+        assert stopped[1].newest().iteration == 8
 
     @pytest.mark.parametrize("lost", ["_manifest.json", "part-*"])
     def test_ignores_an_incomplete_snapshot(self, stopped, tmp_path, lost):
