@@ -15,7 +15,9 @@ from linkweave.llm import (
     boilerplate,
     bpe,
     decontamination,
+    embedding_duplicates,
     languages,
+    near_duplicates,
     repeated_bytes,
     repeated_windows,
     surrogates,
@@ -128,3 +130,16 @@ def pseudonymised_documents(spark: SparkSession, input_root: str) -> DataFrame:
     docs = read_table(spark, input_root, "documents")
     rewritten = surrogates.replace_entities(docs, surrogate_secret(spark))
     return rewritten.select("doc_id", "text", "n_replaced")
+
+
+def near_duplicate_documents(spark: SparkSession, input_root: str) -> DataFrame:
+    """Give every document the class of its exact and near copies, and keep one of each class."""
+    grouped = near_duplicates.group_near_duplicates(read_table(spark, input_root, "documents"))
+    return grouped.select("doc_id", "class_id", "kept")
+
+
+def near_duplicate_embeddings(spark: SparkSession, input_root: str) -> DataFrame:
+    """Link the embeddings of each label that point almost the same way, and keep one per group."""
+    vectors = read_table(spark, input_root, "embeddings")
+    grouped = embedding_duplicates.group_embeddings(vectors, min_cosine=0.93, within="label")
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
