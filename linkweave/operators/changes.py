@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from linkweave.operators import graphs
 from linkweave.operators.components import between_components, connected_components
 from linkweave.operators.graphs import attach
-from linkweave.operators.links import NAME, LinkResolver, page_names
-from linkweave.operators.skew import running
-from linkweave.sources.keyed_table import DELETED
+from linkweave.operators.links import NAME, LinkResolver, main_namespace_pages, page_names
+from linkweave.operators.skew import Lookup, running, salted_join
+from linkweave.sources.inputs import Dump
+from linkweave.sources.keyed_table import DELETED, apply_patch
 from linkweave.sources.schemas import PAGE
 from linkweave.sources.scratch import materialize
 
@@ -87,6 +88,30 @@ def vacated_titles(page: DataFrame, patch: DataFrame) -> DataFrame:
     return former.join(materialize(still_used.select(*NAME).distinct()), NAME, "left_anti")
 
 
+def edited_dump(dump: Dump, page_changes: DataFrame, link_changes: DataFrame) -> Dump:
+    """The columns of a dump that resolve its links, as both logs leave them.
+
+    A deleted page loses its links and its redirect. A move leaves a redirect behind, so a
+    main-namespace title that no page has any more still names the pages that once had it.
+    """
+    name = ["page_id", "page_title", "page_namespace"]
+    patch = materialize(page_patch(page_changes))
+    pages = apply_patch(dump.page.select(*name).dropna().distinct(), patch, ["page_id"])
+    pages = materialize(main_namespace_pages(pages))
+    named = page_changes.where(F.col("change_type").isin("create", "move")).select(*name)
+    former = main_namespace_pages(named.union(dump.page.select(*name))).dropna().distinct()
+    aliases = former.join(pages, "page_title", "left_anti").join(pages, "page_id", "left_semi")
+
+    deleted = patch.where(F.col(DELETED)).select("page_id")
+    links = apply_patch(dump.pagelinks.select(*LINK).distinct(), link_patch(link_changes), LINK)
+    return Dump(
+        page=pages.unionByName(aliases),
+        pagelinks=materialize(links.join(deleted.toDF("pl_from"), "pl_from", "left_anti")),
+        redirect=dump.redirect.distinct().join(deleted.toDF("rd_from"), "rd_from", "left_anti"),
+        linktarget=dump.linktarget,
+    )
+
+
 def pair_updates(
     pairs: DataFrame, resolver: LinkResolver, pagelinks: DataFrame, patch: DataFrame
 ) -> DataFrame:
@@ -131,9 +156,10 @@ def component_patch(labels: DataFrame, pairs: DataFrame, updates: DataFrame) ->
     lost = updates.where(F.col("effect") == "lost").select(*EDGE)
     gained = updates.where(F.col("effect") == "gained").select(*EDGE)
     broken = labels.join(graphs.vertices(lost), "vertex").select("component_id").distinct()
-    broken = materialize(broken)
-    dissolved = labels.join(broken, "component_id", "left_semi")
-    intact = labels.join(broken, "component_id", "left_anti")
+    broken = broken.withColumn("is_broken", F.lit(True))
+    marked = materialize(salted_join(labels, Lookup(broken, ["component_id"], "left")))
+    dissolved = marked.where("is_broken").select(*labels.columns)
+    intact = marked.where(F.isnull("is_broken")).select(*labels.columns)
     remaining = attach(pairs, "src", dissolved, "left_semi").join(lost, EDGE, "left_anti")
     relabelled = merge_components(intact, materialize(remaining.union(gained)))
     before = dissolved.withColumnRenamed("component_id", "before")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkweave.operators.components import connected_components
 from linkweave.operators.graphs import attach, neighbours, undirected, vertices
-from linkweave.operators.messaging import Network, own, until_stable
+from linkweave.operators.messaging import Network, own
 from linkweave.operators.reachability import shortest_paths
 from linkweave.sources.scratch import Scratch, materialize
 
@@ -43,7 +43,7 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
 
     with Network(neighbours(pairs), vertices(pairs)) as network:
         estimates = network.out_degrees().withColumn("core_number", F.col("degree"))
-        return network.unload(until_stable(estimates, step).drop("changed"))
+        return network.unload(network.until_stable(estimates, step).drop("changed"))
 
 
 def bridges(pairs: DataFrame) -> DataFrame:

@@ -5,46 +5,59 @@ between two of them, or within one as a self-loop. A community's volume is its m
 """
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.operators.components import connected_components, relabel
-from linkweave.operators.graphs import attach_ends, neighbours, vertices, without_loops
-from linkweave.sources.scratch import Scratch, materialize
+from linkweave.operators.components import relabel
+from linkweave.operators.graphs import attach, attach_ends, neighbours, vertices, without_loops
+from linkweave.operators.pointers import forest_roots
+from linkweave.operators.skew import Lookup, salted_join
+from linkweave.sources.scratch import Scratch, count_rows, materialize
 
 log = logging.getLogger(__name__)
 
 
-def communities(pairs: DataFrame, min_gain: float = 0.05) -> DataFrame:
+def communities(pairs: DataFrame) -> DataFrame:
     """``(vertex, community_id)`` for stored pairs; a community's id is its smallest member.
 
     On each level every community picks the neighbour with which a merger would raise modularity
-    most. The picks join communities into groups, and each group that raises modularity as a whole
-    becomes one community of the next, much smaller, level. Once a level gains less than
-    ``min_gain``, the last groups to be tried are the connected components, so the result never
-    scores lower than they do.
+    most. The picks form trees around couples that picked each other. A tree that raises modularity
+    as a whole becomes one community of the next, much smaller, level; of any other, its couple
+    does. Levels go on until no merger gains, so the result never scores lower than the connected
+    components do.
     """
-    n_pairs = max(pairs.count(), 1)
-    level = pairs.withColumn("weight", F.lit(1))
-    labels = vertices(pairs).withColumn("component_id", F.col("vertex"))
-    is_last = False
+    n_pairs = max(count_rows(pairs), 1)
+    level, steps = pairs.withColumn("weight", F.lit(1)), []
     with Scratch(pairs.sparkSession) as scratch:
         while True:
             ends = neighbours(level).groupBy(F.col("src").alias("vertex"))
             volumes = scratch.save(ends.agg(F.sum("weight").cast("double").alias("volume")))
-            groups = connected_components(level if is_last else _picks(level, volumes, n_pairs))
-            gains, total = scratch.save_measured(
-                _gains(level, volumes, groups, n_pairs).where(F.col("gain") > 0),
-                gain=F.zeroifnull(F.sum("gain")),
-            )
-            log.info("merging %(n_rows)d groups raised modularity by %(gain).4f", total)
-            merges = groups.join(gains, "component_id", "left_semi")
-            labels = relabel(labels, merges)
-            if is_last:
-                return materialize(labels.toDF("vertex", "community_id"))
-            level = scratch.save(_next_level(level, merges))
-            is_last = total["gain"] <= min_gain
+            picks, picked = scratch.save_measured(_picks(level, volumes, n_pairs))
+            log.info("%(n_rows)d communities would gain from a merger", picked)
+            if not picked["n_rows"]:
+                break
+            hooks = scratch.save(_hooks(picks))
+            trees = forest_roots(hooks.drop("is_mutual"), scratch).toDF("vertex", "component_id")
+            merging = trees.join(_gains(level, volumes, trees, n_pairs), "component_id")
+            merging = merging.join(hooks, "vertex").where((F.col("gain") > 0) | F.col("is_mutual"))
+            steps.append(scratch.save(merging.select("vertex", "component_id")))
+            level = scratch.save(_next_level(level, steps[-1]))
+
+        own_ids = vertices(pairs).withColumn("component_id", F.col("vertex"))
+        labels = scratch.save(reduce(relabel, steps, own_ids))
+        names = labels.groupBy("component_id").agg(F.min("vertex").alias("community_id"))
+        named = salted_join(labels, Lookup(names, ["component_id"]))
+        return materialize(named.select("vertex", "community_id"))
+
+
+def _hooks(picks: DataFrame) -> DataFrame:
+    """The picks as a forest, in which the smaller of two that picked each other is a root."""
+    answered = attach(picks, "dst", picks.toDF("vertex", "pick"))
+    is_mutual = F.col("dst_pick") == F.col("src")
+    target = F.when(is_mutual, F.least("src", "dst")).otherwise(F.col("dst"))
+    return answered.select("src", target, is_mutual).toDF("vertex", "target", "is_mutual")
 
 
 def _picks(level: DataFrame, volumes: DataFrame, n_pairs: int) -> DataFrame:

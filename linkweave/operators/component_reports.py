@@ -81,7 +81,6 @@ def crossings(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return (
         attach_ends(edges, labels)
         .where(source != destination)
-        .distinct()
         .groupBy(source.alias("from_component"), destination.alias("to_component"))
         .agg(F.count("*").alias("n_edges"), F.count_distinct("src").alias("n_sources"))
     )

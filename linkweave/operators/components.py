@@ -23,13 +23,12 @@ from linkweave.operators.graphs import (
     vertices,
     without_loops,
 )
+from linkweave.operators.pointers import forest_roots
 from linkweave.sources.scratch import Scratch, materialize, observed
 from linkweave.sources.snapshots import Snapshots
 
 log = logging.getLogger(__name__)
 
-JUMPS_PER_PASS = 3
-
 
 def connected_components(
     edges: DataFrame, snapshots: Snapshots | None = None, resume: bool = False
@@ -74,30 +73,13 @@ def _stored(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
 def _contractions(edges: DataFrame, n_edges: int, scratch: Scratch) -> Iterator[DataFrame]:
     """Each iteration's merges: ``(vertex, component_id)``, a root for every remaining vertex."""
     while n_edges:
-        smallest = F.min(F.least("src", "dst")).alias("component_id")
+        smallest = F.min(F.least("src", "dst")).alias("target")
         hooks = neighbours(edges).groupBy(F.col("src").alias("vertex")).agg(smallest)
-        merges = _roots(scratch.save(hooks), scratch)
+        merges = forest_roots(scratch.save(hooks), scratch).toDF("vertex", "component_id")
         yield merges
         edges, n_edges = _stored(between_components(edges, merges), scratch)
 
 
-def _roots(hooks: DataFrame, scratch: Scratch) -> DataFrame:
-    """Send every vertex of a stored forest, whose roots point to themselves, to its root."""
-    climbing, arrived = hooks, hooks.limit(0).withColumn("is_open", F.lit(False))
-    while True:
-        for _ in range(JUMPS_PER_PASS):
-            above = attach(climbing.withColumnRenamed("component_id", "old"), "old", hooks)
-            climbing = above.select(
-                "vertex",
-                F.col("old_component_id").alias("component_id"),
-                (F.col("old_component_id") != F.col("old")).alias("is_open"),
-            )
-        hooks, found = scratch.save_measured(climbing.union(arrived), n_open=F.count_if("is_open"))
-        if not found["n_open"]:
-            return hooks.drop("is_open")
-        climbing, arrived = hooks.where("is_open"), hooks.where("NOT is_open")
-
-
 def between_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Stored edges as edges between different labels; an unlabelled vertex stands for itself."""
     between = attach_ends(edges, labels, "left").select(

@@ -1,6 +1,6 @@
 """Elementary operations on edge tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.operators.skew import JoinType, Lookup, salted_join
@@ -49,10 +49,11 @@ def undirected(edges: DataFrame) -> DataFrame:
 
 def symmetric(edges: DataFrame) -> DataFrame:
     """The distinct complete edges in both orientations; a self-loop appears once."""
-    return _unfold(undirected(edges))
+    return unfold(undirected(edges))
 
 
-def _unfold(edges: DataFrame) -> DataFrame:
+def unfold(edges: DataFrame) -> DataFrame:
+    """Undirected edges in both orientations; a self-loop appears once."""
     once_per_loop = F.col("forward") | (F.col("src") != F.col("dst"))
     return both_ways(edges).where(once_per_loop).select("src", "dst")
 
@@ -71,22 +72,25 @@ def degrees(pairs: DataFrame) -> DataFrame:
     return _ends(pairs).groupBy("vertex").agg(F.count("*").alias("degree"))
 
 
-def dyads(edges: DataFrame) -> DataFrame:
+def dyads(edges: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per two adjacent vertices, ``src <= dst``, with the directions that occur.
 
     ``ascends`` tells whether an edge runs from ``src`` to ``dst`` and ``descends`` whether one
     runs back. One aggregation does the work of a self-join here: the edges are read once, and
-    repeats collapse before the shuffle instead of multiplying after it.
+    repeats collapse before the shuffle instead of multiplying after it. Further ``aggregates``
+    also see the edges with a null end, which count for neither direction.
     """
     src, dst = F.col("src"), F.col("dst")
-    directions = complete_edges(edges).select(
-        F.least(src, dst).alias("src"),
-        F.greatest(src, dst).alias("dst"),
-        (src <= dst).alias("ascends"),
-        (src >= dst).alias("descends"),
+    directions = (edges if aggregates else complete_edges(edges)).withColumns(
+        {
+            "src": F.least(src, dst),
+            "dst": F.greatest(src, dst),
+            "ascends": src <= dst,
+            "descends": src >= dst,
+        }
     )
     return directions.groupBy("src", "dst").agg(
-        F.bool_or("ascends").alias("ascends"), F.bool_or("descends").alias("descends")
+        F.bool_or("ascends").alias("ascends"), F.bool_or("descends").alias("descends"), *aggregates
     )
 
 
@@ -106,11 +110,6 @@ def mutual_pairs(edges: DataFrame) -> DataFrame:
     return two_way(dyads(without_loops(edges)))
 
 
-def mutual_edges(edges: DataFrame) -> DataFrame:
-    """The distinct edges whose reverse exists: both orientations, and self-loops once."""
-    return _unfold(two_way(dyads(edges)))
-
-
 def _lookup(end: str, table: DataFrame, how: JoinType) -> Lookup:
     names = [end if column == "vertex" else f"{end}_{column}" for column in table.columns]
     return Lookup(table.toDF(*names), [end], how)

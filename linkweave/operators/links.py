@@ -15,7 +15,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.operators.skew import Lookup, salted_join
+from linkweave.operators.skew import Lookup, row_count, running, salted_join
 from linkweave.session import side_by_side
 from linkweave.sources.inputs import Dump
 from linkweave.sources.scratch import materialize
@@ -92,21 +92,10 @@ class LinkResolver:
     only_listed_sources: bool = False
 
     @classmethod
-    def of(
-        cls,
-        dump: Dump,
-        any_namespace: bool = False,
-        keep_repeats: bool = False,
-        hops: DataFrame | None = None,
-    ) -> Self:
-        """The resolver for a dump's links.
-
-        Links lead to main-namespace pages only, unless ``any_namespace``. With ``keep_repeats``,
-        repeated rows in the lookups repeat the edges. ``hops`` replaces the dump's own redirects.
-        """
-        page = dump.page if any_namespace else main_namespace_pages(dump.page)
-        tables = page, dump.linktarget, dump.redirect
-        page, linktarget, redirect = tables if keep_repeats else map(distinct_names, tables)
+    def of(cls, dump: Dump, hops: DataFrame | None = None) -> Self:
+        """The resolver for links to main-namespace pages; ``hops`` replaces the dump's redirects."""
+        tables = main_namespace_pages(dump.page), dump.linktarget, dump.redirect
+        page, linktarget, redirect = map(distinct_names, tables)
         hops = redirect_hops(redirect, page) if hops is None else hops
         hops = hops.select("rd_source", "rd_target")
         targets = (
@@ -160,3 +149,27 @@ def plain_edges(dump: Dump) -> DataFrame:
     """The dump's links to main-namespace pages as edges, with no redirect applied."""
     pages = distinct_names(main_namespace_pages(dump.page))
     return link_edges(dump.pagelinks, link_targets(distinct_names(dump.linktarget), pages))
+
+
+def backlink_lists(dump: Dump) -> DataFrame:
+    """``(page_id, place, source_id, source_title, via_id)``: what links to each main page.
+
+    A link to a redirect is listed under the redirect, and with that as ``via_id`` under its
+    destination. ``place`` orders a page's whole list by the sources' titles, however long it is.
+    """
+    pages = distinct_names(main_namespace_pages(dump.page))
+    direct = link_targets(distinct_names(dump.linktarget), pages).dropna()
+    hops = redirect_hops(distinct_names(dump.redirect), pages).where("rd_source != rd_target")
+    onward = direct.toDF("lt_id", "via_id").join(hops.toDF("via_id", "page_id"), "via_id")
+    titles = dump.page.groupBy(F.col("page_id").alias("source_id"))
+    titles = materialize(titles.agg(F.min("page_title").alias("source_title")))
+    entries = (
+        with_targets(dump.pagelinks, onward.unionByName(direct, allowMissingColumns=True))
+        .select("page_id", F.col("pl_from").alias("source_id"), "via_id")
+        .dropna(subset="source_id")
+        .distinct()
+        .join(titles, "source_id", "left")
+    )
+    order = F.asc_nulls_last("source_title"), "source_id", "via_id"
+    listed = running(entries, ["page_id"], order, place=row_count())
+    return listed.select("page_id", "place", "source_id", "source_title", "via_id")

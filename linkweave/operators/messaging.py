@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 from linkweave.operators.graphs import loops
 from linkweave.session import side_session
-from linkweave.sources.scratch import Scratch, checkpoint_measured
+from linkweave.sources.scratch import Scratch
 
 Step = Callable[[DataFrame], DataFrame]
 
 STEPS_PER_JOB = 4
 MIN_EDGES_PER_TASK = 40_000
-MAX_EDGES_PER_TASK = 8_000_000
+MAX_MESSAGE_BYTES_PER_TASK = 256 << 20
+
+_PLAIN_MESSAGE_BYTES = 32
 _SHARDS_PER_TASK = 8
 
 # Adaptive execution and broadcasts would give up the shared partitioning; salting handles skew.
@@ -54,17 +56,21 @@ class Network:
     """Edges laid out for message passing. Use it as a context, which frees them at the end.
 
     ``edges`` must hold no self-loops, and ``vertices`` must list each of their ends once. Further
-    columns of ``edges`` travel with the messages.
+    columns of ``edges`` travel with the messages. Tasks are sized by ``message_bytes``, which is
+    about how much one step sends along one edge.
     """
 
-    def __init__(self, edges: DataFrame, vertices: DataFrame):
+    def __init__(
+        self, edges: DataFrame, vertices: DataFrame, message_bytes: int = _PLAIN_MESSAGE_BYTES
+    ):
         self._caller = edges.sparkSession
         session = side_session(self._caller, _LOOP_SETTINGS)
-        self._scratch = Scratch(session)
+        self._scratch, self._states = Scratch(session), Scratch(session)
         routes, size = self._scratch.save_measured(
             edges.unionByName(loops(vertices), allowMissingColumns=True)
         )
-        n_tasks = _task_count(size["n_rows"], session.sparkContext.defaultParallelism)
+        n_cores = session.sparkContext.defaultParallelism
+        n_tasks = _task_count(size["n_rows"] * message_bytes, n_cores)
         session.conf.set("spark.sql.shuffle.partitions", n_tasks)
 
         self._keys = ["src"]
@@ -83,6 +89,7 @@ class Network:
     def __exit__(self, *exception: object) -> None:
         self._routes.unpersist()
         self._scratch.keep_only()
+        self._states.keep_only()
 
     @property
     def vertices(self) -> DataFrame:
@@ -121,6 +128,29 @@ class Network:
         wanted = F.lit(True) if only_if is None else F.col("is_own") | only_if
         return lambda state: self.send(state).where(wanted).groupBy("vertex").agg(*aggregates)
 
+    def advance(
+        self, state: DataFrame, step: Step, n_steps: int = STEPS_PER_JOB, **metrics: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """Apply ``step`` ``n_steps`` times; return the checkpointed state and ``metrics`` over it.
+
+        A state's checkpoint is removed as soon as the next one is complete.
+        """
+        while True:
+            for _ in range(min(n_steps, STEPS_PER_JOB)):
+                state = step(state)
+            state, measured = self._states.checkpoint(state, **metrics)
+            self._states.keep_only(state)
+            n_steps -= STEPS_PER_JOB
+            if n_steps <= 0:
+                return state, measured
+
+    def until_stable(self, state: DataFrame, step: Step) -> DataFrame:
+        """Apply ``step`` until it leaves the boolean column ``changed`` false everywhere."""
+        while True:
+            state, progress = self.advance(state, step, n_changed=F.count_if("changed"))
+            if not progress["n_changed"]:
+                return state
+
     def _find_hubs(self, routes: DataFrame, edges_per_task: float) -> DataFrame | None:
         """The senders with more edges than the average task, so fewer than there are tasks."""
         n_shards = F.ceil(_SHARDS_PER_TASK * F.count("*") / edges_per_task).alias("n_shards")
@@ -134,28 +164,7 @@ class Network:
         return matched.withColumn("shard", shard(F.coalesce("n_shards", F.lit(1)))).drop("n_shards")
 
 
-def _task_count(n_edges: int, n_cores: int) -> int:
+def _task_count(n_bytes: int, n_cores: int) -> int:
     """Enough tasks to bound their size and, where there is work for them, to fill the cores."""
-    worthwhile = min(n_cores, n_edges // MIN_EDGES_PER_TASK)
-    return max(1, worthwhile, math.ceil(n_edges / MAX_EDGES_PER_TASK))
-
-
-def advance(
-    state: DataFrame, step: Step, n_steps: int = STEPS_PER_JOB, **metrics: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Apply ``step`` ``n_steps`` times; return the checkpointed state and ``metrics`` over it."""
-    while True:
-        for _ in range(min(n_steps, STEPS_PER_JOB)):
-            state = step(state)
-        state, measured = checkpoint_measured(state, **metrics)
-        n_steps -= STEPS_PER_JOB
-        if n_steps <= 0:
-            return state, measured
-
-
-def until_stable(state: DataFrame, step: Step) -> DataFrame:
-    """Apply ``step`` until it leaves the boolean column ``changed`` false everywhere."""
-    while True:
-        state, progress = advance(state, step, n_changed=F.count_if("changed"))
-        if not progress["n_changed"]:
-            return state
+    worthwhile = min(n_cores, n_bytes // (MIN_EDGES_PER_TASK * _PLAIN_MESSAGE_BYTES))
+    return max(1, worthwhile, math.ceil(n_bytes / MAX_MESSAGE_BYTES_PER_TASK))

@@ -2,10 +2,12 @@
 
 Pairing up all neighbours of a vertex is quadratic in a hub's degree. Each operator here is exact
 and avoids that by working from the rare end: vertices are ordered by degree, and hubs are only
-ever probed, never expanded.
+ever probed, never expanded. Where even the rarest neighbour is popular, vertices meet on a key of
+several neighbours instead.
 """
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +20,17 @@ from linkweave.operators.graphs import (
     neighbours,
     without_loops,
 )
-from linkweave.operators.skew import blocked_join, row_count, running, top_per_group
-from linkweave.sources.scratch import materialize
+from linkweave.operators.skew import (
+    Lookup,
+    blocked_join,
+    row_count,
+    running,
+    salted_join,
+    top_per_group,
+)
+from linkweave.sources.scratch import materialize, materialize_measured
+
+CROWD = 32
 
 
 def _out_degrees(edges: DataFrame) -> DataFrame:
@@ -83,46 +94,93 @@ def triangles(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _meetings(elements: DataFrame) -> DataFrame:
+    """Rows with a ``key``, such that two members with enough common elements have a key in common.
+
+    The stored ``elements`` are ``(member, element, position, needed)`` and further columns.
+    ``position`` numbers a member's elements in one global order, the most popular first, and
+    ``needed`` is how many the member must share. Two members meet at their rarest common element.
+    Where a crowd would meet, the key is lengthened by the next rarest common element, for as long
+    as that at least halves the couples. A returned row is that of the key's last element, and its
+    ``needed`` counts from there.
+    """
+    n_rows = F.count("*").cast("double")
+    at_depth = elements.where("position >= needed").withColumn("key", F.xxhash64("element"))
+    settled = []
+    while True:
+        crowds, found = materialize_measured(
+            at_depth.groupBy("key")
+            .agg(
+                n_rows.alias("n"),
+                F.min("needed").alias("least_needed"),
+                F.sum(F.col("position") - F.col("needed") + 1).alias("n_longer"),
+            )
+            .where(f"n > {CROWD} AND least_needed > 1 AND 4 * n_longer < n * n")
+            .select("key", "n")
+        )
+        if not found["n_rows"]:
+            return reduce(DataFrame.unionByName, settled, at_depth)
+        onward = F.explode(F.sequence(F.col("needed") - 1, F.col("position") - 1))
+        longer = materialize(
+            salted_join(at_depth, Lookup(crowds, ["key"]))
+            .select("member", "key", "n", F.col("needed") - 1, onward)
+            .toDF("member", "parent", "n", "needed", "position")
+            .join(elements.drop("needed"), ["member", "position"])
+            .withColumn("key", F.xxhash64("parent", "element"))
+        )
+        dispersed = materialize(
+            longer.groupBy("parent", "n", "key")
+            .agg((n_rows * n_rows).alias("n_couples"))
+            .groupBy("parent", "n")
+            .agg(F.sum("n_couples").alias("n_couples"))
+            .where("2 * n_couples <= n * n")
+            .select("parent")
+        )
+        settled.append(salted_join(at_depth, Lookup(dispersed.toDF("key"), ["key"], "left_anti")))
+        at_depth = salted_join(longer, Lookup(dispersed, ["parent"])).drop("parent", "n")
+
+
 def suggestions(pairs: DataFrame, existing: DataFrame, min_shared: int, k: int) -> DataFrame:
     """``(src, place, dst, n_shared)``: each vertex's ``k`` best new edges by shared partners.
 
     ``pairs`` and the distinct directed edges ``existing`` must be stored. A suggestion shares at
     least ``min_shared`` partners and isn't an existing edge; ties go to the smaller ``dst``.
 
-    Two vertices are brought together at their rarest common partner only, which prunes twice:
+    Two vertices are brought together at their rarest common partners only, which prunes twice:
 
-    * That partner is never among either one's ``min_shared - 1`` best-connected partners.
-    * Members of a partner that agree on all their better-connected partners are interchangeable
+    * The rarest is never among either one's ``min_shared - 1`` best-connected partners.
+    * Members of a meeting that agree on all their better-connected partners are interchangeable
       there. Among such peers only the first few ids can make a vertex's top ``k``: ``k``, plus
       one for itself and one for each of its existing edges. This keeps the work linear even where
       a crowd of pages hangs on the same few hubs.
     """
     counted = materialize(degrees(pairs))
-    memberships = attach(neighbours(pairs).toDF("member", "partner"), "partner", counted)
+    memberships = attach(neighbours(pairs).toDF("member", "element"), "element", counted)
     # Two independent 64-bit digests identify the set of partners up to and including this one.
-    peers = ["partner", "digest_1", "digest_2"]
-    meetings = running(
+    partners = running(
         memberships,
         ["member"],
-        [F.desc("partner_degree"), "partner"],
+        [F.desc("element_degree"), "element"],
         position=row_count(),
-        digest_1=(F.bit_xor, F.xxhash64(F.lit(1), "partner")),
-        digest_2=(F.bit_xor, F.xxhash64(F.lit(2), "partner")),
+        digest_1=(F.bit_xor, F.xxhash64(F.lit(1), "element")),
+        digest_2=(F.bit_xor, F.xxhash64(F.lit(2), "element")),
     )
-    meetings = meetings.where(F.col("position") >= min_shared).select("member", *peers)
-    meetings = materialize(running(meetings, peers, ["member"], peer_no=row_count()))
+    meetings = _meetings(materialize(partners.withColumn("needed", F.lit(min_shared))))
+    peers = ["key", "digest_1", "digest_2"]
+    meetings = running(meetings.select("member", *peers), peers, ["member"], peer_no=row_count())
+    meetings = materialize(meetings)
 
     offers = meetings.select(
-        "partner", F.col("member").alias("dst"), "peer_no", _tier(F.col("peer_no")).alias("tier")
+        "key", F.col("member").alias("dst"), "peer_no", _tier(F.col("peer_no")).alias("tier")
     )
     reach = F.zeroifnull("member_degree") + k + 1
     seekers = attach(meetings, "member", materialize(_out_degrees(existing)), "left").select(
-        "partner",
+        "key",
         F.col("member").alias("src"),
         reach.alias("reach"),
         F.explode(F.sequence(F.lit(0), _tier(reach))).alias("tier"),
     )
-    met = blocked_join(seekers, offers, ["partner", "tier"])
+    met = blocked_join(seekers, offers, ["key", "tier"])
     candidates = without_loops(met.where(F.col("peer_no") <= F.col("reach")).select("src", "dst"))
     candidates = candidates.distinct().join(existing, ["src", "dst"], "left_anti")
     scored = shared_neighbours(candidates, neighbours(pairs), counted)
@@ -155,20 +213,19 @@ def similar_sets(edges: DataFrame, threshold: float, min_size: int) -> DataFrame
     )
     frequencies = materialize(edges.groupBy(F.col("dst").alias("vertex")).count())
     elements = attach(attach(edges, "src", sets), "dst", frequencies)
-    ordered = running(elements, ["src"], ["dst_count", "dst"], position=row_count())
+    ordered = running(elements, ["src"], [F.desc("dst_count"), "dst"], position=row_count())
 
     size, other_size = F.col("src_degree"), F.col("dst_degree")
-    remaining = size - F.col("position") + 1
-    prefixes = materialize(
-        ordered.where(remaining * whole >= size * kept).select(
-            F.col("dst").alias("element"), "src", "src_degree", "src_parity", "position"
-        )
-    )
+    needed = F.expr(f"(src_degree * {kept} + {whole - 1}) div {whole}")
+    ordered = ordered.withColumnsRenamed({"src": "member", "dst": "element"})
+    meetings = materialize(_meetings(materialize(ordered.withColumn("needed", needed))))
+    columns = "key", F.col("member").alias("src"), "src_degree", "src_parity"
     # The smaller set of a couple must share a larger part of itself, so its prefix is shorter.
-    as_smaller = prefixes.where(remaining * (whole + kept) >= size * 2 * kept).drop("position")
-    as_smaller = as_smaller.toDF("element", "dst", "dst_degree", "dst_parity")
+    attainable = F.col("position") + needed - F.col("needed")
+    as_smaller = meetings.where(attainable * (whole + kept) >= size * 2 * kept).select(*columns)
+    as_smaller = as_smaller.toDF("key", "dst", "dst_degree", "dst_parity")
     n_differing = F.bit_count(F.col("src_parity").bitwiseXOR(F.col("dst_parity")))
-    candidates = blocked_join(prefixes, as_smaller, ["element"]).where(
+    candidates = blocked_join(meetings.select(*columns), as_smaller, ["key"]).where(
         (F.array(other_size, "dst") < F.array(size, "src"))
         & (other_size * whole >= size * kept)
         & (n_differing * (whole + kept) <= (size + other_size) * (whole - kept))

@@ -10,6 +10,26 @@ from pyspark.sql import functions as F
 from linkweave.operators.graphs import attach
 from linkweave.sources.scratch import Scratch, materialize
 
+JUMPS_PER_PASS = 3
+
+
+def forest_roots(pointers: DataFrame, scratch: Scratch) -> DataFrame:
+    """Make ``target`` the root of each vertex in a stored forest whose roots point to themselves."""
+    climbing, arrived = pointers, pointers.limit(0).withColumn("is_open", F.lit(False))
+    while True:
+        for _ in range(JUMPS_PER_PASS):
+            climbing = attach(climbing, "target", pointers).select(
+                "vertex",
+                F.col("target_target").alias("target"),
+                (F.col("target_target") != F.col("target")).alias("is_open"),
+            )
+        pointers, progress = scratch.save_measured(
+            climbing.union(arrived), n_open=F.count_if("is_open")
+        )
+        if not progress["n_open"]:
+            return pointers.drop("is_open")
+        climbing, arrived = pointers.where("is_open"), pointers.where(~F.col("is_open"))
+
 
 def follow_to_end(pointers: DataFrame, scratch: Scratch) -> DataFrame:
     """Follow stored pointers until they reach a vertex that has none.

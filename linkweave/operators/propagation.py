@@ -6,13 +6,14 @@ depth; where only the final labels matter, ``operators.components`` is the faste
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.operators.graphs import attach, complete_edges, neighbours, vertices, without_loops
-from linkweave.operators.messaging import STEPS_PER_JOB, Network, Step, advance, own
+from linkweave.operators.messaging import STEPS_PER_JOB, Network, Step, own
 from linkweave.sources.snapshots import Snapshots
 
 log = logging.getLogger(__name__)
@@ -57,12 +58,14 @@ def propagate_until_stable(
     snapshots: Snapshots | None = None,
     resume: bool = False,
     max_iterations: int | None = None,
+    report: Callable[[int, int, DataFrame, bool], None] | None = None,
 ) -> Propagation:
     """Propagate labels over stored ``edges`` up to the first iteration that changes none.
 
     With ``snapshots`` the labels are stored when due and the run carries on from the stored
     copy; ``resume`` starts from the newest one. A run that would go beyond iteration
-    ``max_iterations`` raises ``IterationLimit`` rather than return partial labels.
+    ``max_iterations`` raises ``IterationLimit`` rather than return partial labels. ``report`` is
+    told of each iteration as it ends: its number, its changes, its labels and if they were stored.
     """
     start = snapshots.newest() if resume and snapshots else None
     if start and start.converged:
@@ -74,10 +77,9 @@ def propagate_until_stable(
     with Network(neighbours(without_loops(edges)), vertices(edges)) as network:
         own_ids = network.vertices.withColumn("component_id", F.col("vertex"))
         state = _announce(snapshots.labels(iteration) if start else own_ids)
-        step = _iteration(network)
         while True:
             n_steps = _steps_to_next_stop(iteration, snapshots, max_iterations)
-            state, counts = _advance(state, step, n_steps)
+            state, counts = _advance(network, state, 1 if report else n_steps)
             for iteration, n_changed in enumerate(counts, start=iteration + 1):
                 changes[iteration] = n_changed
                 log.info("iteration %d changed %d labels", iteration, n_changed)
@@ -85,6 +87,8 @@ def propagate_until_stable(
             if snapshots and (converged or iteration % snapshots.interval == 0):
                 state = _announce(snapshots.store(state, iteration, converged))
                 stored_at.append(iteration)
+            if report:
+                report(iteration, counts[-1], state, iteration in stored_at)
             if converged:
                 labels = state.select("vertex", "component_id")
                 labels = labels if snapshots else network.unload(labels)
@@ -125,9 +129,9 @@ def _changed(iterations_ago: int) -> Column:
     return F.expr(f"getbit(history, {iterations_ago}) = 1")
 
 
-def _advance(state: DataFrame, step: Step, n_steps: int) -> tuple[DataFrame, list[int]]:
+def _advance(network: Network, state: DataFrame, n_steps: int) -> tuple[DataFrame, list[int]]:
     """Run ``n_steps`` iterations as one job and count their changes, up to the first zero."""
     bits = {f"ago_{k}": F.count_if(_changed(k)) for k in reversed(range(n_steps))}
-    state, measured = advance(state, step, n_steps, **bits)
+    state, measured = network.advance(state, _iteration(network), n_steps, **bits)
     counts = [measured[name] for name in bits]
     return state, counts[: counts.index(0) + 1] if 0 in counts else counts

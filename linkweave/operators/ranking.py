@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.operators.graphs import both_ways
-from linkweave.operators.messaging import STEPS_PER_JOB, Network, advance, own, received
+from linkweave.operators.messaging import STEPS_PER_JOB, Network, own, received
 
 DAMPING = 0.85
 
@@ -68,7 +68,7 @@ def _walk(
     )
     state = starts.withColumn("visits", F.col("fresh"))
     for n_steps in count(STEPS_PER_JOB, STEPS_PER_JOB):
-        state, progress = advance(state, step, residual=residual, total=F.sum("visits"))
+        state, progress = network.advance(state, step, residual=residual, total=F.sum("visits"))
         if not progress["total"] or progress["residual"] <= allowed_after(n_steps):
             score = F.try_divide("visits", F.lit(progress["total"])).alias("score")
             return network.unload(state.select("vertex", score).dropna())
@@ -92,6 +92,6 @@ def hubs_and_authorities(edges: DataFrame, vertices: DataFrame, n_iterations: in
         state = network.vertices.withColumns({"hub": F.lit(1.0), "authority": F.lit(0.0)})
         # Scaling commutes with the sums, so it is done once per job of two iterations.
         for done in range(0, n_iterations, 2):
-            state, sums = advance(state, iteration, min(2, n_iterations - done), **totals)
+            state, sums = network.advance(state, iteration, min(2, n_iterations - done), **totals)
             state = state.withColumns({name: F.col(name) / (sums[name] or 1.0) for name in totals})
         return network.unload(state)

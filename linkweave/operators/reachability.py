@@ -10,7 +10,7 @@ from linkweave.operators import graphs
 from linkweave.operators.component_reports import largest, with_sizes
 from linkweave.operators.components import between_components, connected_components, relabel
 from linkweave.operators.graphs import attach, attach_ends, both_ways
-from linkweave.operators.messaging import Network, advance, own, until_stable
+from linkweave.operators.messaging import Network, own
 from linkweave.sources.scratch import Scratch, materialize
 
 _FIRST_RANK = -(2**63)
@@ -37,7 +37,7 @@ def shortest_paths(edges: DataFrame, vertices: DataFrame, sources: DataFrame) ->
             is_new.alias("changed"),
             only_if=F.col("changed"),
         )
-        reached = until_stable(network.load(start), step).drop("changed")
+        reached = network.until_stable(network.load(start), step).drop("changed")
         return network.unload(network.vertices.join(reached, "vertex", "left"))
 
 
@@ -137,7 +137,7 @@ def _first_ranks(edges: DataFrame, vertices: DataFrame, pivot: int) -> DataFrame
         start = {"upstream": rank, "downstream": rank, "changed": F.lit(True)}
         state = network.vertices.withColumns(start)
         for n_jobs in count(1):
-            state, progress = advance(state, step, n_changed=F.count_if("changed"))
+            state, progress = network.advance(state, step, n_changed=F.count_if("changed"))
             if not progress["n_changed"]:
                 return network.unload(state.drop("changed"))
             if n_jobs >= _JOBS_BEFORE_SHORTCUTS:

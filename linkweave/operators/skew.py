@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkweave.sources.scratch import count_rows, materialize
+from linkweave.sources.scratch import Scratch, count_rows, materialize
 
-JoinType = Literal["inner", "left", "left_semi"]
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 Order = Sequence[Column | str]
 Total = tuple[Callable[[str], Column], Column]
 
@@ -21,7 +21,7 @@ MATCHES_PER_BLOCK = 256
 
 _MAX_HOT_KEYS = 1000
 _SAMPLES_PER_HOT_KEY = 100
-_KNOWN_HOT_KEYS: WeakKeyDictionary[DataFrame, dict[str, list | None]] = WeakKeyDictionary()
+_KNOWN_HOT_KEYS: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
 
 
 class Lookup(NamedTuple):
@@ -66,13 +66,16 @@ def _hot_keys(rows: DataFrame, columns: list[str], n_partitions: int) -> dict[st
     if n_rows <= hot_rows:
         return {}
     known = _KNOWN_HOT_KEYS.setdefault(rows, {})
-    if unseen := [column for column in columns if column not in known]:
+    if unseen := sorted(set(columns) - known.keys()):
         fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
-        sample = rows.select(*unseen).sample(fraction, seed=0).unpivot([], None, "column", "value")
-        hot = sample.groupBy("column", "value").count().where(F.col("count") >= hot_rows * fraction)
-        found = dict(hot.groupBy("column").agg(F.collect_list("value")).collect())
-        known.update({column: found.get(column) for column in unseen})
-    return {column: known[column] for column in columns if known[column] is not None}
+        sample = rows.select(*unseen).sample(fraction, seed=0)
+        by_value = sample.groupingSets([[column] for column in unseen], *unseen)
+        name = F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in unseen))
+        counted = by_value.agg(name.alias("_column"), F.count("*").alias("_count"))
+        hot = counted.where(F.col("_count") >= hot_rows * fraction).collect()
+        for column in unseen:
+            known[column] = [row[column] for row in hot if row["_column"] == column]
+    return {column: known[column] for column in columns if known[column]}
 
 
 def running(rows: DataFrame, group: Sequence[str], order: Order, **totals: Total) -> DataFrame:
@@ -84,13 +87,13 @@ def running(rows: DataFrame, group: Sequence[str], order: Order, **totals: Total
     row that carries the totals of the slices before it.
     """
     keys = [*group, "_slice"]
-    ranged = rows.withColumns({name: value for name, (_, value) in totals.items()})
-    # Range bounds are sampled, so the slices are stored before they are read twice.
-    sliced = materialize(
-        ranged.repartitionByRange(*group, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_is_carry": F.lit(False)}
+    values = {name: value for name, (_, value) in totals.items()}
+    # Range bounds are sampled, so the rows are stored first, and the slices before they are reused.
+    with Scratch(rows.sparkSession) as scratch:
+        ranged = scratch.save(rows).withColumns(values).repartitionByRange(*group, *order)
+        sliced = materialize(
+            ranged.withColumns({"_slice": F.spark_partition_id(), "_is_carry": F.lit(False)})
         )
-    )
     merged = {name: aggregate(name) for name, (aggregate, _) in totals.items()}
 
     earlier = Window.partitionBy(*group, "_is_carry").orderBy("_slice")
@@ -116,6 +119,23 @@ def running(rows: DataFrame, group: Sequence[str], order: Order, **totals: Total
     )
 
 
+def repeat_rows(rows: DataFrame, most_copies: int | None) -> DataFrame:
+    """Each row ``n_copies`` times, which is ``most_copies`` at most, without that column.
+
+    A row with very many copies is first split into portions, and those are dealt out to all tasks.
+    """
+    n_copies, portion = F.col("n_copies"), 1
+    while portion * MATCHES_PER_BLOCK < (most_copies or 0):
+        portion *= MATCHES_PER_BLOCK
+    while portion > 1:
+        starts = F.sequence(F.lit(0), n_copies - 1, F.lit(portion))
+        rows = rows.withColumn("_done", F.explode(starts))
+        rows = rows.withColumn("n_copies", F.least(n_copies - F.col("_done"), F.lit(portion)))
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows, portion = rows.drop("_done").repartition(n_tasks), portion // MATCHES_PER_BLOCK
+    return rows.withColumn("n_copies", F.explode(F.sequence(F.lit(1), n_copies))).drop("n_copies")
+
+
 def row_count() -> Total:
     """The running total that numbers rows from 1."""
     return F.sum, F.lit(1).cast("long")

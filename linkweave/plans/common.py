@@ -1,13 +1,11 @@
 """What the jobs share: their registry, the graphs they start from, and published column names."""
 
 from collections.abc import Callable
-from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkweave.operators import graphs, links
 from linkweave.operators.articles import ArticleGraph
-from linkweave.session import apply_job_defaults
 from linkweave.sources.inputs import Dump, read_input
 from linkweave.sources.scratch import materialize
 
@@ -17,15 +15,9 @@ JOBS: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer a function on the command line, and give its session the settings that jobs need."""
-
-    @wraps(function)
-    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
-        apply_job_defaults(spark)
-        return function(spark, *args, **kwargs)
-
-    JOBS[function.__name__] = run
-    return run
+    """Offer a function on the command line."""
+    JOBS[function.__name__] = function
+    return function
 
 
 def mutual_pairs_of(dump: Dump) -> DataFrame:

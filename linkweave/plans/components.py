@@ -2,6 +2,7 @@
 
 import logging
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from linkweave.plans.common import (
 )
 from linkweave.session import side_by_side
 from linkweave.sources import json_export
-from linkweave.sources.inputs import Dump
+from linkweave.sources.inputs import Dump, dump_id
 from linkweave.sources.scratch import materialize
-from linkweave.sources.snapshots import Snapshots
+from linkweave.sources.snapshots import ForeignSnapshot, Snapshots
 from linkweave.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -29,27 +30,39 @@ METHODS = {
     "propagation": lambda *args: propagation.propagate_until_stable(*args).labels,
 }
 
+_PROGRESS_COLUMNS = "run_no", "iteration", "changes", "n_labels", "has_snapshot"
 
-def store_link_graph(
-    dump: Dump,
-    workspace: Workspace,
-    method: str = "contraction",
-    snapshot_interval: int = 3,
-    resume: bool = False,
-    single_file: bool = False,
-) -> DataFrame:
-    """Store a dump's ``mutual_links`` and their ``components``; return the latter, read back.
 
-    Labels are kept under ``checkpoint`` every ``snapshot_interval`` iterations and at the end,
-    and ``resume`` carries on from the newest of these. Both ``METHODS`` give the same components.
+class Progress(NamedTuple):
+    """How a job finds its components and saves its progress on the way.
+
+    Labels are kept under ``snapshot_folder`` of the workspace every ``snapshot_interval``
+    iterations and at the end, and ``resume`` carries on from the newest of these. Both ``METHODS``
+    give the same components.
     """
-    if method not in METHODS:
-        raise ValueError(f"method must be one of {', '.join(METHODS)}, not {method}")
+
+    method: str
+    snapshot_interval: int
+    snapshot_folder: str
+    resume: bool
+
+    def find_components(self, pairs: DataFrame, workspace: Workspace) -> DataFrame:
+        """The labels of stored, distinct ``pairs``, under their published column names."""
+        if self.method not in METHODS:
+            raise ValueError(f"method must be one of {', '.join(METHODS)}, not {self.method}")
+        graph_id = graphs.fingerprint(pairs)
+        snapshots = Snapshots(workspace, graph_id, self.snapshot_interval, self.snapshot_folder)
+        return as_pages(METHODS[self.method](pairs, snapshots, self.resume))
+
+
+def store_link_graph(
+    dump: Dump, workspace: Workspace, progress: Progress, single_file: bool = False
+) -> DataFrame:
+    """Store a dump's ``mutual_links`` and their ``components``; return the latter, read back."""
     dump.report_empty()
     pairs = as_graph(workspace.store("mutual_links", as_pages(mutual_pairs_of(dump))))
-    snapshots = Snapshots(workspace, graphs.fingerprint(pairs), snapshot_interval)
-    labels = METHODS[method](pairs, snapshots, resume)
-    return workspace.store("components", as_pages(labels), single_file=single_file)
+    labels = progress.find_components(pairs, workspace)
+    return workspace.store("components", labels, single_file=single_file)
 
 
 @job
@@ -60,6 +73,7 @@ def link_graph_job(
     top: int = 20,
     method: str = "contraction",
     snapshot_interval: int = 3,
+    snapshot_folder: str = "checkpoint",
     resume: bool = False,
 ) -> DataFrame:
     """Run the whole batch: store mutual links and components, and report the largest components.
@@ -67,7 +81,8 @@ def link_graph_job(
     The four tables also stay registered as views, for follow-up questions in SQL.
     """
     dump = Dump.read(spark, input_root).as_views()
-    labels = store_link_graph(dump, Workspace(spark, workspace), method, snapshot_interval, resume)
+    progress = Progress(method, snapshot_interval, snapshot_folder, resume)
+    labels = store_link_graph(dump, Workspace(spark, workspace), progress)
     return component_reports.largest(labels, top)
 
 
@@ -78,31 +93,105 @@ def connected_components(
     workspace: str | None = None,
     method: str = "contraction",
     snapshot_interval: int = 3,
+    snapshot_folder: str = "checkpoint",
     resume: bool = False,
 ) -> DataFrame:
     """Label every page that has a mutual link with its component's smallest id, and store that."""
-    dump = Dump.read(spark, input_root)
-    return store_link_graph(dump, Workspace(spark, workspace), method, snapshot_interval, resume)
+    progress = Progress(method, snapshot_interval, snapshot_folder, resume)
+    return store_link_graph(Dump.read(spark, input_root), Workspace(spark, workspace), progress)
 
 
 @job
 def json_link_graph_job(
-    spark: SparkSession, input_root: str, workspace: str | None = None, single_file: bool = False
+    spark: SparkSession,
+    input_root: str,
+    workspace: str | None = None,
+    single_file: bool = False,
+    method: str = "contraction",
+    snapshot_interval: int = 3,
+    snapshot_folder: str = "checkpoint",
+    resume: bool = False,
 ) -> DataFrame:
     """Find the components of a JSON Lines export, with JSON Lines snapshots and outputs."""
     outputs = Workspace(spark, workspace, "json")
     export = json_export.open_export(input_root, outputs.root / "export")
     parsed = Dump(*side_by_side(spark, materialize, json_export.read_dump(export)))
-    return store_link_graph(parsed, outputs, single_file=single_file)
+    progress = Progress(method, snapshot_interval, snapshot_folder, resume)
+    return store_link_graph(parsed, outputs, progress, single_file)
 
 
 @job
 def edge_list_components(
-    spark: SparkSession, input_root: str, workspace: str | None = None, mode: str = "overwrite"
+    spark: SparkSession,
+    input_root: str,
+    workspace: str | None = None,
+    mode: str = "overwrite",
+    method: str = "contraction",
+    snapshot_interval: int = 3,
+    snapshot_folder: str = "checkpoint",
+    resume: bool = False,
 ) -> DataFrame:
     """Find the components of the caller's edge list and store them in a Spark save mode."""
-    labels = components.connected_components(read_edge_list(spark, input_root))
-    return Workspace(spark, workspace).store("components", as_pages(labels), mode)
+    outputs = Workspace(spark, workspace)
+    edges = materialize(graphs.undirected(read_edge_list(spark, input_root)))
+    progress = Progress(method, snapshot_interval, snapshot_folder, resume)
+    return outputs.store("components", progress.find_components(edges, outputs), mode)
+
+
+@job
+def link_graph_recovery_job(
+    spark: SparkSession,
+    input_root: str,
+    workspace: str | None = None,
+    snapshot_folder: str = "checkpoint",
+    snapshot_interval: int = 3,
+    resume: bool = False,
+    stop_after: int = 4,
+) -> DataFrame:
+    """Run the batch job by label propagation across a stop, and return its stored progress log.
+
+    A new run stores the mutual links and is stopped after iteration ``stop_after``. A second run
+    then finishes from the workspace alone; ``resume`` starts only that one, as after a crash.
+    """
+    outputs = Workspace(spark, workspace)
+    pairs = _pairs_stored_once(spark, input_root, outputs, resume)
+    snapshots = Snapshots(outputs, graphs.fingerprint(pairs), snapshot_interval, snapshot_folder)
+
+    def run(run_no: int, **options: object) -> propagation.Propagation:
+        def report(iteration: int, changes: int, labels: DataFrame, has_snapshot: bool) -> None:
+            numbers = (F.lit(number).cast("long") for number in (run_no, iteration, changes))
+            entry = labels.agg(*numbers, F.count_distinct("component_id"), F.lit(has_snapshot))
+            mode = "overwrite" if run_no == iteration == 1 else "append"
+            outputs.store("progress", entry.toDF(*_PROGRESS_COLUMNS), mode)
+
+        return propagation.propagate_until_stable(pairs, snapshots, report=report, **options)
+
+    if resume and (outputs.root / "progress").exists():
+        finished = run(outputs.read("progress").agg(F.max("run_no")).first()[0] + 1, resume=True)
+    else:
+        try:
+            finished = run(1, max_iterations=stop_after)
+        except propagation.IterationLimit as stop:
+            log.info("first run stopped: %s", stop)
+            finished = run(2, resume=True)
+    outputs.store("components", as_pages(finished.labels))
+    return outputs.read("progress")
+
+
+def _pairs_stored_once(
+    spark: SparkSession, input_root: str, outputs: Workspace, resume: bool
+) -> DataFrame:
+    """Dataset ``mutual_links``. A resumed run reads it back, if it belongs to this input."""
+    origin, source = outputs.root / "mutual_links/_dump", dump_id(spark, input_root, *Dump._fields)
+    if not (resume and origin.exists()):
+        outputs.store("mutual_links", as_pages(mutual_pairs_of(Dump.read(spark, input_root))))
+        origin.write_text(source)
+    pairs = as_graph(outputs.read("mutual_links"))
+    if origin.read_text() != source:
+        current = mutual_pairs_of(Dump.read(spark, input_root))
+        if graphs.fingerprint(current) != graphs.fingerprint(pairs):
+            raise ForeignSnapshot(f"{outputs.root.uri} holds the progress of a different input")
+    return pairs
 
 
 @job

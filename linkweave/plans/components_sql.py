@@ -32,6 +32,24 @@ CONVERGENCE_TRACE = statement(
     """,
 )
 
+LINK_GRAPH_RECOVERY_JOB = statement(
+    PAIRS,
+    label_history("pairs"),
+    """
+    iterations AS (
+        SELECT iteration, count(*) FILTER (changed) AS changes,
+               count(DISTINCT component_id) AS n_labels,
+               iteration % 3 = 0 OR changes = 0 AS has_snapshot
+        FROM (SELECT iteration, changed, component_id FROM history UNION ALL SELECT 1, false, NULL)
+        WHERE iteration > 0 GROUP BY iteration)
+    """,
+    """
+    SELECT 1::BIGINT AS run_no, * FROM iterations WHERE iteration <= 4
+    UNION ALL
+    SELECT 2, * FROM iterations WHERE iteration >= 4 QUALIFY max(iteration) OVER () > 4
+    """,
+)
+
 COMPONENTS_CHECKPOINTED = statement(
     EDGE_LIST,
     label_history("edge_list"),

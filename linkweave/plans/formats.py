@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkweave.functions.json_lines import BLANK, LOADED, MALFORMED, MISTYPED
-from linkweave.operators import links
+from linkweave.operators import links, profiles
 from linkweave.plans.common import job
 from linkweave.session import side_by_side
-from linkweave.sources import json_export
+from linkweave.sources import json_export, json_inference
 from linkweave.sources.inputs import Dump, read_input
 from linkweave.sources.schemas import DUMP_TABLES
 from linkweave.sources.scratch import materialize
@@ -75,9 +75,28 @@ def scan_json_inferred(
     spark: SparkSession, input_root: str, workspace: str | None = None
 ) -> DataFrame:
     """Report the fields and types found in a JSON Lines export, to expose schema drift."""
-    lines = read_input(spark, input_root, "dump_lines")
-    export = json_export.lay_out(lines, Workspace(spark, workspace).root / "export")
-    return json_export.infer_schemas(export)
+    export = Workspace(spark, workspace).root / "export"
+    tables = json_inference.read_inferred(spark, json_export.open_datasets(input_root, export))
+    return profiles.field_types(spark, tables)
+
+
+@job
+def jsonl_folder_ingest(
+    spark: SparkSession, input_root: str, workspace: str | None = None
+) -> DataFrame:
+    """Store every field of a folder of JSON Lines files as Parquet, and profile what is stored.
+
+    The datasets go to ``tables`` in the workspace. One without any field has nothing to store.
+    """
+    root = Workspace(spark, workspace).root
+    datasets = json_export.open_datasets(input_root, root / "export")
+    tables = json_inference.read_inferred(spark, datasets)
+
+    def store(name: str) -> DataFrame:
+        outputs = Workspace(tables[name].sparkSession, (root / "tables").uri)
+        return outputs.store(json_export.folder_name(name), tables[name])
+
+    return profiles.value_profiles(spark, dict(zip(tables, side_by_side(spark, store, tables))))
 
 
 @job
@@ -89,13 +108,13 @@ def json_to_parquet_ingest(
     The workspace can then be the input root of any job on a dump. Bad lines are kept, with the
     reason, in its dataset ``quarantine``.
     """
-    lines, outputs = read_input(spark, input_root, "dump_lines"), Workspace(spark, workspace)
-    status = F.col("status")
+    outputs, status = Workspace(spark, workspace), F.col("status")
     fates = BLANK, MALFORMED, MISTYPED, LOADED
     counts = [F.count_if(status == fate).alias(f"n_{fate}") for fate in fates]
 
     def ingest(name: str) -> DataFrame:
         schema = DUMP_TABLES[name]
+        lines = json_export.growing_lines(spark, input_root, name).read(None)
         own_lines = json_export.on_all_cores(lines.where(F.col("dataset") == name))
         bad_text = F.when(status != LOADED, F.col("raw_line"))
         parsed = json_export.parse_lines(own_lines, schema).withColumn("raw_line", bad_text)

@@ -59,3 +59,24 @@ JSON_TO_PARQUET_INGEST = statement(
         for name in DUMP_TABLES
     ),
 )
+
+JSONL_FOLDER_INGEST = statement(
+    JSON_FIELDS,
+    f"""
+    columns AS ({SCAN_JSON_INFERRED}),
+    sizes AS (SELECT dataset, count(body) AS n_rows FROM lines GROUP BY dataset),
+    cells AS (
+        SELECT columns.*, if(field_type = 'string', text, NULL) AS string,
+               if(field_type IN ('bigint', 'double'), try_cast(text AS DOUBLE), NULL) AS number,
+               if(field_type = 'double', (number + 0)::VARCHAR, text) AS identity
+        FROM columns JOIN fields ON columns.dataset = fields.dataset AND field_name = name)
+    """,
+    """
+    SELECT dataset, field_name, n_rows, n_rows - n_values AS n_null,
+           if(field_type IN ('array', 'struct'), NULL, count(DISTINCT identity)) AS n_distinct,
+           min(number) AS min_number, max(number) AS max_number,
+           min(string) AS min_text, max(string) AS max_text
+    FROM cells JOIN sizes USING (dataset)
+    GROUP BY dataset, field_name, field_type, n_rows, n_values
+    """,
+)

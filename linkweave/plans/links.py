@@ -1,15 +1,14 @@
 """Jobs that resolve a dump's links and find the pages that link to each other."""
 
 import logging
-from itertools import chain
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkweave.operators import graphs, links, quality, redirects
+from linkweave.operators import graphs, links, multiplicities, redirects
 from linkweave.operators.links import LinkResolver
-from linkweave.plans.common import as_articles, as_pages, job, mutual_pairs_of
-from linkweave.session import side_by_side
+from linkweave.operators.multiplicities import CountedLinks
+from linkweave.operators.skew import repeat_rows
+from linkweave.plans.common import as_pages, job, mutual_pairs_of
 from linkweave.sources.inputs import Dump, read_input
 from linkweave.sources.schemas import PAIRS
 from linkweave.sources.scratch import new_folder, observed
@@ -48,23 +47,26 @@ def mutual_links_directed(
 
     The number of rows at each stage of link resolution is logged.
     """
-    dump = Dump.read(spark, input_root)
     output_path = str(output_path or new_folder(spark, "mutual_links_directed").uri)
 
-    def store_pairs() -> list[tuple[str, int]]:
-        edges = LinkResolver.of(dump, any_namespace=True).edges(dump.pagelinks)
-        mutual, written = observed(as_pages(graphs.mutual_edges(edges)))
+    def store_pairs(adjacent: DataFrame) -> int:
+        mutual, written = observed(as_pages(graphs.unfold(graphs.two_way(adjacent))))
         mutual.write.parquet(output_path, mode="overwrite")
-        return [("pairs", written.get["n_rows"])]
-
-    def count_stages() -> list[tuple[str, int]]:
-        return quality.stage_sizes(dump, any_namespace=True).collect()
+        return written.get["n_rows"]
 
-    for stage, n_rows in chain(*side_by_side(spark, call, [count_stages, store_pairs])):
-        log.info("%s: %s rows", stage, n_rows)
+    counted = CountedLinks(Dump.read(spark, input_root), any_namespace=True)
+    for stage, n_rows in counted.stage_sizes(store_pairs).items():
+        log.info("%s: %s rows", stage, "over 2^63" if n_rows is None else n_rows)
     return spark.read.schema(PAIRS).parquet(output_path)
 
 
+@job
+def backlink_index(spark: SparkSession, input_root: str, workspace: str | None = None) -> DataFrame:
+    """Store a what-links-here index: every page's linking pages in order, also via redirects."""
+    index = links.backlink_lists(Dump.read(spark, input_root))
+    return Workspace(spark, workspace).store("backlink_index", index)
+
+
 @job
 def main_namespace_pages(spark: SparkSession, input_root: str) -> DataFrame:
     """List the page rows of the main namespace, where the articles are."""
@@ -74,20 +76,26 @@ def main_namespace_pages(spark: SparkSession, input_root: str) -> DataFrame:
 @job
 def link_targets(spark: SparkSession, input_root: str) -> DataFrame:
     """Resolve link target ids to the main-namespace pages that they name; repeats multiply."""
-    linktarget = read_input(spark, input_root, "wiki_linktarget")
-    return links.link_targets(linktarget, main_namespace_pages(spark, input_root))
+    return repeat_rows(*_counted_targets(spark, input_root))
 
 
 @job
 def link_edges(spark: SparkSession, input_root: str) -> DataFrame:
     """List the links from page id to page id before redirects apply; repeats multiply."""
-    pagelinks = read_input(spark, input_root, "wiki_pagelinks")
-    return as_articles(links.link_edges(pagelinks, link_targets(spark, input_root)))
+    targets, most_copies = _counted_targets(spark, input_root)
+    found = links.with_targets(read_input(spark, input_root, "wiki_pagelinks"), targets)
+    edges = repeat_rows(found.select("pl_from", "page_id", "n_copies"), most_copies)
+    return edges.toDF("source_id", "target_id")
 
 
 @job
 def resolved_edges(spark: SparkSession, input_root: str) -> DataFrame:
     """List the links with both ends rewritten by one redirect hop; repeats multiply."""
-    dump = Dump.read(spark, input_root)
-    edges = LinkResolver.of(dump, keep_repeats=True).edges(dump.pagelinks)
+    edges = CountedLinks(Dump.read(spark, input_root)).repeated_edges()
     return edges.toDF("source_final", "target_final")
+
+
+def _counted_targets(spark: SparkSession, input_root: str) -> tuple[DataFrame, int | None]:
+    linktarget = read_input(spark, input_root, "wiki_linktarget")
+    targets = multiplicities.counted_targets(linktarget, main_namespace_pages(spark, input_root))
+    return multiplicities.stored_with_maximum(targets)

@@ -42,3 +42,24 @@ LINK_TARGETS = statement(LINKS_AND_HOPS, "SELECT * FROM targets")
 LINK_EDGES = statement(LINKS_AND_HOPS, "SELECT src AS source_id, dst AS target_id FROM links")
 
 RESOLVED_EDGES = statement(EDGES, "SELECT src AS source_final, dst AS target_final FROM edges")
+
+BACKLINK_INDEX = statement(
+    LINKS_AND_HOPS,
+    """
+    entries(page_id, source_id, via_id) AS (
+        SELECT dst, src, NULL::BIGINT FROM links WHERE src IS NOT NULL AND dst IS NOT NULL
+        UNION
+        SELECT rd_target, src, dst FROM links JOIN hops ON dst = rd_source
+        WHERE src IS NOT NULL AND rd_target != dst),
+    sources AS (
+        SELECT page_id AS source_id, min(page_title) AS source_title FROM wiki_page GROUP BY ALL)
+    """,
+    """
+    SELECT page_id,
+           row_number() OVER (
+               PARTITION BY page_id ORDER BY source_title NULLS LAST, source_id, via_id NULLS FIRST
+           ) AS place,
+           source_id, source_title, via_id
+    FROM entries LEFT JOIN sources USING (source_id)
+    """,
+)

@@ -102,3 +102,52 @@ NAMESPACE_LINK_MATRIX = statement(
     WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL
     """,
 )
+
+DUMP_CLEANUP_JOB = statement(
+    """
+    complete_page AS (
+        SELECT page_id, page_title, page_namespace FROM wiki_page
+        WHERE COLUMNS('page_(id|title|namespace)') IS NOT NULL),
+    complete_linktarget AS (FROM wiki_linktarget WHERE COLUMNS(*) IS NOT NULL),
+    complete_redirect AS (
+        SELECT rd_from, rd_namespace, rd_title FROM wiki_redirect
+        WHERE COLUMNS('rd_(from|namespace|title)') IS NOT NULL),
+    complete_pagelinks AS (
+        SELECT pl_from, pl_target_id FROM wiki_pagelinks
+        WHERE pl_from IS NOT NULL AND pl_target_id IS NOT NULL),
+    unique_page AS (
+        FROM (SELECT DISTINCT * FROM complete_page)
+        QUALIFY count(*) OVER (PARTITION BY page_id) = 1
+            AND count(*) OVER (PARTITION BY page_namespace, page_title) = 1),
+    unique_linktarget AS (
+        FROM (SELECT DISTINCT * FROM complete_linktarget)
+        QUALIFY count(*) OVER (PARTITION BY lt_id) = 1),
+    unique_redirect AS (
+        FROM (SELECT DISTINCT * FROM complete_redirect)
+        QUALIFY count(*) OVER (PARTITION BY rd_from) = 1),
+    unique_pagelinks AS (SELECT DISTINCT * FROM complete_pagelinks),
+    kept_page AS (FROM unique_page),
+    kept_linktarget AS (FROM unique_linktarget),
+    kept_redirect AS (
+        FROM unique_redirect SEMI JOIN kept_page source ON rd_from = source.page_id
+        SEMI JOIN kept_page ON rd_namespace = page_namespace AND rd_title = page_title),
+    kept_pagelinks AS (
+        FROM unique_pagelinks SEMI JOIN kept_page ON pl_from = page_id
+        SEMI JOIN kept_linktarget ON pl_target_id = lt_id)
+    """,
+    " UNION ALL ".join(
+        f"""
+        SELECT 'wiki_{name}' AS table_name, '{outcome}' AS outcome,
+               (SELECT count(*) FROM {before}) - (SELECT count(*) FROM {after}) AS n_rows
+        WHERE n_rows > 0
+        """
+        for name in ("page", "pagelinks", "redirect", "linktarget")
+        for outcome, before, after in [
+            ("incomplete", f"wiki_{name}", f"complete_{name}"),
+            ("repeat", f"complete_{name}", f"(SELECT DISTINCT * FROM complete_{name})"),
+            ("conflict", f"(SELECT DISTINCT * FROM complete_{name})", f"unique_{name}"),
+            ("dangling", f"unique_{name}", f"kept_{name}"),
+            ("kept", f"kept_{name}", "range(0)"),
+        ]
+    ),
+)

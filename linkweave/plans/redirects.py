@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkweave.operators import graphs, links, redirects
+from linkweave.operators import graphs, links, multiplicities, redirects
+from linkweave.operators.skew import repeat_rows
 from linkweave.plans.common import as_pages, job, mutual_pairs_of
 from linkweave.sources.inputs import Dump, read_input, read_tables
 
@@ -27,7 +28,8 @@ def main_namespace_redirects(spark: SparkSession, input_root: str) -> DataFrame:
 @job
 def redirect_map(spark: SparkSession, input_root: str) -> DataFrame:
     """Map each redirect to the main-namespace page that it points to; repeats multiply."""
-    return links.redirect_hops(*read_tables(spark, input_root, "redirect", "page"))
+    hops = multiplicities.counted_hops(*read_tables(spark, input_root, "redirect", "page"))
+    return repeat_rows(*multiplicities.stored_with_maximum(hops))
 
 
 @job

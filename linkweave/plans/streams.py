@@ -1,8 +1,8 @@
 """Jobs that backfill the streaming queries from stored tables.
 
 A job replays its input as several deliveries. For each one the query starts from its saved
-progress, catches up and stops, just as it would under a scheduler. A job that is interrupted
-finishes when it is run again with the same workspace.
+progress, catches up and stops, just as it would under a scheduler. Run again with the same
+workspace, a job finishes what was interrupted and takes in the rows that have landed since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from linkweave.operators.links import LinkResolver
 from linkweave.plans.common import job
-from linkweave.sources.inputs import Dump, read_input
+from linkweave.sources import json_export
+from linkweave.sources.inputs import Dump, GrowingInput, growing_input
 from linkweave.sources.keyed_table import KeyedTable
 from linkweave.sources.schemas import PAGELINKS, PAIRS
 from linkweave.sources.workspace import Workspace
@@ -24,9 +25,9 @@ from linkweave.streaming.sinks import BatchLog
 class _Backfill:
     """The folder of one streaming job, with its replayed input, saved progress and outputs."""
 
-    def __init__(self, name: str, rows: DataFrame, workspace: str | None):
-        self.root = Workspace(rows.sparkSession, workspace).root / name
-        self._replay = Replay(rows, self.root / "input")
+    def __init__(self, spark: SparkSession, name: str, source: GrowingInput, workspace: str | None):
+        self.root = Workspace(spark, workspace).root / name
+        self._replay = Replay(source, self.root / "input")
         self.stream = self._replay.stream
 
     def table(self, keys: list[str]) -> KeyedTable:
@@ -49,7 +50,8 @@ def stream_json_ingest(
     spark: SparkSession, input_root: str, workspace: str | None = None
 ) -> DataFrame:
     """Load link lines as they land: each good one exactly once, the bad ones into quarantine."""
-    backfill = _Backfill("json_ingest", read_input(spark, input_root, "dump_lines"), workspace)
+    export = json_export.growing_lines(spark, input_root, "pagelinks")
+    backfill = _Backfill(spark, "json_ingest", export, workspace)
     lines, table = backfill.stream.where(F.col("dataset") == "pagelinks"), backfill.log("pagelinks")
     backfill.run(ingest.load_lines(lines, PAGELINKS, table, backfill.log("quarantine")))
     return table.read()
@@ -60,7 +62,8 @@ def stream_link_state(
     spark: SparkSession, input_root: str, workspace: str | None = None
 ) -> DataFrame:
     """Keep the current state of every edited link, despite late and repeated deliveries."""
-    backfill = _Backfill("link_state", read_input(spark, input_root, "link_changes"), workspace)
+    changes = growing_input(spark, input_root, "link_changes")
+    backfill = _Backfill(spark, "link_state", changes, workspace)
     table = backfill.table(edits.LINK_STATE_KEYS)
     backfill.run(edits.track_link_state(backfill.stream, table))
     return table.read()
@@ -71,7 +74,8 @@ def stream_link_activity(
     spark: SparkSession, input_root: str, workspace: str | None = None
 ) -> DataFrame:
     """Count added, removed and late-logged links per hour and namespace, correcting past hours."""
-    backfill = _Backfill("link_activity", read_input(spark, input_root, "link_changes"), workspace)
+    changes = growing_input(spark, input_root, "link_changes")
+    backfill = _Backfill(spark, "link_activity", changes, workspace)
     table = backfill.table(edits.ACTIVITY_KEYS)
     backfill.run(edits.count_activity(backfill.stream, table))
     return table.read()
@@ -82,7 +86,8 @@ def stream_trending_targets(
     spark: SparkSession, input_root: str, workspace: str | None = None
 ) -> DataFrame:
     """Track the ten targets that gain links from the most pages, in sliding six-hour windows."""
-    backfill = _Backfill("trending", read_input(spark, input_root, "link_changes"), workspace)
+    changes = growing_input(spark, input_root, "link_changes")
+    backfill = _Backfill(spark, "trending", changes, workspace)
     table = backfill.table(edits.TRENDING_KEYS)
     backfill.run(edits.rank_trending_targets(backfill.stream, table))
     return table.read()
@@ -93,7 +98,8 @@ def stream_link_reverts(
     spark: SparkSession, input_root: str, workspace: str | None = None
 ) -> DataFrame:
     """Spot links that are removed within an hour of being added, a sign of spam or an edit war."""
-    backfill = _Backfill("link_reverts", read_input(spark, input_root, "link_changes"), workspace)
+    changes = growing_input(spark, input_root, "link_changes")
+    backfill = _Backfill(spark, "link_reverts", changes, workspace)
     table = backfill.table(edits.REVERT_KEYS)
     history = ChangeHistory(backfill.root / "history")
     backfill.run(edits.spot_reverts(backfill.stream, table, history))
@@ -104,9 +110,12 @@ def stream_link_reverts(
 def stream_mutual_links(
     spark: SparkSession, input_root: str, workspace: str | None = None
 ) -> DataFrame:
-    """Emit each mutual pair once, as soon as a stream of links brings its second direction."""
-    dump = Dump.read(spark, input_root)
-    backfill = _Backfill("mutual_link_stream", dump.pagelinks, workspace)
+    """Emit each mutual pair once, as soon as a stream of links brings its second direction.
+
+    A link is resolved once, through the pages, targets and redirects as they are when it arrives.
+    """
+    dump, links = Dump.read(spark, input_root), growing_input(spark, input_root, "wiki_pagelinks")
+    backfill = _Backfill(spark, "mutual_link_stream", links, workspace)
     edges, pairs = backfill.log("edges"), backfill.log("pairs")
     backfill.run(
         graph.resolve_links(backfill.stream, LinkResolver.of(dump).stored(), edges),
@@ -120,8 +129,8 @@ def stream_components(
     spark: SparkSession, input_root: str, workspace: str | None = None
 ) -> DataFrame:
     """Keep the components of the caller's edge list current while its rows keep arriving."""
-    pairs = read_input(spark, input_root, "related_pairs")
-    backfill = _Backfill("component_stream", pairs, workspace)
+    pairs = growing_input(spark, input_root, "related_pairs")
+    backfill = _Backfill(spark, "component_stream", pairs, workspace)
     table = backfill.table(["pageid"])
     backfill.run(graph.track_components(backfill.stream, table))
     return table.read()

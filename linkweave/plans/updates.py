@@ -1,51 +1,58 @@
 """Jobs that bring stored tables up to date from the logs of edits made after a dump."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkweave.operators import changes, graphs, quality
+from linkweave.operators import changes, component_reports, graphs, history, quality
 from linkweave.operators.components import connected_components
 from linkweave.operators.links import NAME, LinkResolver, target_names
-from linkweave.plans.common import as_graph, as_pages, job
-from linkweave.sources.inputs import Dump, read_input, read_tables
-from linkweave.sources.keyed_table import DELETED, KeyedTable
+from linkweave.plans.common import as_graph, as_pages, job, mutual_pairs_of
+from linkweave.sources.inputs import Dump, dump_id, read_input, read_tables
+from linkweave.sources.keyed_table import DELETED, KeyedTable, apply_patch
+from linkweave.sources.releases import Releases
 from linkweave.sources.scratch import materialize
 from linkweave.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 class StoredLinkGraph:
     """The tables ``mutual_links_table`` and ``components_table`` of a dump, kept current.
 
-    A log covers all edits since the dump. Applying it again, or a longer one, is safe.
+    The dump's own pairs and components are computed once per workspace. A log covers all edits
+    since the dump and is merged onto those, so applying it again, or a longer one, is safe.
     """
 
-    def __init__(self, dump: Dump, workspace: Workspace):
-        self._pagelinks = dump.pagelinks
-        self._resolver = LinkResolver.of(dump).stored()
+    def __init__(self, spark: SparkSession, input_root: str, workspace: Workspace):
+        self.dump = Dump.read(spark, input_root)
+        self._dump_id = dump_id(spark, input_root, *Dump._fields)
         self.pairs = KeyedTable(workspace.root / "mutual_links_table", ["page_a", "page_b"])
         self.components = KeyedTable(workspace.root / "components_table", ["pageid"])
 
-    def store_pairs(self) -> None:
-        """Set the pairs to those of the dump."""
-        self.pairs.replace(as_pages(graphs.mutual_pairs(self._resolver.edges(self._pagelinks))))
+    def dump_pairs(self) -> DataFrame:
+        def compute() -> DataFrame:
+            return as_pages(mutual_pairs_of(self.dump))
 
-    def store_components(self) -> None:
-        """Set the components to those of the stored pairs."""
-        self.components.replace(as_pages(connected_components(as_graph(self.pairs.read()))))
+        return as_graph(self.pairs.base(self._dump_id, compute))
 
-    def apply(self, link_changes: DataFrame, with_components: bool = True) -> DataFrame:
-        """Patch the tables for a log of link edits; return the pairs gained and lost.
+    def dump_components(self) -> DataFrame:
+        def compute() -> DataFrame:
+            return as_pages(connected_components(self.dump_pairs()))
 
-        The pairs are patched last. A run that stops before then finds the same updates again.
-        """
-        pairs = as_graph(self.pairs.read())
+        return as_graph(self.components.base(self._dump_id, compute))
+
+    def apply(self, link_changes: DataFrame, with_components: bool = True) -> DataFrame:
+        """Publish the tables as a log of link edits leaves them; return the pairs gained and lost."""
+        pairs, resolver = self.dump_pairs(), LinkResolver.of(self.dump).stored()
         patch = materialize(changes.link_patch(link_changes))
-        updates = materialize(changes.pair_updates(pairs, self._resolver, self._pagelinks, patch))
+        updates = materialize(changes.pair_updates(pairs, resolver, self.dump.pagelinks, patch))
         if with_components:
-            labels = as_graph(self.components.read())
-            self.components.patch(as_pages(changes.component_patch(labels, pairs, updates)))
+            moves = changes.component_patch(self.dump_components(), pairs, updates)
+            self.components.patch(as_pages(moves), onto=self._dump_id)
         is_lost = (F.col("effect") == "lost").alias(DELETED)
-        self.pairs.patch(as_pages(updates.select("src", "dst", is_lost)))
+        self.pairs.patch(as_pages(updates.select("src", "dst", is_lost)), onto=self._dump_id)
         return as_pages(updates)
 
 
@@ -55,8 +62,9 @@ def pagelinks_merge(
 ) -> DataFrame:
     """Store the dump's links as a table and merge the log of added and removed links into it."""
     table = KeyedTable(Workspace(spark, workspace).root / "pagelinks_table", changes.LINK)
-    table.replace(changes.link_table(read_input(spark, input_root, "wiki_pagelinks")))
-    table.patch(changes.link_patch(read_input(spark, input_root, "link_changes")))
+    dump = dump_id(spark, input_root, "pagelinks")
+    table.base(dump, lambda: changes.link_table(read_input(spark, input_root, "wiki_pagelinks")))
+    table.patch(changes.link_patch(read_input(spark, input_root, "link_changes")), onto=dump)
     return table.read()
 
 
@@ -64,8 +72,9 @@ def pagelinks_merge(
 def page_upsert(spark: SparkSession, input_root: str, workspace: str | None = None) -> DataFrame:
     """Store the dump's pages as a table and merge creations, moves and deletions into it."""
     table = KeyedTable(Workspace(spark, workspace).root / "page_table", ["page_id"])
-    table.replace(changes.page_table(read_input(spark, input_root, "wiki_page")))
-    table.patch(changes.page_patch(read_input(spark, input_root, "page_changes")))
+    dump = dump_id(spark, input_root, "page")
+    table.base(dump, lambda: changes.page_table(read_input(spark, input_root, "wiki_page")))
+    table.patch(changes.page_patch(read_input(spark, input_root, "page_changes")), onto=dump)
     return table.read()
 
 
@@ -74,8 +83,7 @@ def mutual_links_incremental(
     spark: SparkSession, input_root: str, workspace: str | None = None
 ) -> DataFrame:
     """Store the dump's mutual pairs, update them from the link log, and list the differences."""
-    graph = StoredLinkGraph(Dump.read(spark, input_root), Workspace(spark, workspace))
-    graph.store_pairs()
+    graph = StoredLinkGraph(spark, input_root, Workspace(spark, workspace))
     return graph.apply(read_input(spark, input_root, "link_changes"), with_components=False)
 
 
@@ -84,14 +92,69 @@ def components_incremental(
     spark: SparkSession, input_root: str, workspace: str | None = None
 ) -> DataFrame:
     """Store the dump's components, update them from the link log, and show where pages moved."""
-    graph = StoredLinkGraph(Dump.read(spark, input_root), Workspace(spark, workspace))
-    graph.store_pairs()
-    graph.store_components()
-    before = graph.components.read().withColumnRenamed("component_id", "old_component_id")
+    graph = StoredLinkGraph(spark, input_root, Workspace(spark, workspace))
     graph.apply(read_input(spark, input_root, "link_changes"))
+    before = graph.dump_components().toDF("pageid", "old_component_id")
     return before.join(graph.components.read(), "pageid", "full")
 
 
+@job
+def link_graph_refresh_job(
+    spark: SparkSession, input_root: str, workspace: str | None = None, top: int = 20
+) -> DataFrame:
+    """Publish the pairs and components as the logs of page and link edits together leave them.
+
+    Old titles still lead to the pages that moved away from them, and deleted pages lose their
+    links. Both datasets appear at once, as a new release under ``link_graph``, and the largest
+    components are logged. A pair ``is_new`` if the dump didn't have it.
+    """
+    outputs = Workspace(spark, workspace)
+    graph = StoredLinkGraph(spark, input_root, outputs)
+    old_pairs, old_labels = graph.dump_pairs(), graph.dump_components()
+    logs = (read_input(spark, input_root, name) for name in ("page_changes", "link_changes"))
+    pairs = materialize(mutual_pairs_of(changes.edited_dump(graph.dump, *logs)))
+    updates = materialize(graphs.pair_changes(old_pairs, pairs))
+    moves = changes.component_patch(old_labels, old_pairs, updates)
+    labels = apply_patch(old_labels, moves, ["vertex"])
+
+    releases = Releases(outputs.root / "link_graph")
+    releases.publish(mutual_links=as_pages(pairs), components=as_pages(labels))
+    pairs, labels = (as_graph(releases.read(name)) for name in ("mutual_links", "components"))
+    for component_id, n_pages in component_reports.largest(labels, top).collect():
+        log.info("component %d has %d pages", component_id, n_pages)
+    return (
+        graphs.attach(pairs, "src", labels)
+        .join(updates, changes.EDGE, "left")
+        .select(*changes.EDGE, "src_component_id", F.col("effect").isNotNull())
+        .toDF("page_a", "page_b", "component_id", "is_new")
+    )
+
+
+@job
+def link_history(spark: SparkSession, input_root: str, workspace: str | None = None) -> DataFrame:
+    """Store the periods in which each link existed, to read the link graph as of any moment."""
+    tables = (read_input(spark, input_root, name) for name in ("wiki_pagelinks", "link_changes"))
+    return Workspace(spark, workspace).store("link_history", history.link_periods(*tables))
+
+
+@job
+def component_timeline(
+    spark: SparkSession, input_root: str, workspace: str | None = None
+) -> DataFrame:
+    """Store the components at the end of each day of the link log, and show how the graph grew.
+
+    Dataset ``daily_components`` is partitioned by ``day``, a UTC date, and replaced on every run.
+    """
+    link_changes = read_input(spark, input_root, "link_changes")
+    days = history.log_days(link_changes)
+    pairs = materialize(history.daily_pairs(Dump.read(spark, input_root), link_changes, days))
+    labels = materialize(history.daily_components(pairs, len(days)))
+    day = F.element_at(F.lit(days).cast("array<date>"), F.col("day_no")).alias("day")
+    stored = as_pages(labels.select("vertex", "component_id", day))
+    (Workspace(spark, workspace).root / "daily_components").write_parquet(stored, "day")
+    return history.daily_growth(pairs, labels, len(days)).select(day, "*").drop("day_no")
+
+
 @job
 def component_merges_and_splits(
     spark: SparkSession, input_root: str, workspace: str | None = None

@@ -40,7 +40,7 @@ _JOB_DEFAULTS = {
 def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs; ``settings`` add to the defaults or replace them.
 
-    The library gives the same results on any other session.
+    The library gives the same results on any other session, and leaves its settings as they are.
     """
     builder = SparkSession.builder.appName(app_name)
     spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
@@ -54,7 +54,7 @@ def unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
 
 
 def apply_job_defaults(spark: SparkSession) -> None:
-    """Turn on the run-time settings that the jobs count on, unless the session sets them."""
+    """Tune a session of your own for these jobs, except where it has made a choice itself."""
     measured_limit = {_BROADCAST_BY_MEASURED_SIZE: spark.conf.get(_BROADCAST_BY_FILE_SIZE)}
     for key, value in unset(spark, _JOB_DEFAULTS | measured_limit).items():
         spark.conf.set(key, value)

@@ -16,6 +16,11 @@ class Location:
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    def resolve(self, path: str) -> "Location":
+        """``path`` under this folder, unless it is absolute."""
+        is_absolute = path.startswith("/") or ":/" in path
+        return Location(self.spark, path if is_absolute else (self / path).uri)
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -26,9 +31,16 @@ class Location:
         entries = self._file_system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def file_versions(self) -> dict[str, str]:
+        """The size and modification time of every data file here, by its URI."""
+        files = self.spark.read.load(self.uri, format="binaryFile", recursiveFileLookup=True)
+        version = "concat_ws('@', length, unix_millis(modificationTime))"
+        return dict(files.selectExpr("path", version).collect())
+
     def write_parquet(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Overwrite this folder with ``rows``, and mark it as complete once they are all there."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = writer.option("partitionOverwriteMode", "static")
         writer.parquet(self.uri, mode="overwrite", partitionBy=partition_by)
 
     def is_complete(self) -> bool:

@@ -1,7 +1,9 @@
 """Parquet input datasets under a root folder."""
 
+import hashlib
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import compress
 from typing import NamedTuple
@@ -31,21 +33,48 @@ def locate(root: Location, name: str, spellings: Sequence[str]) -> Location:
     raise MissingDataset(f"dataset {name} is missing under {root.uri}")
 
 
-def read_input(spark: SparkSession, input_root: str, name: str) -> DataFrame:
-    """Scan the declared columns of a dataset, widened to their declared types.
+def _locate_input(spark: SparkSession, input_root: str, name: str) -> Location:
+    short = name.removeprefix("wiki_")
+    spellings = (f"{name}.parquet", name, f"{short}.parquet", short)
+    return locate(Location(spark, str(input_root)), name, spellings)
+
+
+def read_input(
+    spark: SparkSession, input_root: str, name: str, files: Sequence[str] | None = None
+) -> DataFrame:
+    """Scan the declared columns of a dataset, or of some of its ``files``, in their declared types.
 
     The dataset may be a file or a folder, with or without the ``.parquet`` suffix, and dump
     tables may go without their ``wiki_`` prefix.
     """
-    short = name.removeprefix("wiki_")
-    spellings = (f"{name}.parquet", name, f"{short}.parquet", short)
-    rows = spark.read.parquet(locate(Location(spark, str(input_root)), name, spellings).uri)
+    uri = _locate_input(spark, input_root, name).uri
+    rows = spark.read.option("basePath", uri).parquet(*files) if files else spark.read.parquet(uri)
     missing = [column for column in INPUTS[name].names if column not in rows.columns]
     if missing:
         raise MissingColumn(f"dataset {name} lacks {', '.join(missing)}")
     return rows.to(INPUTS[name])
 
 
+class GrowingInput(NamedTuple):
+    """An input whose files may be added to: their versions, and a scan of some or (None) all."""
+
+    versions: dict[str, str]
+    read: Callable[[Sequence[str] | None], DataFrame]
+
+
+def growing_input(spark: SparkSession, input_root: str, name: str) -> GrowingInput:
+    versions = _locate_input(spark, input_root, name).file_versions()
+    return GrowingInput(versions, partial(read_input, spark, input_root, name))
+
+
+def dump_id(spark: SparkSession, input_root: str, *tables: str) -> str:
+    """A short id that changes whenever a file of these dump tables does; no row is read for it."""
+    datasets = [f"wiki_{table}" for table in tables]
+    inputs = side_by_side(spark, partial(growing_input, spark, input_root), datasets)
+    listing = json.dumps([each.versions for each in inputs], sort_keys=True)
+    return hashlib.sha256(listing.encode()).hexdigest()[:16]
+
+
 def read_tables(spark: SparkSession, input_root: str, *tables: str) -> list[DataFrame]:
     """Scan some tables of a dump, such as ``page`` and ``redirect``."""
     datasets = (f"wiki_{table}" for table in tables)

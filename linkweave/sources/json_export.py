@@ -1,24 +1,30 @@
 """JSON Lines exports of a dump: one dataset of text files per table under a base folder."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkweave.functions.json_lines import (
-    MALFORMED,
-    MISTYPED,
-    is_blank,
-    is_object,
-    parse_line,
-    value_kind,
-)
-from linkweave.session import side_session
+from linkweave.functions.json_lines import MALFORMED, MISTYPED, is_blank, parse_line
+from linkweave.operators.skew import row_count, running
+from linkweave.session import side_by_side
 from linkweave.sources.folders import Location
-from linkweave.sources.inputs import Dump, MissingDataset, locate, read_input
-from linkweave.sources.schemas import DUMP_TABLES
-from linkweave.sources.scratch import Scratch
+from linkweave.sources.inputs import (
+    Dump,
+    GrowingInput,
+    MissingDataset,
+    growing_input,
+    locate,
+    read_input,
+)
+from linkweave.sources.schemas import DUMP_TABLES, INPUTS
+
+MAX_DATASETS = 1000
+
+_SUFFIX = ".jsonl"
 
 
 def on_all_cores(lines: DataFrame) -> DataFrame:
@@ -65,8 +71,7 @@ def read_typed(base: Location, name: str) -> DataFrame:
     A blank line gives no row, a damaged line a row of nulls, and a mistyped value a null.
     """
     schema = DUMP_TABLES[name]
-    files = locate(base, name, [f"dataset={name}", f"{name}.jsonl", name])
-    lines = base.spark.read.text(files.uri).select(F.col("value").alias("raw_line"))
+    lines = base.spark.read.text(_locate_table(base, name).uri).selectExpr("value AS raw_line")
     return parse_lines(lines.where(~is_blank(F.col("raw_line"))), schema).select(*schema.names)
 
 
@@ -75,34 +80,63 @@ def read_dump(base: Location) -> Dump:
     return Dump(*(read_typed(base, name) for name in Dump._fields))
 
 
-def infer_schemas(base: Location) -> DataFrame:
-    """``(dataset, field_name, field_type, n_values)``, inferred from all lines under ``lay_out``.
+def folder_name(dataset: str) -> str:
+    """A dataset's name in percent-encoding, also of a first character that would hide it."""
+    return re.sub(r"^[._]", lambda first: f"%{ord(first[0]):X}", quote(dataset, safe=""))
+
+
+def find_datasets(folder: Location) -> dict[str, Location]:
+    """The files or folders called ``<dataset>.jsonl`` in a folder, by dataset."""
+    found = [name for name in folder.names() if name.endswith(_SUFFIX)]
+    return {unquote(name.removesuffix(_SUFFIX)): folder / name for name in found}
 
-    The inference is one aggregation over every dataset. Unlike that of Spark's reader, it keeps
-    fields that differ only in case or are always empty, and it skips damaged lines whole.
+
+def open_datasets(input_root: str, base: Location) -> dict[str, Location]:
+    """All JSON Lines datasets of an export, whatever their names.
+
+    Lines that come as dataset ``dump_lines`` are first laid out as ``<dataset>.jsonl`` under
+    ``base``. Each of those is a folder of part files, so that all tasks can write to it.
     """
-    session = side_session(base.spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
-    objects = _all_lines(session, base).where(is_object(F.col("value")))
-    entries = F.try_parse_json("value").try_cast("map<string, variant>")
-    fields = objects.select("dataset", F.explode(entries).alias("field_name", "value"))
-    written = fields.withColumn("written", F.schema_of_variant("value"))
-    kind = value_kind(F.col("written")).alias("kind")
-    kinds = written.groupBy("dataset", "field_name", kind).count()
-    field_type = (
-        F.when(F.count("kind") == 1, F.max("kind"))
-        .when(F.bool_and(F.col("kind").isin("bigint", "double")), "double")
-        .otherwise("string")
-    )
-    n_values = F.sum(F.nvl2("kind", "count", F.lit(0)))
-    return Scratch(base.spark).save(
-        kinds.groupBy("dataset", "field_name").agg(
-            field_type.alias("field_type"), n_values.alias("n_values")
+    try:
+        lines = read_input(base.spark, input_root, "dump_lines")
+    except MissingDataset:
+        if datasets := find_datasets(Location(base.spark, str(input_root))):
+            return datasets
+        raise
+    names = [name for (name,) in lines.select("dataset").distinct().take(MAX_DATASETS + 1)]
+    if len(names) > MAX_DATASETS:
+        raise ValueError(f"the export has more than {MAX_DATASETS} datasets")
+
+    def write(name: str) -> None:
+        own_lines = lines.where(F.col("dataset") == name).select("raw_line")
+        own_lines.write.mode("overwrite").text((base / f"{folder_name(name)}{_SUFFIX}").uri)
+
+    side_by_side(base.spark, write, names)
+    return {name: files for name, files in find_datasets(base).items() if name in names}
+
+
+def growing_lines(spark: SparkSession, input_root: str, name: str) -> GrowingInput:
+    """``(line_id, dataset, raw_line)`` of an export that has at least table ``name``.
+
+    A plain file has no ids. There the low 32 bits of ``line_id`` are the line's number in its
+    file, and the others are a hash of that file's name.
+    """
+    try:
+        return growing_input(spark, input_root, "dump_lines")
+    except MissingDataset:
+        dataset = _locate_table(Location(spark, str(input_root)), name)
+
+    def read(files: Sequence[str] | None) -> DataFrame:
+        place = "_metadata.file_path", "_metadata.file_name", "_metadata.file_block_start"
+        lines = spark.read.text(list(files or [dataset.uri])).select(
+            "value", *place, F.monotonically_increasing_id().alias("order")
         )
-    )
+        numbered = running(lines, ["file_path"], ["file_block_start", "order"], number=row_count())
+        line_id = F.shiftleft(F.pmod(F.xxhash64("file_name"), 2**31), 32) + F.col("number")
+        return numbered.select(line_id, F.lit(name), "value").toDF(*INPUTS["dump_lines"].names)
+
+    return GrowingInput(dataset.file_versions(), read)
 
 
-def _all_lines(spark: SparkSession, base: Location) -> DataFrame:
-    schema = "value string, dataset string"
-    if not any(name.startswith("dataset=") for name in base.names()):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).text(base.uri)
+def _locate_table(base: Location, name: str) -> Location:
+    return locate(base, name, [f"dataset={name}", f"{name}{_SUFFIX}", name])

@@ -1,6 +1,6 @@
 """A Parquet table that takes inserts, updates and deletes without being rewritten each time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +13,7 @@ DELETED = "is_deleted"
 
 # Of two folders of one version, the whole copy sorts last.
 _PATCH, _WHOLE = "patch", "whole"
+_BASE = "base"
 
 
 class KeyedTable:
@@ -22,6 +23,9 @@ class KeyedTable:
     touched again. A writer that stops halfway therefore leaves the table as it was. More than
     ``max_patches`` patches in a row are folded into a whole copy, which bounds the work of a read.
     There may be one writer at a time.
+
+    A *base* is the table as a dump has it. It is no version, and shows only through the patches
+    that are made onto it, so storing a dump never takes the table back behind its last merge.
     """
 
     def __init__(self, root: Location, keys: Sequence[str], max_patches: int = 8):
@@ -51,20 +55,30 @@ class KeyedTable:
         """Make ``rows`` the whole of the next version."""
         self._folder(self._next_version(version), _WHOLE).write_parquet(rows)
 
-    def patch(self, changes: DataFrame, version: int | None = None) -> None:
+    def base(self, dump_id: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The rows of the base for a dump, which are computed only if it isn't stored yet."""
+        folder = self._root / f"{_BASE}-{dump_id}"
+        if not folder.is_complete():
+            folder.write_parquet(compute())
+        return self.spark.read.parquet(folder.uri)
+
+    def patch(self, changes: DataFrame, version: int | None = None, onto: str = "") -> None:
         """Replace all rows of each key in ``changes``, which holds one row per key.
 
-        Where the optional column ``DELETED`` is true, the key's rows are removed instead.
+        Where the optional column ``DELETED`` is true, the key's rows are removed instead. The
+        changes apply to the newest version, or to the base of the dump with the id ``onto``.
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        if not self.exists():
+        if onto:
+            self._folder(self._next_version(version), f"{onto}-{_PATCH}").write_parquet(changes)
+        elif not self.exists():
             self.replace(changes.where(~F.col(DELETED)).drop(DELETED), version)
-            return
-        version = self._next_version(version)
-        self._folder(version, _PATCH).write_parquet(changes)
-        if len(self._live_folders()) - 1 > self._max_patches:
-            self._folder(version, _WHOLE).write_parquet(self.read())
+        else:
+            version = self._next_version(version)
+            self._folder(version, _PATCH).write_parquet(changes)
+            if len(self._live_folders()) - 1 > self._max_patches:
+                self._folder(version, _WHOLE).write_parquet(self.read())
 
     def _next_version(self, wanted: int | None) -> int:
         current = self.version
@@ -76,12 +90,13 @@ class KeyedTable:
         return self._root / f"{version:012d}-{kind}"
 
     def _live_folders(self) -> list[str]:
-        """The newest whole copy and the patches after it, oldest first."""
+        """The newest whole copy or base, and the patches after it, oldest first."""
         live: list[str] = []
         for name in reversed(self._root.names()):
-            if (self._root / name).is_complete():
-                live.insert(0, name)
-                if name.endswith(_WHOLE):
+            if not name.startswith(_BASE) and (self._root / name).is_complete():
+                _, *onto, kind = name.split("-")
+                live = [*(f"{_BASE}-{dump_id}" for dump_id in onto), name, *live]
+                if onto or kind == _WHOLE:
                     break
         return live
 
@@ -94,6 +109,11 @@ class KeyedTable:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_patch"))
             latest = reduce(DataFrame.unionByName, numbered)
             latest = latest.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self._keys]
-        untouched = whole.alias("old").join(latest.alias("new"), same_key, "left_anti")
-        return untouched.union(latest.where(~F.col(DELETED)).select(*whole.columns))
+        return apply_patch(whole, latest, self._keys)
+
+
+def apply_patch(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` with those of each key in ``changes`` replaced, or removed where ``DELETED``."""
+    same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
+    untouched = rows.alias("old").join(changes.alias("new"), same_key, "left_anti")
+    return untouched.union(changes.where(~F.col(DELETED)).select(*rows.columns))

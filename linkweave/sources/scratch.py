@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any, Self
 from weakref import WeakKeyDictionary
 
@@ -36,10 +37,16 @@ def _ensure_shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if named is None and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="linkweave-"))
+        context.setCheckpointDir(named or _local_folder().name)
     return named or context.getCheckpointDir()
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder on a single machine, until the program ends."""
+    return tempfile.TemporaryDirectory(prefix="linkweave-", ignore_cleanup_errors=True)
+
+
 def _scope_folder(spark: SparkSession) -> OwnFolder:
     return OwnFolder(spark, f"{_ensure_shared_folder(spark).rstrip('/')}/{_SCOPE.get()}")
 
@@ -98,6 +105,15 @@ class Scratch:
         _ROW_COUNTS[saved] = measured["n_rows"]
         return saved, measured
 
+    def checkpoint(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``save_measured``, but as a reliable checkpoint, which keeps the partitioning."""
+        _ensure_shared_folder(self._spark)
+        rows, observation = observed(rows, **metrics)
+        saved = rows.checkpoint()
+        files = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        self._folders[saved] = OwnFolder(self._spark, files)
+        return saved, observation.get
+
     def keep_only(self, *tables: DataFrame | None) -> None:
         """Remove every table saved here except ``tables``."""
         for table in self._folders.keys() - set(tables):
@@ -119,10 +135,3 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, also returning ``n_rows`` and ``metrics`` from the same pass."""
     return Scratch(rows.sparkSession).save_measured(rows, **metrics)
-
-
-def checkpoint_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize_measured``, but as a reliable checkpoint, which keeps the partitioning."""
-    _ensure_shared_folder(rows.sparkSession)
-    rows, observation = observed(rows, **metrics)
-    return rows.checkpoint(), observation.get

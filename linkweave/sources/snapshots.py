@@ -52,22 +52,22 @@ class Snapshots:
         """Store ``(vertex, component_id)`` as of ``iteration`` and return it, read back."""
         name = self._name(iteration)
         rows, written = observed(labels.select("vertex", "component_id").toDF(*COMPONENTS.names))
-        stored = self.workspace.store(name, rows)
+        stored = self._store.store(name, rows)
         manifest = Manifest(
             iteration, converged, self.graph_id, written.get["n_rows"], time.time_ns()
         )
-        (self.workspace.root / name / _MANIFEST).write_text(json.dumps(asdict(manifest)))
+        (self._store.root / name / _MANIFEST).write_text(json.dumps(asdict(manifest)))
         log.info("stored labels in %s", name)
         return stored.withColumnRenamed("pageid", "vertex")
 
     def labels(self, iteration: int) -> DataFrame:
         """The stored ``(vertex, component_id)`` as of ``iteration``."""
-        stored = self.workspace.read(self._name(iteration), COMPONENTS)
+        stored = self._store.read(self._name(iteration), COMPONENTS)
         return stored.withColumnRenamed("pageid", "vertex")
 
     def newest(self) -> Manifest | None:
         """The complete snapshot that was written last, which must be of this graph."""
-        manifests = filter(None, map(self._manifest, (self.workspace.root / self.folder).names()))
+        manifests = filter(None, map(self._manifest, self._store.root.names()))
         for manifest in sorted(manifests, key=lambda each: each.written_at_ns, reverse=True):
             name = self._name(manifest.iteration)
             if manifest.graph_id != self.graph_id:
@@ -77,11 +77,15 @@ class Snapshots:
             log.warning("ignoring %s, which has lost rows", name)
         return None
 
+    @property
+    def _store(self) -> Workspace:
+        return self.workspace.within(self.folder)
+
     def _name(self, iteration: int) -> str:
-        return f"{self.folder}/iteration_{iteration}"
+        return f"iteration_{iteration}"
 
     def _manifest(self, entry: str) -> Manifest | None:
-        location = self.workspace.root / self.folder / entry / _MANIFEST
+        location = self._store.root / entry / _MANIFEST
         try:
             return Manifest(**json.loads(location.read_text())) if location.exists() else None
         except json.JSONDecodeError:

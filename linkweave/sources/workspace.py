@@ -26,6 +26,10 @@ class Workspace:
         self.root = Location(spark, str(root or new_folder(spark, "workspace").uri))
         self.file_format = file_format
 
+    def within(self, folder: str) -> "Workspace":
+        """A workspace of the same format in a subfolder, or at an absolute path."""
+        return Workspace(self.spark, self.root.resolve(str(folder)).uri, self.file_format)
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Scan a dataset. Without ``schema``, Spark infers one from the files."""
         path = locate(self.root, name, [name]).uri

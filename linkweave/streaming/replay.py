@@ -1,5 +1,6 @@
 """Backfilling: feeding a stored table to streaming queries as a series of file deliveries."""
 
+import json
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,13 @@ from pyspark.sql.types import StructType
 
 from linkweave.session import side_session, unset
 from linkweave.sources.folders import Location
+from linkweave.sources.inputs import GrowingInput
 
 N_DELIVERIES = 3
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+_FILES = "_files.json"
+
 # Without watermarks the state only grows, so it is kept on disk and checkpointed as a change log.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,30 +49,54 @@ def catch_up(query: DataStreamWriter, progress: Location) -> None:
 
 
 class Replay:
-    """The rows of a table, dealt out into deliveries that land one by one under ``root``.
+    """The rows of a growing input, dealt out into deliveries that land one by one under ``root``.
 
-    The table is dealt out once per ``root``. A replay that was interrupted carries on with the
-    deliveries that hadn't landed, so every row arrives exactly once.
+    Each run deals out one *lot*, the rows that no earlier run has seen, and notes the input's files
+    beside it. A run that was interrupted leaves deliveries waiting, and the next one lands those
+    first. So every row arrives exactly once.
     """
 
-    def __init__(self, table: DataFrame, root: Location, n_deliveries: int = N_DELIVERIES):
+    def __init__(self, source: GrowingInput, root: Location, n_deliveries: int = N_DELIVERIES):
         self._waiting, self._landed = root / "waiting", root / "landed"
         self._n_deliveries = n_deliveries
-        self._table = table
+        self._source, self._table = source, source.read(None)
         n_cores = root.spark.sparkContext.defaultParallelism
-        self.n_partitions = max(n_cores, table.rdd.getNumPartitions())
-        self.stream = file_stream(self._landed, table.schema, self.n_partitions)
+        self.n_partitions = max(n_cores, self._table.rdd.getNumPartitions())
+        self.stream = file_stream(self._landed, self._table.schema, self.n_partitions)
 
     def deliveries(self) -> Iterator[str]:
         """Land the deliveries in turn, pausing after each for the caller to process it."""
-        if not self._waiting.is_complete():
+        yield from self._landed.names()[-1:]
+        lots = [lot for lot in self._waiting.names() if (self._waiting / lot / _FILES).exists()]
+        known = {}
+        if lots:
+            yield from self._land(lots[-1])
+            known = json.loads((self._waiting / lots[-1] / _FILES).read_text())
+        if known != self._source.versions:
+            lot = f"{len(lots):06d}"
             delivery = F.pmod(F.monotonically_increasing_id(), self._n_deliveries)
-            self._waiting.write_parquet(self._table.withColumn("delivery", delivery), "delivery")
-        waiting = [name for name in self._waiting.names() if name.startswith("delivery=")]
-        if not waiting and not self._landed.names():
+            rows = self._rows_since(known).withColumn("delivery", delivery)
+            (self._waiting / lot).write_parquet(rows, "delivery")
+            draft = self._waiting / lot / f"{_FILES}.draft"
+            draft.write_text(json.dumps(self._source.versions))
+            draft.move_to(self._waiting / lot / _FILES)
+            yield from self._land(lot)
+        if not self._landed.names():
             # An empty table still makes one batch, in which the queries create their outputs.
-            (self._landed / "delivery=0").write_parquet(self._table.limit(0))
-        yield from self._landed.names()[-1:]
-        for name in waiting:
-            (self._waiting / name).move_to(self._landed / name)
-            yield name
+            (self._landed / "0").write_parquet(self._table.limit(0))
+            yield "0"
+
+    def _rows_since(self, known: dict[str, str]) -> DataFrame:
+        """Only new files are read, unless a known one was rewritten and rows must be compared."""
+        if not known:
+            return self._table
+        if known.items() <= self._source.versions.items():
+            return self._source.read(sorted(self._source.versions.keys() - known.keys()))
+        reader = self._landed.spark.read.schema(self._table.schema)
+        return self._table.exceptAll(reader.parquet(self._landed.uri, recursiveFileLookup=True))
+
+    def _land(self, lot: str) -> Iterator[str]:
+        for name in (self._waiting / lot).names():
+            if name.startswith("delivery="):
+                (self._waiting / lot / name).move_to(self._landed / f"{lot}-{name}")
+                yield name
