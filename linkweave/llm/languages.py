@@ -6,6 +6,7 @@ result over the next tells how clear the case is.
 """
 
 import logging
+import string
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 
@@ -26,6 +27,7 @@ MAX_LANGUAGES = 256
 _FRAME_BYTES = 4096
 # A short text that gains little would be stored as it is, in the same size for every language.
 _PADDING = bytes(32)
+_NO_LETTERS = (string.digits + string.punctuation).encode()
 
 
 def learn_dictionaries(
@@ -52,7 +54,7 @@ def learn_dictionaries(
         excerpts[lang].append(passage)
     if len(excerpts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    return {lang: _folded("\n".join(passages)) for lang, passages in excerpts.items()}
+    return {lang: b" ".join(map(_folded, passages)) for lang, passages in excerpts.items()}
 
 
 def identify_language(
@@ -74,7 +76,8 @@ def identify_language(
 
 
 def _folded(text: str) -> bytes:
-    return text.lower().encode()
+    """The distinct words in lower case; repeats, digits and punctuation tell no language."""
+    return b" ".join(dict.fromkeys(text.lower().encode().translate(None, _NO_LETTERS).split()))
 
 
 def _compressor(content: bytes) -> Callable[[bytes], int]:
