@@ -32,13 +32,13 @@ _PAGE_OVERHEAD_BYTES = 256
 class Template(NamedTuple):
     """What counts as a host's template.
 
-    A repeat has ``min_tokens`` tags and words and is on ``min_share`` of the distinct pages, two
-    at least. Inside a marked-up article it must be on ``min_article_share``, four at least, since
-    articles often quote each other. A block goes if repeats cover ``min_cover`` of its words.
+    A repeat has ``min_tokens`` tags and words and is on two or more distinct pages. A block goes if
+    repeats cover ``min_cover`` of its words. Articles often quote each other, so between unique
+    blocks or inside a marked-up article, a repeat counts only if it is on ``min_article_share`` of
+    the distinct pages, four at least.
     """
 
     min_tokens: int = 6
-    min_share: float = 0.3
     min_article_share: float = 0.75
     min_cover: float = 0.66
 
@@ -46,11 +46,11 @@ class Template(NamedTuple):
 def extract_main_text(
     pages: DataFrame, template: Template = Template(), trust_markup: bool = True
 ) -> DataFrame:
-    """``(page_id, url, text)`` for each row of ``(page_id, url, html)``; other columns are left out.
+    """``(page_id, url, text)`` for each row of ``(page_id, url, html)``, without other columns.
 
     ``text`` has a line for each block that stays, in page order, with white space as single spaces.
     Without ``trust_markup``, repetition alone decides. A large host is dealt by hash into shards of
-    about ``SHARD_BYTES``; each is a fair sample of the host and so shows its template.
+    ``SHARD_BYTES`` or a bit more; each is a fair sample of the host and so shows its template.
 
     Null or empty html gives an empty text, and pages of any length are read whole. Pages with the
     same content count as one, so repeated rows and mirrored articles keep their text. Pages whose
@@ -58,10 +58,8 @@ def extract_main_text(
     """
     host = F.regexp_extract(F.lower(whole_text("url")), _HOST, 1)
     pages = pages.select("page_id", "url", whole_text("html").alias("html"), host.alias("host"))
-    n_shards = F.least(
-        F.ceil(F.sum(F.octet_length("html") + _PAGE_OVERHEAD_BYTES) / SHARD_BYTES),
-        F.floor(F.count("*") / MIN_PAGES_PER_SHARD),
-    )
+    n_bytes = F.sum(F.octet_length("html") + _PAGE_OVERHEAD_BYTES)
+    n_shards = F.floor(F.least(n_bytes / SHARD_BYTES, F.count("*") / MIN_PAGES_PER_SHARD))
     sizes = pages.groupBy("host").agg(n_shards.alias("n_shards"))
     large_hosts = materialize(sizes.where(F.col("n_shards") > 1))
     shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_shards", F.lit(1)))
@@ -94,24 +92,26 @@ def _main_texts(pages: list[Page], template: Template) -> list[str]:
         starts = np.flatnonzero(spread >= min_pages)
         return offsets_of(covered(starts, starts + template.min_tokens, len(spread)))
 
-    outside = running_cover(max(2, template.min_share * len(numbers)))
-    inside = running_cover(max(4, template.min_article_share * len(numbers)))
-
-    def is_unique(block: Block, origin: int) -> bool:
-        cover = inside if block.in_article else outside
-        n_covered = cover[origin + block.end] - cover[origin + block.start]
+    def is_free(block: Block, cover: np.ndarray) -> bool:
+        n_covered = cover[block.end] - cover[block.start]
         return n_covered < template.min_cover * (block.end - block.start)
 
-    return [
-        _article([block for block in page.blocks if is_unique(block, origin)])
-        for page, origin in zip(pages, offsets)
-    ]
+    repeated = running_cover(2)
+    pervasive = running_cover(max(4, template.min_article_share * len(numbers)))
+    texts = []
+    for page, origin in zip(pages, offsets):
+        blocks = [block for block in page.blocks if not block.is_furniture]
+        unique = [block.start for block in blocks if is_free(block, repeated[origin:])]
+        body = range(unique[0], unique[-1] + 1) if unique else ()
+        blocks = [block for block in blocks if block.in_article or block.start in body]
+        texts.append(_article([block for block in blocks if is_free(block, pervasive[origin:])]))
+    return texts
 
 
 def _spread(
     pages: list[Page], identities: np.ndarray, min_tokens: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """On how many distinct pages the ``min_tokens`` from each place occur, and the pages' offsets."""
+    """On how many distinct pages the ``min_tokens`` from each place occur, and page offsets."""
     tokens = split_words(pa.array([page.stream for page in pages], pa.large_string()))
     codes = tokens.values.dictionary_encode().indices.to_numpy()
     symbols, offsets = with_sentinels(codes, tokens.offsets)
@@ -120,9 +120,8 @@ def _spread(
     return np.bincount(sightings[changes(sightings)] >> 32)[interval], offsets
 
 
-def _article(unique: list[Block]) -> str:
-    """Join the blocks that are no furniture; a marked-up article of some weight stands alone."""
-    blocks = [block for block in unique if not block.is_furniture]
+def _article(blocks: list[Block]) -> str:
+    """Join the remaining blocks; a marked-up article of some weight stands alone with its title."""
     marked = sum(len(block.text) for block in blocks if block.in_article)
     if 4 * marked >= sum(len(block.text) for block in blocks):
         has_title = any(block.in_article and block.is_title for block in blocks)

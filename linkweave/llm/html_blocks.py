@@ -34,7 +34,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Block(NamedTuple):
-    """A run of text between two block-level tags; its words are ``start`` to ``end`` of a stream."""
+    """The text between two block-level tags; its words are ``start`` to ``end`` of a stream."""
 
     text: str
     start: int
