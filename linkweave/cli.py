@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from importlib import import_module
 
 from pyspark.sql import SparkSession
@@ -22,12 +22,16 @@ def all_jobs() -> dict[str, Job]:
     return dict(sorted(JOBS.items()))
 
 
-def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser("linkweave", description="Link-graph analytics on Spark.")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+def parse(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None
+) -> argparse.Namespace:
+    """Read a command for one of ``jobs``, by default those on the link graph."""
+    parser = argparse.ArgumentParser("linkweave", description="Run a job on Spark.")
+    commands = parser.add_subparsers(metavar="JOB", required=True)
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
+        command.set_defaults(job=job)
         command.add_argument("input_root", help="folder that holds the input datasets")
         command.add_argument("--save-to", help="write the result here as Parquet, not on screen")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
@@ -40,18 +44,18 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     return parser.parse_args(arguments)
 
 
-def run(spark: SparkSession, job: str, save_to: str | None, **parameters: object) -> None:
+def run(spark: SparkSession, job: Job, save_to: str | None, **parameters: object) -> None:
     """Run a job, then save its result or show the first rows."""
-    result = all_jobs()[job](spark, **parameters)
+    result = job(spark, **parameters)
     if save_to:
         result.write.parquet(save_to)
     else:
         result.show(truncate=False)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = parse(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    options = parse(arguments, jobs)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("linkweave").setLevel(logging.INFO)
-    with open_session(f"linkweave {options.job}") as spark, scratch_scope(spark):
+    with open_session(f"linkweave {options.job.__name__}") as spark, scratch_scope(spark):
         run(spark, **vars(options))
