@@ -39,7 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and bring ``n_chars`` of changed texts up to date."""
+    """Put surrogates in place of personal data, and update ``n_chars`` of the changed texts."""
     rewritten = surrogates.replace_entities(_enclosed(docs), surrogate_secret(spark))
     row = F.col(_ROW).withField("text", F.col("text"))
     if "n_chars" in docs.columns:

@@ -2,7 +2,7 @@
 
 Every element has a Poisson process for each unit of weight, and each point of a process falls on a
 random component of the signature. A component keeps the earliest point among the units that the
-bag holds, so two bags agree in it with exactly the probability of their weighted Jaccard similarity.
+bag holds, so the chance that two bags agree in it is their weighted Jaccard similarity.
 
 The units of weight form binary trees over the ranges (0, 1], (1, 2], (2, 4] and so on, and one
 process stands for a whole subtree until its next point is early enough to matter. A heavy element

@@ -46,7 +46,8 @@ def build_index(items: np.ndarray, terms: np.ndarray) -> Index:
     at = np.searchsorted(postings, closers)
     postings, weights = np.insert(postings, at, closers), np.insert(weights, at, 0)
     list_starts, list_lengths = runs(postings >> 32)
-    block_starts, block_lengths = runs(postings >> 32, ranges(0, list_lengths) // POSTINGS_PER_BLOCK)
+    block_in_list = ranges(0, list_lengths) // POSTINGS_PER_BLOCK
+    block_starts, block_lengths = runs(postings >> 32, block_in_list)
     return Index(
         terms=distinct,
         term_maxima=np.maximum.reduceat(weights, list_starts),

@@ -247,7 +247,7 @@ class _Decoder:
     def __call__(self, ids: pa.ListArray) -> pa.Array:
         numbers = ids.flatten().fill_null(-1).to_numpy().clip(-1, len(self._texts) - 2)
         offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._texts.take(numbers + 1)), b"")
-        texts = joined.to_numpy(zero_copy_only=False)
+        tokens = pa.ListArray.from_arrays(offsets, self._texts.take(numbers + 1))
+        texts = pc.binary_join(tokens, b"").to_numpy(zero_copy_only=False)
         decoded = [text.removeprefix(self._separator).decode(errors="replace") for text in texts]
         return pa.array(decoded, pa.string())

@@ -23,11 +23,19 @@ from linkweave.llm import (
     surrogates,
     token_counts,
 )
+from linkweave.plans.common import Job
 
 log = logging.getLogger(__name__)
 
 SECRET_SETTING = "spark.linkweave.surrogates.secret"
 
+JOBS: dict[str, Job] = {}
+
+
+def _job(function: Job) -> Job:
+    JOBS[function.__name__] = function
+    return function
+
 
 def read_table(spark: SparkSession, input_root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{input_root}/{name}.parquet")
@@ -52,6 +60,7 @@ def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
 
+@_job
 def benchmark_leaks(spark: SparkSession, input_root: str) -> DataFrame:
     """Tell for every document whether it repeats benchmark items, and which."""
     docs, items = (read_table(spark, input_root, name) for name in ("documents", "benchmark"))
@@ -64,6 +73,7 @@ def benchmark_leaks(spark: SparkSession, input_root: str) -> DataFrame:
     )
 
 
+@_job
 def document_token_counts(
     spark: SparkSession, input_root: str, tokenizer: str | None = None, limit: int = 1024
 ) -> DataFrame:
@@ -77,6 +87,7 @@ def document_token_counts(
     )
 
 
+@_job
 def bpe_round_trip(spark: SparkSession, input_root: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and its decoded text."""
     docs = read_table(spark, input_root, "documents")
@@ -88,6 +99,7 @@ def bpe_round_trip(spark: SparkSession, input_root: str, tokenizer: str | None =
     )
 
 
+@_job
 def document_languages(spark: SparkSession, input_root: str) -> DataFrame:
     """Predict the language of every document, learning from three quarters of them."""
     docs = read_table(spark, input_root, "documents")
@@ -98,6 +110,7 @@ def document_languages(spark: SparkSession, input_root: str) -> DataFrame:
     )
 
 
+@_job
 def window_deduplication(spark: SparkSession, input_root: str, window: int = 35) -> DataFrame:
     """Remove every run of words that occurs twice in the corpus, and report what is left."""
     cut = repeated_windows.remove_repeats(read_table(spark, input_root, "documents"), window)
@@ -107,6 +120,7 @@ def window_deduplication(spark: SparkSession, input_root: str, window: int = 35)
     )
 
 
+@_job
 def byte_deduplication(spark: SparkSession, input_root: str, min_length: int = 400) -> DataFrame:
     """Remove every long byte string that occurs twice in the corpus, and report what is left."""
     cut = repeated_bytes.remove_repeats(read_table(spark, input_root, "documents"), min_length)
@@ -119,12 +133,14 @@ def byte_deduplication(spark: SparkSession, input_root: str, min_length: int = 4
     )
 
 
+@_job
 def page_texts(spark: SparkSession, input_root: str) -> DataFrame:
     """Extract the main text of every web page."""
     texts = boilerplate.extract_main_text(read_table(spark, input_root, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+@_job
 def pseudonymised_documents(spark: SparkSession, input_root: str) -> DataFrame:
     """Rewrite every document with surrogates in place of its personal data and credentials."""
     docs = read_table(spark, input_root, "documents")
@@ -132,12 +148,14 @@ def pseudonymised_documents(spark: SparkSession, input_root: str) -> DataFrame:
     return rewritten.select("doc_id", "text", "n_replaced")
 
 
+@_job
 def near_duplicate_documents(spark: SparkSession, input_root: str) -> DataFrame:
     """Give every document the class of its exact and near copies, and keep one of each class."""
     grouped = near_duplicates.group_near_duplicates(read_table(spark, input_root, "documents"))
     return grouped.select("doc_id", "class_id", "kept")
 
 
+@_job
 def near_duplicate_embeddings(spark: SparkSession, input_root: str) -> DataFrame:
     """Link the embeddings of each label that point almost the same way, and keep one per group."""
     vectors = read_table(spark, input_root, "embeddings")

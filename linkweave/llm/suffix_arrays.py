@@ -83,7 +83,7 @@ class _BurrowsWheeler:
         self._shift, self._previous, self._next = np.empty((3, len(lengths)), np.int32)
         self._shift[by_symbol] = offsets_of(lengths[by_symbol])[:-1] - self._starts[by_symbol]
         self._previous[by_symbol] = np.where(is_first, -1, np.roll(by_symbol, 1))
-        self._next[by_symbol] = np.where(np.roll(is_first, -1), len(lengths), np.roll(by_symbol, -1))
+        self._next[by_symbol] = np.roll(np.where(is_first, len(lengths), by_symbol), -1)
 
     def extend(self, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From the disjoint intervals of some strings, those of each with one symbol in front.

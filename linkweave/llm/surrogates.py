@@ -84,7 +84,7 @@ def replace_entities(docs: DataFrame, secret: str) -> DataFrame:
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
-    """``(row, place, kind, label, value, entity)`` for each mention; a false alarm has no entity."""
+    """``(row, place, kind, label, value, entity)`` per mention; a false alarm has no entity."""
     found = F.regexp_extract_all("text", mention_pattern(F.col("text")), 0)
     mentions = texts.select("row", F.posexplode_outer(found).alias("place", "mention"))
     kind, value = F.col("kind"), F.col("value")
@@ -129,7 +129,7 @@ def _assign(entities: DataFrame, key: bytes, scratch: Scratch) -> DataFrame:
 
 
 def _given_name_swaps(key: bytes) -> dict[str, str]:
-    """Map each listed given name to the next of its script and gender, in a keyed circular order."""
+    """Map each listed given name to the next of its script and gender, in a keyed circle."""
     swaps = {}
     for names in GIVEN_NAMES.values():
         ring = sorted(names.lower().split(), key=lambda x: hmac.digest(key, x.encode(), "sha256"))

@@ -25,7 +25,7 @@ def whole_text(column: str = "text") -> Column:
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text)`` for the documents that have an id, by which results find their way back."""
+    """``(doc_id, text)`` for the documents with an id, by which results find their way back."""
     named = docs.where(F.col("doc_id").isNotNull())
     return named.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
@@ -33,7 +33,7 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
 def slabs(
     batches: Iterable[pa.RecordBatch], slab_bytes: int = SLAB_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slabs of about ``slab_bytes`` of ``text``, so that work arrays stay small."""
+    """Cut batches into slabs of about ``slab_bytes`` of ``text``, to keep work arrays small."""
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         yield from map(batch.slice, *runs(starts // slab_bytes))
