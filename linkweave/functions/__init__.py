@@ -1 +1 @@
-"""Column expressions, and the two small array routines that run inside tasks."""
+"""Column expressions for JSON Lines, titles and vectors."""

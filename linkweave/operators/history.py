@@ -70,7 +70,9 @@ def daily_pairs(dump: Dump, link_changes: DataFrame, days: list[date]) -> DataFr
         return F.coalesce(number.cast("int"), F.lit(otherwise))
 
     periods = link_periods(dump.pagelinks, link_changes).select(
-        *LINK, day_no("valid_from", 0).alias("first"), day_no("valid_to", len(days) + 1).alias("end")
+        *LINK,
+        day_no("valid_from", 0).alias("first"),
+        day_no("valid_to", len(days) + 1).alias("end"),
     )
     edges = LinkResolver.of(dump).edges(materialize(periods.where("first < end")), "first", "end")
     edges = materialize(graphs.without_loops(edges).distinct())
@@ -112,7 +114,7 @@ def daily_components(pairs: DataFrame, n_days: int) -> DataFrame:
     group = F.coalesce("component_id", "vertex").alias("group")
     members = _daily_ends(pairs).join(groups, "vertex", "left").select("day_no", "vertex", group)
     labelled = salted_join(materialize(members), Lookup(merges, ["group", "day_no"], "left"))
-    return labelled.select("day_no", "vertex", F.coalesce("smallest", "group").alias("component_id"))
+    return labelled.selectExpr("day_no", "vertex", "coalesce(smallest, group) AS component_id")
 
 
 def _daily_ends(pairs: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ class LinkResolver:
 
     @classmethod
     def of(cls, dump: Dump, hops: DataFrame | None = None) -> Self:
-        """The resolver for links to main-namespace pages; ``hops`` replaces the dump's redirects."""
+        """The resolver for links to main-namespace pages; ``hops`` replaces the redirects."""
         tables = main_namespace_pages(dump.page), dump.linktarget, dump.redirect
         page, linktarget, redirect = map(distinct_names, tables)
         hops = redirect_hops(redirect, page) if hops is None else hops

@@ -31,7 +31,7 @@ def counted_targets(linktarget: DataFrame, page: DataFrame) -> DataFrame:
 
 
 def counted_hops(redirect: DataFrame, page: DataFrame) -> DataFrame:
-    """``(rd_source, rd_target, n_copies)``: the redirects and the main-namespace pages they name."""
+    """``(rd_source, rd_target, n_copies)``: redirects and the main-namespace pages they name."""
     names = destination_names(main_namespace_redirects(redirect))
     return _matches(names, page).toDF("rd_source", "rd_target", "n_copies")
 

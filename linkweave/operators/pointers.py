@@ -14,7 +14,7 @@ JUMPS_PER_PASS = 3
 
 
 def forest_roots(pointers: DataFrame, scratch: Scratch) -> DataFrame:
-    """Make ``target`` the root of each vertex in a stored forest whose roots point to themselves."""
+    """Make ``target`` each vertex's root, in a stored forest whose roots point to themselves."""
     climbing, arrived = pointers, pointers.limit(0).withColumn("is_open", F.lit(False))
     while True:
         for _ in range(JUMPS_PER_PASS):

@@ -44,7 +44,7 @@ class StoredLinkGraph:
         return as_graph(self.components.base(self._dump_id, compute))
 
     def apply(self, link_changes: DataFrame, with_components: bool = True) -> DataFrame:
-        """Publish the tables as a log of link edits leaves them; return the pairs gained and lost."""
+        """Publish the tables as a link log leaves them; return the pairs gained and lost."""
         pairs, resolver = self.dump_pairs(), LinkResolver.of(self.dump).stored()
         patch = materialize(changes.link_patch(link_changes))
         updates = materialize(changes.pair_updates(pairs, resolver, self.dump.pagelinks, patch))

@@ -170,7 +170,8 @@ COMPONENT_TIMELINE = statement(
     """,
     labelled("components", "dated_pairs"),
     """
-    sizes AS (SELECT component_id.day AS day, count(*) AS size FROM components GROUP BY component_id),
+    sizes AS (
+        SELECT component_id.day AS day, count(*) AS size FROM components GROUP BY component_id),
     counts AS (
         SELECT day,
                (SELECT count(*) FROM pairs WHERE day = days.day) AS n_pairs,

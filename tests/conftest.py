@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from linkweave.operators import messaging, skew
+from linkweave.operators import messaging, neighbourhoods, skew
 from linkweave.session import open_session
 from tests.support import AS_IF_LARGE, settings
 
@@ -31,6 +31,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
     """The folder that holds the sample wikis ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,6 +50,7 @@ def medium_wiki(sample_tables: Path) -> str:
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small inputs take the routes of large ones: many tasks, salting and no broadcasts."""
     monkeypatch.setattr(messaging, "MIN_EDGES_PER_TASK", 10)
+    monkeypatch.setattr(neighbourhoods, "CROWD", 8)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
     monkeypatch.setattr(skew, "MATCHES_PER_BLOCK", 3)
     with settings(spark, AS_IF_LARGE):

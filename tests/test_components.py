@@ -2,6 +2,8 @@
 
 import logging
 import random
+from functools import partial
+from unittest import mock
 
 import pytest
 
@@ -65,8 +67,7 @@ def test_logs_and_snapshots_depend_on_the_graph_alone(spark, tmp_path, caplog):
         snapshots = Snapshots(Workspace(spark, tmp_path / str(n_partitions)), "one graph")
         with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": str(n_partitions)}):
             connected_components(table, snapshots)
-        folders = (tmp_path / str(n_partitions) / "checkpoint").iterdir()
-        stored = {folder.name: tuples(spark.read.parquet(str(folder))) for folder in folders}
+        stored = stored_snapshots(spark, tmp_path / str(n_partitions) / "checkpoint")
         runs.append((caplog.messages, stored))
     assert runs[0] == runs[1]
     assert "iteration_3" in stored and len(stored) > 1
@@ -159,18 +160,55 @@ def test_the_snapshot_interval_must_be_positive(spark, small_wiki):
         jobs.components_checkpointed(spark, small_wiki, snapshot_interval=0)
 
 
-def test_the_whole_job_stores_the_same_datasets_on_every_run(spark, small_wiki, tmp_path):
-    for method in jobs.METHODS:
-        report = jobs.link_graph_job(spark, small_wiki, tmp_path, method=method)
+def stored_snapshots(spark, folder):
+    return {each.name: tuples(spark.read.parquet(str(each))) for each in folder.iterdir()}
+
+
+@pytest.mark.parametrize("method", jobs.METHODS)
+def test_the_whole_job_stores_the_same_datasets_on_every_run(spark, small_wiki, tmp_path, method):
+    outputs, snapshots = Workspace(spark, tmp_path), []
+    for n_partitions in ("1", "4"):
+        with settings(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+            report = jobs.link_graph_job(spark, small_wiki, tmp_path, method=method)
         assert_matches_sql(report, small_wiki, components_sql.LINK_GRAPH_JOB)
-        outputs = Workspace(spark, tmp_path)
         assert tuples(outputs.read("mutual_links")) == mutual_pairs_in(small_wiki)
         labels = outputs.read("components")
         assert_matches_sql(labels, small_wiki, components_sql.CONNECTED_COMPONENTS)
-    assert (tmp_path / "checkpoint" / "iteration_3").is_dir()
+        snapshots.append(stored_snapshots(spark, tmp_path / "checkpoint"))
+    assert snapshots[0] == snapshots[1] and "iteration_3" in snapshots[0]
     assert spark.table("pagelinks").count() == spark.table("wiki_pagelinks").count() > 0
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["link_graph_job", "connected_components", "json_link_graph_job", "edge_list_components"],
+)
+def test_a_job_resumes_from_the_callers_snapshot_folder(spark, small_wiki, tmp_path, caplog, name):
+    saved = tmp_path / "elsewhere"
+    job = partial(getattr(jobs, name), snapshot_interval=1, snapshot_folder=str(saved))
+    job(spark, small_wiki)
+    for manifest in saved.glob("iteration_[2-9]/_manifest.json"):
+        manifest.unlink()
+    caplog.set_level(logging.INFO, "linkweave.operators")
+    result = job(spark, small_wiki, resume=True)
+    assert_matches_sql(result, small_wiki, getattr(components_sql, name.upper()))
+    assert caplog.messages[0].startswith("iteration 2 ")
+    assert caplog.messages[-1].endswith(" 0 labels")
+
+
+def test_recovery_after_a_crash_keeps_log_and_pairs(spark, small_wiki, medium_wiki, tmp_path):
+    with mock.patch.object(Snapshots, "newest", side_effect=OSError), pytest.raises(OSError):
+        jobs.link_graph_recovery_job(spark, small_wiki, tmp_path)
+    pair_files = sorted((tmp_path / "mutual_links").iterdir())
+    with pytest.raises(ForeignSnapshot):
+        jobs.link_graph_recovery_job(spark, medium_wiki, tmp_path, resume=True)
+    progress = jobs.link_graph_recovery_job(spark, small_wiki, tmp_path, resume=True)
+    assert_matches_sql(progress, small_wiki, components_sql.LINK_GRAPH_RECOVERY_JOB)
+    labels = Workspace(spark, tmp_path).read("components")
+    assert_matches_sql(labels, small_wiki, components_sql.CONNECTED_COMPONENTS)
+    assert sorted((tmp_path / "mutual_links").iterdir()) == pair_files
+
+
 def test_the_json_job_can_write_one_file(spark, small_wiki, tmp_path):
     labels = jobs.json_link_graph_job(spark, small_wiki, tmp_path, single_file=True)
     assert len(list((tmp_path / "components").glob("part-*.json"))) == 1

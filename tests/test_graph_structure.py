@@ -72,20 +72,25 @@ def test_harmonic_centrality_is_within_twenty_percent(spark, medium_wiki, distan
     assert estimates == pytest.approx(exact, rel=0.2)
 
 
-def test_betweenness_is_exact_when_every_vertex_is_a_source(spark):
-    scores = dict(tuples(distances.betweenness(edge_table(spark, MIXED), n_sources=40)))
-    assert scores == pytest.approx(brute_force.betweenness(MIXED))
-
-
-def test_sampled_betweenness_finds_the_brokers(spark, small_wiki):
-    exact = brute_force.betweenness(mutual_pairs_in(small_wiki))
-    scores = dict(tuples(structure.approx_betweenness(spark, small_wiki)))
-    assert scores.keys() == exact.keys()
-    assert np.corrcoef([[scores[vertex] for vertex in exact], list(exact.values())])[0, 1] > 0.95
+def test_betweenness_is_exact_when_no_error_is_allowed(spark, monkeypatch):
+    monkeypatch.setattr(distances, "SOURCES_PER_BATCH", 25)
+    found = tuples(distances.betweenness(edge_table(spark, MIXED), error=0.0))
+    assert {row[0]: row[1] for row in found} == pytest.approx(brute_force.betweenness(MIXED))
+    assert not any(row[2] for row in found)
+
+
+def test_sampled_betweenness_meets_its_error_and_finds_the_brokers(spark, small_wiki):
+    exact, error = brute_force.betweenness(mutual_pairs_in(small_wiki)), 0.015
+    found = tuples(structure.approx_betweenness(spark, small_wiki, error))
+    scores = {vertex: score for vertex, score, _ in found}
+    assert max(row[2] for row in found) <= error * max(scores.values())
+    assert scores == pytest.approx(exact, abs=3 * error * max(exact.values()))
     assert sum(scores.values()) == pytest.approx(sum(exact.values()), rel=0.1)
+    true_top, found_top = (sorted(each, key=each.get)[-10:] for each in (exact, scores))
+    assert len(set(true_top) & set(found_top)) >= 9
 
 
-def test_communities_of_the_sample_wiki_are_modular(spark, small_wiki):
+def test_communities_are_modular_and_no_merger_would_gain(spark, small_wiki):
     pairs = mutual_pairs_in(small_wiki)
     component = brute_force.components(pairs)
     community = dict(tuples(structure.link_communities(spark, small_wiki)))
@@ -95,6 +100,11 @@ def test_communities_of_the_sample_wiki_are_modular(spark, small_wiki):
         assert component[label] == component[vertex]
     assert brute_force.modularity(pairs, community) > 0.8
 
+    volumes = Counter(community[vertex] for pair in pairs for vertex in pair)
+    for ends, weight in Counter(frozenset(map(community.get, pair)) for pair in pairs).items():
+        by_chance = np.prod([volumes[end] for end in ends]) / (2 * len(pairs))
+        assert len(ends) == 1 or weight <= by_chance
+
 
 def test_a_clique_is_never_split(spark):
     pairs = [*clique(range(12)), *clique(range(20, 29)), (40, 41)]

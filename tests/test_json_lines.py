@@ -3,6 +3,7 @@
 import json
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from linkweave.plans import components, formats, links
@@ -150,3 +151,27 @@ def test_an_export_may_be_one_file_per_table(spark, tmp_path):
         lines = (json.dumps(dict(zip(DUMP_TABLES[name].names, row))) for row in rows)
         (tmp_path / f"{name}.jsonl").write_text("\r\n".join(lines))
     assert tuples(components.json_link_graph_job(spark, tmp_path)) == [(4, 4), (5, 4)]
+    assert ("page", "page_id", "bigint", 2) in tuples(formats.scan_json_inferred(spark, tmp_path))
+    ingested = formats.json_to_parquet_ingest(spark, tmp_path).select("dataset", "n_loaded")
+    assert dict(tuples(ingested)) == {name: len(rows) for name, rows in tables.items()}
+
+
+def test_a_plain_folder_is_stored_with_every_field(spark, tmp_path):
+    lines = [
+        '{"id": "first", "id": 1, "ID": 2.5, "a.b": 7, "deep": {"x": [1.5], "OBJECT<": null}}',
+        '{"id": 2, "ID": 1, "a.b": "7", "empty": {}, "list": [1, "x"], "_corrupt_record": true}',
+        '{"id": 3} damaged',
+    ]
+    (tmp_path / "odd.jsonl").write_text("\n".join(lines))
+    (tmp_path / "blank.jsonl").write_text("{}")
+    profile = tuples(formats.jsonl_folder_ingest(spark, tmp_path, tmp_path / "out"))
+    assert {row[1]: row[2:] for row in profile} == {
+        "id": (2, 0, 2, 1.0, 2.0, None, None),
+        "ID": (2, 0, 2, 1.0, 2.5, None, None),
+        "a.b": (2, 0, 1, None, None, "7", "7"),
+        "_corrupt_record": (2, 1, 1, None, None, None, None),
+        **dict.fromkeys(["deep", "empty", "list"], (2, 1, None, None, None, None, None)),
+    }
+    stored = pq.read_table(tmp_path / "out/tables/odd").sort_by("id").to_pydict()
+    assert stored["deep"] == [{"OBJECT<": None, "x": [1.5]}, None]
+    assert stored["list"] == [None, ["1", "x"]]

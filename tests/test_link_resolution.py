@@ -3,13 +3,14 @@
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkweave.operators import redirects
 from linkweave.plans import articles, components, links, quality
 from linkweave.plans.common import mutual_pairs_of
 from linkweave.sources.inputs import Dump
 from tests import brute_force
-from tests.support import stored_rows, tuples, write_inputs
+from tests.support import stored_rows, tuples, write_inputs, written_plans
 
 PAGES = {
     1: ("A", 0),
@@ -119,14 +120,36 @@ def test_a_redirect_to_a_page_without_id_keeps_its_links_but_is_no_article(spark
     assert listed == [1, 2, 3, 4, 8, 9, 12, 13, 16, 17]
 
 
-@pytest.mark.parametrize("copies", [60, 6000])
-def test_copies_of_rows_never_multiply(spark, tmp_path, copies):
-    root = write_inputs(tmp_path, **{name: rows * copies for name, rows in TABLES.items()})
+def copied(root, copies):
+    return write_inputs(root, **{name: rows * copies for name, rows in TABLES.items()})
+
+
+def test_copies_of_rows_are_counted_without_multiplying(spark, tmp_path):
+    counts = dict(tuples(quality.stage_counts(spark, copied(tmp_path, 60))))
+    assert (counts["links"], counts["pairs"]) == (20 * 60**3, len(PAIRS))
+    assert counts["edges"] == 14 * 60**3 + 6 * 60**5
+
+
+def test_a_count_beyond_64_bits_names_its_stage_and_spoils_no_pair(spark, tmp_path):
+    root = copied(tmp_path, 6000)
     assert tuples(links.mutual_links(spark, root)) == PAIRS
-    counts = dict(tuples(quality.stage_counts(spark, root)))
-    assert counts["links"] == 20 * copies**3
-    n_edges = 14 * copies**3 + 6 * copies**5
-    assert counts["edges"] == (n_edges if n_edges < 2**63 else None)
+    with pytest.raises(OverflowError, match="stage edges"):
+        quality.stage_counts(spark, root)
+
+
+@pytest.mark.parametrize("job", [links.mutual_links_directed, quality.stage_counts])
+def test_counting_stages_takes_no_second_scan_of_the_links(spark, wiki, job):
+    with written_plans() as plans:
+        job(spark, wiki).write.save(format="noop", mode="overwrite")
+    assert "".join(plans).count("ReadSchema: struct<pl_from") == 1
+
+
+def test_the_copies_of_a_hot_title_are_made_in_many_tasks(spark, tmp_path, as_if_large):
+    pages, targets = [(1, "Hot", 0, "markup", "false")] * 40, [(2, "Hot", 0)] * 50
+    root = write_inputs(tmp_path, wiki_page=pages, wiki_linktarget=targets)
+    found = links.link_targets(spark, root)
+    assert tuples(found) == [(2, 1)] * 2000
+    assert max(n_rows for _, n_rows in tuples(found.groupBy(F.spark_partition_id()).count())) < 500
 
 
 def test_the_plan_scans_the_links_once_and_stays_in_the_jvm(spark, wiki, capsys):

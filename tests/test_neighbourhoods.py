@@ -19,9 +19,44 @@ def crowd_around_hubs(seed: int) -> list[tuple[int, int]]:
     return brute_force.as_pairs([*spokes, *among, *brute_force.clique([1, 2, 4, 200])])
 
 
-@pytest.mark.parametrize(("seed", "min_shared", "k"), [(1, 3, 5), (2, 1, 2)])
-def test_suggestions_in_a_crowd_around_hubs(spark, as_if_large, seed, min_shared, k):
-    pairs = crowd_around_hubs(seed)
+def pages_on_hubs(n_pages: int, n_each: int, n_hubs: int) -> list[tuple[int, int]]:
+    """Edges from each page to some hubs chosen at random, as templates make them."""
+    dice, hubs = random.Random(7), range(n_pages, n_pages + n_hubs)
+    return [(page, hub) for page in range(n_pages) for hub in dice.sample(hubs, n_each)]
+
+
+@pytest.fixture
+def joined_rows(monkeypatch):
+    """The number of rows that each join of candidates makes."""
+    blocked_join, counts = neighbourhoods.blocked_join, []
+
+    def counting(*arguments):
+        joined = blocked_join(*arguments)
+        counts.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(neighbourhoods, "blocked_join", counting)
+    return counts
+
+
+def test_suggestions_never_pair_up_the_members_of_a_hub(spark, joined_rows):
+    """Meeting at one partner would take 38 million rows here."""
+    pairs = edge_table(spark, pages_on_hubs(16_000, 4, 40))
+    neighbourhoods.suggestions(pairs, pairs, min_shared=3, k=5)
+    assert 0 < sum(joined_rows) < 1_500_000
+
+
+def test_similar_sets_never_pair_up_the_users_of_a_template(spark, joined_rows):
+    """Meeting at one element would take 16 million rows here."""
+    neighbourhoods.similar_sets(edge_table(spark, pages_on_hubs(16_000, 8, 200)), 0.7, min_size=5)
+    assert 0 < sum(joined_rows) < 1_000_000
+
+
+@pytest.mark.parametrize(
+    ("pairs", "min_shared", "k"),
+    [(crowd_around_hubs(1), 3, 5), (crowd_around_hubs(2), 1, 2), (pages_on_hubs(700, 4, 24), 3, 5)],
+)
+def test_suggestions_in_a_crowd_around_hubs(spark, as_if_large, pairs, min_shared, k):
     partners = brute_force.partners(pairs)
     # Two pages already link to most of the crowd, so their suggestions lie far down the ids.
     existing = {(page, other) for page in (15, 120) for other in range(10, 110) if other != page}
@@ -66,3 +101,11 @@ def test_similar_sets_are_all_found(spark, as_if_large, threshold, min_size):
     edges = edge_table(spark, [(page, target) for page in sets for target in sets[page]])
     assert any(row[2] == threshold for row in expected)
     assert tuples(neighbourhoods.similar_sets(edges, threshold, min_size)) == expected
+
+
+def test_similar_sets_are_all_found_on_composite_keys(spark):
+    edges = pages_on_hubs(1500, 5, 40)
+    sets = brute_force.successors(edges)
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(1500), 2))
+    expected = [(a, b, n / (10 - n)) for a, b, n in overlaps if n >= 4]
+    assert tuples(neighbourhoods.similar_sets(edge_table(spark, edges), 0.65, 5)) == expected

@@ -9,13 +9,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from linkweave.operators import messaging
+from linkweave.plans import articles, components
 from linkweave.sources import scratch
 from linkweave.sources.folders import Location
 from linkweave.sources.inputs import Dump, MissingColumn, MissingDataset, read_input
 from linkweave.sources.keyed_table import DELETED, KeyedTable
 from linkweave.sources.schemas import PAGELINKS
 from linkweave.sources.workspace import Workspace
-from tests.support import settings, tuples
+from tests.support import edge_table, settings, tuples, vertex_table
 
 ROWS = "key long, value string"
 PATCH = f"{ROWS}, {DELETED} boolean"
@@ -71,6 +73,35 @@ def test_scratch_lives_in_the_shared_folder_and_removes_only_its_own(spark, tmp_
     assert [entry.name for entry in tmp_path.iterdir()] == ["not ours"]
 
 
+def test_a_loop_holds_two_checkpoints_at_most_and_leaves_none(spark, small_wiki, monkeypatch):
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    checkpoint, n_held = scratch.Scratch.checkpoint, []
+
+    def checkpoint_and_count(*arguments, **metrics):
+        saved = checkpoint(*arguments, **metrics)
+        n_held.append(len(list(folder.iterdir())))
+        return saved
+
+    monkeypatch.setattr(scratch.Scratch, "checkpoint", checkpoint_and_count)
+    with scratch.scratch_scope(spark):
+        assert not articles.pagerank(spark, small_wiki).isEmpty()
+    assert len(n_held) > 2 == max(n_held) and not list(folder.iterdir())
+
+
+def test_a_job_changes_no_setting_of_its_session(spark, small_wiki):
+    plain = spark.newSession()
+    before = plain.conf.getAll
+    components.link_graph_job(plain, small_wiki).collect()
+    assert plain.conf.getAll == before
+
+
+def test_tasks_of_a_loop_are_sized_by_message_bytes(spark):
+    edges = edge_table(spark, [(1, 2), (2, 3)])
+    for message_bytes, n_tasks in [(8, 1), (4 * messaging.MAX_MESSAGE_BYTES_PER_TASK, 20)]:
+        with messaging.Network(edges, vertex_table(spark, [1, 2, 3]), message_bytes) as network:
+            assert min(network.vertices.rdd.getNumPartitions(), 20) == n_tasks
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

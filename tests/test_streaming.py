@@ -1,7 +1,9 @@
 """Streaming jobs that crash at the worst moment lose nothing and double nothing."""
 
+import shutil
 from datetime import UTC, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,6 +19,9 @@ from tests.messy_wiki import messy_tables
 from tests.support import assert_matches_sql, job_statements, run_sql, tuples, write_inputs
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
+STREAMED = [
+    f"{name}.parquet" for name in ("dump_lines", "link_changes", "related_pairs", "wiki_pagelinks")
+]
 NOON = datetime(2024, 3, 5, 12, tzinfo=UTC)
 
 
@@ -59,6 +64,25 @@ def test_a_crash_between_output_and_saved_progress(spark, wiki, tmp_path, monkey
         assert_matches_sql(STREAMS[name](spark, wiki, tmp_path), wiki, job_statements()[name])
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_rerun_takes_in_the_files_that_have_landed_since(spark, wiki, tmp_path, name):
+    root = shutil.copytree(wiki, tmp_path / "wiki", ignore=lambda *_: STREAMED)
+    for part, rows in enumerate([slice(0, 40), slice(40, None)]):
+        for dataset in STREAMED:
+            (root / dataset).mkdir(exist_ok=True)
+            landing = pq.read_table(f"{wiki}/{dataset}")[rows]
+            pq.write_table(landing, root / dataset / f"{part}.parquet")
+        result = STREAMS[name](spark, root, tmp_path / "out")
+    assert_matches_sql(result, wiki, job_statements()[name])
+
+
+def test_a_plain_file_may_grow_between_runs(spark, tmp_path):
+    for n_lines in (3, 5):
+        (tmp_path / "pagelinks.jsonl").write_text('{"pl_from": 7}\n' * n_lines)
+        loaded = tuples(STREAMS["stream_json_ingest"](spark, tmp_path, tmp_path / "out"))
+        assert [(row[0] % 2**32, row[1]) for row in loaded] == [(n + 1, 7) for n in range(n_lines)]
+
+
 def test_every_line_is_loaded_quarantined_or_blank(spark, wiki, tmp_path):
     loaded = STREAMS["stream_json_ingest"](spark, wiki, tmp_path)
     quarantined = spark.read.parquet(f"{tmp_path}/json_ingest/quarantine")

@@ -1,5 +1,6 @@
 """Patched tables equal a full recomputation, however often and however far a log is applied."""
 
+from contextlib import contextmanager
 from unittest import mock
 
 import pytest
@@ -7,7 +8,10 @@ from pyspark.sql import functions as F
 
 from linkweave.operators import changes
 from linkweave.plans import updates, updates_sql
-from linkweave.sources.inputs import Dump, read_input
+from linkweave.sources.folders import Location
+from linkweave.sources.inputs import read_input
+from linkweave.sources.keyed_table import KeyedTable
+from linkweave.sources.releases import Releases
 from linkweave.sources.workspace import Workspace
 from tests import brute_force
 from tests.brute_force import path
@@ -28,28 +32,82 @@ def wiki(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("wiki"), **messy_tables(seed=3))
 
 
-def test_a_growing_log_an_interrupted_one_and_a_repeated_one(spark, wiki, tmp_path):
+@contextmanager
+def crashing_at(suffix):
+    """Expect the block to stop at its first write to a folder whose name ends in ``suffix``."""
+    write_parquet = Location.write_parquet
+
+    def crash_or_write(folder, *arguments):
+        if folder.uri.endswith(suffix):
+            raise OSError("a crash made up for the test")
+        write_parquet(folder, *arguments)
+
+    with mock.patch.object(Location, "write_parquet", crash_or_write), pytest.raises(OSError):
+        yield
+
+
+def test_a_longer_log_supersedes_a_shorter_one(spark, wiki, tmp_path):
     differences = {row[:2] for row in tuples(run_sql(wiki, updates_sql.MUTUAL_LINKS_INCREMENTAL))}
     pairs = sorted(differences.symmetric_difference(mutual_pairs_in(wiki)))
-    graph = updates.StoredLinkGraph(Dump.read(spark, wiki), Workspace(spark, tmp_path))
-    graph.store_pairs()
-    graph.store_components()
+    graph = updates.StoredLinkGraph(spark, wiki, Workspace(spark, tmp_path))
     log = read_input(spark, wiki, "link_changes")
-    assert not graph.apply(log.where(F.col("change_id") < 100)).isEmpty()
-    with mock.patch.object(graph.pairs, "patch", side_effect=OSError), pytest.raises(OSError):
-        graph.apply(log)
-    assert not graph.apply(log).isEmpty()
-    assert graph.apply(log).isEmpty()
+    assert not graph.apply(log.where(F.col("change_id") < 100), with_components=False).isEmpty()
+    assert {row[:2] for row in tuples(graph.apply(log))} == differences
     assert tuples(graph.pairs.read()) == pairs
     assert tuples(graph.components.read()) == sorted(brute_force.components(pairs).items())
 
 
-def test_merging_again_in_the_same_workspace_changes_nothing(spark, wiki, tmp_path):
-    for _ in range(2):
-        links = updates.pagelinks_merge(spark, wiki, tmp_path)
-        assert_matches_sql(links, wiki, updates_sql.PAGELINKS_MERGE)
-        pages = updates.page_upsert(spark, wiki, tmp_path)
-        assert_matches_sql(pages, wiki, updates_sql.PAGE_UPSERT)
+@pytest.mark.parametrize(
+    ("name", "folder", "keys"),
+    [
+        ("pagelinks_merge", "pagelinks_table", changes.LINK),
+        ("page_upsert", "page_table", ["page_id"]),
+        ("mutual_links_incremental", "mutual_links_table", ["page_a", "page_b"]),
+        ("components_incremental", "components_table", ["pageid"]),
+        ("component_merges_and_splits", "mutual_links_table", ["page_a", "page_b"]),
+    ],
+)
+def test_a_rerun_neither_rolls_back_nor_stores_the_dump_again(
+    spark, wiki, tmp_path, name, folder, keys
+):
+    job, table = getattr(updates, name), KeyedTable(Location(spark, f"{tmp_path}/{folder}"), keys)
+    job(spark, wiki, tmp_path)
+    merged, dump_files = tuples(table.read()), sorted(tmp_path.glob("*/base-*/part-*"))
+    with crashing_at("patch"):
+        job(spark, wiki, tmp_path)
+    assert tuples(table.read()) == merged
+    assert_matches_sql(job(spark, wiki, tmp_path), wiki, getattr(updates_sql, name.upper()))
+    assert tuples(table.read()) == merged
+    assert dump_files and sorted(tmp_path.glob("*/base-*/part-*")) == dump_files
+
+
+def test_another_dump_shows_only_together_with_its_log(spark, wiki, tmp_path):
+    other = write_inputs(tmp_path / "other", **messy_tables(seed=9))
+    merged = tuples(updates.page_upsert(spark, wiki, tmp_path))
+    with crashing_at("patch"):
+        updates.page_upsert(spark, other, tmp_path)
+    table = KeyedTable(Location(spark, f"{tmp_path}/page_table"), ["page_id"])
+    assert tuples(table.read()) == merged
+    assert_matches_sql(updates.page_upsert(spark, other, tmp_path), other, updates_sql.PAGE_UPSERT)
+
+
+def test_refreshed_pairs_and_components_are_published_together(spark, wiki, tmp_path):
+    pairs = [row[:2] for row in tuples(updates.link_graph_refresh_job(spark, wiki, tmp_path))]
+    releases = Releases(Location(spark, f"{tmp_path}/link_graph"))
+    with crashing_at("components"):
+        releases.publish(mutual_links=spark.range(1), components=spark.range(1))
+    assert tuples(releases.read("mutual_links")) == pairs
+    assert tuples(releases.read("components")) == sorted(brute_force.components(pairs).items())
+
+
+def test_the_timeline_replaces_its_days_and_ends_at_the_current_components(spark, wiki, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/daily_components/day=1999-12-31")
+    days = [row[0] for row in tuples(updates.component_timeline(spark, wiki, tmp_path))]
+    stored = spark.read.parquet(f"{tmp_path}/daily_components")
+    assert tuples(stored.select("day").distinct()) == list(zip(days))
+    moves = tuples(run_sql(wiki, updates_sql.COMPONENTS_INCREMENTAL))
+    current = [(page, new) for page, _, new in moves if new is not None]
+    assert tuples(stored.where(F.col("day") == days[-1]).drop("day")) == current
 
 
 def test_a_component_patch_holds_only_what_changes(spark):
