@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from linkweave.cli import all_jobs
+from linkweave.session import side_by_side
 from linkweave.sources.folders import Location
 from linkweave.sources.keyed_table import KeyedTable
 from linkweave.sources.schemas import LINK_CHANGES, PAIRS
@@ -64,16 +65,16 @@ def test_a_crash_between_output_and_saved_progress(spark, wiki, tmp_path, monkey
         assert_matches_sql(STREAMS[name](spark, wiki, tmp_path), wiki, job_statements()[name])
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_a_rerun_takes_in_the_files_that_have_landed_since(spark, wiki, tmp_path, name):
+def test_a_rerun_takes_in_the_files_that_have_landed_since(spark, wiki, tmp_path):
     root = shutil.copytree(wiki, tmp_path / "wiki", ignore=lambda *_: STREAMED)
     for part, rows in enumerate([slice(0, 40), slice(40, None)]):
         for dataset in STREAMED:
             (root / dataset).mkdir(exist_ok=True)
             landing = pq.read_table(f"{wiki}/{dataset}")[rows]
             pq.write_table(landing, root / dataset / f"{part}.parquet")
-        result = STREAMS[name](spark, root, tmp_path / "out")
-    assert_matches_sql(result, wiki, job_statements()[name])
+        results = side_by_side(spark, lambda job: job(spark, root, tmp_path), STREAMS.values())
+    for name, result in zip(STREAMS, results):
+        assert_matches_sql(result, wiki, job_statements()[name])
 
 
 def test_a_plain_file_may_grow_between_runs(spark, tmp_path):
