@@ -50,7 +50,7 @@ BACKLINK_INDEX = statement(
         SELECT dst, src, NULL::BIGINT FROM links WHERE src IS NOT NULL AND dst IS NOT NULL
         UNION
         SELECT rd_target, src, dst FROM links JOIN hops ON dst = rd_source
-        WHERE src IS NOT NULL AND rd_target != dst),
+        WHERE src IS NOT NULL AND rd_target != rd_source),
     sources AS (
         SELECT page_id AS source_id, min(page_title) AS source_title FROM wiki_page GROUP BY ALL)
     """,
