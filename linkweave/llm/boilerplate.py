@@ -62,17 +62,18 @@ def extract_main_text(
     n_shards = F.floor(F.least(n_bytes / SHARD_BYTES, F.count("*") / MIN_PAGES_PER_SHARD))
     sizes = pages.groupBy("host").agg(n_shards.alias("n_shards"))
     large_hosts = materialize(sizes.where(F.col("n_shards") > 1))
-    shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_shards", F.lit(1)))
+    salt = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_shards", F.lit(1)))
 
     def extract(rows: pa.Table) -> pa.Table:
         parsed = list(map(parse_page, rows["html"].to_pylist()))
         texts = _main_texts(parsed if trust_markup else list(map(_unmarked, parsed)), template)
         return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
+    # As a key of its own, the host would keep all its shards in the task where the join left them.
     return (
         salted_join(pages, Lookup(large_hosts, ["host"], "left"))
-        .withColumn("shard", shard)
-        .groupBy("host", "shard")
+        .select("page_id", "url", "html", F.xxhash64("host", salt).alias("shard"))
+        .groupBy("shard")
         .applyInArrow(extract, pages.schema[:2].toNullable().add("text", "string"))
     )
 

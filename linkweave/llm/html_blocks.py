@@ -77,7 +77,7 @@ class _BlockParser(HTMLParser):
         self.blocks: list[Block] = []
         self._stack, self._n_open = [_Element()], Counter()
         self._pieces: list[str] = []
-        self._n_tokens, self._has_plain_words = 0, False
+        self._n_tokens, self._has_plain_words, self._has_title = 0, False, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -88,6 +88,8 @@ class _BlockParser(HTMLParser):
             if enclosing == "p" or (enclosing == tag and tag in _ENDED_BY_SIBLING):
                 self.handle_endtag(enclosing)
             self._end_block(f"<{tag}>")
+        if tag == "h1":
+            self._unwrap()
         if tag not in _VOID:
             self._stack.append(self._opened(tag, is_block, {k: v or "" for k, v in attrs}))
             self._n_open[tag] += 1
@@ -112,13 +114,24 @@ class _BlockParser(HTMLParser):
         super().close()
         self._end_block("</>")
 
+    def _unwrap(self) -> None:
+        """What encloses the first article title, or is a form with a title, is a mere wrapper."""
+        if self._has_title:
+            return
+        self._has_title = self._stack[-1].in_article
+        wrapped = (each.tag == "article" and each.furniture for each in self._stack)
+        if (self._has_title and any(wrapped)) or self._stack[-1].furniture == "form":
+            self._stack = [each._replace(furniture="") for each in self._stack]
+
     def _opened(self, tag: str, is_block: bool, attributes: dict[str, str]) -> _Element:
         parent, role = self._stack[-1], attributes.get("role")
         is_main, is_article = "main" in (tag, role), "article" in (tag, role)
+        # Classes on the page as a whole, or in highlighted code, don't name parts of a layout.
+        is_layout = not (tag in ("html", "body") or self._n_open["pre"] or self._n_open["code"])
         is_furniture = (
             tag in _FURNITURE
             or (tag == "header" and not parent.in_article)
-            or (tag not in ("html", "body") and _names_furniture(attributes, parent.in_article))
+            or (is_layout and _names_furniture(attributes, parent.in_article))
         )
         furniture = tag if is_furniture and parent.furniture in ("", "form") else parent.furniture
         # Some frameworks wrap the whole page in a form.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkweave.llm import boilerplate, jobs
 from linkweave.llm.html_blocks import parse_page
 from tests.llm.support import prose
-from tests.support import tuples
+from tests.support import AS_IF_LARGE, settings, tuples
 
 # Nothing in this markup tells the template from the story.
 PLAIN_SITE = """<body><div>Home News Sport Weather and all the rest</div>
@@ -54,6 +54,23 @@ def test_markup_helps_where_a_host_has_one_page(spark):
     assert extracted(spark, [(1, "http://one.example", MARKED_UP)]) == [expected]
 
 
+def test_wrappers_and_highlighted_code_are_no_furniture():
+    page = parse_page(
+        """<div class="content-sidebar-wrap"><article><h1>Title</h1>
+        <pre>x = 1 <span class="comment"># one</span></pre></article>
+        <aside><article><h1>Teaser</h1></article></aside></div>"""
+    )
+    assert [each.text for each in page.blocks if not each.is_furniture] == ["Title", "x = 1 # one"]
+
+
+def test_a_hot_host_is_spread_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(boilerplate, "SHARD_BYTES", 1000)
+    pages = spark.range(2000).selectExpr("id AS page_id", "'//hot.example' AS url", "'' AS html")
+    with settings(spark, AS_IF_LARGE):
+        tasks = boilerplate.extract_main_text(pages).groupBy(F.spark_partition_id()).count()
+        assert max(n_pages for _, n_pages in tuples(tasks)) < 700
+
+
 def test_inside_articles_only_the_template_goes(spark):
     quote, plea = " ".join(prose(1, 20)), "Please tell all your friends about this story"
     stories = [[" ".join(prose(n + 2, 9)), *[quote] * (n < 4)] for n in range(8)]
