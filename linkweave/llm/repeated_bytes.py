@@ -9,7 +9,7 @@ the common prefixes of the suffixes by increasing length, and stops at the minim
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,9 @@ MAX_VARIANTS_PER_ANCHOR = 1000
 
 _MAX_STRINGS_PER_SEGMENT = 1024
 _SCAN_BYTES = 256 << 10
-_SEGMENT = "doc_id long, start long, length long, anchor long, n_anchors long, digest long"
+_SEGMENT = (
+    "id long, n_copies long, start long, length long, anchor long, n_anchors long, digest long"
+)
 _VARIANT = ["digest", "anchor"]
 
 
@@ -48,50 +50,72 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     """
     if min_length < 1:
         raise ValueError(f"a repeat needs at least one byte, not {min_length}")
-    texts = texts_by_id(docs).withColumn("text", F.col("text").cast("binary"))
+    texts = texts_by_id(docs).selectExpr("doc_id AS id", "1L AS n_copies", "binary(text) AS text")
+    anchor_lengths = sorted({min_length // 6, min_length * 7 // 8, min_length} - {0})
     with working_tables(docs.sparkSession) as scratch:
-        segments = _shared_segments(texts, min_length, scratch)
-        found = scratch.save(_search_variants(texts, segments, min_length, scratch))
-        intervals = salted_join(segments, Lookup(found, _VARIANT)).select(
-            "doc_id",
-            (F.col("start") + F.col("first")).alias("start"),
-            (F.col("start") + F.col("last") + min_length).alias("end"),
-        )
-        spans = materialize(maximal_spans(intervals))
+        starts = _repeated_starts(texts, anchor_lengths, scratch)
+        intervals = starts.select("id", "first", F.col("last") + min_length)
+        spans = materialize(maximal_spans(intervals.toDF("doc_id", "start", "end")))
     schema = "text string, kept_bytes binary, n_removed long"
     return annotate(with_spans(docs, spans), lambda: _cut_bytes, [], schema, "spans")
 
 
-def _shared_segments(texts: DataFrame, min_length: int, scratch: Scratch) -> DataFrame:
-    """The segments whose anchor occurs more than once, stored.
+def _repeated_starts(texts: DataFrame, anchor_lengths: list[int], scratch: Scratch) -> DataFrame:
+    """``(id, first, last)``: the runs of offsets in ``(id, n_copies, text)`` that start a repeat.
 
     An anchor that many different segments share, such as a stock phrase, would overload its shard.
-    Those segments are cut anew by longer anchors, at last by the whole string, which leaves only
-    equal strings together.
+    Those segments are searched as texts of their own, with the next longer anchor. The last is as
+    long as the strings themselves, which leaves only equal strings together.
     """
-    regions, shared = texts.withColumn("start", F.lit(0).cast("long")), []
-    for anchor_length in sorted({min_length // 6, min_length * 7 // 8, min_length} - {0}):
-        cutting = partial(_cut_segments, min_length=min_length, anchor_length=anchor_length)
-        segments = scratch.save(regions.mapInArrow(cutting, _SEGMENT))
-        crowded = F.approx_count_distinct("digest", 0.25) > MAX_VARIANTS_PER_ANCHOR
-        anchors = segments.groupBy("anchor").agg(
-            F.sum("n_anchors").alias("n"), (crowded & (anchor_length < min_length)).alias("crowded")
-        )
-        anchors = scratch.save(anchors.where(F.col("n") > 1).drop("n"))
-        segments, measured = scratch.save_measured(
-            salted_join(segments, Lookup(anchors, ["anchor"])), n_crowded=F.count_if("crowded")
-        )
-        shared.append(segments.where(~F.col("crowded")))
-        if not measured["n_crowded"]:
-            break
-        regions = _excerpts(texts, segments.where("crowded").select("doc_id", "start", "length"))
-    return reduce(DataFrame.unionByName, shared)
+    segments = scratch.save(_shared_segments(texts, anchor_lengths, scratch))
+    variants = segments.groupBy(*_VARIANT, "crowded").agg(
+        F.sum("n_copies").alias("n_copies"),
+        F.min("id").alias("id"),
+        F.min_by("start", "id").alias("start"),
+        F.min("length").alias("length"),
+    )
+    variants, measured = scratch.save_measured(
+        _excerpts(texts, variants).withColumn("id", F.monotonically_increasing_id()),
+        n_bytes=F.sum("length"),
+        n_crowded=F.count_if("crowded"),
+    )
+    n_shards = group_count(texts.sparkSession, measured["n_bytes"], SHARD_BYTES)
+
+    def search(shard: pa.Table) -> pa.Table:
+        return _search_shard(shard, min_length=anchor_lengths[-1])
+
+    found = (
+        variants.where(~F.col("crowded"))
+        .select(*_VARIANT, "n_copies", "text", F.pmod("anchor", n_shards).alias("shard"))
+        .groupBy("shard")
+        .applyInArrow(search, "digest long, anchor long, first long, last long")
+    )
+    if measured["n_crowded"]:
+        crowded = variants.where("crowded")
+        inner = _repeated_starts(crowded.select(*texts.columns), anchor_lengths[1:], scratch)
+        found = found.unionByName(inner.join(crowded, "id").select(*found.columns))
+    return salted_join(segments, Lookup(scratch.save(found), _VARIANT)).select(
+        "id", *((F.col("start") + F.col(name)).alias(name) for name in ("first", "last"))
+    )
+
+
+def _shared_segments(texts: DataFrame, anchor_lengths: list[int], scratch: Scratch) -> DataFrame:
+    """The segments whose anchor occurs more than once, and whether that anchor is ``crowded``."""
+    cutting = partial(_cut_segments, min_length=anchor_lengths[-1], anchor_length=anchor_lengths[0])
+    segments = scratch.save(texts.mapInArrow(cutting, _SEGMENT))
+    crowded = F.approx_count_distinct("digest", 0.25) > MAX_VARIANTS_PER_ANCHOR
+    anchors = segments.groupBy("anchor").agg(
+        F.sum(F.col("n_anchors") * F.col("n_copies")).alias("n"),
+        (crowded & (len(anchor_lengths) > 1)).alias("crowded"),
+    )
+    shared = scratch.save(anchors.where(F.col("n") > 1).drop("n"))
+    return salted_join(segments, Lookup(shared, ["anchor"])).drop("n_anchors")
 
 
 def _cut_segments(
     batches: Iterator[pa.RecordBatch], min_length: int, anchor_length: int
 ) -> Iterator[pa.RecordBatch]:
-    """Cut regions, ``(doc_id, start, text)``, wherever the anchor of their strings changes."""
+    """Cut texts wherever the anchor of their strings changes; ``n_anchors`` counts it in there."""
     n_choices = min_length - anchor_length + 1
     for slab in slabs(batches):
         data, offsets = flat_bytes(slab["text"])
@@ -99,19 +123,20 @@ def _cut_segments(
             part = data[base : base + _SCAN_BYTES + min_length - 1]
             bounds = (offsets - base).clip(0, len(part))
             n_strings = np.maximum(np.diff(bounds) - min_length + 1, 0)
-            region, place = owners_of(n_strings), ranges(bounds[:-1], n_strings)
+            row, place = owners_of(n_strings), ranges(bounds[:-1], n_strings)
             hashes = mix(rolling_hashes(part, anchor_length)).view(np.int64)
             anchor = _sliding_minimum(hashes, n_choices)[place]
 
-            lap = ranges(0, runs(region, anchor)[1]) // _MAX_STRINGS_PER_SEGMENT
-            firsts, n_strings = runs(region, anchor, lap)
-            region, place, anchor = region[firsts], place[firsts], anchor[firsts]
+            lap = ranges(0, runs(row, anchor)[1]) // _MAX_STRINGS_PER_SEGMENT
+            firsts, n_strings = runs(row, anchor, lap)
+            row, place, anchor = row[firsts], place[firsts], anchor[firsts]
             length, n_hashes = n_strings + min_length - 1, n_strings + n_choices - 1
             is_anchor = hashes[ranges(place, n_hashes)] == np.repeat(anchor, n_hashes)
             digests = [xxhash.xxh3_64_intdigest(part[a:b]) for a, b in zip(place, place + length)]
             columns = {
-                "doc_id": slab["doc_id"].take(region),
-                "start": slab["start"].to_numpy()[region] + base + place - offsets[region],
+                "id": slab["id"].take(row),
+                "n_copies": slab["n_copies"].take(row),
+                "start": base + place - offsets[row],
                 "length": length,
                 "anchor": anchor,
                 "n_anchors": np.add.reduceat(is_anchor, offsets_of(n_hashes)[:-1], dtype=np.int64),
@@ -129,7 +154,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _excerpts(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """Add the ``text`` at each place, ``(doc_id, start, length)``; each document travels once."""
+    """Add the ``text`` at each place, ``(id, start, length)``; each whole text travels once."""
 
     def excerpted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches):
@@ -140,33 +165,9 @@ def _excerpts(texts: DataFrame, places: DataFrame) -> DataFrame:
             excerpts = [text[start : start + length] for text, start, length in bounds]
             yield rows.append_column("text", pa.array(excerpts, pa.binary()))
 
-    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct(*places.columns)).alias("places"))
+    wanted = places.groupBy("id").agg(F.collect_list(F.struct(*places.columns)).alias("places"))
     schema = places.schema.toNullable().add("text", "binary")
-    return texts.join(wanted, "doc_id").mapInArrow(excerpted, schema)
-
-
-def _search_variants(
-    texts: DataFrame, segments: DataFrame, min_length: int, scratch: Scratch
-) -> DataFrame:
-    """For each distinct segment, the runs of offsets, ``first`` to ``last``, that start a repeat."""
-    variants = segments.groupBy(*_VARIANT).agg(
-        F.count("*").alias("n_copies"),
-        F.min("doc_id").alias("doc_id"),
-        F.min_by("start", "doc_id").alias("start"),
-        F.min("length").alias("length"),
-    )
-    variants, measured = scratch.save_measured(variants, n_bytes=F.sum("length"))
-    n_shards = group_count(texts.sparkSession, measured["n_bytes"], SHARD_BYTES)
-
-    def search(shard: pa.Table) -> pa.Table:
-        return _search_shard(shard, min_length)
-
-    return (
-        _excerpts(texts, variants)
-        .select(*_VARIANT, "n_copies", "text", F.pmod("anchor", n_shards).alias("shard"))
-        .groupBy("shard")
-        .applyInArrow(search, "digest long, anchor long, first long, last long")
-    )
+    return texts.select("id", "text").join(wanted, "id").mapInArrow(excerpted, schema)
 
 
 def _search_shard(shard: pa.Table, min_length: int) -> pa.Table:

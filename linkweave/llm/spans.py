@@ -9,7 +9,7 @@ from linkweave.llm.arrays import covered
 
 
 def maximal_spans(intervals: DataFrame) -> DataFrame:
-    """``(doc_id, spans)``: each document's intervals in order, merged where they overlap or touch."""
+    """``(doc_id, spans)``: each document's intervals in order, merged wherever they touch."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.coalesce(F.col("start") > reach, F.lit(True)), F.col("start"))
@@ -25,8 +25,11 @@ def maximal_spans(intervals: DataFrame) -> DataFrame:
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add the ``spans`` of each document, an empty list where it has none."""
-    joined = docs.drop("spans").join(spans, "doc_id", "left")
+    """Add the ``spans`` of each document, an empty list where it has none.
+
+    The spans grow with the corpus, so they are joined by sorting at every size, never broadcast.
+    """
+    joined = docs.drop("spans").join(spans.hint("merge"), "doc_id", "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 
