@@ -16,6 +16,7 @@ class Form(NamedTuple):
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
+_COUNTRY_CODE = r"\+(?:[17]|\d{3}(?=[ -])|\d\d)[ .-]?"
 _CREDENTIAL = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
 
 # Where several forms fit, the first counts.
@@ -35,7 +36,7 @@ FORMS = [
     Form("ipv4", "", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     Form("ipv6", "", rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}"),
     Form("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
-    Form("phone", r"\+(?:[17]|\d{3}(?=[ -])|\d\d)[ .-]?", r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}"),
+    Form("phone", _COUNTRY_CODE, r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}"),
 ]
 
 # Common given names by script and gender. Names that are also everyday words are left out.
@@ -69,11 +70,15 @@ _PERSON = (
 
 _BEFORE, _AFTER = r"(?<![\pL\pN])(?:", r")(?![\pL\pN])"
 _ANY_FORM = "|".join(f"(?:{form.label})(?:{form.value})" for form in FORMS)
+# These two tests of a single character turn most texts and places away at a fraction of the cost.
+_SIGN_OF_FORM = r"[\d@:A](?<!A(?![KS]IA))"
+_ANY_PERSON = rf"(?=[A-Z\u0370-\u04FF]){_BEFORE}{_PERSON}{_AFTER}"
 
 
 def has_mention(text: Column) -> Column:
     """Whether a text mentions any entity; false for null."""
-    return F.coalesce(text.rlike(f"{_BEFORE}{_ANY_FORM}|{_PERSON}{_AFTER}"), F.lit(False))
+    has_form = text.rlike(_SIGN_OF_FORM) & text.rlike(f"{_BEFORE}{_ANY_FORM}{_AFTER}")
+    return F.coalesce(has_form | text.rlike(_ANY_PERSON), F.lit(False))
 
 
 def mention_pattern(text: Column) -> Column:
@@ -82,7 +87,7 @@ def mention_pattern(text: Column) -> Column:
     A person is introduced by a title or a known given name. Each word of that name is then a
     mention wherever it stands in the text, so that a later bare surname is found too.
     """
-    people = F.regexp_extract_all(text, F.lit(f"{_BEFORE}{_PERSON}{_AFTER}"), 0)
+    people = F.regexp_extract_all(text, F.lit(_ANY_PERSON), 0)
     untitled = F.regexp_replace(F.array_join(people, " "), rf"(?<!\pL){_TITLE}", "")
     names = F.array_distinct(F.regexp_extract_all(untitled, F.lit(_NAME), 0))
     return F.concat(F.lit(_BEFORE), F.concat_ws("|", F.lit(_ANY_FORM), names), F.lit(_AFTER))
