@@ -1,12 +1,13 @@
 """Rankings and reachability against exact solutions."""
 
 from collections import Counter
-from unittest.mock import Mock
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from linkweave.operators import ranking, reachability
+from linkweave.operators.messaging import Network
 from linkweave.plans import articles
 from tests import brute_force
 from tests.brute_force import path, ring
@@ -38,11 +39,11 @@ def test_strong_components_and_bow_tie(spark, shape):
     assert tuples(reachability.bow_tie(*graph)) == sorted(regions.items())
 
 
-def test_a_long_ring_takes_far_fewer_steps_than_it_has_edges(spark, monkeypatch):
-    jobs = Mock(wraps=reachability.advance)
-    monkeypatch.setattr(reachability, "advance", jobs)
+def test_a_long_ring_takes_far_fewer_steps_than_it_has_edges(spark):
     graph = edge_table(spark, ring(range(2000))), vertex_table(spark, range(2000))
-    assert tuples(reachability.strong_components(*graph)) == [(vertex, 0) for vertex in range(2000)]
+    with mock.patch.object(Network, "advance", autospec=True, side_effect=Network.advance) as jobs:
+        labels = reachability.strong_components(*graph)
+    assert tuples(labels) == [(vertex, 0) for vertex in range(2000)]
     assert jobs.call_count < 25
 
 
