@@ -10,7 +10,7 @@ file declares, since results must agree with their Unicode tables.
 import heapq
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, pairwise
 
 import numpy as np
@@ -33,6 +33,9 @@ from linkweave.llm.vocabulary import (
 SHORT_WORD_BYTES = 96
 MAX_CACHED_WORDS = 500_000
 
+# Words are encoded one by one, so a tokenizer must split these as it splits their concatenation.
+_PROBE_WORDS = "One.", "\ntwo,", " three ", " 4\n", "\nfive", "\t'six", " seven"
+
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``token_ids``: the whole ``text`` in the tokens of a byte-level BPE tokenizer file.
@@ -82,9 +85,22 @@ def _supported(path: str) -> Vocabulary:
         raise UnsupportedTokenizer(f"{path} doesn't spell words as their plain bytes")
     if vocabulary.decoder and vocabulary.decoder["type"] != "ByteLevel":
         raise UnsupportedTokenizer(f"{path} has a decoder other than the byte-level one")
+    split = _splitter(vocabulary)
+    if split("".join(_PROBE_WORDS)) != list(chain.from_iterable(map(split, _PROBE_WORDS))):
+        raise UnsupportedTokenizer(f"{path} doesn't split at the white space before a word")
     return vocabulary
 
 
+def _splitter(vocabulary: Vocabulary) -> Callable[[str], list[str]]:
+    """The function that normalises a text and cuts it into the pieces that merges apply to."""
+    steps = {"normalizer": vocabulary.normalizer, "pre_tokenizer": vocabulary.pre_tokenizer}
+    no_model = {"type": "BPE", "vocab": {}, "merges": []}
+    tokenizer = Tokenizer.from_str(json.dumps({**steps, "model": no_model}))
+    normalize = tokenizer.normalizer.normalize_str if vocabulary.normalizer else str
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    return lambda text: [piece for piece, _ in split(normalize(text))]
+
+
 class _Merger:
     """Applies the merges to words that are given as the ids of their bytes."""
 
@@ -167,11 +183,7 @@ class _Encoder:
     """Encodes slabs of texts, and remembers the ids of the words that it has seen."""
 
     def __init__(self, vocabulary: Vocabulary):
-        steps = {"normalizer": vocabulary.normalizer, "pre_tokenizer": vocabulary.pre_tokenizer}
-        no_model = {"type": "BPE", "vocab": {}, "merges": []}
-        splitter = Tokenizer.from_str(json.dumps({**steps, "model": no_model}))
-        self._normalize = splitter.normalizer.normalize_str if vocabulary.normalizer else str
-        self._split = splitter.pre_tokenizer.pre_tokenize_str
+        self._split = _splitter(vocabulary)
         self._merge = _Merger(vocabulary)
         self._cache: dict[bytes, bytes] = {}
 
@@ -226,7 +238,7 @@ class _Encoder:
             if part in self._letters:
                 pieces.append(self._letters[part])
             else:
-                pieces += [piece for piece, _ in self._split(self._normalize(part))]
+                pieces += self._split(part)
         return pieces
 
 

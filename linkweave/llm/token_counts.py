@@ -32,6 +32,8 @@ MAX_STATES = 300_000
 
 _LOOK_BACK = 16
 _CACHE_BITS = 22
+_LAST_STATE = (1 << 21) - 1
+_MAX_TOKEN_BYTES = 250
 
 # An input symbol is a byte and one of these roles, which fold in the pattern's look-ahead.
 _LETTER, _NUMBER, _SIGN, _BLANK, _LAST_BLANK, _LAST_SPACE = range(6)
@@ -59,6 +61,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     if vocabulary.normalizer or not plain.items() <= (vocabulary.pre_tokenizer or {}).items():
         raise UnsupportedTokenizer(f"{tokenizer_path} doesn't split by the byte-level pattern")
+    merged = {left + right for left, right in vocabulary.merges}
+    if len(merged) < len(vocabulary.merges) or max(map(len, merged), default=0) > _MAX_TOKEN_BYTES:
+        raise UnsupportedTokenizer(f"{tokenizer_path} has a token that is overlong or made twice")
     return annotate(docs, lambda *parts: _Counter(Vocabulary(*parts)), vocabulary, "n_tokens long")
 
 
@@ -86,6 +91,8 @@ class _Transducer:
 
     def number(self, state: State) -> int:
         number = self._numbers.setdefault(state, len(self.states))
+        if number > _LAST_STATE:
+            raise OverflowError("one scan needs too many states; lower CHUNKS_PER_SCAN")
         if number == len(self.states):
             self.states.append(state)
         return number
@@ -93,7 +100,7 @@ class _Transducer:
     def run(self, chunks: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Advance all chunks in step from their entry states; return exit states and counts.
 
-        A transition is one number: 20 bits of source state, 12 of symbol, 20 of target state and 8
+        A transition is one number: 21 bits of source state, 12 of symbol, 21 of target state and 8
         of emitted tokens. A direct-mapped cache serves most of them without leaving numpy.
         """
         counts = np.zeros(len(states), np.int64)
@@ -101,12 +108,12 @@ class _Transducer:
             keys = states << 12 | symbols
             slots = (keys * 0x1E3779B97F4A7C15) >> (64 - _CACHE_BITS)
             taken = self._cache[slots]
-            missed = np.flatnonzero(taken >> 28 != keys)
+            missed = np.flatnonzero(taken >> 29 != keys)
             if len(missed):
                 known, compile_new = self._transitions.get, self._compile
                 taken[missed] = [known(key) or compile_new(key) for key in keys[missed].tolist()]
                 self._cache[slots[missed]] = taken[missed]
-            states = taken >> 8 & 0xFFFFF
+            states = taken >> 8 & _LAST_STATE
             counts += taken & 0xFF
         return states, counts
 
@@ -118,7 +125,7 @@ class _Transducer:
         if role not in (_SPECIAL, _END):
             state, settled = self._follow_merges(state, mode, self._alphabet[key & 0xFF])
             emitted += settled
-        transition = self._transitions[key] = key << 28 | self.number(state) << 8 | emitted
+        transition = self._transitions[key] = key << 29 | self.number(state) << 8 | emitted
         return transition
 
     def _follow_merges(self, state: State, mode: int, letter: str) -> tuple[State, int]:

@@ -1,6 +1,8 @@
 """Token counts, ids and decoded texts equal those of the tokenizers library."""
 
+import json
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
@@ -45,6 +47,14 @@ def test_ids_and_decoded_forms_of_awkward_texts(spark, name):
     assert (found["token_ids"].to_pylist(), found["decoded"].to_pylist()) == by_library(name, texts)
 
 
+def test_encoding_refuses_a_tokenizer_whose_tokens_may_span_words(spark, tmp_path):
+    spec = json.loads(Path(jobs.tokenizer_file(BYTE_LEVEL)).read_text())
+    spec["pre_tokenizer"]["use_regex"] = False
+    (tmp_path / "unsplit.json").write_text(json.dumps(spec))
+    with pytest.raises(UnsupportedTokenizer, match="white space"):
+        bpe.encode(documents(spark, []), tmp_path / "unsplit.json")
+
+
 def test_byte_level_tokens_decode_to_the_very_text(spark):
     texts, path = awkward_texts()[:200], jobs.tokenizer_file(BYTE_LEVEL)
     decoded = bpe.decode(bpe.encode(documents(spark, texts), path), path)
