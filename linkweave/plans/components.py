@@ -166,7 +166,7 @@ def link_graph_recovery_job(
 
         return propagation.propagate_until_stable(pairs, snapshots, report=report, **options)
 
-    if resume and (outputs.root / "progress").exists():
+    if resume and (outputs.root / "progress").is_complete():
         finished = run(outputs.read("progress").agg(F.max("run_no")).first()[0] + 1, resume=True)
     else:
         try:

@@ -24,6 +24,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._file_system.getFileStatus(self._path).isDirectory()
+
     def names(self) -> list[str]:
         """The entries of this folder in order; none if it doesn't exist."""
         if not self.exists():

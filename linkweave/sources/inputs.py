@@ -47,8 +47,11 @@ def read_input(
     The dataset may be a file or a folder, with or without the ``.parquet`` suffix, and dump
     tables may go without their ``wiki_`` prefix.
     """
-    uri = _locate_input(spark, input_root, name).uri
-    rows = spark.read.option("basePath", uri).parquet(*files) if files else spark.read.parquet(uri)
+    dataset = _locate_input(spark, input_root, name)
+    if files and dataset.is_folder():
+        rows = spark.read.option("basePath", dataset.uri).parquet(*files)
+    else:
+        rows = spark.read.parquet(dataset.uri)
     missing = [column for column in INPUTS[name].names if column not in rows.columns]
     if missing:
         raise MissingColumn(f"dataset {name} lacks {', '.join(missing)}")

@@ -88,12 +88,12 @@ class Replay:
 
     def _rows_since(self, known: dict[str, str]) -> DataFrame:
         """Only new files are read, unless a known one was rewritten and rows must be compared."""
-        if not known:
-            return self._table
-        if known.items() <= self._source.versions.items():
-            return self._source.read(sorted(self._source.versions.keys() - known.keys()))
+        listed = self._source.versions
+        if known.items() <= listed.items():
+            return self._source.read(sorted(listed.keys() - known.keys()))
         reader = self._landed.spark.read.schema(self._table.schema)
-        return self._table.exceptAll(reader.parquet(self._landed.uri, recursiveFileLookup=True))
+        landed = reader.parquet(self._landed.uri, recursiveFileLookup=True)
+        return self._source.read(sorted(listed)).exceptAll(landed)
 
     def _land(self, lot: str) -> Iterator[str]:
         for name in (self._waiting / lot).names():
