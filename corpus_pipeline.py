@@ -12,7 +12,7 @@ from linkweave.llm.jobs import read_table, surrogate_secret, tokenizer_file
 from linkweave.llm.texts import unused_name
 from linkweave.sources.scratch import Scratch, materialize
 
-_ROW = unused_name()
+_ROW, _COPY = unused_name(), unused_name()
 
 
 def _enclosed(docs: DataFrame) -> DataFrame:
@@ -28,8 +28,11 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of exact and near copies, the one with the smallest id."""
-    grouped = near_duplicates.group_near_duplicates(_enclosed(docs))
-    return near_duplicates.one_row_per_id(grouped.where("kept").select(f"{_ROW}.*"))
+    grouped = near_duplicates.group_near_duplicates(docs.select("doc_id", "text"))
+    copies = grouped.where(~F.col("kept")).select(F.col("doc_id").alias(_COPY))
+    # The join and the search for repeated rows both go by id, so they share one shuffle.
+    originals = docs.join(copies, F.col("doc_id") == F.col(_COPY), "left_anti")
+    return near_duplicates.one_row_per_id(originals)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
