@@ -62,8 +62,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         originals = signed.join(copies.select(F.col("src").alias("doc_id")), "doc_id", "left_anti")
         members = scratch.save(_shared_buckets(originals, scratch))
 
-        followers = scratch.save(_leaders(members).join(texts, "doc_id"))
-        to_leaders = scratch.save(_verify(_leader_tiles(followers), similarity))
+        followers = scratch.save(_leaders(members).join(texts, "doc_id").distinct())
+        to_leaders = scratch.save(_verify(_leader_tiles(followers, scratch), similarity))
         tiles = _remaining_tiles(members, followers, to_leaders, scratch)
         others = scratch.save(_verify(tiles, similarity))
         classes = connected_components(copies.union(to_leaders).union(others))
@@ -125,18 +125,18 @@ def _leaders(members: DataFrame) -> DataFrame:
     )
 
 
-def _in_blocks(docs: DataFrame, *group: str) -> DataFrame:
+def _in_blocks(docs: DataFrame, group: list[str], scratch: Scratch) -> DataFrame:
     """Add ``block``, which deals each ``group`` of documents out in bounded portions."""
     load = F.greatest(F.col("size") / SHINGLES_PER_BLOCK, F.lit(1 / DOCUMENTS_PER_BLOCK))
     large = docs.groupBy(*group).agg(F.ceil(F.sum(load)).alias("n_blocks")).where("n_blocks > 1")
     salt = F.pmod(F.xxhash64("doc_id"), F.coalesce("n_blocks", F.lit(1)))
-    blocked = salted_join(docs, Lookup(large, list(group), "left"))
+    blocked = salted_join(docs, Lookup(scratch.save(large), group, "left"))
     return blocked.withColumn("block", F.xxhash64(*group, salt)).drop("n_blocks")
 
 
-def _leader_tiles(followers: DataFrame) -> DataFrame:
+def _leader_tiles(followers: DataFrame, scratch: Scratch) -> DataFrame:
     """Tiles with a leader on the left and a block of its followers on the right."""
-    blocked = _in_blocks(followers.where(F.col("doc_id") != F.col("leader")), "leader")
+    blocked = _in_blocks(followers.where(F.col("doc_id") != F.col("leader")), ["leader"], scratch)
     heads = blocked.select("leader", "block", F.col("leader").alias("doc_id")).distinct()
     heads = heads.join(followers.select("doc_id", "text"), "doc_id")
     columns = F.struct("leader", "block").alias("tile"), "doc_id", "text"
@@ -155,7 +155,7 @@ def _remaining_tiles(
     parties = followers.drop("text").join(to_leaders.toDF("doc_id", "party"), "doc_id", "left")
     parties = parties.withColumn("party", F.coalesce("party", "doc_id"))
     parties = scratch.save(parties.withColumn("is_stray", F.col("party") != F.col("leader")))
-    blocks = _in_blocks(parties, "leader", "is_stray").select("doc_id", "party", "block")
+    blocks = _in_blocks(parties, ["leader", "is_stray"], scratch).select("doc_id", "party", "block")
     placed = scratch.save(members.select("doc_id", "bucket").join(blocks, "doc_id"))
 
     one_party = F.when(F.min("party") == F.max("party"), F.min("party"))
