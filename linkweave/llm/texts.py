@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from linkweave.llm.arrays import offsets_of, runs
 
 SLAB_BYTES = 4 << 20
+# Annotators keep models and caches beside their work arrays, which leaves less room for those.
+ANNOTATION_SLAB_BYTES = 2 << 20
 
 Annotator = Callable[..., dict[str, pa.Array | np.ndarray | list]]
 
@@ -51,7 +53,7 @@ def annotate(
     shared = docs.sparkSession.sparkContext.broadcast({"model": tuple(model)})
 
     def annotated(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for slab in slabs(map(pa.RecordBatch.from_struct_array, batches)):
+        for slab in slabs(map(pa.RecordBatch.from_struct_array, batches), ANNOTATION_SLAB_BYTES):
             if "annotator" not in shared.value:
                 shared.value["annotator"] = prepare(*shared.value["model"])
             yield pa.record_batch(shared.value["annotator"](*slab.columns)).to_struct_array()
