@@ -10,6 +10,7 @@ vectors' places in the earlier passes. So the union over the passes is counted w
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from linkweave.operators.components import connected_components
 from linkweave.operators.skew import Lookup, row_count, running, salted_join
 from linkweave.sources.scratch import Scratch, materialize
 
+PASSES_PER_SHUFFLE = 2
+
 _KEY_BITS = 48
 
 
@@ -51,9 +54,7 @@ def group_embeddings(
         originals = scratch.save(
             usable.groupBy(*equal).agg(F.min("vec_id").alias("id"), F.count("*").alias("n_copies"))
         )
-        places = _places(originals, min_cosine, window, recall, scratch)
-        found = scratch.save(_compare(originals.drop("digest").join(places, "id"), min_cosine))
-
+        found = _search(originals.drop("digest"), min_cosine, window, recall, scratch)
         copies = scratch.save(salted_join(usable, Lookup(originals, equal)).drop(*equal))
         links = found.select("id", "root").union(copies.select("vec_id", "id")).toDF("src", "dst")
         components = connected_components(links.where(F.col("src") != F.col("dst")))
@@ -87,19 +88,34 @@ def _usable(vectors: DataFrame, label: Column) -> DataFrame:
     )
 
 
-def _places(
+def _search(
     originals: DataFrame, min_cosine: float, window: int, recall: float, scratch: Scratch
 ) -> DataFrame:
-    """``(id, places)``: for each pass, the vector's ``block`` and the blocks of its run.
+    """Run the passes, a few at a time, since each shuffles every vector twice; see ``_compare``.
 
-    A run is the vectors that share as many leading bits as it takes to cut the largest scope down
-    to a window. ``first`` and ``last`` are set only where a run is longer than two blocks.
+    A *run* is the vectors that share as many leading bits as it takes to cut the largest scope down
+    to a window. A pass is sure to compare two vectors of a run, which gives the number of passes.
     """
     largest = originals.groupBy("scope").count().agg(F.max("count")).first()[0] or 1
     run_bits = max(math.ceil(math.log2(largest / window)), 0)
     miss = 1 - (1 - math.acos(min_cosine) / math.pi) ** run_bits
-    n_passes = math.ceil(math.log(1 - recall, miss)) if miss else 1
+    passes = range(math.ceil(math.log(1 - recall, miss)) if miss else 1)
+    places = _places(originals, len(passes), run_bits, window, scratch)
+    placed = scratch.save(originals.join(places, "id"))
+    found = (
+        scratch.save(_compare(placed, passes[first:][:PASSES_PER_SHUFFLE], min_cosine))
+        for first in passes[::PASSES_PER_SHUFFLE]
+    )
+    return reduce(DataFrame.union, found)
+
 
+def _places(
+    originals: DataFrame, n_passes: int, run_bits: int, window: int, scratch: Scratch
+) -> DataFrame:
+    """``(id, places)``: for each pass, the vector's ``block`` and the blocks of its run.
+
+    ``first`` and ``last`` are set only where a run is longer than two blocks.
+    """
     keys = F.arrow_udf(lambda batch: _sort_keys(batch, n_passes), "array<long>")("embedding")
     entries = scratch.save(originals.select("id", "scope", F.posexplode(keys).alias("pass", "key")))
     ranked = running(entries, ["scope", "pass"], ["key", "id"], rank=row_count())
@@ -130,12 +146,12 @@ def _unit_rows(embeddings: pa.ListArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _compare(placed: DataFrame, min_cosine: float) -> DataFrame:
+def _compare(placed: DataFrame, passes: range, min_cosine: float) -> DataFrame:
     """``(id, n_links, root)``: per tile, a vector's new links and a vector that they lead to."""
     block = F.col("block")
     partners = F.sequence(F.least("first", block - 1), F.greatest("last", block + 1))
     visits = (
-        placed.select("*", F.inline("places"))
+        placed.select("*", F.inline(F.slice("places", passes.start + 1, len(passes))))
         .withColumn("partner", F.explode(partners))
         .where((F.col("partner") != block) & (F.col("partner") >= 0))
         .select(
