@@ -3,7 +3,8 @@
 Each pass orders the vectors by a key of concatenated random-hyperplane bits, which tends to put
 similar vectors side by side. The order is cut into blocks, and each block is compared with itself
 and the next, in one matrix product. Where more vectors share the leading bits than such a window
-holds, all blocks of that run meet, so a crowd loses none of its links.
+holds, all blocks of that run meet, so a crowd loses none of its links. The members of a tight crowd
+stand together within their run and meet only outsiders, since their own links are known.
 
 A pair belongs to the first pass that brings it together, which a task can tell from the two
 vectors' places in the earlier passes. So the union over the passes is counted without listing it.
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.llm.arrays import roots_of
+from linkweave.llm.embedding_crowds import links_in_crowds, mark_crowds, unit_rows
 from linkweave.llm.storage import working_tables
 from linkweave.operators.components import connected_components
 from linkweave.operators.skew import Lookup, row_count, running, salted_join
@@ -100,13 +102,14 @@ def _search(
     run_bits = max(math.ceil(math.log2(largest / window)), 0)
     miss = 1 - (1 - math.acos(min_cosine) / math.pi) ** run_bits
     passes = range(math.ceil(math.log(1 - recall, miss)) if miss else 1)
-    places = _places(originals, len(passes), run_bits, window, scratch)
-    placed = scratch.save(originals.join(places, "id"))
+    marked = mark_crowds(originals, min_cosine, 3 * window, scratch)
+    places = _places(marked, len(passes), run_bits, window, scratch)
+    placed = scratch.save(marked.join(places, "id"))
     found = (
         scratch.save(_compare(placed, passes[first:][:PASSES_PER_SHUFFLE], min_cosine))
         for first in passes[::PASSES_PER_SHUFFLE]
     )
-    return reduce(DataFrame.union, found)
+    return reduce(DataFrame.union, found, links_in_crowds(marked))
 
 
 def _places(
@@ -114,48 +117,55 @@ def _places(
 ) -> DataFrame:
     """``(id, places)``: for each pass, the vector's ``block`` and the blocks of its run.
 
-    ``first`` and ``last`` are set only where a run is longer than two blocks.
+    ``first`` and ``last`` are set only where a run is longer than two blocks, and ``crowd_first``
+    and ``crowd_last`` only where the vector's crowd within that run is.
     """
     keys = F.arrow_udf(lambda batch: _sort_keys(batch, n_passes), "array<long>")("embedding")
-    entries = scratch.save(originals.select("id", "scope", F.posexplode(keys).alias("pass", "key")))
-    ranked = running(entries, ["scope", "pass"], ["key", "id"], rank=row_count())
-    run = F.xxhash64("scope", "pass", F.shiftright("key", _KEY_BITS - run_bits))
-    block = F.floor((F.col("rank") - 1) / window).cast("int")
-    blocks = scratch.save(ranked.select("id", "pass", run.alias("run"), block.alias("block")))
-    spans = blocks.groupBy("run").agg(F.min("block").alias("first"), F.max("block").alias("last"))
-    long_runs = spans.where(F.col("last") - F.col("first") > 1)
-    places = F.sort_array(F.collect_list(F.struct("pass", "block", "first", "last")))
-    placed = salted_join(blocks, Lookup(long_runs, ["run"], "left"))
-    return placed.groupBy("id").agg(places.alias("places"))
+    entries = originals.select("id", "scope", "crowd", F.posexplode(keys).alias("pass", "key"))
+    leading_bits = F.shiftright("key", _KEY_BITS - run_bits)
+    order = [leading_bits, "crowd", "key", "id"]
+    ranked = running(entries, ["scope", "pass"], order, rank=row_count())
+    run = F.xxhash64("scope", "pass", leading_bits).alias("run")
+    block = F.floor((F.col("rank") - 1) / window).cast("int").alias("block")
+    blocks = scratch.save(ranked.select("id", "pass", "crowd", run, block))
+    long_runs = _long_stretches(blocks, ["run"], "first", "last")
+    members = blocks.where(F.col("crowd").isNotNull())
+    long_crowds = _long_stretches(members, ["run", "crowd"], "crowd_first", "crowd_last")
+    place = F.struct("pass", "block", "first", "last", "crowd_first", "crowd_last")
+    placed = salted_join(blocks, long_runs, long_crowds)
+    return placed.groupBy("id").agg(F.sort_array(F.collect_list(place)).alias("places"))
+
+
+def _long_stretches(blocks: DataFrame, keys: list[str], first: str, last: str) -> Lookup:
+    """The first and last block of each group that reaches over more than two."""
+    spans = blocks.groupBy(*keys).agg(F.min("block").alias(first), F.max("block").alias(last))
+    return Lookup(spans.where(F.col(last) - F.col(first) > 1), keys, "left")
 
 
 def _sort_keys(embeddings: pa.ListArray, n_passes: int) -> pa.ListArray:
     keys = np.zeros((len(embeddings), n_passes), np.int64)
     sizes, bit_values = embeddings.value_lengths().to_numpy(), 1 << np.arange(_KEY_BITS)
     for size in np.unique(sizes):
-        directions = _unit_rows(embeddings.filter(sizes == size))
+        directions = unit_rows(embeddings.filter(sizes == size))
         for number in range(n_passes):
             planes = np.random.default_rng([size, number]).standard_normal((size, _KEY_BITS))
             keys[sizes == size, number] = (directions @ planes > 0) @ bit_values
     return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * n_passes, keys.ravel())
 
 
-def _unit_rows(embeddings: pa.ListArray) -> np.ndarray:
-    rows = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
-
-def _compare(placed: DataFrame, passes: range, min_cosine: float) -> DataFrame:
-    """``(id, n_links, root)``: per tile, a vector's new links and a vector that they lead to."""
+def _visits(placed: DataFrame, passes: range) -> DataFrame:
+    """A copy of each vector for each tile, from block ``left`` to ``right``, that it is due in."""
     block = F.col("block")
-    partners = F.sequence(F.least("first", block - 1), F.greatest("last", block + 1))
-    visits = (
+    lowest, highest = F.least("first", block - 1), F.greatest("last", block + 1)
+    is_amid_crowd = (F.col("crowd_first") < block) & (block < F.col("crowd_last"))
+    around_crowd = F.concat(F.sequence(lowest, "crowd_first"), F.sequence("crowd_last", highest))
+    partners = F.when(is_amid_crowd, around_crowd).otherwise(F.sequence(lowest, highest))
+    return (
         placed.select("*", F.inline(F.slice("places", passes.start + 1, len(passes))))
         .withColumn("partner", F.explode(partners))
         .where((F.col("partner") != block) & (F.col("partner") >= 0))
         .select(
-            *("scope", "pass", "id", "n_copies", "embedding"),
+            *("scope", "pass", "id", "n_copies", "crowd", "embedding"),
             F.least(block, "partner").alias("left"),
             F.greatest(block, "partner").alias("right"),
             F.slice("places.block", 1, F.col("pass") + 1).alias("blocks"),
@@ -163,10 +173,14 @@ def _compare(placed: DataFrame, passes: range, min_cosine: float) -> DataFrame:
         )
     )
 
+
+def _compare(placed: DataFrame, passes: range, min_cosine: float) -> DataFrame:
+    """``(id, n_links, root)``: per tile, a vector's new links and a vector that they lead to."""
+
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, min_cosine)
 
-    tiles = visits.groupBy("scope", "pass", "left", "right")
+    tiles = _visits(placed, passes).groupBy("scope", "pass", "left", "right")
     return tiles.applyInArrow(compare, "id long, n_links long, root long")
 
 
@@ -177,11 +191,13 @@ def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     )
     left_block, right_block = tile["left"][0].as_py(), tile["right"][0].as_py()
     is_left = blocks[-1] == left_block
-    directions = _unit_rows(tile["embedding"].combine_chunks())
+    directions = unit_rows(tile["embedding"].combine_chunks())
     a, b = np.nonzero(directions[is_left] @ directions.T >= min_cosine)
     a = np.flatnonzero(is_left)[a]
     # A block meets itself in the tile with its successor.
     is_due = ~is_left[b] | ((a < b) & (right_block == left_block + 1))
+    crowd = tile["crowd"].fill_null(-1).to_numpy()
+    is_due &= (crowd[a] != crowd[b]) | (crowd[a] < 0)
     a, b = a[is_due], b[is_due]
     for block, run in zip(blocks[:-1], runs[:-1]):
         have_met = (np.abs(block[a] - block[b]) <= 1) | ((run[a] == run[b]) & (run[a] >= 0))

@@ -105,6 +105,31 @@ def test_links_are_counted_once_across_passes_and_windows(spark, as_if_large):
     assert tuples(found.select("vec_id", "n_links", "component_id", "kept")) == expected
 
 
+def test_a_tight_crowd_is_counted_without_meeting_itself(spark, monkeypatch):
+    dice = np.random.default_rng(2)
+    centre = dice.standard_normal(24)
+    spreads = np.repeat([0.03, 0.37, 5.0], [1900, 20, 80])[:, None]
+    points = (centre + spreads * dice.standard_normal((len(spreads), 24))).astype(np.float32)
+    points = np.vstack([points, points[:5]]).astype(np.float64)
+    vectors = spark.createDataFrame([(*row, 0) for row in enumerate(points.tolist())], VECTORS)
+    visits, loads = embedding_duplicates._visits, []
+
+    def counted_visits(placed, passes):
+        loads.append(visits(placed, passes).count() / len(passes) / len(points))
+        return visits(placed, passes)
+
+    monkeypatch.setattr(embedding_duplicates, "_visits", counted_visits)
+    found = embedding_duplicates.group_embeddings(vectors, window=64, recall=0.99999)
+    directions = points / np.linalg.norm(points, axis=1, keepdims=True)
+    linked, lowest = directions @ directions.T >= 0.93, np.arange(len(points))
+    while ((reached := np.where(linked, lowest, len(points)).min(axis=1)) < lowest).any():
+        lowest = reached
+    expected = list(zip(range(len(points)), linked.sum(axis=1) - 1, lowest))
+    assert tuples(found.select("vec_id", "n_links", "component_id")) == expected
+    # The crowd fills 30 blocks, each of which would otherwise visit all the others.
+    assert max(loads) < 8
+
+
 def test_the_embedding_job_matches_its_statement(spark, tmp_path):
     vectors = spark.createDataFrame(vectors_near_the_bound(), VECTORS)
     vectors.write.parquet(f"{tmp_path}/embeddings.parquet")
