@@ -6,27 +6,37 @@ template. Blocks that such repeats cover are removed, and the unique runs remain
 
 Repetition can't expose reader comments, changing adverts or the menus of a host with one page. So
 blocks that the markup itself declares to be such furniture are removed as well.
+
+A large host has a suffix array for each of its shards. The pages of each interval are then added up
+over all shards, by a 64-bit hash of the interval's tokens, before any block is judged.
 """
 
+import json
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.llm.arrays import changes, covered, offsets_of, owners_of
+from linkweave.llm.arrays import changes, covered, offsets_of, owners_of, ranges, rolling_hashes
 from linkweave.llm.html_blocks import Block, Page, parse_page
+from linkweave.llm.shard_counts import host_totals, read_totals
+from linkweave.llm.storage import working_tables
 from linkweave.llm.suffix_arrays import suffix_array, with_sentinels
-from linkweave.llm.texts import split_words, whole_text
+from linkweave.llm.texts import hash_strings, slabs, split_words, whole_text
 from linkweave.operators.skew import Lookup, salted_join
-from linkweave.sources.scratch import materialize
+from linkweave.sources.scratch import count_rows, materialize
 
 SHARD_BYTES = 1 << 20
 MIN_PAGES_PER_SHARD = 32
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _PAGE_OVERHEAD_BYTES = 256
+_PAGES_PER_SAMPLE = 16
 
 
 class Template(NamedTuple):
@@ -50,7 +60,7 @@ def extract_main_text(
 
     ``text`` has a line for each block that stays, in page order, with white space as single spaces.
     Without ``trust_markup``, repetition alone decides. A large host is dealt by hash into shards of
-    ``SHARD_BYTES`` or a bit more; each is a fair sample of the host and so shows its template.
+    about ``SHARD_BYTES``, but repeats and pages are always counted over the whole host.
 
     Null or empty html gives an empty text, and pages of any length are read whole. Pages with the
     same content count as one, so repeated rows and mirrored articles keep their text. Pages whose
@@ -58,24 +68,101 @@ def extract_main_text(
     """
     host = F.regexp_extract(F.lower(whole_text("url")), _HOST, 1)
     pages = pages.select("page_id", "url", whole_text("html").alias("html"), host.alias("host"))
-    n_bytes = F.sum(F.octet_length("html") + _PAGE_OVERHEAD_BYTES)
-    n_shards = F.floor(F.least(n_bytes / SHARD_BYTES, F.count("*") / MIN_PAGES_PER_SHARD))
-    sizes = pages.groupBy("host").agg(n_shards.alias("n_shards"))
+    schema = pages.schema[:2].toNullable().add("text", "string")
+    sizes = pages.groupBy("host").agg(_n_shards(F.octet_length("html")).alias("n_shards"))
     large_hosts = materialize(sizes.where(F.col("n_shards") > 1))
-    salt = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_shards", F.lit(1)))
+    pages = salted_join(pages, Lookup(large_hosts, ["host"], "left"))
 
-    def extract(rows: pa.Table) -> pa.Table:
-        parsed = list(map(parse_page, rows["html"].to_pylist()))
-        texts = _main_texts(parsed if trust_markup else list(map(_unmarked, parsed)), template)
+    def extract_host(rows: pa.Table) -> pa.Table:
+        parsed = _parse(rows["html"], trust_markup)
+        repeats = _Repeats(parsed, template.min_tokens)
+        texts = _main_texts(parsed, repeats, template)
         return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    # As a key of its own, the host would keep all its shards in the task where the join left them.
-    return (
-        salted_join(pages, Lookup(large_hosts, ["host"], "left"))
-        .select("page_id", "url", "html", F.xxhash64("host", salt).alias("shard"))
-        .groupBy("shard")
-        .applyInArrow(extract, pages.schema[:2].toNullable().add("text", "string"))
+    def tally(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+        return _Repeats(_unpack(packed), template.min_tokens).tally()
+
+    def extract_shard(shard: pa.Table, totals: pa.Table) -> pa.Table:
+        (packed,) = shard["pages"].to_pylist()
+        parsed = _unpack(packed)
+        repeats = _Repeats(parsed, template.min_tokens)
+        repeats.adopt(read_totals(totals))
+        texts = _main_texts(parsed, repeats, template)
+        rows = pa.Table.from_struct_array(shard["rows"][0].values)
+        return rows.append_column("text", pa.array(texts, pa.string()))
+
+    texts = pages.where(F.isnull("n_shards")).groupBy("host").applyInArrow(extract_host, schema)
+    if not count_rows(large_hosts):
+        return texts
+    with working_tables(pages.sparkSession):
+        shards = materialize(_shards(pages.where(F.isnotnull("n_shards")), trust_markup))
+        totals = host_totals(shards, tally)
+    counted = shards.groupBy("shard").cogroup(totals.groupBy("shard"))
+    return counted.applyInArrow(extract_shard, schema).union(texts)
+
+
+def _n_shards(page_bytes: Column, pages_per_row: int = 1) -> Column:
+    by_bytes = F.sum(page_bytes + _PAGE_OVERHEAD_BYTES) / SHARD_BYTES
+    return F.floor(pages_per_row * F.least(by_bytes, F.count("*") / MIN_PAGES_PER_SHARD))
+
+
+def _shards(pages: DataFrame, trust_markup: bool) -> DataFrame:
+    """A row for each shard, with its parsed ``pages`` and their ids and urls in ``rows``.
+
+    Pages are dealt into lots by content, so that no two lots count the same page. A lot is one
+    shard, except that a content with very many copies is a lot of its own with several shards. The
+    sample that finds such crowds only affects where pages are sent, never the result.
+    """
+    pages = pages.withColumn("n_bytes", F.octet_length("html")).withColumnRenamed("html", "text")
+    schema = pages.drop("text").schema.toNullable().add("content", "long").add("page", "binary")
+    keys = ["host", "n_shards", "lot", "shard"]
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in slabs(batches):
+            parsed = _parse(slab["text"], trust_markup)
+            contents = hash_strings(pa.array(list(map(_content, parsed)))).view(np.int64)
+            rows = slab.drop_columns(["text"]).append_column("content", pa.array(contents))
+            yield rows.append_column("page", pa.array(list(map(_pack, parsed))))
+
+    def gather(rows: pa.Table) -> pa.Table:
+        names = pa.ListArray.from_arrays([0, len(rows)], rows["row"].combine_chunks())
+        packed = zstandard.compress(b"".join(map(zstandard.decompress, rows["page"].to_pylist())))
+        shard = rows.select(keys).slice(0, 1).append_column("rows", names)
+        return shard.append_column("pages", pa.array([packed]))
+
+    sample = pages.sample(1 / _PAGES_PER_SAMPLE, seed=0).mapInArrow(parse, schema)
+    n_parts = _n_shards(F.col("n_bytes"), _PAGES_PER_SAMPLE).alias("n_parts")
+    crowds = materialize(sample.groupBy("host", "content").agg(n_parts).where(F.col("n_parts") > 1))
+    lot = F.when(F.isnull("n_parts"), F.pmod("content", "n_shards")).otherwise(F.col("content"))
+    salt = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_parts", F.lit(1)))
+    dealt = (
+        pages.mapInArrow(parse, schema)
+        .join(crowds, ["host", "content"], "left")
+        .withColumns({"lot": lot, "shard": F.xxhash64("host", lot, salt)})
+        .select(*keys, F.struct("page_id", "url").alias("row"), "page")
     )
+    gathered = dealt.select(*keys, F.array("row").alias("rows"), F.col("page").alias("pages"))
+    # As a key of its own, the host would keep all its shards in the task where the join left them.
+    return dealt.groupBy("shard").applyInArrow(gather, gathered.schema.toNullable())
+
+
+def _pack(page: Page) -> bytes:
+    """A compressed line of JSON. The texts of the blocks are left out, as the stream has them."""
+    line = json.dumps([page.stream, [block[1:] for block in page.blocks]], ensure_ascii=False)
+    return zstandard.compress(f"{line}\n".encode())
+
+
+def _unpack(packed: bytes) -> list[Page]:
+    pages = []
+    for stream, blocks in map(json.loads, zstandard.decompress(packed).splitlines()):
+        tokens = stream.split(" ")
+        pages.append(Page(stream, [Block(" ".join(tokens[b[0] : b[1]]), *b) for b in blocks]))
+    return pages
+
+
+def _parse(html: pa.Array | pa.ChunkedArray, trust_markup: bool) -> list[Page]:
+    pages = map(parse_page, html.to_pylist())
+    return list(pages if trust_markup else map(_unmarked, pages))
 
 
 def _unmarked(page: Page) -> Page:
@@ -83,11 +170,53 @@ def _unmarked(page: Page) -> Page:
     return Page(page.stream, blocks)
 
 
-def _main_texts(pages: list[Page], template: Template) -> list[str]:
-    numbers: dict[tuple[str, ...], int] = {}
-    contents = (tuple(b.text for b in page.blocks if not b.is_furniture) for page in pages)
-    identities = np.array([numbers.setdefault(content, len(numbers)) for content in contents])
-    spread, offsets = _spread(pages, identities, template.min_tokens)
+def _content(page: Page) -> str:
+    return "\n".join(block.text for block in page.blocks if not block.is_furniture)
+
+
+class _Repeats:
+    """The suffix array of some pages, with the number of distinct pages in each interval."""
+
+    def __init__(self, pages: list[Page], min_tokens: int):
+        numbers: dict[str, int] = {}
+        identities = np.array([numbers.setdefault(_content(page), len(numbers)) for page in pages])
+        tokens = split_words(pa.array([page.stream for page in pages], pa.large_string()))
+        self._tokens, self._width = tokens.values.dictionary_encode(), min_tokens
+        symbols, self.offsets = with_sentinels(self._tokens.indices.to_numpy(), tokens.offsets)
+        _, self._interval = suffix_array(symbols, depth=min_tokens)
+        sightings = np.sort(self._interval << 32 | identities[owners_of(np.diff(self.offsets))])
+        self._counts = np.bincount(sightings[changes(sightings)] >> 32)
+
+        # Intervals are numbered from 1, which leaves 0 for the empty repeat that every page has.
+        self._counts[0] = len(numbers)
+
+    def spread(self) -> tuple[np.ndarray, int]:
+        """On how many distinct pages the ``min_tokens`` from each place occur, out of how many."""
+        return self._counts[self._interval], self._counts[0]
+
+    def tally(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of the intervals that other pages could share, and their counts."""
+        hashes, intervals = self._hashed_intervals()
+        return hashes, self._counts[intervals]
+
+    def adopt(self, totals: np.ndarray) -> None:
+        """Replace the counts that ``tally`` gives by those of the whole host."""
+        self._counts[self._hashed_intervals()[1]] = totals
+
+    def _hashed_intervals(self) -> tuple[np.ndarray, np.ndarray]:
+        n_windows = np.maximum(np.diff(self.offsets) - self._width, 0)
+        places = ranges(self.offsets[:-1], n_windows)
+        windows = rolling_hashes(hash_strings(self._tokens), self._width)
+        hashes = np.zeros(len(self._counts), np.uint64)
+        # Unlike tokens, places include the sentinel of each earlier page.
+        hashes[self._interval[places]] = windows[places - owners_of(n_windows)]
+        intervals = np.append(0, np.flatnonzero(hashes))
+        intervals = intervals[np.argsort(hashes[intervals])]
+        return hashes[intervals], intervals
+
+
+def _main_texts(pages: list[Page], repeats: _Repeats, template: Template) -> list[str]:
+    spread, n_pages = repeats.spread()
 
     def running_cover(min_pages: float) -> np.ndarray:
         starts = np.flatnonzero(spread >= min_pages)
@@ -98,9 +227,9 @@ def _main_texts(pages: list[Page], template: Template) -> list[str]:
         return n_covered < template.min_cover * (block.end - block.start)
 
     repeated = running_cover(2)
-    pervasive = running_cover(max(4, template.min_article_share * len(numbers)))
+    pervasive = running_cover(max(4, template.min_article_share * n_pages))
     texts = []
-    for page, origin in zip(pages, offsets):
+    for page, origin in zip(pages, repeats.offsets):
         blocks = [block for block in page.blocks if not block.is_furniture]
         unique = [block.start for block in blocks if is_free(block, repeated[origin:])]
         body = range(unique[0], unique[-1] + 1) if unique else ()
@@ -109,18 +238,6 @@ def _main_texts(pages: list[Page], template: Template) -> list[str]:
     return texts
 
 
-def _spread(
-    pages: list[Page], identities: np.ndarray, min_tokens: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """On how many distinct pages the ``min_tokens`` from each place occur, and page offsets."""
-    tokens = split_words(pa.array([page.stream for page in pages], pa.large_string()))
-    codes = tokens.values.dictionary_encode().indices.to_numpy()
-    symbols, offsets = with_sentinels(codes, tokens.offsets)
-    _, interval = suffix_array(symbols, depth=min_tokens)
-    sightings = np.sort(interval << 32 | identities[owners_of(np.diff(offsets))])
-    return np.bincount(sightings[changes(sightings)] >> 32)[interval], offsets
-
-
 def _article(blocks: list[Block]) -> str:
     """Join the remaining blocks; a marked-up article of some weight stands alone with its title."""
     marked = sum(len(block.text) for block in blocks if block.in_article)

@@ -49,6 +49,30 @@ def test_repetition_alone_exposes_a_template(spark, monkeypatch, as_if_large, n_
     assert extracted(spark, rows) == ["\n".join(story) for story in stories]
 
 
+def test_a_template_on_few_pages_goes_however_the_host_is_sharded(spark, monkeypatch):
+    stories = [" ".join(prose(n, 30)) for n in range(400)]
+    notices = [" ".join(prose(n // 2 + 500, 12)) for n in range(400)]
+    pages = [f"<div>{story}</div><div>{notice}</div>" for story, notice in zip(stories, notices)]
+    rows = [(n, "//twice.example", page) for n, page in enumerate(pages)]
+    rows += [(n + 400, "//once.example", page) for n, page in enumerate(pages[::2])]
+    expected = stories + list(map("\n".join, zip(stories, notices)))[::2]
+    assert extracted(spark, rows) == expected
+    monkeypatch.setattr(boilerplate, "SHARD_BYTES", 1000)
+    assert extracted(spark, rows) == expected
+
+
+def test_shares_are_of_the_distinct_pages_of_the_whole_host(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(boilerplate, "SHARD_BYTES", 1000)
+    quote, plea = " ".join(prose(500, 12)), " ".join(prose(501, 12))
+    # With the empty page there are 200, so the plea just reaches the share and the quote doesn't.
+    stories = [[" ".join(prose(n, 9)), *[quote] * (n < 149)] for n in range(199)]
+    pages = [f"<main><p>{'<p>'.join(s + [plea] * (n < 150))}</main>" for n, s in enumerate(stories)]
+    shown = [*range(199), *range(140, 199), *[0] * 600]
+    rows = [(k, "//site.example", f"{pages[n]}<nav>{k}</nav>") for k, n in enumerate(shown)]
+    rows.append((None, "//site.example", None))
+    assert extracted(spark, rows) == ["", *("\n".join(stories[n]) for n in shown)]
+
+
 def test_markup_helps_where_a_host_has_one_page(spark):
     expected = "Fish & chips\nUnclosed café! Same block\nLast words\nOne\nTwo"
     assert extracted(spark, [(1, "http://one.example", MARKED_UP)]) == [expected]
