@@ -31,25 +31,57 @@ class Index(NamedTuple):
     block_maxima: np.ndarray
 
 
-def build_index(items: np.ndarray, terms: np.ndarray) -> Index:
-    """Index the occurrences of hashed ``terms`` in ``items``, which are small numbers."""
+def build_index(items: np.ndarray, terms: np.ndarray, n_whole: int = _NO_ITEM) -> Index:
+    """Index the occurrences of hashed ``terms`` in ``items``, which are small numbers.
+
+    Items from ``n_whole`` on are excerpts of the earlier ones. They don't count towards the rarity
+    of a term or the mean length, and so leave the scores of the whole items as they are.
+    """
     distinct, numbers = np.unique(terms, return_inverse=True)
     postings, frequency = np.unique(numbers << 32 | items, return_counts=True)
     term, item = postings >> 32, postings & _NO_ITEM
-    lengths, spread = np.bincount(items, minlength=1), np.bincount(term)[term]
+    lengths = np.bincount(items[items < n_whole], minlength=1)
+    spread = np.bincount(term[item < n_whole])[term]
     rarity = np.log1p((len(lengths) - spread + 0.5) / (spread + 0.5))
-    damping = _K1 * (1 - _B + _B * lengths[item] / lengths.mean())
+    damping = _K1 * (1 - _B + _B * np.bincount(items)[item] / lengths.mean())
     weights = rarity * frequency * (_K1 + 1) / (frequency + damping)
     weights /= np.bincount(item, weights)[item]
 
     closers = np.arange(len(distinct)) << 32 | _NO_ITEM
     at = np.searchsorted(postings, closers)
-    postings, weights = np.insert(postings, at, closers), np.insert(weights, at, 0)
+    return _with_maxima(distinct, np.insert(postings, at, closers), np.insert(weights, at, 0))
+
+
+def lowest_scores(
+    index: Index, items: np.ndarray, terms: np.ndarray, n_shared: np.ndarray
+) -> np.ndarray:
+    """The least that each item scores for a query with ``n_shared`` of its indexed occurrences."""
+    found = np.searchsorted(index.postings, np.searchsorted(index.terms, terms) << 32 | items)
+    shares = index.weights[found] / np.bincount(found)[found]
+    order = np.lexsort((shares, items))
+    lightest = order[ranges(0, runs(items[order])[1]) < n_shared[items[order]]]
+    return np.bincount(items[lightest], shares[lightest], len(n_shared))
+
+
+def boosted(index: Index, factors: np.ndarray) -> Index:
+    """The index in which each item's scores are multiplied by its factor."""
+    weights = index.weights * factors.take(index.postings & _NO_ITEM, mode="clip")
+    return _with_maxima(index.terms, index.postings, weights)
+
+
+def score_of(index: Index, item: int, terms: np.ndarray) -> float:
+    """One item's score for a query whose ``terms`` are given by their place in ``index.terms``."""
+    wanted = np.unique(terms) << 32 | item
+    found = np.searchsorted(index.postings, wanted)
+    return float(index.weights[found][index.postings[found] == wanted].sum())
+
+
+def _with_maxima(terms: np.ndarray, postings: np.ndarray, weights: np.ndarray) -> Index:
     list_starts, list_lengths = runs(postings >> 32)
     block_in_list = ranges(0, list_lengths) // POSTINGS_PER_BLOCK
     block_starts, block_lengths = runs(postings >> 32, block_in_list)
     return Index(
-        terms=distinct,
+        terms=terms,
         term_maxima=np.maximum.reduceat(weights, list_starts),
         postings=postings,
         weights=weights,

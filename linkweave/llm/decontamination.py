@@ -1,9 +1,9 @@
 """Finding the training documents that contain items of a test set.
 
-Test items go into a BM25 index whose terms are pairs of adjacent words. Every passage of every
-document is a query, and all items above a score threshold are retrieved by block-max WAND. Each of
-those is verified by how much of its question and its answer the passage repeats. The corpus is
-read once and never shuffled.
+Test items go into a BM25 index whose terms are pairs of adjacent words; an item, its question and
+its answer are an entry each. Every passage of every document is a query, and all entries above a
+score threshold are retrieved by block-max WAND. Their items are verified by how much of the
+question and the answer the passage repeats. The corpus is read once and never shuffled.
 """
 
 import math
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.llm.arrays import covered, offsets_of, owners_of, ranges, rolling_hashes
-from linkweave.llm.bm25 import Index, build_index, retrieve
+from linkweave.llm.bm25 import Index, boosted, build_index, lowest_scores, retrieve, score_of
 from linkweave.llm.texts import annotate, hash_strings, split_words, unused_name, whole_text
 
 MAX_INDEX_BYTES = 16 << 20
@@ -27,16 +27,21 @@ MAX_INDEX_BYTES = 16 << 20
 _TERM_WORDS = 2
 _MIN_STRIDE = 64
 _ITEM_OVERHEAD_BYTES = 32
+_ROUNDING_MARGIN = 1e-6
 _LEAK = "struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>"
 
 
 class Criteria(NamedTuple):
     """When a passage counts as a leak of an item.
 
-    The passage must score ``min_score`` of what the item itself would. Words of the item overlap
-    if they lie in a run of ``run_words`` that the passage has too. Then ``min_overlap`` of the
-    question must overlap, or of the whole item. A question of fewer than ``telling_words`` is no
-    evidence without its answer, whereas an answer that long is evidence without its question.
+    Words of the item overlap if they lie in a run of ``run_words`` that the passage has too. Then
+    ``min_overlap`` of the question must overlap, or of the whole item. A question of fewer than
+    ``telling_words`` is no evidence without its answer, whereas an answer that long is evidence
+    without its question.
+
+    A passage is examined if it scores ``min_score`` of what the item, its question or its answer
+    itself would. Where enough overlap could score less, as with a stock phrase, the bar is lowered
+    to that score. So no leak is missed that shares a pair of adjacent words with its item.
     """
 
     min_score: float = 0.25
@@ -57,7 +62,8 @@ def find_leaks(
     ``items`` has an integer ``item_id`` and the text columns named by ``question`` and ``answer``.
     Without an answer column, the last sentence of an item with several is taken as its answer. A
     leak has the ``item_id``, its best passage's ``score``, and the shares ``question_overlap`` and
-    ``answer_overlap``, null for a part without words. Case and punctuation are ignored.
+    ``answer_overlap``, null for a part without words. The score is a share of the whole item's,
+    also where only one part has leaked. Case and punctuation are ignored.
 
     Null and empty texts are clean, as is everything if there are no items. Items of fewer than two
     words match nothing, repeated item rows count once, and every copy of a document is judged on
@@ -88,13 +94,35 @@ def _search(docs: DataFrame, items: pa.Table, criteria: Criteria) -> DataFrame:
     """Add the ``leaks`` of a test set that is small enough to broadcast."""
     parts = zip(items["question"].to_pylist(), items["answer"].to_pylist())
     words, bounds = _plain_words(pa.array([text for pair in parts for text in pair], pa.string()))
-    n_terms = np.maximum(np.diff(bounds[::2]) - _TERM_WORDS + 1, 0)
-    terms = rolling_hashes(words, _TERM_WORDS)[ranges(bounds[:-1:2], n_terms)]
-    index = build_index(owners_of(n_terms), terms)
-    test_set = items["id"].to_pylist(), words, bounds, tuple(index)
+    index, boosts = _index_entries(words, bounds, criteria)
+    test_set = items["id"].to_pylist(), words, bounds, tuple(index), boosts
     return annotate(docs, partial(_Searcher, criteria=criteria), test_set, f"leaks array<{_LEAK}>")
 
 
+def _index_entries(
+    words: np.ndarray, bounds: np.ndarray, criteria: Criteria
+) -> tuple[Index, np.ndarray]:
+    """An index of all whole items, then all questions, then all answers, and each entry's boost.
+
+    The boost lifts the lowest score that a leak of the entry can have to ``min_score``.
+    """
+    first, middle, last = bounds[:-1:2], bounds[1::2], bounds[2::2]
+    starts = np.concatenate([first, first, middle])
+    lengths = np.concatenate([last, middle, last]) - starts
+    enough = np.tile(np.minimum(criteria.telling_words, last - first), 3)
+    n_terms = np.maximum(lengths - _TERM_WORDS + 1, 0) * (lengths >= enough)
+    occurrences = owners_of(n_terms), rolling_hashes(words, _TERM_WORDS)[ranges(starts, n_terms)]
+    index = build_index(*occurrences, n_whole=len(first))
+
+    # No term is shared across the end of a run. A short question and a short answer are two runs.
+    n_words = np.maximum(enough, np.ceil(criteria.min_overlap * lengths))
+    n_runs = np.maximum(np.ceil(n_words / max(criteria.run_words, 1)), 2)
+    lowest = lowest_scores(index, *occurrences, np.maximum(n_words - n_runs * (_TERM_WORDS - 1), 1))
+    lowest = np.where(lowest > 0, lowest * (1 - _ROUNDING_MARGIN), 1)
+    boosts = np.maximum(criteria.min_score / lowest, 1)
+    return boosted(index, boosts), boosts
+
+
 def _plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-cased runs of letters and digits, and each text's offset among them.
 
@@ -115,10 +143,16 @@ class _Searcher:
     """Queries one index with the passages of each slab and verifies what it retrieves."""
 
     def __init__(
-        self, ids: list, words: np.ndarray, bounds: np.ndarray, index: tuple, criteria: Criteria
+        self,
+        ids: list,
+        words: np.ndarray,
+        bounds: np.ndarray,
+        index: tuple,
+        boosts: np.ndarray,
+        criteria: Criteria,
     ):
         self._ids, self._words, self._bounds, self._criteria = ids, words, bounds, criteria
-        self._index = Index(*index)
+        self._index, self._boosts = Index(*index), boosts
         self._terms = pd.Index(self._index.terms)
         # Passages are two strides long, so every copy of an item lies wholly inside one of them.
         self._stride = np.diff(bounds[::2]).max(initial=_MIN_STRIDE)
@@ -134,7 +168,11 @@ class _Searcher:
         known = np.flatnonzero(terms >= 0)
         first, last = np.searchsorted(known, [starts, ends - _TERM_WORDS + 1])
         queries = owners_of(last - first), terms[known[ranges(first, last - first)]]
-        hits = retrieve(self._index, *queries, self._criteria.min_score)
+        entries = retrieve(self._index, *queries, self._criteria.min_score)
+        hits = []
+        for passage, item in {(passage, entry % len(self._ids)) for passage, entry, _ in entries}:
+            score = score_of(self._index, item, terms[known[first[passage] : last[passage]]])
+            hits.append((passage, item, score / float(self._boosts[item])))
 
         leaks: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
         for passage, item, score in sorted(hits, key=lambda hit: (-hit[2], hit[0])):

@@ -89,6 +89,27 @@ def test_planted_leaks_are_found_and_nothing_else(spark, monkeypatch, max_index_
         assert (leaks, row["contaminated"]) == (expected, bool(expected))
 
 
+def test_a_part_is_found_however_long_the_other_part_is(spark):
+    long_answer, long_question = " ".join(prose(1, 200)), " ".join(prose(2, 200))
+    items = [(1, QUESTION, long_answer), (2, long_question, ANSWER)]
+    part_then_whole = " ".join([QUESTION, *prose(3, 1000), QUESTION, long_answer])
+    docs = documents(spark, [QUESTION, ANSWER, part_then_whole])
+    items = spark.createDataFrame(items, ITEM_COLUMNS)
+    leaks = column(decontamination.find_leaks(docs, items, "question", "answer"), "leaks")
+    assert list(map(len, leaks)) == [1, 1, 1]
+    overlaps = [(x["item_id"], x["question_overlap"], x["answer_overlap"]) for (x,) in leaks]
+    assert overlaps == [(1, 1.0, 0.0), (2, 0.0, 1.0), (1, 1.0, 1.0)]
+
+
+def test_enough_overlap_is_found_however_common_its_words_are(spark):
+    shared = prose(1, 10)
+    items = [(n, " ".join(shared + prose(n + 2, 10))) for n in range(40)]
+    items = spark.createDataFrame(items, "item_id long, text string")
+    texts = [shared, [*shared[:5], "gap", *shared[5:]], shared[:9]]
+    found = decontamination.find_leaks(documents(spark, map(" ".join, texts)), items)
+    assert list(map(len, column(found, "leaks"))) == [40, 40, 0]
+
+
 def test_an_item_is_found_wherever_the_passages_are_cut(spark):
     item = " ".join(prose(7, 90))
     docs = documents(spark, [" ".join([*prose(n, n), item, "end"]) for n in range(100, 300)])
