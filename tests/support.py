@@ -1,7 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from importlib import import_module
 from pathlib import Path
 from unittest import mock
@@ -125,6 +125,27 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The size of each shuffle file that the local session has on disk."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    sizes = {}
+    for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+        with suppress(FileNotFoundError):
+            sizes[file] = file.stat().st_size
+    return sizes
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """Collect, on exit, the metrics of every stage that ran in the block."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    numbers = range(first, context.dagScheduler().nextStageId())
+    stages.extend(map(context.statusStore().lastStageAttempt, numbers))
+
+
 def mutual_pairs_in(input_root: str) -> list[tuple]:
     return tuples(run_sql(input_root, MUTUAL_LINKS))
 
