@@ -1,6 +1,9 @@
 """The link graph through time, from a dump and the log of link edits made after it.
 
-Days are numbered from 1 in the order of ``log_days``; day 0 is the dump.
+Days are numbered from 1 in the order of ``log_days``; day 0 is the dump. Most pairs and pages last
+for many days, so they have one row per *span* of days, with a bit in ``days`` for each day on which
+they exist. Bit ``b`` stands for day ``span * DAYS_PER_SPAN + b``; bit 0 repeats the day before the
+span, with which its first day is compared.
 """
 
 from datetime import date
@@ -16,6 +19,8 @@ from linkweave.operators.skew import Lookup, row_count, running, salted_join
 from linkweave.sources.inputs import Dump
 from linkweave.sources.scratch import materialize
 
+DAYS_PER_SPAN = 61
+
 _MOMENT = ["changed_at", "change_id"]
 
 
@@ -63,7 +68,7 @@ def log_days(link_changes: DataFrame) -> list[date]:
 
 
 def daily_pairs(dump: Dump, link_changes: DataFrame, days: list[date]) -> DataFrame:
-    """``(day_no, src, dst)``: the mutual pairs at each day's end. Links are resolved only once."""
+    """``(src, dst, span, days)``: the mutual pairs at each day's end. Links are resolved once."""
 
     def day_no(moment: str, otherwise: int) -> Column:
         number = F.array_position(F.lit(days).cast("array<date>"), _utc_date(moment))
@@ -75,46 +80,88 @@ def daily_pairs(dump: Dump, link_changes: DataFrame, days: list[date]) -> DataFr
         day_no("valid_to", len(days) + 1).alias("end"),
     )
     edges = LinkResolver.of(dump).edges(materialize(periods.where("first < end")), "first", "end")
-    edges = materialize(graphs.without_loops(edges).distinct())
-    answered = edges.join(graphs.reverse(edges), EDGE, "left_semi")
+    first, last = F.col("first"), F.col("end") - 1
+    spans = F.sequence(_span_of(F.greatest(first, F.lit(1))), _span_of(last + 1))
+    low, high = F.greatest(first - _eve(), F.lit(0)), F.least(last - _eve(), F.lit(DAYS_PER_SPAN))
     ends = F.least(*EDGE).alias("src"), F.greatest(*EDGE).alias("dst")
-    each_day = F.explode(F.sequence("first", F.col("end") - 1)).alias("day_no")
+    ascends = (F.col("src") < F.col("dst")).alias("ascends")
+    up, down = (F.bit_or(F.when(F.col("ascends") == way, F.col("days"))) for way in (True, False))
     return (
-        answered.select(each_day, *ends, (F.col("src") < F.col("dst")).alias("ascends"))
-        .groupBy("day_no", *EDGE)
-        .agg((F.min("ascends") != F.max("ascends")).alias("is_mutual"))
-        .where("is_mutual")
-        .drop("is_mutual")
+        graphs.without_loops(edges)
+        .withColumn("span", F.explode(spans))
+        .select(*ends, "span", ascends, (_bit(high + 1) - _bit(low)).alias("days"))
+        .groupBy(*EDGE, "span")
+        .agg(up.bitwiseAND(down).alias("days"))
+        .where("days != 0")
     )
 
 
+def _span_of(day_no: Column) -> Column:
+    return F.floor((day_no - 1) / DAYS_PER_SPAN).cast("int")
+
+
+def _eve() -> Column:
+    """The number of the day before a row's span."""
+    return F.col("span") * DAYS_PER_SPAN
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
+def _exists_on(day_no: Column) -> Column:
+    return F.bit_get("days", day_no - _eve()) == 1
+
+
+def _all_days(spans: DataFrame, n_days: int) -> DataFrame:
+    """Each row once per ``day_no`` of its span."""
+    numbers = F.sequence(_eve() + 1, F.least(_eve() + DAYS_PER_SPAN, F.lit(n_days)))
+    return spans.where(_eve() < n_days).withColumn("day_no", F.explode(numbers))
+
+
+def _existing_days(spans: DataFrame, n_days: int) -> DataFrame:
+    return _all_days(spans, n_days).where(_exists_on(F.col("day_no")))
+
+
 def daily_components(pairs: DataFrame, n_days: int) -> DataFrame:
     """``(day_no, vertex, component_id)`` for the stored ``daily_pairs`` from day 1 on.
 
     The pairs that last through all days are contracted once. What is left of each day is small, and
     these remainders are solved together, as one graph with a node for each day and group.
     """
-    pairs = pairs.where("day_no > 0")
-    lasting = pairs.groupBy(*EDGE).count().where(F.col("count") == n_days)
+    any_day = F.bit_or("days").alias("days")
+    n_existing = F.sum(F.bit_count(F.shiftright("days", 1))).alias("n_existing")
+    lasting = pairs.groupBy(*EDGE).agg(n_existing).where(F.col("n_existing") == n_days)
     groups = connected_components(lasting)
     ends = (F.coalesce(f"{end}_component_id", end).alias(end) for end in EDGE)
-    bridges = graphs.attach_ends(pairs, groups, "left").select("day_no", *ends)
-    bridges = materialize(graphs.without_loops(bridges).distinct())
+    bridges = graphs.attach_ends(pairs, groups, "left").select(*ends, "span", "days")
+    bridges = graphs.without_loops(bridges).groupBy(*EDGE, "span").agg(any_day)
+    bridges = materialize(_existing_days(bridges, n_days).select("day_no", *EDGE))
 
     nodes = materialize(running(_daily_ends(bridges), [], ["day_no", "vertex"], node=row_count()))
     lookups = (Lookup(nodes.toDF("day_no", end, f"{end}_node"), [end, "day_no"]) for end in EDGE)
     merged = connected_components(
         salted_join(bridges, *lookups).select("src_node", "dst_node").toDF(*EDGE)
     )
-    merges = (
-        nodes.join(merged.toDF("node", "root"), "node")
-        .join(nodes.select("node", "vertex").toDF("root", "smallest"), "root")
-        .select("day_no", F.col("vertex").alias("group"), "smallest")
+    roots = merged.where(F.col("vertex") == F.col("component_id")).toDF("node", "root")
+    names = materialize(nodes.join(roots, "node").select("root", F.col("vertex").alias("smallest")))
+    rooted = materialize(nodes.join(merged.toDF("node", "root"), "node"))
+    merges = materialize(
+        salted_join(rooted, Lookup(names, ["root"]))
+        .where(F.col("vertex") != F.col("smallest"))
+        .groupBy(F.col("vertex").alias("group"), _span_of(F.col("day_no")).alias("span"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("day_no", "smallest"))).alias("renamed"))
     )
+    present = pairs.withColumn("vertex", F.explode(F.array(*EDGE))).groupBy("vertex", "span")
+    members = present.agg(any_day).join(groups, "vertex", "left")
     group = F.coalesce("component_id", "vertex").alias("group")
-    members = _daily_ends(pairs).join(groups, "vertex", "left").select("day_no", "vertex", group)
-    labelled = salted_join(materialize(members), Lookup(merges, ["group", "day_no"], "left"))
-    return labelled.selectExpr("day_no", "vertex", "coalesce(smallest, group) AS component_id")
+    members = materialize(members.select("vertex", "span", "days", group))
+    labelled = salted_join(members, Lookup(merges, ["group", "span"], "left"))
+    # The join leaves a group's members together; they are spread out before the days multiply them.
+    n_tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    labelled = labelled.repartition(n_tasks, "vertex")
+    label = F.coalesce(F.try_element_at("renamed", "day_no"), "group").alias("component_id")
+    return _existing_days(labelled, n_days).select("day_no", "vertex", label)
 
 
 def _daily_ends(pairs: DataFrame) -> DataFrame:
@@ -124,17 +171,14 @@ def _daily_ends(pairs: DataFrame) -> DataFrame:
 def daily_growth(pairs: DataFrame, labels: DataFrame, n_days: int) -> DataFrame:
     """Per day: its pairs, pages and components, and the pairs gained and lost since the last."""
     day_no = F.col("day_no")
-    today, yesterday = F.bool_or("is_today"), F.bool_or(~F.col("is_today"))
+    today, yesterday = _exists_on(day_no), _exists_on(day_no - 1)
     turnover = (
-        pairs.withColumn("is_today", F.lit(True))
-        .union(pairs.withColumn("day_no", day_no + 1).withColumn("is_today", F.lit(False)))
-        .groupBy("day_no", *EDGE)
-        .agg(today.alias("today"), yesterday.alias("yesterday"))
+        _all_days(pairs, n_days)
         .groupBy("day_no")
         .agg(
-            F.count_if("today").alias("n_pairs"),
-            F.count_if(~F.col("yesterday")).alias("n_gained"),
-            F.count_if(~F.col("today")).alias("n_lost"),
+            F.count_if(today).alias("n_pairs"),
+            F.count_if(today & ~yesterday).alias("n_gained"),
+            F.count_if(yesterday & ~today).alias("n_lost"),
         )
     )
     sizes = labels.groupBy("day_no", "component_id").count()
