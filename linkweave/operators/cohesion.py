@@ -1,49 +1,80 @@
 """How firmly an undirected graph holds together: its cores and its bridges."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.operators.components import connected_components
 from linkweave.operators.graphs import attach, neighbours, undirected, vertices
-from linkweave.operators.messaging import Network, own
+from linkweave.operators.messaging import Network
 from linkweave.operators.reachability import shortest_paths
 from linkweave.sources.scratch import Scratch, materialize
 
+# Joining a state to its own messages squares the planner's estimate of its size, which a checkpoint
+# passes on. Storing the state now and then resets that before the number gets unwieldy.
+_STEPS_PER_STORE = 8
+
 
 def core_numbers(pairs: DataFrame) -> DataFrame:
     """``(vertex, degree, core_number)`` for stored pairs.
 
     Starting from the degree, each estimate falls to the largest ``h`` for which ``h`` neighbours
     have estimates of at least ``h`` (Montresor et al., "Distributed k-Core Decomposition", 2013).
-    Neighbours are tallied by estimate before the shuffle, so with ``m`` pairs even a hub's window
-    holds under ``2 * sqrt(m) + 1`` rows.
+    A vertex keeps a tally of its neighbours by estimate, so only estimates that fall are sent.
+    They are tallied before the shuffle, and with ``m`` pairs even a hub's tally has under
+    ``2 * sqrt(m) + 1`` entries.
     """
-    by_estimate = Window.partitionBy("vertex").orderBy(F.desc("core_number"))
-    supported = F.least("core_number", F.sum("n_neighbours").over(by_estimate))
+    votes = F.array(
+        F.struct(F.col("core_number").alias("estimate"), F.lit(1).alias("n")),
+        F.struct(F.col("before").alias("estimate"), F.lit(-1).alias("n")),
+    )
+    shifts = F.map_from_entries(F.collect_list(F.struct("estimate", "n"))).alias("shifts")
+    shifted = F.map_zip_with("tally", "shifts", lambda _, n, by: F.zeroifnull(n) + F.zeroifnull(by))
+    has_news = F.isnotnull("shifts")
+    tally = F.when(has_news, F.map_filter(shifted, lambda _, n: n > 0)).otherwise(F.col("tally"))
+    estimate = F.when(has_news, _h_index("tally")).otherwise(F.col("before"))
+    changed = ~F.col("core_number").eqNullSafe(F.col("before"))
 
     def step(state: DataFrame) -> DataFrame:
-        tally = (
-            network.send(state)
-            .groupBy("vertex", "core_number")
-            .agg(
-                F.count_if(~F.col("is_own")).alias("n_neighbours"),
-                own("degree").alias("degree"),
-                own("core_number").alias("before"),
-            )
-        )
-        return (
-            tally.withColumn("supported", supported)
+        news = (
+            network.send(state.where(changed))
+            .where(~F.col("is_own"))
+            .select("vertex", F.inline(votes))
+            .dropna()
+            .groupBy("vertex", "estimate")
+            .agg(F.sum("n").alias("n"))
             .groupBy("vertex")
-            .agg(
-                F.max("degree").alias("degree"),
-                F.max("supported").alias("core_number"),
-                (F.max("supported") != F.max("before")).alias("changed"),
-            )
+            .agg(shifts)
         )
-
+        told = state.withColumn("before", F.col("core_number")).join(news, "vertex", "left")
+        return told.withColumn("tally", tally).withColumn("core_number", estimate).drop("shifts")
+
+    start = {
+        "core_number": F.col("degree"),
+        "before": F.lit(None).cast("long"),
+        "tally": F.create_map().cast("map<long, long>"),
+    }
     with Network(neighbours(pairs), vertices(pairs)) as network:
-        estimates = network.out_degrees().withColumn("core_number", F.col("degree"))
-        return network.unload(network.until_stable(estimates, step).drop("changed"))
+        state = network.out_degrees().withColumns(start)
+        for n_steps in count(1):
+            state, progress = network.advance(state, step, 1, n_changed=F.count_if(changed))
+            if not progress["n_changed"]:
+                return network.unload(state.select("vertex", "degree", "core_number"))
+            if n_steps % _STEPS_PER_STORE == 0:
+                state = network.load(state)
+
+
+def _h_index(tally: str) -> Column:
+    """The largest ``h`` for which a map's keys of at least ``h`` have counts that add up to it."""
+
+    def take(so_far: Column, entry: Column) -> Column:
+        n = so_far["n"] + entry["value"]
+        return F.struct(n.alias("n"), F.greatest(so_far["h"], F.least(entry["key"], n)).alias("h"))
+
+    zero = F.lit(0).cast("long")
+    highest_first = F.sort_array(F.map_entries(tally), asc=False)
+    return F.aggregate(highest_first, F.struct(zero.alias("n"), zero.alias("h")), take)["h"]
 
 
 def bridges(pairs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from linkweave.operators.communities import communities
 from linkweave.plans import structure
 from tests import brute_force
 from tests.brute_force import as_pairs, clique, path, ring
-from tests.support import edge_table, mutual_pairs_in, tuples
+from tests.support import edge_table, mutual_pairs_in, stages_run, tuples
 
 MIXED = as_pairs(
     [
@@ -46,6 +46,15 @@ def test_cores_of_the_sample_wiki(spark, small_wiki):
     assert tuples(structure.core_numbers(spark, small_wiki)) == expected
 
 
+def test_settled_cores_are_not_shuffled_while_a_path_is_peeled(spark):
+    pairs = as_pairs([*ring(range(2000)), *path(range(3000, 3024))])
+    stored = edge_table(spark, pairs)
+    with stages_run(spark) as stages:
+        cores = cohesion.core_numbers(stored)
+    assert [row[2] for row in tuples(cores)] == [2] * 2000 + [1] * 24
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 10 * len(pairs)
+
+
 def test_bridges_of_mixed_shapes(spark, as_if_large):
     assert tuples(cohesion.bridges(edge_table(spark, MIXED))) == brute_force.bridges(MIXED)
 
