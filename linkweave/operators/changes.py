@@ -4,6 +4,7 @@ Changes take effect in the order of ``changed_at``, then ``change_id``, whenever
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,12 +121,17 @@ def pair_updates(
     Only couples that a changed link runs between can change. Other links may still join such a
     couple, through redirects or duplicate targets, so all its links are looked at again. The
     lookups are first cut down to the pages concerned; for a short log they then fit a broadcast,
-    and the link table is only scanned.
+    and the link table is only scanned. A long log concerns most pages, so each source also has a
+    Bloom filter of its touched partners, which turns its other links away as they are resolved.
     """
     edited = materialize(graphs.without_loops(resolver.edges(patch, DELETED)))
     touched = materialize(graphs.symmetric(edited))
-    nearby = resolver.within(materialize(graphs.vertices(edited))).stored()
-    old_links = nearby.edges(pagelinks, *LINK).distinct().join(touched, EDGE, "left_semi")
+    nearby = resolver.within(materialize(graphs.vertices(edited)))
+    partners = touched.groupBy("src").agg(graphs.vertex_bits("dst").alias("partners"))
+    hops = nearby.hops.withColumn("src", F.coalesce("rd_target", "rd_source"))
+    nearby = replace(nearby, hops=hops.join(partners, "src").drop("src")).stored()
+    likely = nearby.edges(pagelinks, *LINK, "partners").where(graphs.may_hold("partners", "dst"))
+    old_links = likely.drop("partners").distinct().join(touched, EDGE, "left_semi")
     kept, added = old_links.join(patch, LINK, "left_anti"), edited.where(~F.col(DELETED))
     after = graphs.mutual_pairs(kept.select(*EDGE).union(added.select(*EDGE)))
     return graphs.pair_changes(pairs.join(touched, EDGE, "left_semi"), after)

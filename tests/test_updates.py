@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkweave.operators import changes
+from linkweave.operators.links import LinkResolver
 from linkweave.plans import updates, updates_sql
 from linkweave.sources.folders import Location
 from linkweave.sources.inputs import read_input
-from linkweave.sources.keyed_table import KeyedTable
+from linkweave.sources.keyed_table import DELETED, KeyedTable
 from linkweave.sources.releases import Releases
 from linkweave.sources.workspace import Workspace
 from tests import brute_force
@@ -21,6 +22,7 @@ from tests.support import (
     edge_table,
     mutual_pairs_in,
     run_sql,
+    stages_run,
     stored_rows,
     tuples,
     write_inputs,
@@ -120,3 +122,19 @@ def test_a_component_patch_holds_only_what_changes(spark):
     )
     moved = {0: 0, 20: 0, 21: 0, 3: 3, 4: 3, 10: 3, 11: 3, 30: None, 31: None}
     assert tuples(patch) == sorted((vertex, to, to is None) for vertex, to in moved.items())
+
+
+def test_links_between_untouched_couples_are_not_shuffled(spark):
+    pages, link = range(100), "pl_from long, pl_target_id long"
+    links = [(source, target) for source in pages for target in pages if source != target]
+    resolver = LinkResolver(
+        stored_rows(spark, zip(pages, pages), "lt_id long, page_id long"),
+        stored_rows(spark, [], "rd_source long, rd_target long"),
+    )
+    removes = [(page, page + 1, True) for page in pages[::2]]
+    pairs, pagelinks = edge_table(spark, brute_force.clique(pages)), stored_rows(spark, links, link)
+    patch = stored_rows(spark, removes, f"{link}, {DELETED} boolean")
+    with stages_run(spark) as stages:
+        found = tuples(changes.pair_updates(pairs, resolver, pagelinks, patch))
+    assert found == [(page, page + 1, "lost") for page in pages[::2]]
+    assert max(stage.shuffleWriteRecords() for stage in stages) < len(links) / 10
