@@ -212,8 +212,9 @@ def similar_sets(edges: DataFrame, threshold: float, min_size: int) -> DataFrame
         .where(F.col("degree") >= min_size)
     )
     frequencies = materialize(edges.groupBy(F.col("dst").alias("vertex")).count())
-    elements = attach(attach(edges, "src", sets), "dst", frequencies)
-    ordered = running(elements, ["src"], [F.desc("dst_count"), "dst"], position=row_count())
+    elements = attach(edges, "dst", frequencies)
+    numbered = running(elements, ["src"], [F.desc("dst_count"), "dst"], position=row_count())
+    ordered = attach(numbered, "src", sets)
 
     size, other_size = F.col("src_degree"), F.col("dst_degree")
     needed = F.expr(f"(src_degree * {kept} + {whole - 1}) div {whole}")
