@@ -11,7 +11,7 @@ from linkweave.operators.component_reports import largest, with_sizes
 from linkweave.operators.components import between_components, connected_components, relabel
 from linkweave.operators.graphs import attach, attach_ends, both_ways
 from linkweave.operators.messaging import Network, own
-from linkweave.sources.scratch import Scratch, materialize
+from linkweave.sources.scratch import Scratch, materialize, materialize_measured
 
 _FIRST_RANK = -(2**63)
 _JOBS_BEFORE_SHORTCUTS = 3
@@ -55,17 +55,23 @@ def strong_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     disagree on either lies on no cycle. The few edges that remain go into another pass. The
     best-connected vertex is ranked first, so that the largest component is found at once.
     """
+    return condensation(edges, vertices)[0]
+
+
+def condensation(edges: DataFrame, vertices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``strong_components``, and the edges between them, with repeats.
+
+    These come from what is left once mutual edges are merged, not from a second pass over all.
+    """
     groups = connected_components(graphs.mutual_pairs(edges))
-    remaining = between_components(edges, groups).distinct()
+    contracted, size = materialize_measured(between_components(edges, groups).distinct())
+    remaining = contracted
     is_found = F.col("upstream") == F.col("downstream")
     same_upstream = F.col("src_upstream") == F.col("dst_upstream")
     same_downstream = F.col("src_downstream") == F.col("dst_downstream")
     found = []
     with Scratch(edges.sparkSession) as scratch:
-        while True:
-            remaining, size = scratch.save_measured(remaining.select("src", "dst"))
-            if not size["n_rows"]:
-                break
+        while size["n_rows"]:
             ends, best = scratch.save_measured(
                 graphs.degrees(remaining), vertex=F.max_by("vertex", "degree")
             )
@@ -75,16 +81,18 @@ def strong_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
             found.append(members.join(scratch.save(names), "upstream").select(*groups.columns))
             remaining = attach_ends(remaining, ranks.where(~is_found))
             remaining = remaining.where(same_upstream & same_downstream)
+            remaining, size = scratch.save_measured(remaining.select("src", "dst"))
         labels = relabel(vertices.withColumn("component_id", F.col("vertex")), groups)
-        return materialize(relabel(labels, reduce(DataFrame.union, found)) if found else labels)
+        labels = materialize(relabel(labels, reduce(DataFrame.union, found)) if found else labels)
+    return labels, between_components(contracted, labels)
 
 
-def traps(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def traps(labels: DataFrame, condensed: DataFrame) -> DataFrame:
     """``(vertex, component_id, component_size)`` for the cycles that no edge leads out of.
 
-    These are the strong components, given as stored ``labels``, with several members and no exit.
+    These are the strong components of a ``condensation`` with several members and no exit.
     """
-    exits = between_components(edges, labels).select(F.col("src").alias("component_id"))
+    exits = condensed.select(F.col("src").alias("component_id"))
     cyclic = with_sizes(labels).where(F.col("component_size") > 1)
     closed = cyclic.join(materialize(exits.distinct()), "component_id", "left_anti")
     return closed.select(*cyclic.columns)
@@ -97,11 +105,11 @@ def bow_tie(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     (connected to it in some other way) or ``disconnected``. The searches run on the graph between
     strong components, in which the core is a single vertex.
     """
-    labels = strong_components(edges, vertices)
+    labels, condensed = condensation(edges, vertices)
     core = largest(labels, 1).first()
     if core is None:
         return labels.select("vertex", F.lit("core").alias("region"))
-    condensed = materialize(between_components(edges, labels).distinct())
+    condensed = materialize(condensed.distinct())
     components = labels.where(F.col("vertex") == F.col("component_id"))
     islands = weak_components(condensed, components).toDF("vertex", "island")
     mainland = islands.where(F.col("vertex") == core.component_id).first().island

@@ -73,7 +73,7 @@ def weak_components(spark: SparkSession, input_root: str) -> DataFrame:
 def strong_components(spark: SparkSession, input_root: str) -> DataFrame:
     """Group the articles that can all reach each other by following links."""
     graph = read_article_graph(spark, input_root)
-    labels = reachability.strong_components(materialize(graph.edges()), graph.vertices)
+    labels = reachability.strong_components(materialize(graph.links()), graph.vertices)
     return as_articles(component_reports.with_sizes(labels))
 
 
@@ -81,16 +81,15 @@ def strong_components(spark: SparkSession, input_root: str) -> DataFrame:
 def link_traps(spark: SparkSession, input_root: str) -> DataFrame:
     """List the groups of articles that link only to each other and so trap readers and rank."""
     graph = read_article_graph(spark, input_root)
-    edges = materialize(graph.edges())
-    labels = reachability.strong_components(edges, graph.vertices)
-    return as_articles(reachability.traps(edges, labels))
+    labels, condensed = reachability.condensation(materialize(graph.links()), graph.vertices)
+    return as_articles(reachability.traps(labels, condensed))
 
 
 @job
 def bow_tie_regions(spark: SparkSession, input_root: str) -> DataFrame:
     """Place every article relative to the largest set of articles that all reach each other."""
     graph = read_article_graph(spark, input_root)
-    return as_articles(reachability.bow_tie(materialize(graph.edges()), graph.vertices))
+    return as_articles(reachability.bow_tie(materialize(graph.links()), graph.vertices))
 
 
 @job

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from linkweave.operators import ranking, reachability
+from linkweave.operators.components import between_components
 from linkweave.operators.messaging import Network
 from linkweave.plans import articles
 from tests import brute_force
@@ -126,3 +127,12 @@ def test_scores_without_any_edge(spark):
     assert tuples(ranking.pagerank(*graph)) == [(1, 0.5), (2, 0.5)]
     assert tuples(ranking.hubs_and_authorities(*graph, 3)) == [(1, 0.0, 0.0), (2, 0.0, 0.0)]
     assert tuples(reachability.bow_tie(*graph)) == [(1, "core"), (2, "disconnected")]
+
+
+def test_the_bow_tie_labels_the_ends_of_all_edges_once(spark):
+    edges = edge_table(spark, [(1, 2), (2, 1), (2, 1), (2, 3), (2, 3)])
+    spy = mock.patch.object(reachability, "between_components", wraps=between_components)
+    with spy as passes:
+        regions = reachability.bow_tie(edges, vertex_table(spark, [1, 2, 3]))
+    assert tuples(regions) == [(1, "core"), (2, "core"), (3, "out")]
+    assert sum(call.args[0] is edges for call in passes.call_args_list) == 1
