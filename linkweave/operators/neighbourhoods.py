@@ -17,7 +17,9 @@ from linkweave.operators.graphs import (
     attach_ends,
     both_ways,
     degrees,
+    may_hold,
     neighbours,
+    vertex_bits,
     without_loops,
 )
 from linkweave.operators.skew import (
@@ -37,23 +39,36 @@ def _out_degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("degree"))
 
 
+def _partner_sets(pairs: DataFrame) -> DataFrame:
+    """``(vertex, degree, bits)``, stored: the number and the ``vertex_bits`` of its partners."""
+    by_vertex = neighbours(pairs).groupBy(F.col("src").alias("vertex"))
+    sets = by_vertex.agg(F.count("*").alias("degree"), vertex_bits("dst").alias("bits"))
+    return materialize(sets)
+
+
 def shared_neighbours(couples: DataFrame, edges: DataFrame, out_degrees: DataFrame) -> DataFrame:
     """``(src, dst, src_degree, dst_degree, n_shared)`` for distinct couples that share neighbours.
 
     ``edges`` and their ``(vertex, degree)`` must be stored. Only the end with fewer neighbours
-    is expanded; each of its neighbours is then looked up among the other end's.
+    is expanded; each of its neighbours is then looked up among the other end's. If ``out_degrees``
+    has the neighbours' ``vertex_bits`` as ``bits``, lookups that can't succeed are never shuffled.
     """
+    if "bits" not in out_degrees.columns:
+        out_degrees = out_degrees.withColumn("bits", F.lit(-1).cast("long"))
     src, dst = F.col("src"), F.col("dst")
     src_is_smaller = F.col("src_degree") <= F.col("dst_degree")
     oriented = attach(attach(couples, "src", out_degrees), "dst", out_degrees).withColumns(
         {
             "smaller": F.when(src_is_smaller, src).otherwise(dst),
             "larger": F.when(src_is_smaller, dst).otherwise(src),
+            "common_bits": F.col("src_bits").bitwiseAND(F.col("dst_bits")),
         }
     )
     edges = edges.select("src", "dst")
     return (
-        oriented.join(edges.toDF("smaller", "neighbour"), "smaller")
+        oriented.where("common_bits != 0")
+        .join(edges.toDF("smaller", "neighbour"), "smaller")
+        .where(may_hold("common_bits", "neighbour"))
         .join(edges.toDF("larger", "neighbour"), ["larger", "neighbour"], "left_semi")
         .groupBy("src", "dst", "src_degree", "dst_degree")
         .agg(F.count("*").alias("n_shared"))
@@ -62,7 +77,7 @@ def shared_neighbours(couples: DataFrame, edges: DataFrame, out_degrees: DataFra
 
 def shared_partners(couples: DataFrame, pairs: DataFrame) -> DataFrame:
     """``(src, dst, n_shared)`` for the distinct couples with common partners in stored pairs."""
-    shared = shared_neighbours(couples, neighbours(pairs), materialize(degrees(pairs)))
+    shared = shared_neighbours(couples, neighbours(pairs), _partner_sets(pairs))
     return shared.select("src", "dst", "n_shared")
 
 
