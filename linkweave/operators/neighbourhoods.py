@@ -169,8 +169,9 @@ def suggestions(pairs: DataFrame, existing: DataFrame, min_shared: int, k: int)
       one for itself and one for each of its existing edges. This keeps the work linear even where
       a crowd of pages hangs on the same few hubs.
     """
-    counted = materialize(degrees(pairs))
-    memberships = attach(neighbours(pairs).toDF("member", "element"), "element", counted)
+    counted = _partner_sets(pairs)
+    memberships = neighbours(pairs).toDF("member", "element")
+    memberships = attach(memberships, "element", counted.drop("bits"))
     # Two independent 64-bit digests identify the set of partners up to and including this one.
     partners = running(
         memberships,
