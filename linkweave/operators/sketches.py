@@ -1,11 +1,15 @@
 """Cheap profiles of the raw link table, made with mergeable sketches."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.sources.scratch import materialize_measured
+from linkweave.operators.skew import thin_out_copies
+from linkweave.sources.scratch import count_rows, materialize_measured
+
+LINKS_PER_TASK = 500_000
 
 # 2^13 registers give a standard error of 1.2%. Small counts are kept exactly in a few bytes.
 _SKETCH_BITS = 13
@@ -20,9 +24,17 @@ def distinct_sources(pagelinks: DataFrame) -> DataFrame:
 
 
 def out_degree_quantiles(pagelinks: DataFrame, quantiles: Sequence[float]) -> DataFrame:
-    """``(pl_from_namespace, quantile, n_pages, n_links)``, with a rank error of at most 0.0001."""
+    """``(pl_from_namespace, quantile, n_pages, n_links)``, with a rank error of at most 0.0001.
+
+    A task holds the distinct links that it counts in memory, so they are first dealt out to as many
+    tasks as their number calls for, however large the input's files are.
+    """
+    n_cores = pagelinks.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, math.ceil(count_rows(pagelinks) / LINKS_PER_TASK))
+    link = "pl_from_namespace", "pl_from", "pl_target_id"
     per_page = (
-        pagelinks.dropna()
+        thin_out_copies(pagelinks.dropna().select(*link))
+        .repartition(n_tasks, *link)
         .groupBy("pl_from_namespace", "pl_from")
         .agg(F.count_distinct("pl_target_id").alias("n_links"))
     )

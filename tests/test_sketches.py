@@ -4,9 +4,10 @@ import math
 
 import numpy as np
 
+from linkweave.operators import sketches
 from linkweave.plans import raw_links
 from linkweave.plans.raw_links_sql import EXACT_INLINK_COUNTS, OUTLINK_COUNTS_BY_NAMESPACE
-from tests.support import run_sql, tuples
+from tests.support import run_sql, stages_run, tuples
 
 
 def test_inlink_estimates_are_close(spark, medium_wiki):
@@ -27,3 +28,11 @@ def test_outlink_quantiles_have_the_right_rank(spark, medium_wiki):
         assert n_links in values
         assert (values < n_links).sum() <= math.ceil((quantile + 0.0005) * n_pages)
         assert (values <= n_links).sum() >= math.floor((quantile - 0.0005) * n_pages)
+
+
+def test_no_task_holds_all_links_of_a_large_input_partition(spark):
+    columns = "0 AS pl_from_namespace", "id div 1000 AS pl_from", "id AS pl_target_id"
+    links = spark.range(0, 2_000_000, 1, 1).selectExpr(*columns)
+    with stages_run(spark) as stages:
+        assert tuples(sketches.out_degree_quantiles(links, [0.5])) == [(0, 0.5, 2000, 1000)]
+    assert max(stage.peakExecutionMemory() / stage.numTasks() for stage in stages) < 150 << 20
