@@ -29,7 +29,10 @@ _UNIQUE_KEYS = {
 
 
 def judge_rows(dump: Dump) -> Dump:
-    """Each table's complete rows without repeats, stored, with their ``outcome``."""
+    """Each table's complete rows without repeats, stored, with their ``outcome``.
+
+    ``n_copies`` counts a row's repeats, and is null if some of them differ from it in any column.
+    """
     spark = dump.page.sparkSession
 
     def judge(task: tuple[str, list[DataFrame]]) -> DataFrame:
@@ -45,27 +48,36 @@ def judge_rows(dump: Dump) -> Dump:
 
 
 def kept(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("outcome") == KEPT).drop("outcome")
+    return judged.where(F.col("outcome") == KEPT).drop("outcome", "n_copies")
 
 
 def set_aside(rows: DataFrame, judged: DataFrame) -> DataFrame:
     """All ``rows`` of a table that aren't kept, each copy on its own, with their ``outcome``."""
     required = next(names for names in REQUIRED.values() if set(names) <= set(rows.columns))
-    balance = rows.withColumn("n", F.lit(1)).union(judged.withColumn("outcome", F.lit(-1)))
-    surplus, measured = materialize_measured(
-        balance.groupBy(*rows.columns).agg(F.sum("n").alias("n_copies")).where("n_copies > 0"),
-        most=F.max("n_copies"),
+    repeats = judged.where("n_copies > 0").drop("outcome")
+    varied, found = materialize_measured(judged.where(F.isnull("n_copies")).select(*rows.columns))
+    if found["n_rows"]:
+        variants = salted_join(rows, Lookup(varied.select(*required), required, "left_semi"))
+        balance = variants.withColumn("n", F.lit(1)).unionByName(varied.withColumn("n", F.lit(-1)))
+        surplus = balance.groupBy(*rows.columns).agg(F.sum("n").alias("n_copies"))
+        repeats = repeats.unionByName(surplus.where("n_copies > 0"))
+    repeats, measured = materialize_measured(repeats, most=F.max("n_copies"))
+    incomplete = rows.where(F.greatest(*map(F.isnull, required)))
+    return (
+        incomplete.withColumn("outcome", F.lit("incomplete"))
+        .unionByName(repeat_rows(repeats, measured["most"]).withColumn("outcome", F.lit("repeat")))
+        .unionByName(judged.where(F.col("outcome") != KEPT).drop("n_copies"))
     )
-    outcome = F.when(F.greatest(*map(F.isnull, required)), "incomplete").otherwise("repeat")
-    unjudged = repeat_rows(surplus, measured["most"]).withColumn("outcome", outcome)
-    return unjudged.union(judged.where(F.col("outcome") != KEPT))
 
 
 def _judge(name: str, table: DataFrame, referents: list[DataFrame]) -> DataFrame:
     """``referents`` hold the valid values of the table's columns that they are named after."""
-    first = F.min(F.struct(*table.columns)).alias("row")
-    unique = table.dropna(subset=REQUIRED[name]).groupBy(*REQUIRED[name]).agg(first)
-    rows = materialize(unique.select("row.*"))
+    required = REQUIRED[name]
+    details = F.struct(*table.drop(*required).columns)
+    n_copies = F.when(F.min(details) == F.max(details), F.count("*") - 1).alias("n_copies")
+    complete = table.dropna(subset=required)
+    unique = complete.groupBy(*required).agg(F.min(details).alias("details"), n_copies)
+    rows = materialize(unique.select(*required, "details.*", "n_copies"))
 
     lookups, has_conflict, dangles = [], F.lit(False), F.lit(False)
     for key in _UNIQUE_KEYS[name]:
@@ -78,4 +90,5 @@ def _judge(name: str, table: DataFrame, referents: list[DataFrame]) -> DataFrame
         lookups.append(Lookup(valid.withColumn(mark, F.lit(True)), valid.columns, "left"))
         dangles |= F.isnull(mark)
     outcome = F.when(has_conflict, "conflict").when(dangles, "dangling").otherwise(KEPT)
-    return materialize(salted_join(rows, *lookups).select(*table.columns, outcome.alias("outcome")))
+    judged = salted_join(rows, *lookups)
+    return materialize(judged.select(*table.columns, outcome.alias("outcome"), "n_copies"))
