@@ -1,6 +1,7 @@
 """Jobs that bring stored tables up to date from the logs of edits made after a dump."""
 
 import logging
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ class StoredLinkGraph:
     """The tables ``mutual_links_table`` and ``components_table`` of a dump, kept current.
 
     The dump's own pairs and components are computed once per workspace. A log covers all edits
-    since the dump and is merged onto those, so applying it again, or a longer one, is safe.
+    since the dump and is merged onto those, so applying it again, or a longer one, is safe. An
+    instance keeps its link lookups in scratch space, so use it within one ``scratch_scope``.
     """
 
     def __init__(self, spark: SparkSession, input_root: str, workspace: Workspace):
@@ -31,9 +33,13 @@ class StoredLinkGraph:
         self.pairs = KeyedTable(workspace.root / "mutual_links_table", ["page_a", "page_b"])
         self.components = KeyedTable(workspace.root / "components_table", ["pageid"])
 
+    @cached_property
+    def _resolver(self) -> LinkResolver:
+        return LinkResolver.of(self.dump).stored()
+
     def dump_pairs(self) -> DataFrame:
         def compute() -> DataFrame:
-            return as_pages(mutual_pairs_of(self.dump))
+            return as_pages(graphs.mutual_pairs(self._resolver.edges(self.dump.pagelinks)))
 
         return as_graph(self.pairs.base(self._dump_id, compute))
 
@@ -45,7 +51,7 @@ class StoredLinkGraph:
 
     def apply(self, link_changes: DataFrame, with_components: bool = True) -> DataFrame:
         """Publish the tables as a link log leaves them; return the pairs gained and lost."""
-        pairs, resolver = self.dump_pairs(), LinkResolver.of(self.dump).stored()
+        pairs, resolver = self.dump_pairs(), self._resolver
         patch = materialize(changes.link_patch(link_changes))
         updates = materialize(changes.pair_updates(pairs, resolver, self.dump.pagelinks, patch))
         if with_components:

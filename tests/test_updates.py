@@ -138,3 +138,10 @@ def test_links_between_untouched_couples_are_not_shuffled(spark):
         found = tuples(changes.pair_updates(pairs, resolver, pagelinks, patch))
     assert found == [(page, page + 1, "lost") for page in pages[::2]]
     assert max(stage.shuffleWriteRecords() for stage in stages) < len(links) / 10
+
+
+def test_a_first_update_matches_titles_once(spark, wiki):
+    with mock.patch.object(LinkResolver, "of", wraps=LinkResolver.of) as lookups:
+        found = updates.mutual_links_incremental(spark, wiki)
+    assert_matches_sql(found, wiki, updates_sql.MUTUAL_LINKS_INCREMENTAL)
+    assert lookups.call_count == 1
