@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from linkweave.operators.graphs import attach_ends, both_ways, dyads, two_way, without_loops
 from linkweave.operators.links import LinkResolver, main_namespace_pages
-from linkweave.session import side_by_side
 from linkweave.sources.inputs import Dump
 from linkweave.sources.scratch import materialize
 
@@ -26,15 +25,12 @@ class ArticleGraph:
 
     @classmethod
     def of(cls, dump: Dump) -> Self:
-        resolver = LinkResolver.of(dump)
+        resolver = LinkResolver.of(dump).stored()
         ids = main_namespace_pages(dump.page).select(F.col("page_id").alias("vertex")).dropna()
-        articles = ids.distinct().join(
-            resolver.hops, F.col("vertex") == F.col("rd_source"), "left_anti"
+        vertices = materialize(
+            ids.distinct().join(resolver.hops, F.col("vertex") == F.col("rd_source"), "left_anti")
         )
-        vertices, targets, hops = side_by_side(
-            dump.page.sparkSession, materialize, [articles, resolver.targets, resolver.hops]
-        )
-        return cls(dump, vertices, LinkResolver(targets, hops).within(vertices))
+        return cls(dump, vertices, resolver.within(vertices))
 
     def resolve(self, pagelinks: DataFrame, *carry: str) -> DataFrame:
         """Raw links as ``(src, dst)`` between different articles, with the columns ``carry``."""
