@@ -3,14 +3,24 @@
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.operators.graphs import both_ways
+from linkweave.operators.matrices import FORWARD, LinkMatrix, Step, Vertices
 from linkweave.operators.messaging import STEPS_PER_JOB, Network, own, received
+from linkweave.sources.scratch import Scratch
 
 DAMPING = 0.85
 
+# Visits travel with the bits that matter: rounding stays within these shares of what a step still
+# changes and of the tolerance.
+_ROUNDING_OF_CHANGE, _ROUNDING_OF_TOLERANCE = 1e-6, 1e-4
+
+# A smaller relative change is noise in the last bits of a double.
+_NOISE = 2.0**-48
+
 
 def pagerank(
     edges: DataFrame, vertices: DataFrame, damping: float = DAMPING, tolerance: float = 0.01
@@ -20,11 +30,12 @@ def pagerank(
     If step ``k`` adds at most a share ``x`` to the visits of any vertex, then all further steps
     together add at most a share ``x * (k + 1)`` of its final visits.
     """
-    largest_share = F.max(F.col("fresh") / F.col("visits"))
     missing_share = tolerance / (1 + tolerance)
-    with Network(edges, vertices) as network:
-        starts = network.out_degrees().withColumn("fresh", F.lit(1.0))
-        return _walk(network, starts, damping, largest_share, lambda k: missing_share / (k + 1))
+
+    def residual(n_steps: int, progress: dict[str, float]) -> tuple[float, float]:
+        return progress["largest_share"], missing_share / (n_steps + 1)
+
+    return _walk(edges, vertices.select("vertex"), damping, tolerance, residual)
 
 
 def personalised_pagerank(
@@ -39,39 +50,57 @@ def personalised_pagerank(
     The absolute errors add up to at most ``tolerance``. A vertex that no source reaches scores
     exactly 0, and without a source among the vertices there are no rows.
     """
-    error_bound = 2 * damping / (1 - damping) * F.try_divide(F.sum("fresh"), F.sum("visits"))
-    with Network(edges, vertices) as network:
-        restarts = network.load(sources.select("vertex", F.lit(1.0).alias("fresh")))
-        starts = network.out_degrees().join(restarts, "vertex", "left")
-        starts = starts.withColumn("fresh", F.zeroifnull("fresh"))
-        return _walk(network, starts, damping, error_bound, lambda _: tolerance)
+
+    def residual(_: int, progress: dict[str, float]) -> tuple[float, float]:
+        return damping * progress["fresh"] / progress["total"], tolerance * (1 - damping) / 2
+
+    restarts = sources.select("vertex", F.lit(1.0).alias("weight"))
+    starts = vertices.select("vertex").join(restarts, "vertex", "left").fillna({"weight": 0.0})
+    return _walk(edges, starts, damping, tolerance, residual)
 
 
 def _walk(
-    network: Network,
+    edges: DataFrame,
     starts: DataFrame,
     damping: float,
-    residual: Column,
-    allowed_after: Callable[[int], float],
+    tolerance: float,
+    residual: Callable[[int, dict[str, float]], tuple[float, float]],
 ) -> DataFrame:
     """Sum the expected visits of walks that stop instead of jumping, then scale them to 1.
 
     Jumps, also those from dead ends, land as the walks started, so they only scale the result.
-    Leaving them out frees the steps from any graph-wide total. The walks end once the aggregate
-    ``residual`` is within what is ``allowed_after`` that many steps.
+    Leaving them out frees the steps from any graph-wide total. ``residual`` tells what share of
+    the visits the last of so many steps has changed, and the share at which the walks may end.
     """
-    inflow = damping * F.zeroifnull(F.sum(received(F.col("fresh") / F.col("degree"))))
-    step = network.step(
-        own("degree").alias("degree"),
-        inflow.alias("fresh"),
-        (own("visits") + inflow).alias("visits"),
-    )
-    state = starts.withColumn("visits", F.col("fresh"))
-    for n_steps in count(STEPS_PER_JOB, STEPS_PER_JOB):
-        state, progress = network.advance(state, step, residual=residual, total=F.sum("visits"))
-        if not progress["total"] or progress["residual"] <= allowed_after(n_steps):
-            score = F.try_divide("visits", F.lit(progress["total"])).alias("score")
-            return network.unload(state.select("vertex", score).dropna())
+
+    def shares(vertices: Vertices, state: np.ndarray) -> np.ndarray:
+        return state / np.maximum(vertices.out_degree, 1)
+
+    def visits(vertices: Vertices, inflow: np.ndarray, _: np.ndarray | None) -> np.ndarray:
+        return vertices.weight + damping * inflow
+
+    def with_fresh(vertices: Vertices, inflow: np.ndarray, before: np.ndarray) -> np.ndarray:
+        after = visits(vertices, inflow, before)
+        fresh = np.abs(after - before)
+        return np.hstack([after, fresh * (fresh > _NOISE * after)])
+
+    def conclude(state: np.ndarray) -> tuple[np.ndarray, list[float]]:
+        total, fresh = state[state[:, 0] > 0].T
+        return state[:, :1], [total.sum(), fresh.sum(), np.max(fresh / total, initial=0)]
+
+    steps = [Step(FORWARD, shares, visits)] * (STEPS_PER_JOB - 1)
+    steps.append(Step(FORWARD, shares, with_fresh, remembers=True))
+    with Scratch(edges.sparkSession) as scratch, LinkMatrix(scratch.save(edges), starts) as matrix:
+        state, change = matrix.weights(), 1.0
+        for n_steps in count(STEPS_PER_JOB, STEPS_PER_JOB):
+            rounding = min(_ROUNDING_OF_CHANGE * change, _ROUNDING_OF_TOLERANCE * tolerance)
+            state, progress = matrix.advance(
+                state, steps, conclude, rounding, total=F.sum, fresh=F.sum, largest_share=F.max
+            )
+            change, allowed = residual(n_steps, progress) if progress["total"] else (0.0, 0.0)
+            if change <= allowed:
+                score = F.try_divide(F.col("vector")[0], F.lit(progress["total"])).alias("score")
+                return matrix.unload(state).select("vertex", score).dropna()
 
 
 def hubs_and_authorities(edges: DataFrame, vertices: DataFrame, n_iterations: int) -> DataFrame:
