@@ -7,9 +7,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.operators.graphs import both_ways
-from linkweave.operators.matrices import FORWARD, LinkMatrix, Step, Vertices
-from linkweave.operators.messaging import STEPS_PER_JOB, Network, own, received
+from linkweave.operators.matrices import BACKWARD, FORWARD, LinkMatrix, Step, Vertices
+from linkweave.operators.messaging import STEPS_PER_JOB
 from linkweave.sources.scratch import Scratch
 
 DAMPING = 0.85
@@ -105,22 +104,24 @@ def _walk(
 
 def hubs_and_authorities(edges: DataFrame, vertices: DataFrame, n_iterations: int) -> DataFrame:
     """``(vertex, hub, authority)`` after ``n_iterations`` of HITS, each column summing to 1."""
-    totals = {column: F.sum(column) for column in ("hub", "authority")}
-    hub_sum, authority_sum = (F.zeroifnull(F.sum(received(F.col(column)))) for column in totals)
-    with Network(both_ways(edges), vertices) as network:
-        rate_authorities = network.step(hub_sum.alias("authority"), only_if=F.col("forward"))
-        rate_hubs = network.step(
-            authority_sum.alias("hub"),
-            own("authority").alias("authority"),
-            only_if=~F.col("forward"),
-        )
-
-        def iteration(scores: DataFrame) -> DataFrame:
-            return rate_hubs(rate_authorities(scores))
-
-        state = network.vertices.withColumns({"hub": F.lit(1.0), "authority": F.lit(0.0)})
+    if n_iterations <= 0:
+        return vertices.select("vertex", F.lit(1.0).alias("hub"), F.lit(0.0).alias("authority"))
+
+    def iteration(hub_total: float) -> list[Step]:
+        return [
+            Step(FORWARD, lambda _, scores: scores[:, :1] / hub_total, lambda _, sums, __: sums),
+            Step(BACKWARD, lambda _, scores: scores, lambda _, *both: np.hstack(both), True),
+        ]
+
+    starts = vertices.select("vertex")
+    with Scratch(edges.sparkSession) as scratch, LinkMatrix(scratch.save(edges), starts) as matrix:
+        state, totals = matrix.weights(), {"hub": 1.0, "authority": 1.0}
         # Scaling commutes with the sums, so it is done once per job of two iterations.
         for done in range(0, n_iterations, 2):
-            state, sums = network.advance(state, iteration, min(2, n_iterations - done), **totals)
-            state = state.withColumns({name: F.col(name) / (sums[name] or 1.0) for name in totals})
-        return network.unload(state)
+            steps = iteration(totals["hub"]) + (iteration(1.0) if done + 1 < n_iterations else [])
+            state, sums = matrix.advance(
+                state, steps, lambda both: (both, both.sum(axis=0)), hub=F.sum, authority=F.sum
+            )
+            totals = {name: sums[name] or 1.0 for name in totals}
+        scaled = {name: F.col("vector")[n] / totals[name] for n, name in enumerate(totals)}
+        return matrix.unload(state).withColumns(scaled).drop("vector")
