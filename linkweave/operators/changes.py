@@ -15,7 +15,7 @@ from linkweave.operators.graphs import attach
 from linkweave.operators.links import NAME, LinkResolver, main_namespace_pages, page_names
 from linkweave.operators.skew import Lookup, running, salted_join
 from linkweave.sources.inputs import Dump
-from linkweave.sources.keyed_table import DELETED, apply_patch
+from linkweave.sources.keyed_table import DELETED
 from linkweave.sources.schemas import PAGE
 from linkweave.sources.scratch import materialize
 
@@ -97,14 +97,22 @@ def edited_dump(dump: Dump, page_changes: DataFrame, link_changes: DataFrame) ->
     """
     name = ["page_id", "page_title", "page_namespace"]
     patch = materialize(page_patch(page_changes))
-    pages = apply_patch(dump.page.select(*name).dropna().distinct(), patch, ["page_id"])
-    pages = materialize(main_namespace_pages(pages))
+    dumped = main_namespace_pages(dump.page.select(*name)).dropna().distinct()
+    changed = patch.select("page_id", F.lit(True).alias("is_changed"))
+    dumped = materialize(dumped.join(changed, "page_id", "left"))
+    pages = dumped.where(F.isnull("is_changed")).select(*name)
+    pages = pages.union(main_namespace_pages(patch.where(~F.col(DELETED))).select(*name))
     named = page_changes.where(F.col("change_type").isin("create", "move")).select(*name)
-    former = main_namespace_pages(named.union(dump.page.select(*name))).dropna().distinct()
-    aliases = former.join(pages, "page_title", "left_anti").join(pages, "page_id", "left_semi")
+    # An unchanged page still has its title, so only the changed ones can have left one.
+    former = main_namespace_pages(named).dropna().union(dumped.where("is_changed").select(*name))
+    former = former.distinct().join(pages, "page_title", "left_anti")
+    aliases = materialize(former.join(pages, "page_id", "left_semi"))
 
     deleted = patch.where(F.col(DELETED)).select("page_id")
-    links = apply_patch(dump.pagelinks.select(*LINK).distinct(), link_patch(link_changes), LINK)
+    edits = materialize(link_patch(link_changes).select(*LINK, DELETED))
+    # No edit has a null key, so a plain join will do, and it reuses the shuffle of the distinct.
+    untouched = dump.pagelinks.select(*LINK).distinct().join(edits, LINK, "left")
+    links = untouched.where(F.isnull(DELETED)).union(edits.where(~F.col(DELETED))).drop(DELETED)
     return Dump(
         page=pages.unionByName(aliases),
         pagelinks=materialize(links.join(deleted.toDF("pl_from"), "pl_from", "left_anti")),
