@@ -9,20 +9,23 @@ from linkweave.operators.components import connected_components
 from linkweave.operators.graphs import without_loops
 from linkweave.operators.links import LinkResolver
 from linkweave.sources.keyed_table import KeyedTable
+from linkweave.sources.scratch import Scratch
 from linkweave.streaming.sinks import BatchLog, upsert_into
 
+_ASCENDS, _DESCENDS = 1, 2
+
 
 def resolve_links(
     pagelinks: DataFrame, resolver: LinkResolver, edges: BatchLog
 ) -> DataStreamWriter:
-    """Append the distinct ``(src, dst)`` of each batch of raw links to ``edges``.
+    """Append the ``(src, dst)`` of each batch of raw links to ``edges``.
 
     This is a query of its own because a stateful one can't use adaptive execution, without which
     all links to a popular target would meet in one task of the join.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        edges.append(without_loops(resolver.edges(batch)).distinct(), batch_id)
+        edges.append(without_loops(resolver.edges(batch)), batch_id)
 
     return pagelinks.writeStream.foreachBatch(append)
 
@@ -30,12 +33,21 @@ def resolve_links(
 def emit_mutual_pairs(edges: DataFrame, pairs: BatchLog) -> DataStreamWriter:
     """Append ``(page_a, page_b)`` to ``pairs`` in the batch that brings its second direction.
 
-    After deduplication a couple sees two edges at most, so its count reaches 2 exactly once.
+    The only state is the directions that each couple has had. A repeated link brings a complete
+    couple up again, so those that an earlier batch has appended are left out.
     """
+
+    def append_new(completed: DataFrame, batch_id: int) -> None:
+        # Storing the batch reads all of it, and so saves its state, whatever the join may skip.
+        with Scratch(pairs.root.spark) as scratch:
+            new, earlier = scratch.save(completed), pairs.read_before(batch_id, completed.schema)
+            pairs.append(new.join(earlier, new.columns, "left_anti"), batch_id)
+
     couple = F.least("src", "dst").alias("page_a"), F.greatest("src", "dst").alias("page_b")
-    directions = without_loops(edges).dropDuplicates(["src", "dst"]).groupBy(*couple).count()
-    completed = directions.where(F.col("count") == 2).drop("count")
-    return completed.writeStream.outputMode("update").foreachBatch(pairs.append)
+    direction = F.when(F.col("src") < F.col("dst"), _ASCENDS).otherwise(_DESCENDS)
+    seen = without_loops(edges).groupBy(*couple).agg(F.bit_or(direction).alias("directions"))
+    completed = seen.where(F.col("directions") == _ASCENDS + _DESCENDS).drop("directions")
+    return completed.writeStream.outputMode("update").foreachBatch(append_new)
 
 
 def track_components(pairs: DataFrame, table: KeyedTable) -> DataStreamWriter:

@@ -56,3 +56,9 @@ class BatchLog:
     def read(self, schema: StructType | None = None) -> DataFrame:
         reader = self.root.spark.read.option("recursiveFileLookup", True)
         return reader.load(self.root.uri, format="parquet", schema=schema)
+
+    def read_before(self, batch_id: int, schema: StructType) -> DataFrame:
+        """The rows of earlier batches, without any that a failed attempt at this one has left."""
+        earlier = {f"batch={number}" for number in range(batch_id)}.intersection(self.root.names())
+        folders = [(self.root / name).uri for name in sorted(earlier)]
+        return self.root.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)

@@ -102,6 +102,19 @@ def test_a_pair_is_emitted_once_in_the_batch_that_completes_it(spark, tmp_path):
     assert tuples(pairs.read()) == [(1, 2), (3, 4)]
 
 
+def test_pairs_keep_one_state_and_ignore_what_a_failed_batch_left(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "src long, dst long")
+    pairs = BatchLog(feed.root / "pairs")
+    query = graph.emit_mutual_pairs(feed.stream, pairs)
+    feed.deliver(query, (1, 2), (3, 4), (4, 3))
+    unfinished = tmp_path / "pairs" / "batch=1"
+    unfinished.mkdir()
+    pq.write_table(spark.createDataFrame([(1, 2)], PAIRS).toArrow(), unfinished / "part.parquet")
+    feed.deliver(query, (2, 1), (3, 4), (4, 3))
+    assert tuples(pairs.read()) == [(1, 2), (3, 4)]
+    assert [state.name for state in (tmp_path / "progress" / "state").iterdir()] == ["0"]
+
+
 def test_components_are_right_after_every_batch(spark, tmp_path):
     feed = Feed(spark, tmp_path, PAIRS)
     table = KeyedTable(feed.root / "table", ["pageid"], max_patches=1)
