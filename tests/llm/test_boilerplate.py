@@ -7,10 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from linkweave.llm import boilerplate, jobs
+from linkweave.llm import boilerplate, jobs, shard_counts
 from linkweave.llm.html_blocks import parse_page
 from tests.llm.support import prose
-from tests.support import AS_IF_LARGE, settings, tuples
+from tests.support import AS_IF_LARGE, settings, stages_run, tuples
 
 # Nothing in this markup tells the template from the story.
 PLAIN_SITE = """<body><div>Home News Sport Weather and all the rest</div>
@@ -73,6 +73,30 @@ def test_shares_are_of_the_distinct_pages_of_the_whole_host(spark, monkeypatch,
     assert extracted(spark, rows) == ["", *("\n".join(stories[n]) for n in shown)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_only_decisive_repeats_are_counted_across_shards(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(boilerplate, "SHARD_BYTES", 1000)
+    monkeypatch.setattr(shard_counts, "MAX_BROADCAST_BYTES", broadcast_bytes, raising=False)
+    plea, notice = " ".join(prose(500, 12)), " ".join(prose(501, 12))
+    stories = [" ".join(prose(n, 1000)) for n in range(200)]
+    # The plea is in an article on one page only, and the notice is in an unmarked block on one.
+    pages = [f"<main>{story}</main><nav>{plea}</nav>" for story in stories]
+    pages[0] = f"<main><p>{stories[0]}<p>{plea}</main><footer>{notice}</footer>"
+    pages[1] = f"<div>{stories[1]}</div><div>{notice}</div>"
+    add_up, exchanged = boilerplate.host_totals, []
+
+    def add_up_and_measure(*arguments):
+        with stages_run(spark) as stages:
+            totals = add_up(*arguments)
+        exchanged.extend(stage.shuffleWriteBytes() for stage in stages)
+        return totals
+
+    monkeypatch.setattr(boilerplate, "host_totals", add_up_and_measure)
+    rows = [(n, "//site.example", page) for n, page in enumerate(pages)]
+    assert extracted(spark, rows) == stories
+    assert 0 < sum(exchanged) < 200 * 1000
+
+
 def test_markup_helps_where_a_host_has_one_page(spark):
     expected = "Fish & chips\nUnclosed café! Same block\nLast words\nOne\nTwo"
     assert extracted(spark, [(1, "http://one.example", MARKED_UP)]) == [expected]
