@@ -17,6 +17,9 @@ DAMPING = 0.85
 # changes and of the tolerance.
 _ROUNDING_OF_CHANGE, _ROUNDING_OF_TOLERANCE = 1e-6, 1e-4
 
+# Walks from a few sources end sooner, which leaves early rounding less time to fade.
+_RESTART_ROUNDING_OF_TOLERANCE = 1e-9
+
 # A smaller relative change is noise in the last bits of a double.
 _NOISE = 2.0**-48
 
@@ -34,7 +37,8 @@ def pagerank(
     def residual(n_steps: int, progress: dict[str, float]) -> tuple[float, float]:
         return progress["largest_share"], missing_share / (n_steps + 1)
 
-    return _walk(edges, vertices.select("vertex"), damping, tolerance, residual)
+    starts = vertices.select("vertex")
+    return _walk(edges, starts, damping, _ROUNDING_OF_TOLERANCE * tolerance, residual)
 
 
 def personalised_pagerank(
@@ -55,14 +59,14 @@ def personalised_pagerank(
 
     restarts = sources.select("vertex", F.lit(1.0).alias("weight"))
     starts = vertices.select("vertex").join(restarts, "vertex", "left").fillna({"weight": 0.0})
-    return _walk(edges, starts, damping, tolerance, residual)
+    return _walk(edges, starts, damping, _RESTART_ROUNDING_OF_TOLERANCE * tolerance, residual)
 
 
 def _walk(
     edges: DataFrame,
     starts: DataFrame,
     damping: float,
-    tolerance: float,
+    most_rounding: float,
     residual: Callable[[int, dict[str, float]], tuple[float, float]],
 ) -> DataFrame:
     """Sum the expected visits of walks that stop instead of jumping, then scale them to 1.
@@ -92,7 +96,7 @@ def _walk(
     with Scratch(edges.sparkSession) as scratch, LinkMatrix(scratch.save(edges), starts) as matrix:
         state, change = matrix.weights(), 1.0
         for n_steps in count(STEPS_PER_JOB, STEPS_PER_JOB):
-            rounding = min(_ROUNDING_OF_CHANGE * change, _ROUNDING_OF_TOLERANCE * tolerance)
+            rounding = min(_ROUNDING_OF_CHANGE * change, most_rounding)
             state, progress = matrix.advance(
                 state, steps, conclude, rounding, total=F.sum, fresh=F.sum, largest_share=F.max
             )
