@@ -5,11 +5,15 @@ are bundled once, by whichever of their ends they share with more others, and ea
 learns which of its vertices belong to which bundle. A step then shuffles one parcel per tile, with
 a value for each bundle and no ids. A hub is in one bundle per tile, so its edges are handled by the
 blocks at their other ends, and it overloads no task.
+
+On their way to the tiles, the edges themselves are stored and shuffled in sorted, packed runs.
 """
 
 import math
 import sys
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import Any, NamedTuple, Self
 
 import numpy as np
@@ -20,12 +24,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from linkweave.operators import messaging
-from linkweave.sources.scratch import Scratch, count_rows
+from linkweave.sources.scratch import Scratch
 
 # Tasks carry the code that they run with them, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_VALUES_PER_BLOCK = 1 << 24
+EDGES_PER_SORT = 1 << 19
+
+# Spark reads rows by the thousand, so a run has to stay small.
+MAX_EDGES_PER_RUN = 1 << 12
+
+# Runs go to groups of tiles, as a run for each tile would be too short in a large matrix.
+_GROUPS_PER_BLOCK = 8
 
 # Which ends of the edges send in a step.
 FORWARD, BACKWARD, BOTH_WAYS = ("src",), ("dst",), ("src", "dst")
@@ -35,6 +46,8 @@ _ADDRESS = {"block": pa.int32(), "peer": pa.int32(), "end": pa.string()}
 _ARRAYS = "ids", "places", "lengths", "far_lengths", "traits"
 _LAYOUT = pa.schema(_ADDRESS | dict.fromkeys(_ARRAYS, pa.binary()))
 _PARCEL = pa.schema(_ADDRESS | {"values": pa.binary(), "figures": pa.list_(pa.float64())})
+_RUN_ARRAYS = dict.fromkeys(["tiles", "src_gaps", "dst"], pa.binary())
+_RUN = pa.schema({"group": pa.int64(), "n_edges": pa.int64()} | _RUN_ARRAYS)
 
 Conclusion = Callable[[np.ndarray], tuple[np.ndarray, Sequence[float]]]
 
@@ -51,19 +64,21 @@ class Step(NamedTuple):
     """One product. A state is an array with a row for each vertex of a block.
 
     ``send(vertices, state)`` is added up at the other ends of the edges, and the next state is
-    ``merge(vertices, sums, state)``. That gets the old state only if the step ``remembers``.
+    ``merge(vertices, sums, state)``. That gets the old state only if the step ``remembers``, and
+    then as much of it as ``summary`` leaves, since it has to pass through the shuffle too.
     """
 
     senders: tuple[str, ...]
     send: Callable[[Vertices, np.ndarray], np.ndarray]
     merge: Callable[[Vertices, np.ndarray, np.ndarray | None], np.ndarray]
     remembers: bool = False
+    summary: Callable[[np.ndarray], np.ndarray] = np.asarray
 
 
 class LinkMatrix:
     """Edges laid out for repeated sums. Use it as a context, which frees them at the end.
 
-    ``edges`` must be stored. ``vertices`` must list each of their ends once, and may give it a
+    ``edges`` are computed once. ``vertices`` must list each of their ends once, and may give it a
     ``weight`` other than 1. Blocks are sized for states of ``width`` columns.
     """
 
@@ -74,13 +89,17 @@ class LinkMatrix:
         weight = F.col("weight") if "weight" in vertices.columns else F.lit(1.0)
         with Scratch(self._caller) as inputs:
             vertices, size = inputs.save_measured(vertices.select("vertex", weight.alias("weight")))
-            n_values = width * (count_rows(edges) + size["n_rows"])
+            # The tiles depend on the number of edges, so until that is known there is only one.
+            untiled = _as_runs(edges, tile=F.lit(0), n_groups=1)
+            untiled, counted = inputs.save_measured(untiled, n_edges=F.sum("n_edges"))
+            n_values = width * ((counted["n_edges"] or 0) + size["n_rows"])
             n_cores = session.sparkContext.defaultParallelism
             worthwhile = min(n_cores, n_values // messaging.MIN_EDGES_PER_TASK)
             self._n_blocks = max(1, worthwhile, math.ceil(n_values / MAX_VALUES_PER_BLOCK))
             tile = self._block("src").cast("long") * self._n_blocks + self._block("dst")
-            tiles, schema = edges.select("src", "dst").groupBy(tile), from_arrow_schema(_LAYOUT)
-            bundles = tiles.applyInArrow(_bundler(self._n_blocks), schema)
+            runs = _as_runs(_as_edges(untiled), tile, _GROUPS_PER_BLOCK * self._n_blocks)
+            schema = from_arrow_schema(_LAYOUT)
+            bundles = runs.groupBy("group").applyInArrow(_bundler(self._n_blocks), schema)
             members = vertices.withColumn("block", self._block("vertex")).groupBy("block")
             located = members.cogroup(bundles.groupBy("block")).applyInArrow(_locate, schema)
             stored = self._scratch.save(located)
@@ -172,13 +191,76 @@ class LinkMatrix:
         return paired.applyInArrow(function, from_arrow_schema(schema))
 
 
-def _bundler(n_blocks: int) -> Callable[[tuple, pa.Table], pa.Table]:
-    return lambda key, tile: _bundle(tile, divmod(key[0].as_py(), n_blocks))
+def _as_runs(edges: DataFrame, tile: Column, n_groups: int) -> DataFrame:
+    """The edges in packed runs, such that all runs with edges of one tile have the same group."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for batch in batches:
+            held.append(batch)
+            n_held += len(batch)
+            if n_held >= EDGES_PER_SORT:
+                yield _pack_runs(pa.Table.from_batches(held))
+                held, n_held = [], 0
+        if n_held:
+            yield _pack_runs(pa.Table.from_batches(held))
+
+    columns = F.pmod(F.xxhash64(tile), n_groups), tile, F.col("src"), F.col("dst")
+    addressed = edges.select(*(column.cast("long") for column in columns))
+    return addressed.toDF("group", "tile", "src", "dst").mapInArrow(pack, from_arrow_schema(_RUN))
+
+
+def _as_edges(runs: DataFrame) -> DataFrame:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, *ends in _unpack_runs(batch):
+                yield pa.record_batch(ends, names=["src", "dst"])
+
+    return runs.mapInArrow(unpack, "src long, dst long")
+
+
+def _pack_runs(edges: pa.Table) -> pa.RecordBatch:
+    """A run per group. Sorting leaves only small gaps between the sources within a tile."""
+    columns = [column.to_numpy() for column in edges.columns]
+    order = np.lexsort(columns[2::-1])
+    groups, tiles, src, dst = (column[order] for column in columns)
+    runs = [
+        {"group": group, "n_edges": len(src[run]), "tiles": _pack(tiles[run])}
+        | {"src_gaps": _pack(np.diff(src[run], prepend=0)), "dst": _pack(dst[run])}
+        for group, run in _stretches(groups, MAX_EDGES_PER_RUN)
+    ]
+    return pa.RecordBatch.from_pylist(runs, _RUN)
+
+
+def _unpack_runs(runs: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """The tiles, sources and destinations of the edges of each run."""
+    for packed in zip(*(runs[name] for name in _RUN_ARRAYS)):
+        tiles, src_gaps, dst = (_unpack(array.as_py()) for array in packed)
+        yield tiles, np.cumsum(src_gaps), dst
+
+
+def _stretches(keys: np.ndarray, longest: int) -> Iterator[tuple[int, slice]]:
+    """Cut sorted ``keys`` into stretches of one key and at most ``longest`` places."""
+    for first, end in pairwise([0, *np.flatnonzero(np.diff(keys)) + 1, len(keys)]):
+        for start in range(first, end, longest):
+            yield int(keys[start]), slice(start, min(start + longest, end))
+
+
+def _bundler(n_blocks: int) -> Callable[[pa.Table], pa.Table]:
+    def bundle(runs: pa.Table) -> pa.Table:
+        parts = defaultdict(list)
+        for tiles, src, dst in _unpack_runs(runs):
+            for tile, part in _stretches(tiles, len(tiles)):
+                parts[tile].append(np.stack([src[part], dst[part]]))
+        return pa.concat_tables(
+            _bundle(*np.hstack(parts.pop(tile)), divmod(tile, n_blocks)) for tile in sorted(parts)
+        )
+
+    return bundle
 
 
-def _bundle(tile: pa.Table, blocks: tuple[int, int]) -> pa.Table:
+def _bundle(src: np.ndarray, dst: np.ndarray, blocks: tuple[int, int]) -> pa.Table:
     """For each end of a tile, the ``ids`` in the order of the bundles, and the bundles' lengths."""
-    src, dst = (tile[end].to_numpy().astype(np.int64) for end in BOTH_WAYS)
     by_src = _frequencies(src) > _frequencies(dst)
     fanning, n_reached, reached = _grouped(src[by_src], dst[by_src])
     gathering, n_gathered, gathered = _grouped(dst[~by_src], src[~by_src])
@@ -250,8 +332,8 @@ def _turn(
         state, figures = (state, ()) if beginning else conclude(state)
         rows = []
         if not beginning or beginning.remembers:
-            kept = {"values": _pack(state, rounding), "figures": list(figures)}
-            rows.append({"block": own["block"], **kept})
+            kept = _pack(beginning.summary(state) if beginning else state, rounding)
+            rows.append({"block": own["block"], "values": kept, "figures": list(figures)})
         if beginning:
             sent = beginning.send(vertices, state)
             for (peer, end), row in bundles.items():

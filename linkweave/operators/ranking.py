@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from linkweave.operators.matrices import BACKWARD, FORWARD, LinkMatrix, Step, Vertices
 from linkweave.operators.messaging import STEPS_PER_JOB
-from linkweave.sources.scratch import Scratch
 
 DAMPING = 0.85
 
@@ -57,9 +56,14 @@ def personalised_pagerank(
     def residual(_: int, progress: dict[str, float]) -> tuple[float, float]:
         return damping * progress["fresh"] / progress["total"], tolerance * (1 - damping) / 2
 
+    def block_total(visits: np.ndarray) -> np.ndarray:
+        # Visits only grow, so their changes add up to the change of their total.
+        return visits.sum(keepdims=True)
+
     restarts = sources.select("vertex", F.lit(1.0).alias("weight"))
     starts = vertices.select("vertex").join(restarts, "vertex", "left").fillna({"weight": 0.0})
-    return _walk(edges, starts, damping, _RESTART_ROUNDING_OF_TOLERANCE * tolerance, residual)
+    most_rounding = _RESTART_ROUNDING_OF_TOLERANCE * tolerance
+    return _walk(edges, starts, damping, most_rounding, residual, block_total)
 
 
 def _walk(
@@ -68,12 +72,14 @@ def _walk(
     damping: float,
     most_rounding: float,
     residual: Callable[[int, dict[str, float]], tuple[float, float]],
+    watched: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> DataFrame:
     """Sum the expected visits of walks that stop instead of jumping, then scale them to 1.
 
     Jumps, also those from dead ends, land as the walks started, so they only scale the result.
     Leaving them out frees the steps from any graph-wide total. ``residual`` tells what share of
     the visits the last of so many steps has changed, and the share at which the walks may end.
+    Changes are measured on what is ``watched`` of a block's visits: each of them, or their total.
     """
 
     def shares(vertices: Vertices, state: np.ndarray) -> np.ndarray:
@@ -84,16 +90,17 @@ def _walk(
 
     def with_fresh(vertices: Vertices, inflow: np.ndarray, before: np.ndarray) -> np.ndarray:
         after = visits(vertices, inflow, before)
-        fresh = np.abs(after - before)
-        return np.hstack([after, fresh * (fresh > _NOISE * after)])
+        now = watched(after)
+        share = np.divide(np.abs(now - before), now, out=np.zeros_like(now), where=now > 0)
+        return np.hstack([after, after * share * (share > _NOISE)])
 
     def conclude(state: np.ndarray) -> tuple[np.ndarray, list[float]]:
         total, fresh = state[state[:, 0] > 0].T
         return state[:, :1], [total.sum(), fresh.sum(), np.max(fresh / total, initial=0)]
 
     steps = [Step(FORWARD, shares, visits)] * (STEPS_PER_JOB - 1)
-    steps.append(Step(FORWARD, shares, with_fresh, remembers=True))
-    with Scratch(edges.sparkSession) as scratch, LinkMatrix(scratch.save(edges), starts) as matrix:
+    steps.append(Step(FORWARD, shares, with_fresh, remembers=True, summary=watched))
+    with LinkMatrix(edges, starts) as matrix:
         state, change = matrix.weights(), 1.0
         for n_steps in count(STEPS_PER_JOB, STEPS_PER_JOB):
             rounding = min(_ROUNDING_OF_CHANGE * change, most_rounding)
@@ -118,7 +125,7 @@ def hubs_and_authorities(edges: DataFrame, vertices: DataFrame, n_iterations: in
         ]
 
     starts = vertices.select("vertex")
-    with Scratch(edges.sparkSession) as scratch, LinkMatrix(scratch.save(edges), starts) as matrix:
+    with LinkMatrix(edges, starts) as matrix:
         state, totals = matrix.weights(), {"hub": 1.0, "authority": 1.0}
         # Scaling commutes with the sums, so it is done once per job of two iterations.
         for done in range(0, n_iterations, 2):
