@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -137,13 +138,24 @@ def shuffle_files(spark: SparkSession) -> dict[Path, int]:
 
 @contextmanager
 def stages_run(spark: SparkSession) -> Iterator[list]:
-    """Collect, on exit, the metrics of every stage that ran in the block."""
+    """Collect, on exit, the metrics of every stage that ran in the block.
+
+    A long session forgets skipped stages first, then those that ended earliest. While it remembers
+    a stage that ended before the block, any stage missing from the block was therefore skipped.
+    """
     context, stages = spark.sparkContext._jsc.sc(), []
+    spark.range(1, numPartitions=1).collect()
     first = context.dagScheduler().nextStageId()
     yield stages
     context.listenerBus().waitUntilEmpty()
-    numbers = range(first, context.dagScheduler().nextStageId())
-    stages.extend(map(context.statusStore().lastStageAttempt, numbers))
+    store = context.statusStore()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        try:
+            stages.append(store.lastStageAttempt(number))
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() != "java.util.NoSuchElementException":
+                raise
+    assert store.lastStageAttempt(first - 1).numCompleteTasks() == 1
 
 
 def mutual_pairs_in(input_root: str) -> list[tuple]:
