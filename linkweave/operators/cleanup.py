@@ -54,19 +54,25 @@ def kept(judged: DataFrame) -> DataFrame:
 def set_aside(rows: DataFrame, judged: DataFrame) -> DataFrame:
     """All ``rows`` of a table that aren't kept, each copy on its own, with their ``outcome``."""
     required = next(names for names in REQUIRED.values() if set(names) <= set(rows.columns))
-    repeats = judged.where("n_copies > 0").drop("outcome")
-    varied, found = materialize_measured(judged.where(F.isnull("n_copies")).select(*rows.columns))
-    if found["n_rows"]:
+    is_rejected, varies = F.col("outcome") != KEPT, F.isnull("n_copies")
+    faulty, measured = materialize_measured(
+        judged.where(is_rejected | varies | (F.col("n_copies") > 0)),
+        most=F.max("n_copies"),
+        n_varied=F.count_if(varies),
+    )
+    repeats = faulty.where("n_copies > 0").drop("outcome")
+    if measured["n_varied"]:
+        varied = materialize(faulty.where(varies).select(*rows.columns))
         variants = salted_join(rows, Lookup(varied.select(*required), required, "left_semi"))
         balance = variants.withColumn("n", F.lit(1)).unionByName(varied.withColumn("n", F.lit(-1)))
         surplus = balance.groupBy(*rows.columns).agg(F.sum("n").alias("n_copies"))
         repeats = repeats.unionByName(surplus.where("n_copies > 0"))
-    repeats, measured = materialize_measured(repeats, most=F.max("n_copies"))
+        repeats, measured = materialize_measured(repeats, most=F.max("n_copies"))
     incomplete = rows.where(F.greatest(*map(F.isnull, required)))
     return (
         incomplete.withColumn("outcome", F.lit("incomplete"))
         .unionByName(repeat_rows(repeats, measured["most"]).withColumn("outcome", F.lit("repeat")))
-        .unionByName(judged.where(F.col("outcome") != KEPT).drop("n_copies"))
+        .unionByName(faulty.where(is_rejected).drop("n_copies"))
     )
 
 
@@ -77,13 +83,15 @@ def _judge(name: str, table: DataFrame, referents: list[DataFrame]) -> DataFrame
     n_copies = F.when(F.min(details) == F.max(details), F.count("*") - 1).alias("n_copies")
     complete = table.dropna(subset=required)
     unique = complete.groupBy(*required).agg(F.min(details).alias("details"), n_copies)
-    rows = materialize(unique.select(*required, "details.*", "n_copies"))
+    # Counted as they are stored, the rows need no count of their own before the join.
+    rows, _ = materialize_measured(unique.select(*required, "details.*", "n_copies"))
 
     lookups, has_conflict, dangles = [], F.lit(False), F.lit(False)
     for key in _UNIQUE_KEYS[name]:
         mark = f"n_{key[0]}"
         rivals = rows.groupBy(*key).agg(F.count("*").alias(mark)).where(F.col(mark) > 1)
-        lookups.append(Lookup(rivals, key, "left"))
+        # Stored, the rivals show their true size; while they are few, the rows needn't be shuffled.
+        lookups.append(Lookup(materialize(rivals), key, "left"))
         has_conflict |= F.isnotnull(mark)
     for valid in referents:
         mark = f"has_{valid.columns[0]}"

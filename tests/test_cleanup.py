@@ -1,6 +1,9 @@
-"""Setting rows aside takes no second shuffle of their table."""
+"""Cleaning a dump accounts for every row, in few scans and shuffles of its tables."""
+
+import pytest
 
 from linkweave.operators import cleanup
+from linkweave.plans.quality import dump_cleanup_job
 from linkweave.sources.inputs import Dump
 from tests.support import stages_run, tuples, write_inputs
 
@@ -16,3 +19,84 @@ def test_only_repeats_that_differ_are_compared_again(spark, tmp_path):
     outcomes += ["dangling"] * len(single)
     assert found == [(*row, outcome) for row, outcome in zip(odd + single, outcomes)]
     assert sum(stage.shuffleWriteRecords() for stage in stages) < len(single) / 10
+
+
+def test_a_table_is_not_scanned_again_for_each_kind_of_fault(spark, tmp_path):
+    ids = range(100)
+    links = [(source, 0, target) for source in ids for target in ids]
+    wiki = write_inputs(
+        tmp_path,
+        wiki_page=[(n, f"P{n}", 0, None, None) for n in ids],
+        wiki_linktarget=[(n, f"P{n}", 0) for n in ids],
+        wiki_pagelinks=[*links, (1, 0, 1), (None, 0, 1), (1, 0, -1)],
+    )
+    with stages_run(spark) as stages:
+        assert ("wiki_pagelinks", "kept", len(links)) in tuples(dump_cleanup_job(spark, wiki))
+    assert sum(stage.inputRecords() for stage in stages) < 8 * len(links)
+
+
+def test_the_job_fails_if_a_row_is_neither_kept_nor_set_aside(spark, tmp_path, monkeypatch):
+    set_aside = cleanup.set_aside
+    monkeypatch.setattr(cleanup, "set_aside", lambda *tables: set_aside(*tables).limit(1))
+    wiki = write_inputs(tmp_path, wiki_pagelinks=[(1, 0, 1), (None, 0, 1)])
+    with pytest.raises(RuntimeError, match="stored 1 of 2 rows of pagelinks"):
+        dump_cleanup_job(spark, wiki)
+
+
+# Faulty rows made up for the test, each with the outcome that it must get.
+OUTCOMES = {
+    "wiki_page": [
+        (1, "A", 0, None, "false", "kept"),
+        (1, "A", 0, "markup", "false", "repeat"),
+        (1, None, 0, "markup", "false", "incomplete"),
+        (1, None, 0, "markup", "true", "incomplete"),
+        (None, "A", 0, None, None, "incomplete"),
+        (2, "", 0, None, None, "kept"),
+        (3, "C", 0, None, None, "conflict"),
+        (3, "C", None, None, None, "incomplete"),
+        (3, "D", 0, None, None, "conflict"),
+        (4, "D", 0, None, None, "conflict"),
+        (4, "D", 0, None, None, "repeat"),
+        (5, "D", 1, None, None, "kept"),
+    ],
+    "wiki_linktarget": [
+        (1, "A", 0, "kept"),
+        *[(1, None, 0, "incomplete")] * 2,
+        (2, "B", 0, "conflict"),
+        (2, "B", 1, "conflict"),
+    ],
+    "wiki_redirect": [
+        (1, 0, "Gone", None, "conflict"),
+        (1, 0, "", None, "conflict"),
+        (2, 0, "A", None, "kept"),
+        (2, 0, "A", "Top", "repeat"),
+        (2, None, "A", None, "incomplete"),
+        (3, 0, "A", None, "dangling"),
+        (5, 0, "C", None, "dangling"),
+    ],
+    "wiki_pagelinks": [
+        (1, 0, 1, "kept"),
+        *[(1, 0, 1, "repeat")] * 30,
+        (2, None, 1, "kept"),
+        (2, 4, 1, "repeat"),
+        (2, 0, 2, "dangling"),
+        (3, 0, 1, "dangling"),
+        (3, 0, 1, "repeat"),
+        *[(None, 0, 1, "incomplete")] * 20,
+        (None, 4, 1, "incomplete"),
+        (None, None, 1, "incomplete"),
+        (None, None, None, "incomplete"),
+    ],
+}
+
+
+@pytest.mark.parametrize("salted", [False, True])
+def test_every_row_is_stored_unchanged_under_its_outcome(spark, tmp_path, request, salted):
+    if salted:
+        request.getfixturevalue("as_if_large")
+    tables = {name: [row[:-1] for row in rows] for name, rows in OUTCOMES.items()}
+    dump_cleanup_job(spark, write_inputs(tmp_path / "dump", **tables), tmp_path / "clean")
+    for name, expected in OUTCOMES.items():
+        kept = spark.read.parquet(f"{tmp_path}/clean/{name}").selectExpr("*", "'kept'")
+        rest = spark.read.parquet(f"{tmp_path}/clean/quarantine/{name}").drop("table_name")
+        assert sorted(tuples(kept.union(rest)), key=repr) == sorted(expected, key=repr)
