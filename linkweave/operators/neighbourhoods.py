Keep only partners where pages can meet in suggested_links

Symptom: suggested_links read 52.0M rows for a dump of 8.0M.
Evidence: The event log shows five passes over all 1.5M partner rows to find meeting points, one of them a 54 MB shuffle that matched 19,157 rows, and a further empty round when no crowd could be split.
Fix: Store and count only the partners that can form or lengthen a meeting key, search for crowds among popular partners alone, and stop once none splits; similar_pages_by_links shares this step and was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1434 -> 934 s, shuffle 7.43 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 3.95 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 679 -> 679 MB; at 6 GB of input CPU 5725 -> 4404 s, shuffle 46.34 -> 41.58 GB, spill 0.01 -> 0.01 GB, read 28.72 -> 24.17 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 1082 -> 1082 MB; with hot keys, at 1 GB of input CPU 871 -> 766 s, shuffle 4.74 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.51 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 709 -> 709 MB.

@@ -30,7 +30,7 @@ from linkweave.operators.skew import (
     salted_join,
     top_per_group,
 )
-from linkweave.sources.scratch import materialize, materialize_measured
+from linkweave.sources.scratch import materialize, materialize_measured, with_known_count
 
 CROWD = 32
 
@@ -109,22 +109,32 @@ def triangles(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _meetings(elements: DataFrame) -> DataFrame:
+def _meetings(elements: DataFrame, popularity: str) -> DataFrame:
     """Rows with a ``key``, such that two members with enough common elements have a key in common.
 
-    The stored ``elements`` are ``(member, element, position, needed)`` and further columns.
+    The ``elements`` are ``(member, element, position, needed)`` and further columns.
     ``position`` numbers a member's elements in one global order, the most popular first, and
     ``needed`` is how many the member must share. Two members meet at their rarest common element.
     Where a crowd would meet, the key is lengthened by the next rarest common element, for as long
     as that at least halves the couples. A returned row is that of the key's last element, and its
     ``needed`` counts from there.
+
+    Column ``popularity`` is at least the number of members that have the element. A crowd meets
+    only at a popular element, and only those before it lengthen the key, so the search for longer
+    keys leaves all others out.
     """
     n_rows = F.count("*").cast("double")
-    at_depth = elements.where("position >= needed").withColumn("key", F.xxhash64("element"))
+    may_meet, is_popular = F.col("position") >= F.col("needed"), F.col(popularity) > CROWD
+    elements, found = materialize_measured(
+        elements.where(may_meet | is_popular), n_meetings=F.count_if(may_meet)
+    )
+    at_depth = elements.where(may_meet).withColumn("key", F.xxhash64("element"))
+    at_depth = with_known_count(at_depth, found["n_meetings"])
     settled = []
     while True:
         crowds, found = materialize_measured(
-            at_depth.groupBy("key")
+            at_depth.where(is_popular)
+            .groupBy("key")
             .agg(
                 n_rows.alias("n"),
                 F.min("needed").alias("least_needed"),
@@ -134,16 +144,16 @@ def _meetings(elements: DataFrame) -> DataFrame:
             .select("key", "n")
         )
         if not found["n_rows"]:
-            return reduce(DataFrame.unionByName, settled, at_depth)
+            break
         onward = F.explode(F.sequence(F.col("needed") - 1, F.col("position") - 1))
-        longer = materialize(
+        longer, _ = materialize_measured(
             salted_join(at_depth, Lookup(crowds, ["key"]))
             .select("member", "key", "n", F.col("needed") - 1, onward)
             .toDF("member", "parent", "n", "needed", "position")
-            .join(elements.drop("needed"), ["member", "position"])
+            .join(elements.where(is_popular).drop("needed"), ["member", "position"])
             .withColumn("key", F.xxhash64("parent", "element"))
         )
-        dispersed = materialize(
+        dispersed, found = materialize_measured(
             longer.groupBy("parent", "n", "key")
             .agg((n_rows * n_rows).alias("n_couples"))
             .groupBy("parent", "n")
@@ -151,8 +161,11 @@ def _meetings(elements: DataFrame) -> DataFrame:
             .where("2 * n_couples <= n * n")
             .select("parent")
         )
+        if not found["n_rows"]:
+            break
         settled.append(salted_join(at_depth, Lookup(dispersed.toDF("key"), ["key"], "left_anti")))
         at_depth = salted_join(longer, Lookup(dispersed, ["parent"])).drop("parent", "n")
+    return reduce(DataFrame.unionByName, settled, at_depth)
 
 
 def suggestions(pairs: DataFrame, existing: DataFrame, min_shared: int, k: int) -> DataFrame:
@@ -171,7 +184,8 @@ def suggestions(pairs: DataFrame, existing: DataFrame, min_shared: int, k: int)
     """
     counted = _partner_sets(pairs)
     memberships = neighbours(pairs).toDF("member", "element")
-    memberships = attach(memberships, "element", counted.drop("bits"))
+    # Nobody shares a partner that has only one partner itself.
+    memberships = attach(memberships, "element", counted.where("degree > 1").drop("bits"))
     # Two independent 64-bit digests identify the set of partners up to and including this one.
     partners = running(
         memberships,
@@ -181,7 +195,7 @@ def suggestions(pairs: DataFrame, existing: DataFrame, min_shared: int, k: int)
         digest_1=(F.bit_xor, F.xxhash64(F.lit(1), "element")),
         digest_2=(F.bit_xor, F.xxhash64(F.lit(2), "element")),
     )
-    meetings = _meetings(materialize(partners.withColumn("needed", F.lit(min_shared))))
+    meetings = _meetings(partners.withColumn("needed", F.lit(min_shared)), "element_degree")
     peers = ["key", "digest_1", "digest_2"]
     meetings = running(meetings.select("member", *peers), peers, ["member"], peer_no=row_count())
     meetings = materialize(meetings)
@@ -235,7 +249,7 @@ def similar_sets(edges: DataFrame, threshold: float, min_size: int) -> DataFrame
     size, other_size = F.col("src_degree"), F.col("dst_degree")
     needed = F.expr(f"(src_degree * {kept} + {whole - 1}) div {whole}")
     ordered = ordered.withColumnsRenamed({"src": "member", "dst": "element"})
-    meetings = materialize(_meetings(materialize(ordered.withColumn("needed", needed))))
+    meetings = materialize(_meetings(ordered.withColumn("needed", needed), "dst_count"))
     columns = "key", F.col("member").alias("src"), "src_degree", "src_parity"
     # The smaller set of a couple must share a larger part of itself, so its prefix is shorter.
     attainable = F.col("position") + needed - F.col("needed")

@@ -131,6 +131,12 @@ def count_rows(stored: DataFrame) -> int:
     return _ROW_COUNTS[stored]
 
 
+def with_known_count(view: DataFrame, n_rows: int) -> DataFrame:
+    """A view of a stored table, for which ``count_rows`` gives ``n_rows`` without a scan."""
+    _ROW_COUNTS[view] = n_rows
+    return view
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them to the end of the enclosing ``scratch_scope``."""
     return Scratch(rows.sparkSession).save(rows)

@@ -1,8 +1,9 @@
-"""Suggestions get the pairs and the existing edges from one aggregation of the links."""
+"""Suggestions aggregate the links once, and keep only the partners at which pages can meet."""
 
+from linkweave.operators import neighbourhoods
 from linkweave.plans import structure
 from linkweave.sources.schemas import INPUTS
-from tests.support import stages_run, tuples, write_inputs
+from tests.support import edge_table, stages_run, tuples, write_inputs
 
 
 def named_rows(dataset, prefix, ids):
@@ -22,3 +23,34 @@ def test_the_links_are_aggregated_once(spark, tmp_path):
     with stages_run(spark) as stages:
         assert tuples(structure.suggested_links(spark, wiki)) == [(2, 1, 1, 3)]
     assert sum(stage.shuffleWriteRecords() >= len(one_way) for stage in stages) == 1
+
+
+def test_partners_at_which_nobody_can_meet_are_not_scanned_again(spark):
+    ring = [(page, 100 + (page + 1) % 1000) for page in range(100, 1100)]
+    pairs = edge_table(spark, ring + [(a, b) for a in (1, 2) for b in (3, 4, 5)])
+    existing = edge_table(spark, [(1, 2)])
+    with stages_run(spark) as stages:
+        assert tuples(neighbourhoods.suggestions(pairs, existing, 3, 5)) == [(2, 1, 1, 3)]
+    assert sum(stage.outputRecords() >= 2 * len(ring) for stage in stages) == 1
+    assert sum(stage.inputRecords() >= 2 * len(ring) for stage in stages) == 1
+
+
+def test_nulls_repeats_and_private_partners_change_no_suggestion(spark, as_if_large, tmp_path):
+    hubs, crowd = (1, 2, 3), range(10, 30)
+    pairs = [(page, partner) for page in crowd for partner in (*hubs, page + 20)]
+    links = [link for a, b in pairs for link in ((a, 0, b), (b, 0, a))]
+    # Faulty rows made up for the test.
+    odd_pages = [(None, "P1", 0, None, None), (2, None, 0, None, None), (3, "", 0, None, None)]
+    odd_links = [(None, 0, 1), (10, 0, None), (10, 0, 10), (10, None, 11)]
+    wiki = write_inputs(
+        tmp_path,
+        wiki_page=2 * named_rows("wiki_page", "page", range(50)) + odd_pages,
+        wiki_linktarget=2 * named_rows("wiki_linktarget", "lt", range(50)) + [(None, None, 0)],
+        wiki_pagelinks=2 * links + odd_links,
+    )
+    expected = []
+    for pages, shared in (hubs, crowd), (crowd, hubs):
+        for a in pages:
+            best = [b for b in pages if a != b and (a, b) != (10, 11)][:5]
+            expected += [(a, place, b, len(shared)) for place, b in enumerate(best, start=1)]
+    assert tuples(structure.suggested_links(spark, wiki)) == expected
