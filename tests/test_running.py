@@ -15,6 +15,14 @@ def test_small_groups_are_shuffled_once(spark):
     assert sum(stage.shuffleWriteRecords() for stage in stages) == len(rows)
 
 
+def test_the_search_for_hot_groups_does_not_count_the_rows_again(spark, as_if_large):
+    rows = [(key, value) for key in range(100) for value in range(5)]
+    stored = stored_rows(spark, rows, ROWS)
+    with stages_run(spark) as stages:
+        running(stored, ["key"], ["value"], place=row_count())
+    assert sum(stage.inputRecords() for stage in stages) == 2 * len(rows)
+
+
 def test_hot_null_and_small_groups_are_all_numbered(spark, as_if_large):
     sizes = {None: 200, 1: 200, 2: 3, 3: 1}
     rows = [(key, value) for key, size in sizes.items() for value in range(size)]
